@@ -1,0 +1 @@
+SELECT payment_id, customer_id, amount, payment_date, city, district, country FROM file_payments

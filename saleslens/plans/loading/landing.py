@@ -1,0 +1,35 @@
+"""Archive a topic as a typed table divided by payment day, before the broker expires it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from saleslens.functions.calendar import utc_day
+from saleslens.operators.totals import group_totals
+from saleslens.schemas import POSITION
+from saleslens.sources import datasets
+from saleslens.sources.messages import decode_payments
+from saleslens.sources.tables import StoredTable
+from saleslens.workspace import new_folder
+
+
+def landed_table(spark: SparkSession, path: str) -> StoredTable:
+    """The archive at ``path``."""
+    return StoredTable(spark, path, partition_by="payment_day")
+
+
+def land_by_day(messages: DataFrame, table: StoredTable) -> None:
+    """Replace the days that the messages fall on. Undated messages go to a null day."""
+    payments = decode_payments(messages, keep=[*POSITION, "msg_timestamp"])
+    dated = payments.withColumn("payment_day", utc_day("payment_date"))
+    # Rebalancing gives each day few files, and splits a day that is too large for one task.
+    table.replace_partitions(dated.hint("rebalance", "payment_day"))
+
+
+def land_payments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the payment topic by day, repeat the load as a retry would, and total each day."""
+    table = landed_table(spark, new_folder(spark, "landed"))
+    messages = datasets.payment_topic(data_dir).read(spark)
+    land_by_day(messages, table)
+    land_by_day(messages, table)
+    totals = group_totals(table.read(), ["payment_day"], F.expr("count(*) AS messages"))
+    return totals.select("payment_day", "messages", "orders", "sales")
