@@ -11,16 +11,16 @@ The input is scanned several times. Pass a plain table scan, or ``pin`` anything
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from saleslens import settings
 from saleslens.functions.calendar import EXACT_TIMESTAMP_FORMAT
-from saleslens.operators.joins import join_on
+from saleslens.operators.joins import Lookup
 from saleslens.operators.row_ids import ROW_ID
 
 SLICE = "_slice"
@@ -78,44 +78,39 @@ class Slices:
         parts = [*group, *order, *([ROW_ID] if ROW_ID in rows.columns else [])]
         self._key = f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate(parts))})"
         keys = rows.selectExpr(f"{self._key} AS key")
-        cuts = _sample_cuts(keys)
-
-        # Level 0 holds the middle cut, level 1 the two quartile cuts and so on.
-        self._depth = max(1, len(cuts).bit_length())
-        steps = [2**height for height in reversed(range(self._depth))]
-        levels = ",".join(f"[{','.join(cuts[step - 1 :: 2 * step])}]" for step in steps)
-        level_type = ArrayType(ArrayType(keys.schema["key"].dataType))
-        self._levels = F.from_json(F.lit(f"[{levels}]"), level_type, _CUT_FORMAT)
+        self._key_type = keys.schema["key"].dataType
+        self._cuts = _sample_cuts(keys)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, found by binary search among the cuts."""
-        rows = rows.withColumns({_CUTS: self._levels, SLICE: F.lit(0)})
-        for level in range(self._depth):
-            above_cut = f"get({_CUTS}[{level}], {SLICE}) <= {self._key}"
-            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE} + if({above_cut}, 1, 0)"))
-        return rows.drop(_CUTS)
+        """Add the column ``SLICE``: 0 in a group without cuts, else found by binary search."""
+        as_json = f"[{','.join(cut.json for cut in self._cuts)}]"
+        cuts = F.from_json(F.lit(as_json), ArrayType(self._key_type), _CUT_FORMAT)
+        steps = ", ".join(str(2**n) for n in range(len(self._cuts).bit_length(), -1, -1))
+        advance = f"if(get({_CUTS}, passed + step - 1) <= {self._key}, passed + step, passed)"
+        search = f"aggregate(array({steps}), 0, (passed, step) -> {advance})"
+        return rows.withColumn(_CUTS, cuts).selectExpr(
+            *rows.columns, f"if({self._is_cut(self.group)}, {search}, 0) AS {SLICE}"
+        )
 
-    def carry(self, sliced: DataFrame, within: Sequence[str], **measures: Running) -> DataFrame:
-        """Add each measure over the earlier (if backward, later) slices of the row's group.
+    def carried(self, sliced: DataFrame, within: Sequence[str], **measures: Running) -> Lookup:
+        """For each slice of a group, each measure over its earlier (if backward, later) slices.
 
-        ``within`` defines the group. It must be a leading part of ``group`` followed by ``order``.
+        ``within`` defines the groups. It must be a leading part of ``group`` followed by ``order``.
         """
         subtotals = (
-            sliced.withColumn(_CUTS, self._levels)
-            .where(self._is_cut(within))
+            sliced.where(self._is_cut(within))
             .groupBy(*within, SLICE)
             .agg(*(F.expr(f"{m.function}({m.value}) AS {name}") for name, m in measures.items()))
         )
-        across = {
-            name: Running(m.function, name, m.backward, exclusive=True).over(within, [SLICE])
+        across = [
+            f"{replace(m, value=name, exclusive=True).over(within, [SLICE])} AS {name}"
             for name, m in measures.items()
-        }
-        carries = subtotals.withColumns({name: F.expr(sql) for name, sql in across.items()})
-        # Only a slice's first and last group can be cut: at most 2 * MAX_SLICES rows.
-        return join_on(sliced, F.broadcast(carries), [*within, SLICE])
+        ]
+        # Only a slice's first and last group can be cut, so there are at most 2 * MAX_SLICES rows.
+        return Lookup(subtotals.selectExpr(*within, SLICE, *across), [*within, SLICE], small=True)
 
     def finish(self, carried: DataFrame, **measures: Running) -> DataFrame:
-        """Complete the measures added by ``carry`` with the rows of the row's own slice."""
+        """Complete the measures joined from ``carried`` with the rows of the row's own slice."""
         partition = [*self.group, SLICE]
         own = {f"_own_{name}": F.expr(m.over(partition, self.order)) for name, m in measures.items()}
         whole = {name: F.expr(m.combine(name, f"_own_{name}")) for name, m in measures.items()}
@@ -123,31 +118,34 @@ class Slices:
 
     def scan(self, sliced: DataFrame, **measures: Running) -> DataFrame:
         """Add each measure over the row's whole group."""
-        return self.finish(self.carry(sliced, self.group, **measures), **measures)
+        return self.finish(self.carried(sliced, self.group, **measures).join(sliced), **measures)
 
     def _is_cut(self, within: Sequence[str]) -> str:
-        """SQL that is true if a cut met in the row's binary search lies in the row's own group."""
+        """SQL that is true for the rows that agree with some cut in these leading columns."""
         if not within:
             return "true"
-        met = [f"get({_CUTS}[{n}], {SLICE} >> {self._depth - n})" for n in range(self._depth)]
-        return " OR ".join(
-            " AND ".join(f"{cut}.k{i} <=> {column}" for i, column in enumerate(within))
-            for cut in met
-        )
+        hashes = sorted({cut.prefix_hashes[len(within) - 1] for cut in self._cuts})
+        return f"xxhash64({', '.join(within)}) IN ({', '.join(map(str, hashes)) or 'NULL'})"
 
 
-def _sample_cuts(keys: DataFrame) -> list[str]:
-    """Fewer than ``MAX_SLICES`` evenly spaced keys, in order and as JSON."""
+def _sample_cuts(keys: DataFrame) -> list[Row]:
+    """Fewer than ``MAX_SLICES`` evenly spaced keys in order, as JSON and as hashes of prefixes."""
     spark = keys.sparkSession
     total = keys.count()
     most = min(MAX_SLICES, _SLICES_PER_TASK * settings.shuffle_partitions(spark))
     slices = min(most, max(2, math.ceil(total / settings.slice_rows(spark))))
     stride = min(_SAMPLES_PER_SLICE, max(1, total // slices))
-    sample = keys.sample(min(1.0, slices * stride / max(1, total)), seed=1)
     is_cut = f"i > 0 AND i % {stride} = 0 AND i < {MAX_SLICES * stride}"
-    cuts = sample.selectExpr(f"filter(sort_array(collect_list(key)), (k, i) -> {is_cut}) AS cuts")
-    as_json = cuts.selectExpr("explode(cuts) AS cut").select(F.to_json("cut", _CUT_FORMAT))
-    return [row[0] for row in as_json.collect()]
+
+    parts = [f"cut.{name}" for name in keys.schema["key"].dataType.names]
+    hashes = ", ".join(f"xxhash64({', '.join(parts[:n])})" for n in range(1, len(parts) + 1))
+    return (
+        keys.sample(min(1.0, slices * stride / max(1, total)), seed=1)
+        .selectExpr("sort_array(collect_list(key)) AS sample")
+        .selectExpr(f"explode(filter(sample, (k, i) -> {is_cut})) AS cut")
+        .select(F.to_json("cut", _CUT_FORMAT).alias("json"), F.expr(f"array({hashes}) prefix_hashes"))
+        .collect()
+    )
 
 
 def with_running(
@@ -169,6 +167,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], name:
     """Rank the rows of each group from 1. Rows that tie share the best of their places."""
     rows = rows.drop(ROW_ID)
     slices = Slices(rows, group, order)
-    carried = slices.carry(slices.assign(rows), group, **{name: Running("sum", "1")})
+    sliced = slices.assign(rows)
+    carried = slices.carried(sliced, group, **{name: Running("sum", "1")}).join(sliced)
     own = f"rank() OVER (PARTITION BY {', '.join([*group, SLICE])} ORDER BY {', '.join(order)})"
-    return carried.withColumn(name, F.expr(f"nvl({name}, 0) + {own}"))
+    return carried.withColumn(name, F.expr(f"nvl({name}, 0) + {own}")).drop(SLICE)

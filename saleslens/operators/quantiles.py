@@ -34,7 +34,8 @@ def exact_quantiles(
     slices = Slices(counts, keys, [value])
     through = Running("sum", "copies")
     later = Running("sum", "copies", backward=True)
-    carried = slices.carry(slices.assign(counts), keys, through=through, later=later)
+    sliced = slices.assign(counts)
+    carried = slices.carried(sliced, keys, through=through, later=later).join(sliced)
     in_slice = f"sum(copies) OVER (PARTITION BY {', '.join([*keys, SLICE])})"
     sized = carried.selectExpr("*", f"nvl(through, 0) + {in_slice} + nvl(later, 0) AS total")
     quantiles = [

@@ -21,25 +21,26 @@ def running_spend(payments: DataFrame) -> DataFrame:
     """Each payment with its customer's totals so far. Simultaneous payments include each other."""
     entries = _with_echoes(payments.where(present("customer_id", "payment_date")))
     slices = Slices(entries, ["customer_id"], ["day", "time", "is_payment"])
-
-    sliced = slices.carry(
-        slices.assign(entries),
+    sliced = slices.assign(entries)
+    per_customer = slices.carried(
+        sliced,
         ["customer_id"],
         earlier_spend=Running("sum", "amount"),
         earlier_orders=Running("sum", "is_order"),
     )
-    sliced = slices.carry(
+    per_day = slices.carried(
         sliced,
         ["customer_id", "day"],
         earlier_today=Running("sum", "amount"),
         later_echoes=Running("sum", "echo", backward=True),
     )
-    sliced = slices.carry(
+    per_instant = slices.carried(
         sliced,
         ["customer_id", "day", "time"],
         tied_spend=Running("sum", "amount", backward=True),
         tied_orders=Running("sum", "is_order", backward=True),
     )
+    carried = per_instant.join(per_day.join(per_customer.join(sliced)))
 
     so_far = f"OVER (PARTITION BY customer_id, {SLICE} ORDER BY day, time)"
     today = f"OVER (PARTITION BY customer_id, {SLICE}, day ORDER BY time)"
@@ -47,7 +48,7 @@ def running_spend(payments: DataFrame) -> DataFrame:
     own_echoes = echoes.over(["customer_id", SLICE, "day"], ["time", "is_payment"])
     last_day = sum_of("earlier_today", "own_today", "tied_spend", "own_echoes", "later_echoes")
     return (
-        sliced.selectExpr(
+        carried.selectExpr(
             "*", f"sum(amount) {so_far} AS own_spend", f"sum(is_order) {so_far} AS own_orders"
         )
         .selectExpr("*", f"sum(amount) {today} AS own_today")

@@ -28,9 +28,10 @@ def restate_totals(history: DataFrame, changes: DataFrame, table: StoredTable) -
     """Apply changes, one per payment id, to the totals of ``history``; return old and new values.
 
     Run it before the changes are merged into the history, which has to show where each payment
-    was. Touched groups are summed afresh: subtracting could not undo an infinite amount.
+    was. Touched groups are summed afresh: subtracting could not undo an infinite amount. The
+    changes are read several times, so they should be pinned.
     """
-    restated = pin(_touched_groups(history, pin(changes)))
+    restated = pin(_touched_groups(history, changes))
     days = [day for (day,) in restated.select("payment_day").distinct().collect()]
     before = table.read(days)
     remaining = restated.where("records > 0").drop("records")
@@ -77,5 +78,5 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     history = datasets.history(spark, data_dir)
     table = daily_totals_table(spark, new_folder(spark, "daily-totals"))
     store_daily_totals(history, table)
-    changes = valid_changes(datasets.payment_topic(data_dir).read(spark))
+    changes = pin(valid_changes(datasets.payment_topic(data_dir).read(spark)))
     return restate_totals(history, changes, table)

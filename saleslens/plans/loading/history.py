@@ -29,9 +29,10 @@ def load_history(payments: DataFrame, table: StoredTable) -> None:
 def merge_changes(changes: DataFrame, table: StoredTable) -> None:
     """Let each change, one per payment id, replace all rows with its id or else be inserted.
 
-    Only months that lose or gain a row are rewritten, and they switch over together.
+    Only months that lose or gain a row are rewritten, and they switch over together. The changes
+    are read several times, so they should be pinned.
     """
-    changes = pin(_with_month(changes))
+    changes = _with_month(changes)
     changed_ids = Lookup(changes.select("payment_id"), ["payment_id"])
     replaced = pin(
         changed_ids.join(table.read(), "semi")
@@ -57,5 +58,5 @@ def upsert_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the payment topic into a stored copy of the history and return the merged table."""
     table = history_table(spark, new_folder(spark, "history"))
     load_history(datasets.history(spark, data_dir), table)
-    merge_changes(valid_changes(datasets.payment_topic(data_dir).read(spark)), table)
+    merge_changes(pin(valid_changes(datasets.payment_topic(data_dir).read(spark))), table)
     return table.read().select(*PAYMENT_FIELDS, "origin")

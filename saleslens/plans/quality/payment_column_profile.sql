@@ -1,17 +1,22 @@
-SELECT column_name, column_name NOT IN ('city', 'district') AS required, count(*) AS records,
-    count(*) - count(value) AS null_values, count(DISTINCT value) AS distinct_values,
-    if(is_text, count(*) FILTER (value = ''), NULL) AS empty_values,
-    if(is_text, max(length(value)), NULL) AS max_length
-FROM (
-    SELECT
-        unnest([
-            'payment_id', 'customer_id', 'amount', 'payment_date', 'city', 'district', 'country'
-        ]) AS column_name,
-        unnest([false, false, false, false, true, true, true]) AS is_text,
-        unnest([
-            payment_id::VARCHAR, customer_id::VARCHAR, if(amount = 0, '0', amount::VARCHAR),
-            payment_date::VARCHAR, city, district, country
-        ]) AS value
-    FROM payment_history
-)
-GROUP BY column_name, is_text
+SELECT
+    unnest(['payment_id', 'customer_id', 'amount', 'payment_date', 'city', 'district', 'country'])
+        AS column_name,
+    unnest([true, true, true, true, false, false, true]) AS required,
+    count(*) AS records,
+    count(*) - unnest([
+        count(payment_id), count(customer_id), count(amount), count(payment_date),
+        count(city), count(district), count(country)
+    ]) AS null_values,
+    unnest([
+        count(DISTINCT payment_id), count(DISTINCT customer_id), count(DISTINCT amount),
+        count(DISTINCT payment_date), count(DISTINCT city), count(DISTINCT district),
+        count(DISTINCT country)
+    ]) AS distinct_values,
+    unnest([
+        NULL, NULL, NULL, NULL,
+        count(*) FILTER (city = ''), count(*) FILTER (district = ''), count(*) FILTER (country = '')
+    ]) AS empty_values,
+    unnest([
+        NULL, NULL, NULL, NULL, max(length(city)), max(length(district)), max(length(country))
+    ]) AS max_length
+FROM payment_history

@@ -22,10 +22,11 @@ def with_lateness(messages: DataFrame) -> DataFrame:
     """
     slices = Slices(messages, ["msg_partition"], ["msg_offset"])
     newest = Running("max", "msg_timestamp", exclusive=True)
+    sliced = slices.assign(messages)
+    earlier = slices.carried(sliced, ["msg_partition"], newest_before=newest)
     # Only the main pass needs the payload, and decoding it first keeps the shuffled rows narrow.
-    carried = slices.carry(slices.assign(messages), ["msg_partition"], newest_before=newest)
-    payments = decode_payments(carried, ["amount", "country"], keep=[*_TIMING, SLICE])
-    return slices.finish(payments, newest_before=newest).selectExpr(
+    payments = decode_payments(sliced, ["amount", "country"], [*POSITION, "msg_timestamp", SLICE])
+    return slices.finish(earlier.join(payments), newest_before=newest).selectExpr(
         *_TIMING,
         "unix_micros(newest_before) - unix_micros(msg_timestamp) AS behind_us",
         "amount",

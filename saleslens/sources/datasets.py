@@ -1,7 +1,5 @@
 """A data folder: the Parquet tables, each a file or a folder, that the named queries read."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.operators.row_ids import with_file_row_ids
@@ -28,27 +26,29 @@ def live_topic(data_dir: str) -> FolderTopic:
 
 
 def history(spark: SparkSession, data_dir: str, row_ids: bool = False) -> DataFrame:
-    """The payments loaded earlier. ``row_ids`` adds a column that tells repeated rows apart."""
-    payments = _read(spark, data_dir, "payment_history", PAYMENT_TYPES)
-    return with_file_row_ids(payments) if row_ids else payments
+    """The payments loaded earlier."""
+    return read_payments(spark, table_path(data_dir, "payment_history"), row_ids)
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of delivered export files, one row per line."""
-    return _read(spark, data_dir, "payment_file_lines", FILE_LINE_TYPES)
-
-
-def stream_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of delivered export files as a stream."""
-    reader = spark.readStream.schema(ddl(FILE_LINE_TYPES))
-    reader = reader.option("maxBytesPerTrigger", _BACKLOG_BYTES_PER_BATCH)
-    return reader.parquet(table_path(data_dir, "payment_file_lines"), recursiveFileLookup=True)
+    path = table_path(data_dir, "payment_file_lines")
+    return spark.read.schema(ddl(FILE_LINE_TYPES)).parquet(path)
 
 
 def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the positions that readers of the topics have saved."""
-    return _read(spark, data_dir, "offset_commits", COMMIT_TYPES)
+    return spark.read.schema(ddl(COMMIT_TYPES)).parquet(table_path(data_dir, "offset_commits"))
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, types: Mapping[str, str]) -> DataFrame:
-    return spark.read.schema(ddl(types)).parquet(table_path(data_dir, table))
+def read_payments(spark: SparkSession, path: str, row_ids: bool = False) -> DataFrame:
+    """Any Parquet table of payments. ``row_ids`` adds a column that tells repeated rows apart."""
+    payments = spark.read.schema(ddl(PAYMENT_TYPES)).parquet(path).select(*PAYMENT_TYPES)
+    return with_file_row_ids(payments) if row_ids else payments
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet archive of export lines, as a stream."""
+    reader = spark.readStream.schema(ddl(FILE_LINE_TYPES))
+    reader = reader.option("maxBytesPerTrigger", _BACKLOG_BYTES_PER_BATCH)
+    return reader.parquet(path, recursiveFileLookup=True)

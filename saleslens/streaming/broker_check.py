@@ -17,8 +17,8 @@ from saleslens.workspace import new_folder
 # Session settings under this prefix are Kafka client properties, `bootstrap.servers` among them.
 CLIENT_PREFIX = "spark.saleslens.kafka."
 
-_BATCH_TOPIC = "saleslens-check-batch"
-_STREAM_TOPIC = "saleslens-check-stream"
+SPARE_TOPICS = ("saleslens-check-batch", "saleslens-check-stream")
+
 _CONTENT = "xxhash64(msg_key IS NULL, msg_key, msg_value IS NULL, msg_value)"
 
 
@@ -68,10 +68,10 @@ def secured_broker_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ``transport`` says so: such a run tests the jobs' side only, and no sign-in.
     """
     client = _client_properties(spark)
-    names = _BATCH_TOPIC, _STREAM_TOPIC
     if servers := client.get("bootstrap.servers"):
-        topics = [KafkaTopic(servers, name, client) for name in names]
+        topics = [KafkaTopic(servers, name, client) for name in SPARE_TOPICS]
     else:
-        topics = [FolderTopic.inside(new_folder(spark, "broker-check"), name) for name in names]
+        folder = new_folder(spark, "broker-check")
+        topics = [FolderTopic.inside(folder, name) for name in SPARE_TOPICS]
     payments = datasets.payment_topic(data_dir).read(spark)
     return check_round_trip(payments.union(datasets.live_topic(data_dir).read(spark)), *topics)

@@ -101,6 +101,6 @@ def count_nearby_lines(events: DataFrame, reach: int) -> DataFrame:
 
 def stream_file_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the payment topic and the export lines, and confirm messages within 48 hours."""
-    lines = datasets.stream_file_lines(spark, data_dir)
+    lines = datasets.stream_lines(spark, datasets.table_path(data_dir, "payment_file_lines"))
     job = FileConfirmations(spark, new_folder(spark, "confirmations"), lines)
     return run_to_end(spark, job, datasets.payment_topic(data_dir))

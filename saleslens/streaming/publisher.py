@@ -8,7 +8,7 @@ from saleslens.schemas import PAYMENT_FIELDS
 from saleslens.sources import datasets
 from saleslens.sources.folders import Folder
 from saleslens.sources.messages import encode_payments, inspect_payments, stamp
-from saleslens.sources.payment_files import stream_files, unpack_archive
+from saleslens.sources.payment_files import HEADER, stream_files, unpack_archive
 from saleslens.sources.topics import LIVE_TOPIC, FolderTopic, Topic
 from saleslens.streaming.replay import Deliveries, run_for_archive
 from saleslens.streaming.runs import StreamRun, catch_up, running
@@ -33,8 +33,10 @@ def _publish_archive(spark: SparkSession, data_dir: str, topic: Topic, legs: lis
     """Let the archived files arrive in ``sum(legs)`` deliveries, with a restart between legs."""
     deliveries = Deliveries(spark)
     unpack_archive(datasets.file_lines(spark, data_dir), deliveries.staging, sum(legs))
+    if not deliveries.staged_files(0):
+        Folder(spark, deliveries.staging).write_text("delivery=0/part-empty.txt", HEADER)
     run = StreamRun(new_folder(spark, "progress"), DEFAULT_DELAY_SECONDS)
-    pace = max(1, deliveries.staged_files(0))
+    pace = deliveries.staged_files(0)
     for batches in legs:
         deliveries.feed(start_publisher(spark, deliveries.inbox, topic, run, pace), batches)
 
