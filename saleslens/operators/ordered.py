@@ -26,7 +26,6 @@ from saleslens.operators.row_ids import ROW_ID
 SLICE = "_slice"
 MAX_SLICES = 16_384
 
-_CUTS = "_cuts"
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _CUT_FORMAT = {"timestampFormat": EXACT_TIMESTAMP_FORMAT, "timeZone": "UTC"}
@@ -83,14 +82,19 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: 0 in a group without cuts, else found by binary search."""
-        as_json = f"[{','.join(cut.json for cut in self._cuts)}]"
-        cuts = F.from_json(F.lit(as_json), ArrayType(self._key_type), _CUT_FORMAT)
-        steps = ", ".join(str(2**n) for n in range(len(self._cuts).bit_length(), -1, -1))
-        advance = f"if(get({_CUTS}, passed + step - 1) <= {self._key}, passed + step, passed)"
-        search = f"aggregate(array({steps}), 0, (passed, step) -> {advance})"
-        return rows.withColumn(_CUTS, cuts).selectExpr(
-            *rows.columns, f"if({self._is_cut(self.group)}, {search}, 0) AS {SLICE}"
+        # Level 0 holds the middle cut, level 1 the two quartile cuts and so on. One projection per
+        # level, unlike a lambda over the cuts, stays inside Spark's generated code.
+        cuts = [cut.json for cut in self._cuts]
+        steps = [2**n for n in reversed(range(max(1, len(cuts).bit_length())))]
+        levels = ",".join(f"[{','.join(cuts[step - 1 :: 2 * step])}]" for step in steps)
+        tree = F.from_json(F.lit(f"[{levels}]"), ArrayType(ArrayType(self._key_type)), _CUT_FORMAT)
+        search = rows.withColumn("_tree", tree).selectExpr(
+            "*", f"{self._key} AS _key", f"{self._is_cut(self.group)} AS _is_cut", f"0 AS {SLICE}"
         )
+        for level in range(len(steps)):
+            above = f"_is_cut AND get(_tree[{level}], {SLICE}) <= _key"
+            search = search.withColumn(SLICE, F.expr(f"2 * {SLICE} + if({above}, 1, 0)"))
+        return search.drop("_tree", "_key", "_is_cut")
 
     def carried(self, sliced: DataFrame, within: Sequence[str], **measures: Running) -> Lookup:
         """For each slice of a group, each measure over its earlier (if backward, later) slices.
@@ -109,16 +113,15 @@ class Slices:
         # Only a slice's first and last group can be cut, so there are at most 2 * MAX_SLICES rows.
         return Lookup(subtotals.selectExpr(*within, SLICE, *across), [*within, SLICE], small=True)
 
-    def finish(self, carried: DataFrame, **measures: Running) -> DataFrame:
-        """Complete the measures joined from ``carried`` with the rows of the row's own slice."""
+    def scan(
+        self, sliced: DataFrame, carried: Lookup | None = None, /, **measures: Running
+    ) -> DataFrame:
+        """Add each measure over the row's whole group, using ``carried`` if it is at hand."""
+        carried = carried or self.carried(sliced, self.group, **measures)
         partition = [*self.group, SLICE]
         own = {f"_own_{name}": F.expr(m.over(partition, self.order)) for name, m in measures.items()}
         whole = {name: F.expr(m.combine(name, f"_own_{name}")) for name, m in measures.items()}
-        return carried.withColumns(own).withColumns(whole).drop(*own)
-
-    def scan(self, sliced: DataFrame, **measures: Running) -> DataFrame:
-        """Add each measure over the row's whole group."""
-        return self.finish(self.carried(sliced, self.group, **measures).join(sliced), **measures)
+        return carried.join(sliced.withColumns(own)).withColumns(whole).drop(*own)
 
     def _is_cut(self, within: Sequence[str]) -> str:
         """SQL that is true for the rows that agree with some cut in these leading columns."""
@@ -168,6 +171,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], name:
     rows = rows.drop(ROW_ID)
     slices = Slices(rows, group, order)
     sliced = slices.assign(rows)
-    carried = slices.carried(sliced, group, **{name: Running("sum", "1")}).join(sliced)
+    earlier = slices.carried(sliced, group, _earlier=Running("sum", "1"))
     own = f"rank() OVER (PARTITION BY {', '.join([*group, SLICE])} ORDER BY {', '.join(order)})"
-    return carried.withColumn(name, F.expr(f"nvl({name}, 0) + {own}")).drop(SLICE)
+    ranked = earlier.join(sliced.selectExpr("*", f"{own} AS _own"))
+    return ranked.selectExpr(*rows.columns, f"nvl(_earlier, 0) + _own AS {name}")

@@ -32,16 +32,17 @@ def exact_quantiles(
     Nothing is interpolated. ``extra`` are further aggregates over the same counts.
     """
     slices = Slices(counts, keys, [value])
-    through = Running("sum", "copies")
-    later = Running("sum", "copies", backward=True)
     sliced = slices.assign(counts)
-    carried = slices.carried(sliced, keys, through=through, later=later).join(sliced)
-    in_slice = f"sum(copies) OVER (PARTITION BY {', '.join([*keys, SLICE])})"
-    sized = carried.selectExpr("*", f"nvl(through, 0) + {in_slice} + nvl(later, 0) AS total")
+    up, down = Running("sum", "copies"), Running("sum", "copies", backward=True)
+    other_slices = slices.carried(sliced, keys, through=up, earlier=up, later=down)
+    own = f"sum(copies) OVER (PARTITION BY {', '.join([*keys, SLICE])}) AS own"
+    placed = slices.scan(sliced.selectExpr("*", own), other_slices, through=up).selectExpr(
+        "*", "nvl(earlier, 0) + own + nvl(later, 0) AS total"
+    )
     quantiles = [
         F.expr(
             f"min(if(through * {share.denominator} >= total * {share.numerator}, {value}, NULL))"
         ).alias(name)
         for name, share in shares.items()
     ]
-    return slices.finish(sized, through=through).groupBy(*keys).agg(*quantiles, *extra)
+    return placed.groupBy(*keys).agg(*quantiles, *extra)

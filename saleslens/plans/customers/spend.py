@@ -40,26 +40,28 @@ def running_spend(payments: DataFrame) -> DataFrame:
         tied_spend=Running("sum", "amount", backward=True),
         tied_orders=Running("sum", "is_order", backward=True),
     )
-    carried = per_instant.join(per_day.join(per_customer.join(sliced)))
+    parts = per_instant.join(per_day.join(per_customer.join(_sums_within_slices(sliced))))
+    last_day = sum_of("earlier_today", "own_today", "tied_spend", "own_echoes", "later_echoes")
+    return parts.selectExpr(
+        *_PAYMENT,
+        f"{sum_of('earlier_spend', 'own_spend', 'tied_spend')} AS spend_to_date",
+        f"{sum_of('earlier_orders', 'own_orders', 'tied_orders')} AS orders_to_date",
+        f"{last_day} AS spend_24h",
+    )
 
+
+def _sums_within_slices(entries: DataFrame) -> DataFrame:
+    """The payments among the entries, with the part of each sum that lies in their own slice."""
+    echoes = Running("sum", "echo", backward=True)
+    later = echoes.over(["customer_id", SLICE, "day"], ["time", "is_payment"])
     so_far = f"OVER (PARTITION BY customer_id, {SLICE} ORDER BY day, time)"
     today = f"OVER (PARTITION BY customer_id, {SLICE}, day ORDER BY time)"
-    echoes = Running("sum", "echo", backward=True)
-    own_echoes = echoes.over(["customer_id", SLICE, "day"], ["time", "is_payment"])
-    last_day = sum_of("earlier_today", "own_today", "tied_spend", "own_echoes", "later_echoes")
     return (
-        carried.selectExpr(
-            "*", f"sum(amount) {so_far} AS own_spend", f"sum(is_order) {so_far} AS own_orders"
-        )
-        .selectExpr("*", f"sum(amount) {today} AS own_today")
-        .selectExpr("*", f"{own_echoes} AS own_echoes")
+        entries.repartition("customer_id", SLICE)
+        .selectExpr("*", f"{later} AS own_echoes")
         .where("is_payment")
-        .selectExpr(
-            *_PAYMENT,
-            f"{sum_of('earlier_spend', 'own_spend', 'tied_spend')} AS spend_to_date",
-            f"{sum_of('earlier_orders', 'own_orders', 'tied_orders')} AS orders_to_date",
-            f"{last_day} AS spend_24h",
-        )
+        .selectExpr("*", f"sum(amount) {today} AS own_today")
+        .selectExpr("*", f"sum(amount) {so_far} AS own_spend", f"count(amount) {so_far} AS own_orders")
     )
 
 

@@ -26,7 +26,7 @@ def with_lateness(messages: DataFrame) -> DataFrame:
     earlier = slices.carried(sliced, ["msg_partition"], newest_before=newest)
     # Only the main pass needs the payload, and decoding it first keeps the shuffled rows narrow.
     payments = decode_payments(sliced, ["amount", "country"], [*POSITION, "msg_timestamp", SLICE])
-    return slices.finish(earlier.join(payments), newest_before=newest).selectExpr(
+    return slices.scan(payments, earlier, newest_before=newest).selectExpr(
         *_TIMING,
         "unix_micros(newest_before) - unix_micros(msg_timestamp) AS behind_us",
         "amount",
