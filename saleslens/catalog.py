@@ -4,164 +4,114 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleslens.plans.customers.locations import customer_location_history
-from saleslens.plans.customers.spend import customer_running_spend
-from saleslens.plans.customers.value import customer_cohort_retention, customer_value_ranking
-from saleslens.plans.estimates.customers import (
-    approx_customers_per_country,
-    approx_heavy_customers,
-    approx_rolling_customers,
+from saleslens.plans.customers import locations, spend, value
+from saleslens.plans.estimates import customers, payments
+from saleslens.plans.intake import records, validation
+from saleslens.plans.loading import archive, daily_totals, history
+from saleslens.plans.models import (
+    amount_limits,
+    anomalies,
+    customer_return,
+    forecast,
+    price_tiers,
+    segments,
 )
-from saleslens.plans.estimates.payments import approx_amount_quantiles, sample_payments_by_country
-from saleslens.plans.intake.records import (
-    count_payment_records,
-    decode_payment_messages,
-    latest_payment_versions,
-    read_payment_files,
-)
-from saleslens.plans.intake.validation import validate_payment_files, validate_payment_messages
-from saleslens.plans.loading.daily_totals import refresh_daily_totals
-from saleslens.plans.loading.history import upsert_payment_history
-from saleslens.plans.loading.landing import land_payments_by_day
-from saleslens.plans.models.amount_limits import clipped_amount_limits
-from saleslens.plans.models.anomalies import payment_anomaly_scores
-from saleslens.plans.models.customer_return import predict_customer_return
-from saleslens.plans.models.forecast import forecast_country_sales
-from saleslens.plans.models.price_tiers import amount_tiers
-from saleslens.plans.models.segments import customer_segments
-from saleslens.plans.publishing.export import export_payments_sorted_csv
-from saleslens.plans.publishing.publish import backfill_history_to_topic, publish_payment_files
-from saleslens.plans.quality.countries import infer_missing_country, merge_country_spellings
-from saleslens.plans.quality.double_charges import double_charge_candidates
-from saleslens.plans.quality.feeds import reconcile_files_with_topic, redelivered_files
-from saleslens.plans.quality.profiles import payload_field_profile, payment_column_profile
-from saleslens.plans.sales.geography import (
-    country_totals,
-    geography_rollup,
-    payments_with_country_totals,
-)
-from saleslens.plans.sales.percentiles import amount_percentiles_by_country
-from saleslens.plans.sales.rankings import (
-    first_payment_per_country,
-    largest_payments,
-    monthly_country_ranking,
-    number_payments_in_country,
-    top_customers_per_country,
-)
-from saleslens.plans.sales.trends import (
-    daily_country_trend,
-    daily_order_anomaly_scores,
-    peak_window_per_country,
-    sliding_totals_by_payment_date,
-)
-from saleslens.plans.summary.country_summary import (
-    country_summary_all_sinks,
-    country_summary_console,
-    country_summary_csv,
-    country_summary_topic,
-    summary_topic_readback,
-)
-from saleslens.plans.topics.partitions import topic_partition_audit
-from saleslens.plans.topics.positions import consumer_backlog, resume_from_committed_offsets
-from saleslens.plans.topics.time_range import replay_time_range
-from saleslens.plans.topics.timeliness import late_message_audit, payment_delay_by_day
-from saleslens.streaming.alerts import stream_customer_velocity, stream_unusual_amounts
-from saleslens.streaming.broker_check import secured_broker_round_trip
-from saleslens.streaming.confirmations import stream_file_confirmations
-from saleslens.streaming.landing import (
-    stream_current_payments,
-    stream_drop_resends,
-    stream_land_with_dead_letters,
-)
-from saleslens.streaming.publisher import publish_payment_files_stream, publish_while_summarizing
-from saleslens.streaming.sessions import stream_country_silences, stream_customer_sessions
-from saleslens.streaming.totals import stream_country_totals_two_topics, stream_hourly_totals_upsert
-from saleslens.streaming.windows import (
-    sliding_summary_stream,
-    sliding_totals_restart,
-    stream_approx_window_customers,
-    stream_closed_windows_topic,
-    stream_window_leaders,
+from saleslens.plans.publishing import export, publish
+from saleslens.plans.quality import amendments, countries, double_charges, feeds, profiles
+from saleslens.plans.sales import geography, percentiles, rankings, trends
+from saleslens.plans.summary import country_summary
+from saleslens.plans.topics import capacity, partitions, positions, time_range, timeliness
+from saleslens.streaming import (
+    alerts,
+    broker_check,
+    confirmations,
+    landing,
+    sessions,
+    totals,
+    windows,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+Query = Callable[[SparkSession, str], DataFrame]
+
+QUERIES: dict[str, Query] = {
     query.__name__: query
     for query in (
-        country_summary_console,
-        country_summary_csv,
-        country_summary_topic,
-        summary_topic_readback,
-        country_summary_all_sinks,
-        export_payments_sorted_csv,
-        publish_payment_files,
-        backfill_history_to_topic,
-        decode_payment_messages,
-        read_payment_files,
-        count_payment_records,
-        latest_payment_versions,
-        validate_payment_messages,
-        validate_payment_files,
-        refresh_daily_totals,
-        upsert_payment_history,
-        land_payments_by_day,
-        topic_partition_audit,
-        resume_from_committed_offsets,
-        consumer_backlog,
-        replay_time_range,
-        late_message_audit,
-        payment_delay_by_day,
-        merge_country_spellings,
-        infer_missing_country,
-        double_charge_candidates,
-        reconcile_files_with_topic,
-        redelivered_files,
-        payload_field_profile,
-        payment_column_profile,
-        country_totals,
-        payments_with_country_totals,
-        geography_rollup,
-        amount_percentiles_by_country,
-        number_payments_in_country,
-        first_payment_per_country,
-        largest_payments,
-        monthly_country_ranking,
-        top_customers_per_country,
-        sliding_totals_by_payment_date,
-        daily_country_trend,
-        daily_order_anomaly_scores,
-        peak_window_per_country,
-        customer_location_history,
-        customer_running_spend,
-        customer_value_ranking,
-        customer_cohort_retention,
-        approx_customers_per_country,
-        approx_rolling_customers,
-        approx_heavy_customers,
-        approx_amount_quantiles,
-        sample_payments_by_country,
-        clipped_amount_limits,
-        payment_anomaly_scores,
-        predict_customer_return,
-        forecast_country_sales,
-        amount_tiers,
-        customer_segments,
-        stream_customer_velocity,
-        stream_unusual_amounts,
-        secured_broker_round_trip,
-        stream_file_confirmations,
-        stream_land_with_dead_letters,
-        stream_drop_resends,
-        stream_current_payments,
-        publish_payment_files_stream,
-        publish_while_summarizing,
-        stream_customer_sessions,
-        stream_country_silences,
-        stream_hourly_totals_upsert,
-        stream_country_totals_two_topics,
-        sliding_summary_stream,
-        sliding_totals_restart,
-        stream_closed_windows_topic,
-        stream_window_leaders,
-        stream_approx_window_customers,
+        country_summary.country_summary_console,
+        country_summary.country_summary_csv,
+        country_summary.country_summary_topic,
+        country_summary.summary_topic_readback,
+        country_summary.country_summary_all_sinks,
+        export.export_payments_sorted_csv,
+        publish.backfill_history_to_topic,
+        records.decode_payment_messages,
+        records.count_payment_records,
+        records.latest_payment_versions,
+        validation.validate_payment_messages,
+        validation.validate_payment_files,
+        archive.land_payments_by_day,
+        daily_totals.refresh_daily_totals,
+        history.upsert_payment_history,
+        capacity.topic_peak_rates,
+        capacity.topic_compaction_preview,
+        partitions.topic_partition_audit,
+        positions.resume_from_committed_offsets,
+        positions.consumer_backlog,
+        time_range.replay_time_range,
+        timeliness.late_message_audit,
+        timeliness.lateness_limit_costs,
+        timeliness.payment_delay_by_day,
+        amendments.payment_corrections,
+        amendments.refund_matches,
+        countries.merge_country_spellings,
+        countries.infer_missing_country,
+        double_charges.double_charge_candidates,
+        feeds.reconcile_files_with_topic,
+        feeds.redelivered_files,
+        profiles.payload_field_profile,
+        profiles.payment_column_profile,
+        geography.country_totals,
+        geography.payments_with_country_totals,
+        geography.geography_rollup,
+        percentiles.amount_percentiles_by_country,
+        rankings.number_payments_in_country,
+        rankings.first_payment_per_country,
+        rankings.largest_payments,
+        rankings.monthly_country_ranking,
+        rankings.top_customers_per_country,
+        trends.sliding_totals_by_payment_date,
+        trends.daily_country_trend,
+        trends.daily_order_anomaly_scores,
+        trends.peak_window_per_country,
+        locations.customer_location_history,
+        spend.customer_running_spend,
+        value.customer_value_ranking,
+        value.customer_cohort_retention,
+        customers.approx_customers_per_country,
+        customers.approx_rolling_customers,
+        customers.approx_heavy_customers,
+        payments.approx_amount_quantiles,
+        payments.sample_payments_by_country,
+        amount_limits.clipped_amount_limits,
+        anomalies.payment_anomaly_scores,
+        customer_return.predict_customer_return,
+        forecast.forecast_country_sales,
+        price_tiers.amount_tiers,
+        segments.customer_segments,
+        alerts.stream_customer_velocity,
+        alerts.stream_unusual_amounts,
+        broker_check.secured_broker_round_trip,
+        confirmations.stream_file_confirmations,
+        landing.stream_land_with_dead_letters,
+        landing.stream_drop_resends,
+        landing.stream_current_payments,
+        sessions.stream_customer_sessions,
+        sessions.stream_country_silences,
+        totals.stream_hourly_totals_upsert,
+        totals.stream_country_totals_two_topics,
+        windows.sliding_summary_stream,
+        windows.sliding_totals_restart,
+        windows.stream_closed_windows_topic,
+        windows.stream_window_leaders,
+        windows.stream_approx_window_customers,
     )
 }

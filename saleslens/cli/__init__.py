@@ -22,6 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = (
         SparkSession.builder.appName(f"saleslens {args.command}")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", args.spark_ui)
         .getOrCreate()
     )
     if args.log_level:

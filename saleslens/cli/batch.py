@@ -1,6 +1,7 @@
 """Commands that run once and end."""
 
 from argparse import Namespace
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +16,13 @@ from saleslens.cli.options import (
     write_topic,
 )
 from saleslens.plans.intake import records, validation
-from saleslens.plans.loading import daily_totals, history, landing
+from saleslens.plans.loading import archive, daily_totals, history
 from saleslens.plans.publishing import export, publish
 from saleslens.plans.summary import country_summary
 from saleslens.plans.topics.positions import IncrementalSummary
 from saleslens.sources.console import print_rows
 from saleslens.sources.datasets import read_payments
-from saleslens.sources.payment_files import archive_files
+from saleslens.sources.payment_files import archive_files, read_files
 from saleslens.sources.tables import StoredTable
 from saleslens.sources.topics import LIVE_TOPIC, PAYMENT_TOPIC, SUMMARY_TOPIC
 from saleslens.streaming import broker_check
@@ -29,36 +30,45 @@ from saleslens.workspace import pin
 
 _PAYMENTS = (broker, read_topic(PAYMENT_TOPIC))
 _STORAGE = option("--storage", "a folder or bucket, such as s3a://my-bucket")
+_UNREADABLE = option(
+    "--unreadable",
+    "what to do about messages that cannot be decoded",
+    choices=get_args(country_summary.Unreadable),
+    default="keep",
+)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(args, args.read_topic).read(spark)
 
 
-@command(*_PAYMENTS)
+def _summary(spark: SparkSession, args: Namespace) -> DataFrame:
+    return country_summary.summarize(_messages(spark, args), args.unreadable)
+
+
+@command(*_PAYMENTS, _UNREADABLE)
 def summary_console(spark: SparkSession, args: Namespace) -> None:
     """Print sales and orders of the 25 best-selling countries."""
-    country_summary.print_summary(country_summary.summarize(_messages(spark, args)))
+    country_summary.print_summary(_summary(spark, args))
 
 
-@command(*_PAYMENTS, _STORAGE)
+@command(*_PAYMENTS, _UNREADABLE, _STORAGE)
 def summary_csv(spark: SparkSession, args: Namespace) -> None:
     """Write the country summary as one pipe-separated file under output/ of the storage."""
-    country_summary.write_summary(country_summary.summarize(_messages(spark, args)), args.storage)
+    country_summary.write_summary(_summary(spark, args), args.storage)
 
 
-@command(*_PAYMENTS, write_topic(SUMMARY_TOPIC))
+@command(*_PAYMENTS, _UNREADABLE, write_topic(SUMMARY_TOPIC))
 def summary_topic(spark: SparkSession, args: Namespace) -> None:
     """Publish the country summary to a second topic."""
-    summary = country_summary.summarize(_messages(spark, args))
-    country_summary.publish_summary(summary, open_topic(args, args.write_topic))
+    country_summary.publish_summary(_summary(spark, args), open_topic(args, args.write_topic))
 
 
-@command(*_PAYMENTS, _STORAGE, write_topic(SUMMARY_TOPIC))
+@command(*_PAYMENTS, _UNREADABLE, _STORAGE, write_topic(SUMMARY_TOPIC))
 def summary_all(spark: SparkSession, args: Namespace) -> None:
     """Deliver one country summary to the console, a file and a topic."""
     topic = open_topic(args, args.write_topic)
-    country_summary.deliver_everywhere(_messages(spark, args), args.storage, topic)
+    country_summary.deliver_everywhere(_summary(spark, args), args.storage, topic)
 
 
 @command(
@@ -77,11 +87,16 @@ def summary_unread(spark: SparkSession, args: Namespace) -> None:
     write_topic(LIVE_TOPIC),
     _STORAGE,
     option("--file", "a file, folder or glob pattern inside the storage", default="*.csv"),
+    option("--check-header", "fail on a header that names other columns", action="store_true"),
+    option("--preview", "print this many messages and publish none", type=int, default=0),
 )
 def publish_files(spark: SparkSession, args: Namespace) -> None:
     """Publish the rows of export files as keyed messages stamped with the current time."""
-    path = f"{args.storage.rstrip('/')}/{args.file}"
-    publish.publish_files(spark, path, open_topic(args, args.write_topic))
+    payments = read_files(spark, f"{args.storage.rstrip('/')}/{args.file}", args.check_header)
+    if args.preview:
+        print_rows(publish.as_new_payments(payments), args.preview)
+    else:
+        publish.publish_now(payments, open_topic(args, args.write_topic))
 
 
 @command(broker, write_topic(LIVE_TOPIC), HISTORY)
@@ -112,7 +127,7 @@ def validate_files(spark: SparkSession, args: Namespace) -> None:
 @command(*_PAYMENTS, OUTPUT)
 def land(spark: SparkSession, args: Namespace) -> None:
     """Archive a topic as a typed table divided by payment day."""
-    landing.land_by_day(_messages(spark, args), landing.landed_table(spark, args.output))
+    archive.land_by_day(_messages(spark, args), archive.landed_table(spark, args.output))
 
 
 @command(*_PAYMENTS, HISTORY, OUTPUT)

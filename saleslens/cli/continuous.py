@@ -28,7 +28,7 @@ from saleslens.streaming.runs import StreamRun, catch_up, running
 from saleslens.workspace import new_folder
 
 _CHECKPOINT = option("--checkpoint", "folder in which progress is saved")
-_DRAIN = option("--drain", "stop once everything that has arrived is processed", action="store_true")
+_DRAIN = option("--drain", "stop once all that has arrived is processed", action="store_true")
 _FOLLOWING = (
     broker,
     option("--every", "seconds between triggers", type=float, default=60.0),
@@ -74,7 +74,9 @@ def _job_command(
     broker,
     write_topic(LIVE_TOPIC),
     option("--input", "folder in which export files arrive"),
-    option("--delay", "seconds between batches", type=float, default=publisher.DEFAULT_DELAY_SECONDS),
+    option(
+        "--delay", "seconds between batches", type=float, default=publisher.DEFAULT_DELAY_SECONDS
+    ),
     option("--files-per-batch", "most files to publish at a time", type=int, default=1),
     _CHECKPOINT,
     _DRAIN,
@@ -111,8 +113,8 @@ def sliding_summary(spark: SparkSession, args: Namespace) -> None:
 def closed_windows(spark: SparkSession, args: Namespace) -> None:
     """Publish each window's country totals once, when the lateness limit closes it."""
     topic = open_topic(args, args.write_topic)
-    job = windows.ClosedWindows(spark, topic, SlidingWindows(args.window, args.slide), args.lateness)
-    _follow(spark, args, job)
+    sliding = SlidingWindows(args.window, args.slide)
+    _follow(spark, args, windows.ClosedWindows(spark, topic, sliding, args.lateness))
 
 
 COMMANDS = (

@@ -30,6 +30,7 @@ class Command:
         for add in self.options:
             add(parser)
         parser.add_argument("--log-level", help="Spark's log level, such as INFO or ERROR")
+        parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
         parser.set_defaults(run=self.run)
 
 
@@ -50,7 +51,7 @@ def broker(parser: ArgumentParser) -> None:
     place.add_argument("--bootstrap-servers", help="Kafka brokers as host:port,host:port")
     place.add_argument("--topic-folder", help="a folder with one Parquet subfolder per topic")
     parser.add_argument(
-        "--client-config", type=Path, help="local file of Kafka client properties, KEY=VALUE per line"
+        "--client-config", type=Path, help="file of Kafka client properties, KEY=VALUE per line"
     )
     parser.add_argument(
         "--client-option",
@@ -78,8 +79,7 @@ def open_topic(args: Namespace, name: str) -> Topic:
     """The named topic in the place that the ``broker`` options describe."""
     if args.topic_folder:
         return FolderTopic.inside(args.topic_folder, name)
-    lines = args.client_config.read_text(encoding="utf-8").splitlines() if args.client_config else []
-    from_file = [_key_and_value(line) for line in lines if line.strip()[:1] not in ("", "#")]
+    from_file = _read_properties(args.client_config) if args.client_config else []
     return KafkaTopic(
         args.bootstrap_servers,
         name,
@@ -89,6 +89,12 @@ def open_topic(args: Namespace, name: str) -> Topic:
     )
 
 
+def _read_properties(path: Path) -> list[tuple[str, str]]:
+    """The entries of a properties file, in which a backslash continues a line."""
+    lines = path.read_text(encoding="utf-8").replace("\\\n", "").splitlines()
+    return [_key_and_value(line) for line in lines if line.strip()[:1] not in ("", "#", "!")]
+
+
 def _key_and_value(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key.strip(), value.strip()

@@ -23,7 +23,7 @@ def list_queries(spark: SparkSession, args: Namespace) -> None:
 @command(
     _name,
     option("--data-dir", "folder that holds the Parquet tables"),
-    option("--output", "new folder for the whole result as Parquet; else it is printed", default=None),
+    option("--output", "new Parquet folder for the result; else it is printed", default=None),
     option("--rows", "how many rows to print", type=int, default=25),
 )
 def query(spark: SparkSession, args: Namespace) -> None:

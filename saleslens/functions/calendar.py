@@ -1,7 +1,5 @@
 """Days, hours and windows in UTC, whatever time zone the session runs in."""
 
-from datetime import UTC, date, datetime, time
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,8 +38,3 @@ def utc_hour_start(timestamp: str) -> Column:
 def utc_hour_of_day(timestamp: str) -> Column:
     """The UTC hour of the timestamp, from 0 to 23."""
     return F.expr(f"int(pmod({period_number(timestamp, 3600)}, 24))")
-
-
-def utc_midnight(day: date) -> datetime:
-    """The instant at which a UTC day begins."""
-    return datetime.combine(day, time(), UTC)

@@ -69,6 +69,8 @@ class Lookup:
         return f"{key_hash} IN ({', '.join(map(str, frequent))})" if frequent else "false"
 
 
-def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Compute ``lookup`` once and join it onto ``facts`` as a ``Lookup``."""
     return Lookup(pin(lookup), keys).join(facts, how)

@@ -4,7 +4,7 @@ A plain window sends each group to one task, which fails when one customer, coun
 holds a third of the table. Here the order is cut into slices of similar size. Windows run inside
 each slice, and the few groups that a cut passes through get the rest of their total from a small
 table of per-slice subtotals. The rows are shuffled once, as for a plain window, and the result is
-exact: sampling only decides where the cuts fall.
+exact: sampling only decides where the cuts fall. A table small enough for one slice is not cut.
 
 The input is scanned several times. Pass a plain table scan, or ``pin`` anything costlier.
 """
@@ -82,10 +82,12 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: 0 in a group without cuts, else found by binary search."""
+        if not self._cuts:
+            return rows.withColumn(SLICE, F.lit(0))
         # Level 0 holds the middle cut, level 1 the two quartile cuts and so on. One projection per
         # level, unlike a lambda over the cuts, stays inside Spark's generated code.
         cuts = [cut.json for cut in self._cuts]
-        steps = [2**n for n in reversed(range(max(1, len(cuts).bit_length())))]
+        steps = [2**n for n in reversed(range(len(cuts).bit_length()))]
         levels = ",".join(f"[{','.join(cuts[step - 1 :: 2 * step])}]" for step in steps)
         tree = F.from_json(F.lit(f"[{levels}]"), ArrayType(ArrayType(self._key_type)), _CUT_FORMAT)
         search = rows.withColumn("_tree", tree).selectExpr(
@@ -118,17 +120,19 @@ class Slices:
     ) -> DataFrame:
         """Add each measure over the row's whole group, using ``carried`` if it is at hand."""
         carried = carried or self.carried(sliced, self.group, **measures)
-        partition = [*self.group, SLICE]
-        own = {f"_own_{name}": F.expr(m.over(partition, self.order)) for name, m in measures.items()}
+        piece = [*self.group, SLICE]
+        own = {f"_own_{name}": F.expr(m.over(piece, self.order)) for name, m in measures.items()}
         whole = {name: F.expr(m.combine(name, f"_own_{name}")) for name, m in measures.items()}
         return carried.join(sliced.withColumns(own)).withColumns(whole).drop(*own)
 
     def _is_cut(self, within: Sequence[str]) -> str:
         """SQL that is true for the rows that agree with some cut in these leading columns."""
+        if not self._cuts:
+            return "false"
         if not within:
             return "true"
         hashes = sorted({cut.prefix_hashes[len(within) - 1] for cut in self._cuts})
-        return f"xxhash64({', '.join(within)}) IN ({', '.join(map(str, hashes)) or 'NULL'})"
+        return f"xxhash64({', '.join(within)}) IN ({', '.join(map(str, hashes))})"
 
 
 def _sample_cuts(keys: DataFrame) -> list[Row]:
@@ -136,17 +140,21 @@ def _sample_cuts(keys: DataFrame) -> list[Row]:
     spark = keys.sparkSession
     total = keys.count()
     most = min(MAX_SLICES, _SLICES_PER_TASK * settings.shuffle_partitions(spark))
-    slices = min(most, max(2, math.ceil(total / settings.slice_rows(spark))))
-    stride = min(_SAMPLES_PER_SLICE, max(1, total // slices))
+    slices = min(most, math.ceil(total / settings.slice_rows(spark)))
+    if slices < 2:
+        return []
+    stride = min(_SAMPLES_PER_SLICE, total // slices)
     is_cut = f"i > 0 AND i % {stride} = 0 AND i < {MAX_SLICES * stride}"
 
     parts = [f"cut.{name}" for name in keys.schema["key"].dataType.names]
     hashes = ", ".join(f"xxhash64({', '.join(parts[:n])})" for n in range(1, len(parts) + 1))
     return (
-        keys.sample(min(1.0, slices * stride / max(1, total)), seed=1)
+        keys.sample(slices * stride / total, seed=1)
         .selectExpr("sort_array(collect_list(key)) AS sample")
         .selectExpr(f"explode(filter(sample, (k, i) -> {is_cut})) AS cut")
-        .select(F.to_json("cut", _CUT_FORMAT).alias("json"), F.expr(f"array({hashes}) prefix_hashes"))
+        .select(
+            F.to_json("cut", _CUT_FORMAT).alias("json"), F.expr(f"array({hashes}) AS prefix_hashes")
+        )
         .collect()
     )
 

@@ -17,7 +17,7 @@ from saleslens.operators.ordered import Running
 def activity_spans(
     events: DataFrame, keys: Sequence[str], timestamp: str, gap_minutes: int, *counters: Column
 ) -> DataFrame:
-    """Pieces of sessions, from ``session_start`` to ``session_end``: the last event plus the gap."""
+    """Pieces of sessions, from ``session_start`` to ``session_end``, a gap after the last event."""
     slot = F.expr(f"{period_number(timestamp, 60 * gap_minutes)} AS _slot")
     end = f"timestamp_micros(unix_micros(max({timestamp})) + {gap_minutes * MINUTE_MICROS})"
     bounds = F.expr(f"min({timestamp}) AS session_start"), F.expr(f"{end} AS session_end")
@@ -30,11 +30,12 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     order = ["session_start", "session_end"]
     reached = Running("max", "session_end", exclusive=True).over(keys, order)
     breaks = f"sum(_break) OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    bounds = F.expr("min(session_start) AS session_start"), F.expr("max(session_end) AS session_end")
+    start = F.expr("min(session_start) AS session_start")
+    end = F.expr("max(session_end) AS session_end")
     return (
         spans.selectExpr("*", f"if(session_start > {reached}, 1, 0) AS _break")
         .selectExpr("*", f"{breaks} AS _session")
         .groupBy(*keys, "_session")
-        .agg(*bounds, *aggregates)
+        .agg(start, end, *aggregates)
         .drop("_session")
     )

@@ -61,7 +61,9 @@ def _sums_within_slices(entries: DataFrame) -> DataFrame:
         .selectExpr("*", f"{later} AS own_echoes")
         .where("is_payment")
         .selectExpr("*", f"sum(amount) {today} AS own_today")
-        .selectExpr("*", f"sum(amount) {so_far} AS own_spend", f"count(amount) {so_far} AS own_orders")
+        .selectExpr(
+            "*", f"sum(amount) {so_far} AS own_spend", f"count(amount) {so_far} AS own_orders"
+        )
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslens import settings
 from saleslens.functions.calendar import utc_day
 from saleslens.operators.joins import Lookup, join_on
 from saleslens.operators.totals import group_totals
@@ -21,7 +22,7 @@ def daily_totals_table(spark: SparkSession, path: str) -> StoredTable:
 
 def store_daily_totals(history: DataFrame, table: StoredTable) -> None:
     """Fill the table with the totals of the whole history."""
-    table.replace(_daily_totals(history).hint("rebalance", "payment_day"))
+    table.replace(_file_per_day(_daily_totals(history)))
 
 
 def restate_totals(history: DataFrame, changes: DataFrame, table: StoredTable) -> DataFrame:
@@ -36,7 +37,7 @@ def restate_totals(history: DataFrame, changes: DataFrame, table: StoredTable) -
     before = table.read(days)
     remaining = restated.where("records > 0").drop("records")
     after = join_on(before, restated, _GROUP, "anti").unionByName(remaining)
-    table.replace_partitions(after.hint("rebalance", "payment_day"), days)
+    table.replace_partitions(_file_per_day(after), days)
 
     old = before.withColumnsRenamed({"sales": "old_sales", "orders": "old_orders"})
     return join_on(restated, old, _GROUP).selectExpr(
@@ -73,6 +74,11 @@ def _daily_totals(payments: DataFrame, *extra: Column) -> DataFrame:
     return group_totals(payments.withColumn("payment_day", utc_day("payment_date")), _GROUP, *extra)
 
 
+def _file_per_day(totals: DataFrame) -> DataFrame:
+    # The totals are so small that Spark would leave all of the days' files to a single task.
+    return totals.repartition(settings.shuffle_partitions(totals.sparkSession), "payment_day")
+
+
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the history's daily country totals up to date with the topic; list what changed."""
     history = datasets.history(spark, data_dir)

@@ -29,7 +29,7 @@ _AMOUNT_LIMIT = 20
 
 
 def fit(daily: DataFrame, cutoff: date) -> DataFrame:
-    """Per country with enough days before the cutoff, ``by_weekday``: sales for Monday to Sunday."""
+    """Per country with enough days before the cutoff, its sales ``by_weekday``, Monday first."""
     past = daily.where(F.col("payment_day") < cutoff).selectExpr(
         "*", f"datediff(DATE '{cutoff}', payment_day) AS age", "weekday(payment_day) AS weekday"
     )

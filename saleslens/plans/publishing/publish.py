@@ -5,14 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from saleslens.schemas import PAYMENT_FIELDS
 from saleslens.sources import datasets
 from saleslens.sources.messages import encode_payments, inspect_payments, stamp
-from saleslens.sources.payment_files import read_files, unpack_archive
 from saleslens.sources.topics import LIVE_TOPIC, FolderTopic, Topic
 from saleslens.workspace import new_folder
 
 
-def publish_files(spark: SparkSession, path: str, topic: Topic) -> None:
-    """Publish every row of the export files at ``path`` as a payment made now."""
-    topic.write(encode_payments(stamp(read_files(spark, path))))
+def as_new_payments(payments: DataFrame) -> DataFrame:
+    """The messages that announce a table or stream of payments as made now."""
+    return encode_payments(stamp(payments))
+
+
+def publish_now(payments: DataFrame, topic: Topic) -> None:
+    """Publish every row as a payment made now, whatever date it had."""
+    topic.write(as_new_payments(payments))
 
 
 def backfill(payments: DataFrame, topic: Topic) -> None:
@@ -20,15 +24,6 @@ def backfill(payments: DataFrame, topic: Topic) -> None:
     topic.write(encode_payments(payments.select(*PAYMENT_FIELDS)))
 
 
-def publish_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the export files to the live topic and return the messages read back."""
-    folder = new_folder(spark, "publish")
-    topic = FolderTopic.inside(folder, LIVE_TOPIC)
-    unpack_archive(datasets.file_lines(spark, data_dir), f"{folder}/files")
-    publish_files(spark, f"{folder}/files", topic)
-    return inspect_payments(topic.read(spark)).drop("msg_value")
-
-
 def backfill_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payment history under its own dates and return the messages read back."""
     topic = FolderTopic.inside(new_folder(spark, "backfill"), LIVE_TOPIC)

@@ -33,9 +33,12 @@ def disagreements(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _newest(versions: DataFrame, order: tuple[str, ...], feed: str) -> DataFrame:
-    known = versions.where("payment_id IS NOT NULL").select("payment_id", "amount", "country", *order)
-    return last_per_group(known, ["payment_id"], order).selectExpr(
-        "payment_id", f"amount AS {feed}_amount", f"country AS {feed}_country", f"true AS {feed}_has"
+    narrow = versions.select("payment_id", "amount", "country", *order)
+    return last_per_group(narrow.where("payment_id IS NOT NULL"), ["payment_id"], order).selectExpr(
+        "payment_id",
+        f"amount AS {feed}_amount",
+        f"country AS {feed}_country",
+        f"true AS {feed}_has",
     )
 
 

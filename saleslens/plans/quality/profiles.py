@@ -1,41 +1,44 @@
 """Profiles that show where the data has drifted from the declared schema."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.schemas import PAYMENT_FIELDS, PAYMENT_TYPES, REQUIRED_FIELDS
 from saleslens.sources import datasets
-from saleslens.sources.messages import json_field_types
+from saleslens.sources.messages import count_json_fields
 
 
 def profile_fields(messages: DataFrame) -> DataFrame:
     """How many messages have each top-level JSON key with each type of value."""
-    return (
-        json_field_types(messages)
-        .groupBy("field_name", "json_type")
-        .agg(F.expr("count(*) AS messages"))
-        .withColumn("in_schema", F.col("field_name").isin(*PAYMENT_FIELDS))
-    )
+    in_schema = F.col("field_name").isin(*PAYMENT_FIELDS)
+    return count_json_fields(messages).withColumn("in_schema", in_schema)
 
 
 def profile_columns(payments: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and text lengths of each payment column, from a single scan."""
-    profiles = ", ".join(_column_profile(name, kind) for name, kind in PAYMENT_TYPES.items())
-    return payments.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
-
-
-def _column_profile(name: str, kind: str) -> str:
-    is_text = kind == "string"
-    empty_values = f"count_if({name} = '')" if is_text else "NULL"
-    max_length = f"max(char_length({name}))" if is_text else "NULL"
-    return f"""struct(
-        '{name}' AS column_name,
-        {name in REQUIRED_FIELDS} AS required,
-        count(*) AS records,
-        count(*) - count({name}) AS null_values,
-        count(DISTINCT {name}) AS distinct_values,
-        bigint({empty_values}) AS empty_values,
-        bigint({max_length}) AS max_length)"""
+    """Nulls, exact distinct values and text lengths of each payment column.
+
+    Every column is read once and on its own, which shuffles far narrower rows than seven distinct
+    counts in one aggregation would.
+    """
+    return reduce(DataFrame.union, (_profile_column(payments, name) for name in PAYMENT_FIELDS))
+
+
+def _profile_column(payments: DataFrame, name: str) -> DataFrame:
+    is_text = PAYMENT_TYPES[name] == "string"
+    empty_values = "nvl(sum(if(value = '', copies, 0)), 0)" if is_text else "NULL"
+    max_length = "max(char_length(value))" if is_text else "NULL"
+    values = payments.groupBy(F.expr(f"{name} AS value")).agg(F.expr("count(*) AS copies"))
+    return values.selectExpr(
+        f"'{name}' AS column_name",
+        f"{name in REQUIRED_FIELDS} AS required",
+        "nvl(sum(copies), 0) AS records",
+        "nvl(sum(if(value IS NULL, copies, 0)), 0) AS null_values",
+        "count(value) AS distinct_values",
+        f"bigint({empty_values}) AS empty_values",
+        f"bigint({max_length}) AS max_length",
+    )
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

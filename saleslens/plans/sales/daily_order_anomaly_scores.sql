@@ -17,5 +17,7 @@ SELECT *, avg(orders) OVER weeks AS usual_orders, stddev_samp(orders) OVER weeks
     if(min(orders) OVER weeks = max(orders) OVER weeks, NULL, (orders - usual_orders) / spread)
         AS score
 FROM series
-WINDOW weeks AS (PARTITION BY country ORDER BY payment_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+WINDOW weeks AS (
+    PARTITION BY country ORDER BY payment_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+)
 QUALIFY count(*) OVER weeks = 28

@@ -1,5 +1,6 @@
 """The exact distribution of payment amounts."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from saleslens.sources import datasets
 PERCENTILES = (50, 90, 99)
 
 
-def amount_percentiles(payments: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
+def amount_percentiles(payments: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Each country's extreme amounts and percentiles; every value is an amount that was paid."""
     shares = {f"p{percent}": Fraction(percent, 100) for percent in percentiles}
     return exact_quantiles(

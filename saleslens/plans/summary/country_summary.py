@@ -4,6 +4,8 @@ Every message counts, resends included. Unreadable ones form a group with a null
 they show up in the summary instead of vanishing.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +17,29 @@ from saleslens.schemas import ddl
 from saleslens.sources import datasets
 from saleslens.sources.console import print_rows
 from saleslens.sources.delimited import read_delimited, read_numbered, write_delimited
-from saleslens.sources.messages import decode_json, decode_payments, encode_json
+from saleslens.sources.messages import FAIL_ON_MALFORMED, decode_json, decode_payments, encode_json
 from saleslens.sources.topics import SUMMARY_TOPIC, FolderTopic, Topic
 from saleslens.workspace import new_folder, pin
 
+Unreadable = Literal["keep", "drop", "fail"]
+
 PRINTED_COUNTRIES = 25
 SUMMARY_TYPES = {"country": "string", "sales": "string", "orders": "string"}
 
 _BY_SALES = (falling("sales"), nulls_last("country"))
 
 
-def summarize(messages: DataFrame) -> DataFrame:
-    """``sales`` and ``orders`` per country, as numbers."""
-    return group_totals(decode_payments(messages, ["amount", "country"]), ["country"])
+def summarize(messages: DataFrame, unreadable: Unreadable = "keep") -> DataFrame:
+    """``sales`` and ``orders`` per country, as numbers.
+
+    ``unreadable="drop"`` leaves out messages that yield neither amount nor country, and ``"fail"``
+    stops the job at one that is no JSON object or whose amount is no number.
+    """
+    options = FAIL_ON_MALFORMED if unreadable == "fail" else None
+    payments = decode_payments(messages, ["amount", "country"], options=options)
+    if unreadable == "drop":
+        payments = payments.where("amount IS NOT NULL OR country IS NOT NULL")
+    return group_totals(payments, ["country"])
 
 
 def ranked_text(summary: DataFrame, limit: int) -> DataFrame:
@@ -59,13 +71,13 @@ def publish_summary(summary: DataFrame, topic: Topic) -> None:
     topic.write(encode_json(_as_one_list(summary)))
 
 
-def deliver_everywhere(messages: DataFrame, storage: str, topic: Topic) -> tuple[DataFrame, str]:
-    """Write, publish and print one summary; return it together with the file's folder.
+def deliver_everywhere(summary: DataFrame, storage: str, topic: Topic) -> tuple[DataFrame, str]:
+    """Write, publish and print one summary; return it as delivered, and the file's folder.
 
-    The messages are read once, so all three outlets agree even while new ones arrive. The file
-    goes first: if its folder is taken, nothing has been published yet.
+    It is computed once, so all three outlets agree even while new messages arrive. The file goes
+    first: if its folder is taken, nothing has been published yet.
     """
-    summary = pin(summarize(messages))
+    summary = pin(summary)
     folder = write_summary(summary, storage)
     publish_summary(summary, topic)
     print_summary(summary)
@@ -111,7 +123,7 @@ def country_summary_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     storage = new_folder(spark, "summary")
     topic = FolderTopic.inside(storage, SUMMARY_TOPIC)
     messages = datasets.payment_topic(data_dir).read(spark)
-    summary, folder = deliver_everywhere(messages, storage, topic)
+    summary, folder = deliver_everywhere(summarize(messages), storage, topic)
 
     printed = ranked_text(summary, PRINTED_COUNTRIES)
     written = read_delimited(spark, folder, ddl(SUMMARY_TYPES))

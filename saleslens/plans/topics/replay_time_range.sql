@@ -1,7 +1,9 @@
 WITH bounded AS (
     SELECT *,
-        min(msg_offset) FILTER (msg_timestamp >= '2024-07-15 00:00:00+00') OVER part AS start_offset,
-        min(msg_offset) FILTER (msg_timestamp >= '2024-08-01 00:00:00+00') OVER part AS end_offset
+        min(msg_offset) FILTER (msg_timestamp >= '2024-07-15 00:00:00+00') OVER part
+            AS start_offset,
+        min(msg_offset) FILTER (msg_timestamp >= '2024-08-01 00:00:00+00') OVER part
+            AS end_offset
     FROM topic_payments
     WINDOW part AS (PARTITION BY msg_partition)
 ), marked AS (

@@ -1,5 +1,6 @@
 """How late messages are: behind newer ones in their partition, and behind the payment itself."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from saleslens.schemas import POSITION
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 
+CANDIDATE_LIMITS = (1, 5, LATENESS_MINUTES, 30, 60, 240)
+
 _TIMING = [*POSITION, "msg_timestamp", "newest_before"]
 
 
@@ -43,6 +46,21 @@ def late_messages(messages: DataFrame, limit_minutes: int = LATENESS_MINUTES) ->
     )
 
 
+def limit_costs(messages: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
+    """For each lateness limit in minutes, the messages that exceed it and the sales they carry."""
+
+    def cost(minutes: int) -> str:
+        late = f"behind_us > {minutes * MINUTE_MICROS}"
+        return f"""struct(
+            {minutes} AS limit_minutes,
+            count_if({late}) AS late_messages,
+            try_divide(count_if({late}), count(msg_timestamp)) AS late_share,
+            sum(if({late}, amount, NULL)) AS late_sales)"""
+
+    costs = with_lateness(messages).selectExpr(f"array({', '.join(map(cost, limits))}) AS costs")
+    return costs.selectExpr("inline(costs)")
+
+
 def daily_delays(messages: DataFrame, limit_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Per day of sending, the exact distribution of the time from payment to message."""
     delays = decode_payments(messages, ["payment_date"], keep=["msg_timestamp"]).select(
@@ -68,6 +86,11 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_messages(datasets.live_topic(data_dir).read(spark))
 
 
+def lateness_limit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each of several lateness limits would put at risk on the live topic."""
+    return limit_costs(datasets.live_topic(data_dir).read(spark))
+
+
 def payment_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long payments take to reach the topic: can message time stand in for theirs?"""
     return daily_delays(datasets.payment_topic(data_dir).read(spark))

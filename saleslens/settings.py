@@ -17,7 +17,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows below which a slice of an ordered table is not worth splitting."""
-    return int(spark.conf.get(SLICE_ROWS, "20000"))
+    return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -24,7 +24,8 @@ WITH texts AS (
         date_json ->> '$' AS date_text
     FROM entries
 )
-SELECT source_name, topic, msg_key, msg_value, msg_partition, msg_offset, msg_timestamp, names, items,
+SELECT source_name, topic, msg_key, msg_value, msg_partition, msg_offset, msg_timestamp,
+    names, items,
     CASE WHEN json_type(id_json) LIKE '%BIGINT' THEN try_cast(id_json AS BIGINT) END AS payment_id,
     CASE WHEN json_type(customer_json) LIKE '%BIGINT' THEN try_cast(customer_json AS BIGINT) END
         AS customer_id,

@@ -1,14 +1,17 @@
 """Writing pipe-separated files, and reading them back in the order they were written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslens.functions.calendar import EXACT_TIMESTAMP_FORMAT
-from saleslens.operators.ordered import with_row_number
 from saleslens.workspace import pin
 
 # Formatted totals contain commas, so cells are separated by pipes.
 SEPARATOR = "|"
 
+# Spark pads file numbers to five digits; with more files, name order is no longer file order.
+MAX_ORDERED_FILES = 100_000
+
 _FORMAT = {
     "sep": SEPARATOR,
     "header": True,
@@ -36,7 +39,17 @@ def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 def read_numbered(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read written files, with ``row_no`` counting their rows across the files in name order."""
     rows = read_delimited(spark, folder, schema)
-    placed = rows.selectExpr(
-        "*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _position"
+    if len(rows.inputFiles()) > MAX_ORDERED_FILES:
+        raise ValueError(f"{folder} has too many files for their names to give their order")
+    # One task reads a file from start to end, so the ids of its rows are consecutive. Shifting them
+    # file by file numbers the rows without a shuffle.
+    placed = pin(
+        rows.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id")
+    )
+    shifts = (
+        placed.groupBy("_file")
+        .agg(F.expr("count(*) AS lines"), F.expr("max(_id) AS last_id"))
+        .selectExpr("_file", "sum(lines) OVER (ORDER BY _file) - last_id AS _shift")
     )
-    return with_row_number(pin(placed), [], ["_file", "_position"]).select("row_no", *rows.columns)
+    shifted = placed.join(F.broadcast(shifts), "_file")
+    return shifted.selectExpr("_id + _shift AS row_no", *rows.columns)

@@ -72,22 +72,33 @@ def decode_payments(
     return decode_json(messages, {name: PAYMENT_TYPES[name] for name in fields}, keep, options)
 
 
-def json_field_types(messages: DataFrame) -> DataFrame:
-    """One row of ``field_name`` and ``json_type`` per top-level key of each JSON object.
+def count_json_fields(messages: DataFrame) -> DataFrame:
+    """How many ``messages`` have each top-level ``field_name`` with each ``json_type`` of value.
 
     Read as text, the number 5 and the string "5" look alike. So every string is first given a
-    leading ``s``, and a value's first character then tells its type.
+    leading ``s``, and a value's first character then tells its type. Of a repeated key the last
+    value counts.
     """
     marked = F.regexp_replace(F.expr("string(msg_value)"), _JSON_STRING, '"s$1"')
-    entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT_JSON))
-    is_last = "(e, i) -> array_position(last_first.key, e.key) = i + 1"
-    json_type = """CASE nvl(left(value, 1), 'n')
+    fields = F.from_json(marked, "map<string, string>", _STRICT_JSON)
+    json_type = """CASE nvl(initial, 'n')
         WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    # Producers send few different shapes, so those are counted before they are taken apart.
+    shapes = (
+        messages.select(fields.alias("fields"))
+        .selectExpr(
+            "reverse(map_keys(fields)) AS names",
+            "reverse(transform(map_values(fields), value -> left(value, 1))) AS initials",
+        )
+        .groupBy("names", "initials")
+        .agg(F.expr("count(*) AS messages"))
+    )
     return (
-        messages.select(F.reverse(entries).alias("last_first"))
-        .selectExpr(f"inline(filter(last_first, {is_last}))")
-        .selectExpr("substr(key, 2) AS field_name", f"{json_type} AS json_type")
+        shapes.selectExpr("*", "explode(array_distinct(names)) AS name")
+        .selectExpr("*", "element_at(initials, int(array_position(names, name))) AS initial")
+        .groupBy(F.expr("substr(name, 2) AS field_name"), F.expr(f"{json_type} AS json_type"))
+        .agg(F.expr("sum(messages) AS messages"))
     )
 
 
@@ -106,7 +117,9 @@ def encode_payments(payments: DataFrame) -> DataFrame:
     infinity back.
     """
     overflowing = F.regexp_replace("msg_value", '"amount":"(-?)Infinity"', '"amount":$1\\1e39')
-    return encode_json(payments, key="payment_id").withColumn("msg_value", overflowing)
+    value = F.when(F.expr("contains(msg_value, 'Infinity')"), overflowing)
+    messages = encode_json(payments, key="payment_id")
+    return messages.withColumn("msg_value", value.otherwise(F.col("msg_value")))
 
 
 def stamp(payments: DataFrame) -> DataFrame:

@@ -29,9 +29,12 @@ _NUMBER_CELLS = {
 }
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The payments in a file, or in all files of a folder."""
-    reader = spark.read.option("recursiveFileLookup", True)
+def read_files(spark: SparkSession, path: str, check_header: bool = False) -> DataFrame:
+    """The payments in a file, or in all files of a folder.
+
+    With ``check_header``, a file whose header has a column in another place fails the job.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, enforceSchema=not check_header)
     return _typed(reader.csv(path, schema=_CELLS, sep=SEPARATOR, header=True))
 
 
@@ -75,22 +78,3 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     numbered = with_row_number(pin(lines), ["file_name"], ["block", "position"], "line_no")
     return numbered.select(*FILE_LINE_TYPES)
-
-
-def unpack_archive(lines: DataFrame, folder: str, deliveries: int = 1) -> None:
-    """Write the archive's data lines, unchanged, as files under ``delivery=0``, ``delivery=1`` ...
-
-    Each task writes the lines it has read below the standard header. Nothing is shuffled, and one
-    huge archived file comes out as many files of moderate size.
-    """
-    numbered = lines.where(DATA_LINE).selectExpr(
-        "line_text", f"monotonically_increasing_id() % {2**33} AS position"
-    )
-    first_with_header = f"if(position < {deliveries}, '{HEADER}\\n' || line_text, line_text)"
-    (
-        numbered.withColumn("delivery", F.expr(f"position % {deliveries}"))
-        .sortWithinPartitions("delivery", "position")
-        .selectExpr("delivery", f"{first_with_header} AS text")
-        .write.partitionBy("delivery")
-        .text(folder)
-    )

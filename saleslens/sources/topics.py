@@ -154,7 +154,7 @@ def _as_messages(records: DataFrame) -> DataFrame:
 
 
 def _from_offsets(messages: DataFrame, start: Mapping[int, int] | None) -> DataFrame:
-    """Drop the messages before their partition's start. The first filter lets Parquet skip files."""
+    """Drop messages before their partition's start. The first filter lets Parquet skip files."""
     if not start:
         return messages
     partitions = ", ".join(f"{partition:d}" for partition in start)

@@ -15,10 +15,14 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The statement over a data folder's tables, with the other files it selects from spelt out."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    """The named statement over a data folder's tables."""
+    return spelt_out(_FILES[name].read_text(encoding="utf-8"))
+
+
+def spelt_out(text: str) -> str:
+    """Any statement, preceded by definitions of the named statements that it selects from."""
     used = sorted(set(re.findall(r"(?:FROM|JOIN) (\w+)", text)) & _FILES.keys())
     if not used:
         return text
-    definitions = ",\n".join(f"{other} AS (\n{statement(other)})" for other in used)
+    definitions = ",\n".join(f"{name} AS (\n{statement(name)})" for name in used)
     return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"

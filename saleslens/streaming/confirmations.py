@@ -76,7 +76,7 @@ class FileConfirmations(StreamJob):
 
 
 def count_nearby_lines(events: DataFrame, reach: int) -> DataFrame:
-    """For each message among the events, the lines of its id at most ``reach`` microseconds away."""
+    """For each message among the events, the lines of its id within ``reach`` microseconds."""
     points = f"""if(
         lines IS NULL,
         array(

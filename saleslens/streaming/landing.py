@@ -1,4 +1,4 @@
-"""Turn the live topic into clean stored data: screened, free of resends, or reduced to its state."""
+"""Store the live topic in clean form: screened, free of resends, or reduced to its state."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +47,9 @@ class ScreenedLanding(StreamJob):
             *POSITION, "'payments' AS destination", "payment_id", "amount"
         )
         dead_letters = LANDING_TABLES.read(self.spark, self.path, "dead_letters").selectExpr(
-            *POSITION, "'dead_letters' AS destination", "bigint(octet_length(msg_value)) AS raw_bytes"
+            *POSITION,
+            "'dead_letters' AS destination",
+            "bigint(octet_length(msg_value)) AS raw_bytes",
         )
         return payments.unionByName(dead_letters, allowMissingColumns=True)
 
@@ -88,8 +90,9 @@ class CurrentPayments(StreamJob):
         self.table = KeyedTable(spark, path, ["msg_key"], newest_by=VERSION_ORDER)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        keyed = messages.where("msg_key IS NOT NULL").selectExpr("*", "msg_value IS NULL AS deleted")
-        changes = decode_payments(keyed, keep=["msg_key", *VERSION_ORDER, "deleted"])
+        keyed = messages.where("msg_key IS NOT NULL")
+        marked = keyed.selectExpr("*", "msg_value IS NULL AS deleted")
+        changes = decode_payments(marked, keep=["msg_key", *VERSION_ORDER, "deleted"])
         return run.each_batch(changes, self.name, self._apply)
 
     def _apply(self, changes: DataFrame, token: str) -> None:

@@ -47,7 +47,7 @@ def run_to_end(spark: SparkSession, job: StreamJob, topic: FolderTopic) -> DataF
 
 
 class Deliveries:
-    """Input staged as ``delivery=0``, ``delivery=1`` ... that arrives in an inbox piece by piece."""
+    """Input staged as ``delivery=0``, ``delivery=1`` ... that reaches an inbox piece by piece."""
 
     def __init__(self, spark: SparkSession):
         self._folder = Folder(spark, new_folder(spark, "deliveries"))

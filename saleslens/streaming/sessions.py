@@ -26,7 +26,12 @@ class SessionTable:
     """Stored sessions per ``key``. ``counters`` maps columns to aggregates that can be added up."""
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, gap_minutes: int, counters: Mapping[str, str]
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        gap_minutes: int,
+        counters: Mapping[str, str],
     ):
         self.table = KeyedTable(spark, path, [key, "session_end"])
         self.key = key

@@ -125,7 +125,8 @@ class ClosedWindows(StreamJob):
         return run.each_batch(encode_json(totals), self.name, self.topic.write)
 
     def result(self) -> DataFrame:
-        return decode_json(self.topic.read(self.spark), WINDOW_TOTAL_TYPES, options=NON_FINITE_WORDS)
+        published = self.topic.read(self.spark)
+        return decode_json(published, WINDOW_TOTAL_TYPES, options=NON_FINITE_WORDS)
 
 
 class WindowLeaders(RunningAggregate):

@@ -1,6 +1,5 @@
 """Intermediate results, kept where the loss of an executor cannot harm them."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="saleslens-"))
     return context.getCheckpointDir()

@@ -19,6 +19,8 @@ TABLES = (
     "offset_commits",
 )
 
+Result = DataFrame | pa.Table
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
@@ -31,31 +33,41 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.execute(statement).to_arrow_table()
 
 
-def select_from(data_dir: str, name: str, columns: str = "*", rest: str = "") -> list[tuple]:
-    """Select from the result of one of the library's ``.sql`` files."""
-    return rows_of(run_sql(data_dir, f"SELECT {columns} FROM ({sql.statement(name)}) {rest}"))
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may select from the tables and the library's ``.sql`` files."""
+    return rows_of(run_sql(data_dir, sql.spelt_out(statement)))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples, in order, with timestamps that know their zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _as_table(result).columns), strict=True))
+
 
+def printed_rows(output: str) -> list[list[str]]:
+    """The cells of the tables that Spark has printed, headers included."""
+    lines = [line for line in output.splitlines() if line.startswith("|")]
+    return [[cell.strip() for cell in line.split("|")[1:-1]] for line in lines]
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+
+def assert_rows(actual: Result | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert that both hold the same rows equally often."""
-    found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
+    found = sorted(rows_of(actual) if isinstance(actual, Result) else actual, key=_sort_key)
     wanted = sorted(expected, key=_sort_key)
     for row, other in zip(found, wanted, strict=False):
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} is not {other}"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_sql(result: Result, data_dir: str, name: str) -> None:
     """Assert that a result has the columns and rows of the statement with that name."""
-    expected = run_sql(data_dir, sql.statement(name))
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    found, expected = _as_table(result), run_sql(data_dir, sql.statement(name))
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types, f"{found.schema} is not {expected.schema}"
+    assert_rows(found, rows_of(expected))
+
+
+def _as_table(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _same(value: object, other: object) -> bool:
@@ -66,8 +78,12 @@ def _same(value: object, other: object) -> bool:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row]
-    return (
-        ["float" if isinstance(value, float) else text for value, text in zip(row, exact, strict=True)],
-        [f"{value + 0.0:.7e}" for value in row if isinstance(value, float)],
-    )
+    """Sorts by the exact values first, so that rounding seldom changes which rows are paired."""
+    rounded = [f"{value + 0.0:.7e}" for value in row if isinstance(value, float)]
+    return list(map(_exact_text, row)), rounded
+
+
+def _exact_text(value: object) -> str:
+    if isinstance(value, float):
+        return "float"
+    return repr(value.timestamp() if isinstance(value, datetime) else value)

@@ -1,19 +1,27 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from saleslens import settings
-from tests.samples import write_awkward_tables, write_tables
+from tests.samples import AT_SCALE, write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
+        # Thousands of tiny queries are over before the optimising compiler would pay off.
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        )
         .config("spark.sql.shuffle.partitions", "4")
         # A zone with daylight saving and a half-hour offset: no result may depend on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -22,28 +30,19 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: many slices, and nothing fits a broadcast."""
-    limits = {
-        settings.SLICE_ROWS: "5",
-        settings.BROADCAST_BYTES: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings.applied(spark, limits):
+    with settings.applied(spark, AT_SCALE):
         yield
 
 
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -57,3 +56,35 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def started_cases(spark: SparkSession) -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(max_workers=min(6, os.cpu_count()))
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(
+    request: pytest.FixtureRequest, spark: SparkSession, started_cases: tuple
+) -> Callable[..., pa.Table]:
+    """Gives the rows of ``query(session, **parameters)`` for the running case of a test.
+
+    The first case starts all selected ones, each in a session of its own with the ``overrides``:
+    one small query at a time would leave most cores idle.
+    """
+    pool, started = started_cases
+
+    def result(query: Callable[..., DataFrame], overrides: Mapping | None = None) -> pa.Table:
+        def run(parameters: dict) -> pa.Table:
+            session = spark.newSession()
+            with settings.applied(session, overrides or {}):
+                return query(session, **parameters).toArrow()
+
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(run, case.callspec.params)
+        return started[request.node.nodeid].result()
+
+    return result

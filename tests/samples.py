@@ -11,11 +11,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from saleslens import settings
 from saleslens.schemas import COMMIT_TYPES, FILE_LINE_TYPES, MESSAGE_TYPES, PAYMENT_TYPES
 from saleslens.sources.payment_files import HEADER
 
 START = datetime(2024, 9, 1, tzinfo=UTC)
 
+# Makes small tables take the paths of huge ones: many slices, and nothing fits a broadcast.
+AT_SCALE = {
+    settings.SLICE_ROWS: "5",
+    settings.BROADCAST_BYTES: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -95,6 +103,14 @@ def file_lines(name: str, lines: Sequence[str], minutes: float = 0, first: int =
     ]
 
 
+def write_messages(folder: Path, rows: Sequence[dict]) -> None:
+    """Add one file of messages to the folder of a topic, all at once."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.glob("*.parquet")))
+    pq.write_table(arrow_table("payment_messages", rows, 1000 * number), folder / "_draft")
+    (folder / "_draft").rename(folder / f"{number}.parquet")
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """Write a data folder with three files per table. Tables that are not given are empty."""
     for name in _TABLE_TYPES:
@@ -125,7 +141,7 @@ _FLAWS = (
     '"Country": "Orvia"',
     '"card": {"amount": 1, "amount": 2}, "gift": true, "tags": []',
 )
-_BAD_LINES = ("", "  ", "end of export", HEADER, "P-1|2|n/a|x|||Orvia", "3|4", "3|4|1|d|c|d|Orvia|x")
+_BAD_LINES = ("", "  ", "end of export", HEADER, "P-1|2|n/a|x|||Orvia", "3|4", "3|4|1|d|c|d|Ur|x")
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:
@@ -195,7 +211,8 @@ def _awkward_messages(
             row = message({**fields, "amount": amount, "country": chance.choice("ABCD")}, minutes)
         partition = chance.choice([0, 0, 1, 2])
         offsets[partition] += chance.choice([*[1] * 12, 2, 7, 70])
-        rows.append(row | {"topic": topic, "msg_partition": partition, "msg_offset": offsets[partition]})
+        row.update(topic=topic, msg_partition=partition, msg_offset=offsets[partition])
+        rows.append(row)
     chance.shuffle(rows)
     return rows
 
@@ -219,7 +236,8 @@ def _awkward_lines(chance: random.Random, first: float) -> list[dict]:
         "copies": [HEADER, *["5|1|5.0|today|Ard|N|Orvia"] * 200],
     }
     for number in range(20):
-        files[f"mixed {number}"] = [HEADER, *(line() for _ in range(18)), *chance.sample(_BAD_LINES, 2)]
+        payments = [line() for _ in range(18)]
+        files[f"mixed {number}"] = [HEADER, *payments, *chance.sample(_BAD_LINES, 2)]
     rows = file_lines("headless", sound, first, first=2)
     for name, lines in files.items():
         rows += file_lines(name, lines, first + 720 * chance.randrange(15, 45))
