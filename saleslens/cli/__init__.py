@@ -9,6 +9,7 @@ from saleslens.cli import batch, continuous, queries
 
 
 def build_parser() -> ArgumentParser:
+    """A parser that knows every command."""
     parser = ArgumentParser(prog="saleslens", description="Analytics for sales payments on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in (*batch.COMMANDS, *continuous.COMMANDS, *queries.COMMANDS):

@@ -137,13 +137,12 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     Both tables are kept under the output folder, and the first run fills them from the history.
     """
     payments = history.history_table(spark, f"{args.output}/payments")
-    totals = daily_totals.daily_totals_table(spark, f"{args.output}/daily_totals")
+    totals = daily_totals.DailyTotals(spark, f"{args.output}/daily_totals")
     if not payments.exists():
         history.load_history(read_payments(spark, args.history), payments)
-    if not totals.exists():
-        daily_totals.store_daily_totals(payments.read(), totals)
+    totals.load(payments.read())
     changes = pin(records.valid_changes(_messages(spark, args)))
-    daily_totals.restate_totals(payments.read(), changes, totals)
+    totals.restate(payments.read(), changes)
     history.merge_changes(changes, payments)
 
 

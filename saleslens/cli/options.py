@@ -15,12 +15,15 @@ Action = Callable[[SparkSession, Namespace], None]
 
 @dataclass(frozen=True)
 class Command:
+    """A job as the command line offers it."""
+
     name: str
     description: str
     options: Sequence[Option]
     run: Action
 
     def add_to(self, commands) -> None:
+        """Add the command to a parser's subcommands."""
         parser = commands.add_parser(
             self.name,
             help=self.description.splitlines()[0],
@@ -64,10 +67,12 @@ def broker(parser: ArgumentParser) -> None:
 
 
 def read_topic(default: str) -> Option:
+    """The option that names a job's input topic."""
     return option("--read-topic", "the topic to read", default=default)
 
 
 def write_topic(default: str) -> Option:
+    """The option that names a job's output topic."""
     return option("--write-topic", "the topic to append to", default=default)
 
 

@@ -1 +1 @@
-"""Column expressions and SQL snippets shared by the jobs."""
+"""Column expressions shared by the jobs."""

@@ -1,41 +1,48 @@
 """Totalling, checking and formatting amounts."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import present
 from saleslens.schemas import REQUIRED_FIELDS
 
-# Spark sorts NaN above infinity, so one comparison rules out both.
-FINITE_AMOUNT = "abs(amount) < double('inf')"
-POSITIVE_AMOUNT = f"amount > 0 AND {FINITE_AMOUNT}"
+
+def finite_amount() -> Column:
+    """Whether the amount is neither infinite nor NaN, which Spark sorts above infinity."""
+    return F.abs("amount") < math.inf
 
 
-def present(*columns: str) -> str:
-    """The condition that none of the columns is null. Unlike ``dropna`` it lets NaN through."""
-    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+def positive_amount() -> Column:
+    """Whether the amount is finite and above zero."""
+    return (F.col("amount") > 0) & finite_amount()
 
 
-VALID_PAYMENT = f"{present(*REQUIRED_FIELDS)} AND {FINITE_AMOUNT}"
+def valid_payment() -> Column:
+    """Whether a payment has all required fields and a finite amount."""
+    return present(*REQUIRED_FIELDS) & finite_amount()
 
 
 def sales() -> Column:
     """The aggregate ``sales``: amounts summed in double precision, null if there are none."""
-    return F.expr("sum(amount) AS sales")
+    return F.sum("amount").alias("sales")
 
 
 def orders() -> Column:
     """The aggregate ``orders``: the number of rows that have an amount."""
-    return F.expr("count(amount) AS orders")
+    return F.count("amount").alias("orders")
 
 
 def totals_as_text() -> list[Column]:
     """``sales`` and ``orders`` as people read them: ``1,234.50`` and ``1,234``."""
     return [
-        F.expr("format_number(sales, 2) AS sales"),
-        F.expr("format_number(orders, 0) AS orders"),
+        F.format_number("sales", 2).alias("sales"),
+        F.format_number("orders", 0).alias("orders"),
     ]
 
 
-def number_from_text(column: str, kind: str) -> Column:
+def number_from_text(name: str, kind: str) -> Column:
     """Undo the formatting of a total. Text that spells no finite number gives null."""
-    return F.expr(f"try_cast(replace(nullif({column}, 'NaN'), ',', '') AS {kind}) AS {column}")
+    digits = F.regexp_replace(name, ",", "")
+    return F.when(digits != "NaN", digits.try_cast(kind)).alias(name)

@@ -1,12 +1,18 @@
-"""Days, hours and windows in UTC, whatever time zone the session runs in."""
+"""Days, hours and other periods in UTC, whatever time zone the session runs in."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import ColumnOrName
+
+MINUTE_SECONDS = 60
+HOUR_SECONDS = 60 * MINUTE_SECONDS
+DAY_SECONDS = 24 * HOUR_SECONDS
+
 SECOND_MICROS = 1_000_000
-MINUTE_MICROS = 60 * SECOND_MICROS
-HOUR_MICROS = 60 * MINUTE_MICROS
-DAY_MICROS = 24 * HOUR_MICROS
+MINUTE_MICROS = MINUTE_SECONDS * SECOND_MICROS
+HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
+DAY_MICROS = DAY_SECONDS * SECOND_MICROS
 
 # How far a message may trail the newest one before it counts as late.
 LATENESS_MINUTES = 10
@@ -15,26 +21,36 @@ LATENESS_MINUTES = 10
 EXACT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def period_number(timestamp: str, seconds: int) -> str:
-    """SQL for the number of whole periods of that length between the epoch and the timestamp."""
-    return f"floor(unix_seconds({timestamp}) / {seconds})"
+def period_number(timestamp: ColumnOrName, seconds: int) -> Column:
+    """The number of whole periods of that length between the epoch and the timestamp."""
+    return F.floor(F.unix_seconds(timestamp) / seconds)
+
+
+def period_start(timestamp: ColumnOrName, seconds: int) -> Column:
+    """The first instant of the period of that length in which the timestamp falls."""
+    return F.timestamp_seconds(period_number(timestamp, seconds) * seconds)
 
 
-def utc_day(timestamp: str) -> Column:
+def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date on which the timestamp falls."""
-    return F.expr(f"date_from_unix_date(int({period_number(timestamp, 86400)}))")
+    return F.date_from_unix_date(period_number(timestamp, DAY_SECONDS).cast("int"))
 
 
-def utc_month(timestamp: str) -> Column:
+def utc_month(timestamp: ColumnOrName) -> Column:
     """The first day of the UTC month in which the timestamp falls."""
     return F.trunc(utc_day(timestamp), "month")
 
 
-def utc_hour_start(timestamp: str) -> Column:
-    """The first instant of the UTC hour in which the timestamp falls."""
-    return F.expr(f"timestamp_seconds({period_number(timestamp, 3600)} * 3600)")
+def utc_hour_of_day(timestamp: ColumnOrName) -> Column:
+    """The UTC hour of the timestamp, from 0 to 23."""
+    return F.pmod(period_number(timestamp, HOUR_SECONDS), 24).cast("int")
 
 
-def utc_hour_of_day(timestamp: str) -> Column:
-    """The UTC hour of the timestamp, from 0 to 23."""
-    return F.expr(f"int(pmod({period_number(timestamp, 3600)}, 24))")
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The microseconds from one instant to another; null if they do not fit 64 bits."""
+    return F.try_subtract(F.unix_micros(later), F.unix_micros(earlier))
+
+
+def add_minutes(timestamp: ColumnOrName, minutes: int) -> Column:
+    """The instant that many minutes later."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + minutes * MINUTE_MICROS)

@@ -3,12 +3,22 @@
 That is how Spark compares structs, so these keys can be combined into one comparable value.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def falling(number: str) -> str:
-    """SQL for a key that sorts like ``number DESC NULLS LAST``, which puts NaN first."""
-    return f"struct(({number}) IS NULL, NOT isnan({number}), -({number}))"
+from saleslens.functions.columns import ColumnOrName
 
 
-def nulls_last(value: str) -> str:
-    """SQL for a key that sorts like ``value ASC NULLS LAST``."""
-    return f"struct(({value}) IS NULL, {value})"
+def falling(number: ColumnOrName) -> Column:
+    """A key that sorts like ``number DESC NULLS LAST``, which puts NaN first."""
+    return F.struct(F.isnull(number), ~F.isnan(number), F.negative(number))
+
+
+def nulls_last(value: ColumnOrName) -> Column:
+    """A key that sorts like ``value ASC NULLS LAST``."""
+    return F.struct(F.isnull(value), value)
+
+
+def best_selling_first() -> list[Column]:
+    """The order of every country ranking: by falling sales, then by name, with nulls last."""
+    return [falling("sales"), nulls_last("country")]

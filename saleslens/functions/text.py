@@ -1,12 +1,34 @@
-"""Normalising names."""
+"""Reading bytes as text and text as numbers, and normalising names."""
 
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import ColumnOrName, as_column
 
-def spelling_key(name: str) -> Column:
+# The spellings accepted for each type of number: integers, and decimals with an optional exponent.
+_NUMBER_PATTERNS = {
+    "bigint": r"\A[+-]?[0-9]+\z",
+    "float": r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z",
+}
+
+
+def utf8_text(name: str) -> Column:
+    """A binary column as text under the same name. Invalid bytes read as U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
+def plain_number(text: ColumnOrName, kind: str) -> Column:
+    """The ``bigint`` or ``float`` that the text spells, or null.
+
+    A bare cast would also take padding, "NaN" and suffixes such as "1.5f".
+    """
+    text = as_column(text)
+    return F.when(text.rlike(_NUMBER_PATTERNS[kind]), text.try_cast(kind))
+
+
+def spelling_key(name: ColumnOrName) -> Column:
     """The name in composed Unicode and lower case, with single spaces and none at its ends.
 
     Null for a null or blank name. Spark has no Unicode normalisation, so this calls Python: apply
@@ -17,4 +39,4 @@ def spelling_key(name: str) -> Column:
     def composed_lower(text: str | None) -> str | None:
         return unicodedata.normalize("NFC", text).lower() if text else None
 
-    return composed_lower(F.expr(f"regexp_replace(trim({name}), ' +', ' ')"))
+    return composed_lower(F.regexp_replace(F.trim(name), " +", " "))

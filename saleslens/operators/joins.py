@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -10,31 +10,36 @@ from saleslens import settings
 from saleslens.workspace import pin
 
 _ROW_OVERHEAD_BYTES = 32
-_HOT_KEY_SHARE = 0.001
+_FIELD_BYTES = 8
+
+# Hot keys are found in a sample of this share of the rows. They affect balance, never results.
 _HOT_KEY_SAMPLE = 0.02
+_MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join on equal keys, where null equals null."""
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
+    equal = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and say whether every executor can be given a copy."""
-    width = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_width, rows.schema)])
-    size = rows.selectExpr(f"sum({width})").first()[0] or 0
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns))
+    lengths = [length for length in map(_variable_bytes, rows.schema) if length is not None]
+    size = rows.agg(F.sum(sum(map(F.zeroifnull, lengths), fixed))).first()[0] or 0
     return size <= settings.broadcast_bytes(rows.sparkSession)
 
 
-def _width(column: StructField) -> str:
-    if isinstance(column.dataType, StringType | BinaryType):
-        return f"8 + nvl(octet_length({column.name}), 0)"
-    if isinstance(column.dataType, ArrayType | MapType | StructType):
-        return f"8 + 4 * nvl(octet_length(to_json({column.name})), 0)"
-    return "8"
+def _variable_bytes(field: StructField) -> Column | None:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.octet_length(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        # An element takes eight bytes in memory and at least two characters as JSON.
+        return 4 * F.octet_length(F.to_json(field.name))
+    return None
 
 
 class Lookup:
@@ -51,22 +56,25 @@ class Lookup:
         self.small = fits_broadcast(rows) if small is None else small
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Join with ``facts`` as the left side."""
         if self.small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
-        salts = settings.shuffle_partitions(facts.sparkSession)
-        hot = self._hot_key_condition(facts)
+        hot_hashes = self._hot_key_hashes(facts)
+        if not hot_hashes:
+            return join_on(facts, self.rows, self.keys, how)
+
+        is_hot = F.xxhash64(*self.keys).isin(hot_hashes)
+        salts = F.when(is_hot, settings.shuffle_partitions(facts.sparkSession)).otherwise(1)
         # Salting by input task also separates exact copies, and repeats itself on a retry.
-        salted = facts.selectExpr("*", f"if({hot}, spark_partition_id() % {salts}, 0) AS {_SALT}")
-        copies = f"explode(sequence(0, if({hot}, {salts - 1}, 0))) AS {_SALT}"
-        joined = join_on(salted, self.rows.selectExpr("*", copies), [*self.keys, _SALT], how)
-        return joined.drop(_SALT)
-
-    def _hot_key_condition(self, facts: DataFrame) -> str:
-        """SQL that is true for up to a thousand frequent keys. It affects balance, not results."""
-        key_hash = f"xxhash64({', '.join(self.keys)})"
-        hashes = facts.selectExpr(f"{key_hash} AS key").sample(_HOT_KEY_SAMPLE, seed=1)
-        frequent = hashes.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
-        return f"{key_hash} IN ({', '.join(map(str, frequent))})" if frequent else "false"
+        salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+        copies = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_on(salted, copies, [*self.keys, _SALT], how).drop(_SALT)
+
+    def _hot_key_hashes(self, facts: DataFrame) -> list[int]:
+        too_many = settings.slice_rows(facts.sparkSession) * _HOT_KEY_SAMPLE
+        sample = facts.select(F.xxhash64(*self.keys).alias("key")).sample(_HOT_KEY_SAMPLE, seed=1)
+        hot = sample.groupBy("key").count().where(F.col("count") > too_many)
+        return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
 def attach(

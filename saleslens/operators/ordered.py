@@ -1,185 +1,121 @@
 """Row numbers and running totals over groups of any size.
 
 A plain window sends each group to one task, which fails when one customer, country or partition
-holds a third of the table. Here the order is cut into slices of similar size. Windows run inside
-each slice, and the few groups that a cut passes through get the rest of their total from a small
-table of per-slice subtotals. The rows are shuffled once, as for a plain window, and the result is
-exact: sampling only decides where the cuts fall. A table small enough for one slice is not cut.
+holds a third of the table. Here hot groups are cut into slices (see ``operators.slicing``). The
+window runs inside each slice, and the rest of a row's total is carried over from a small table of
+subtotals per slice. The rows are shuffled once, as for a plain window, and the result is exact:
+sampling only decides where the cuts fall. Without a hot group, a plain window is all that runs.
 
 The input is scanned several times. Pass a plain table scan, or ``pin`` anything costlier.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from saleslens import settings
-from saleslens.functions.calendar import EXACT_TIMESTAMP_FORMAT
+from saleslens.functions.columns import ColumnOrName, sum_of
 from saleslens.operators.joins import Lookup
 from saleslens.operators.row_ids import ROW_ID
+from saleslens.operators.slicing import SLICE, Slices
 
-SLICE = "_slice"
-MAX_SLICES = 16_384
+# The aggregates that can run across slices, and how two partial results of each are merged.
+_MERGES = {F.sum: sum_of, F.min: F.least, F.max: F.greatest}
 
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
-_CUT_FORMAT = {"timestampFormat": EXACT_TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Running:
-    """An aggregate of the SQL expression ``value`` from the start of a group to the current row.
+    """``F.sum``, ``F.min`` or ``F.max`` of a value from the start of a group to the current row.
 
     ``backward`` runs from the end of the group instead; ``exclusive`` leaves the current row out.
     """
 
-    function: Literal["sum", "min", "max"]
-    value: str
+    aggregate: Callable[[ColumnOrName], Column]
+    value: ColumnOrName
     backward: bool = False
     exclusive: bool = False
 
-    def over(self, partition: Sequence[str], order: Sequence[str]) -> str:
-        """The aggregate as an SQL window expression."""
-        partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
-        order_by = ", ".join(f"{key} {'DESC' if self.backward else 'ASC'}" for key in order)
-        end = "1 PRECEDING" if self.exclusive else "CURRENT ROW"
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"{self.function}({self.value}) OVER ({partition_by} ORDER BY {order_by} {frame})"
-
-    def combine(self, first: str, second: str) -> str:
-        """SQL that merges two partial results, either of which may be null."""
-        if self.function == "sum":
-            return sum_of(first, second)
-        return f"{'least' if self.function == 'min' else 'greatest'}({first}, {second})"
+    def over(self, partition: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+        """The aggregate as a plain window expression."""
+        direction = F.desc if self.backward else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        last_row = -1 if self.exclusive else Window.currentRow
+        return self.aggregate(self.value).over(
+            window.rowsBetween(Window.unboundedPreceding, last_row)
+        )
 
+    def merge(self, first: ColumnOrName, second: ColumnOrName) -> Column:
+        """The result over two stretches of rows, given the result over each or null."""
+        return _MERGES[self.aggregate](first, second)
 
-def sum_of(*terms: str) -> str:
-    """SQL that adds like the ``sum`` aggregate: it skips nulls, and is null if all terms are."""
-    total = " + ".join(f"nvl({term}, 0)" for term in terms)
-    return f"if(coalesce({', '.join(terms)}) IS NULL, NULL, {total})"
 
+def row_count() -> Running:
+    """The row's place in its group, from 1."""
+    return Running(F.sum, F.lit(1))
 
-class Slices:
-    """Cuts through ``rows`` sorted by the ``group`` columns and then the ``order`` expressions.
 
-    Everything sorts ascending with nulls first; ``functions.ordering`` has keys for other orders.
-    Rows that tie share a slice unless they carry row ids (see ``operators.row_ids``).
-    """
-
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
-        self.group = list(group)
-        self.order = list(order)
-        parts = [*group, *order, *([ROW_ID] if ROW_ID in rows.columns else [])]
-        self._key = f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate(parts))})"
-        keys = rows.selectExpr(f"{self._key} AS key")
-        self._key_type = keys.schema["key"].dataType
-        self._cuts = _sample_cuts(keys)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``: 0 in a group without cuts, else found by binary search."""
-        if not self._cuts:
-            return rows.withColumn(SLICE, F.lit(0))
-        # Level 0 holds the middle cut, level 1 the two quartile cuts and so on. One projection per
-        # level, unlike a lambda over the cuts, stays inside Spark's generated code.
-        cuts = [cut.json for cut in self._cuts]
-        steps = [2**n for n in reversed(range(len(cuts).bit_length()))]
-        levels = ",".join(f"[{','.join(cuts[step - 1 :: 2 * step])}]" for step in steps)
-        tree = F.from_json(F.lit(f"[{levels}]"), ArrayType(ArrayType(self._key_type)), _CUT_FORMAT)
-        search = rows.withColumn("_tree", tree).selectExpr(
-            "*", f"{self._key} AS _key", f"{self._is_cut(self.group)} AS _is_cut", f"0 AS {SLICE}"
-        )
-        for level in range(len(steps)):
-            above = f"_is_cut AND get(_tree[{level}], {SLICE}) <= _key"
-            search = search.withColumn(SLICE, F.expr(f"2 * {SLICE} + if({above}, 1, 0)"))
-        return search.drop("_tree", "_key", "_is_cut")
-
-    def carried(self, sliced: DataFrame, within: Sequence[str], **measures: Running) -> Lookup:
-        """For each slice of a group, each measure over its earlier (if backward, later) slices.
-
-        ``within`` defines the groups. It must be a leading part of ``group`` followed by ``order``.
-        """
-        subtotals = (
-            sliced.where(self._is_cut(within))
-            .groupBy(*within, SLICE)
-            .agg(*(F.expr(f"{m.function}({m.value}) AS {name}") for name, m in measures.items()))
-        )
-        across = [
-            f"{replace(m, value=name, exclusive=True).over(within, [SLICE])} AS {name}"
-            for name, m in measures.items()
-        ]
-        # Only a slice's first and last group can be cut, so there are at most 2 * MAX_SLICES rows.
-        return Lookup(subtotals.selectExpr(*within, SLICE, *across), [*within, SLICE], small=True)
-
-    def scan(
-        self, sliced: DataFrame, carried: Lookup | None = None, /, **measures: Running
-    ) -> DataFrame:
-        """Add each measure over the row's whole group, using ``carried`` if it is at hand."""
-        carried = carried or self.carried(sliced, self.group, **measures)
-        piece = [*self.group, SLICE]
-        own = {f"_own_{name}": F.expr(m.over(piece, self.order)) for name, m in measures.items()}
-        whole = {name: F.expr(m.combine(name, f"_own_{name}")) for name, m in measures.items()}
-        return carried.join(sliced.withColumns(own)).withColumns(whole).drop(*own)
-
-    def _is_cut(self, within: Sequence[str]) -> str:
-        """SQL that is true for the rows that agree with some cut in these leading columns."""
-        if not self._cuts:
-            return "false"
-        if not within:
-            return "true"
-        hashes = sorted({cut.prefix_hashes[len(within) - 1] for cut in self._cuts})
-        return f"xxhash64({', '.join(within)}) IN ({', '.join(map(str, hashes))})"
-
-
-def _sample_cuts(keys: DataFrame) -> list[Row]:
-    """Fewer than ``MAX_SLICES`` evenly spaced keys in order, as JSON and as hashes of prefixes."""
-    spark = keys.sparkSession
-    total = keys.count()
-    most = min(MAX_SLICES, _SLICES_PER_TASK * settings.shuffle_partitions(spark))
-    slices = min(most, math.ceil(total / settings.slice_rows(spark)))
-    if slices < 2:
-        return []
-    stride = min(_SAMPLES_PER_SLICE, total // slices)
-    is_cut = f"i > 0 AND i % {stride} = 0 AND i < {MAX_SLICES * stride}"
-
-    parts = [f"cut.{name}" for name in keys.schema["key"].dataType.names]
-    hashes = ", ".join(f"xxhash64({', '.join(parts[:n])})" for n in range(1, len(parts) + 1))
-    return (
-        keys.sample(slices * stride / total, seed=1)
-        .selectExpr("sort_array(collect_list(key)) AS sample")
-        .selectExpr(f"explode(filter(sample, (k, i) -> {is_cut})) AS cut")
-        .select(
-            F.to_json("cut", _CUT_FORMAT).alias("json"), F.expr(f"array({hashes}) AS prefix_hashes")
-        )
-        .collect()
-    )
+def previous_row(*columns: str) -> Running:
+    """The row before as a struct, like ``lag``. The columns must begin with those of the order."""
+    return Running(F.max, F.struct(*columns), exclusive=True)
 
 
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **measures: Running
 ) -> DataFrame:
     """Add one column per measure, running through each group in the given order."""
     slices = Slices(rows, group, order)
-    return slices.scan(slices.assign(rows), **measures).drop(SLICE)
+    return across_slices(slices, slices.assign(rows), **measures).drop(SLICE)
 
 
 def with_row_number(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_no"
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str = "row_no"
 ) -> DataFrame:
     """Number the rows of each group from 1. Without group columns, number the whole table."""
-    return with_running(rows, group, order, **{name: Running("sum", "1")})
+    return with_running(rows, group, order, **{name: row_count()})
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
     """Rank the rows of each group from 1. Rows that tie share the best of their places."""
     rows = rows.drop(ROW_ID)
     slices = Slices(rows, group, order)
     sliced = slices.assign(rows)
-    earlier = slices.carried(sliced, group, _earlier=Running("sum", "1"))
-    own = f"rank() OVER (PARTITION BY {', '.join([*group, SLICE])} ORDER BY {', '.join(order)})"
-    ranked = earlier.join(sliced.selectExpr("*", f"{own} AS _own"))
-    return ranked.selectExpr(*rows.columns, f"nvl(_earlier, 0) + _own AS {name}")
+    earlier = carried_over(slices, sliced, group, _earlier=row_count())
+    own = F.rank().over(Window.partitionBy(*slices.piece).orderBy(*order))
+    ranked = earlier.join(sliced.withColumn("_own", own))
+    return ranked.select(*rows.columns, (F.zeroifnull("_earlier") + F.col("_own")).alias(name))
+
+
+def across_slices(
+    slices: Slices, sliced: DataFrame, carried: Lookup | None = None, /, **measures: Running
+) -> DataFrame:
+    """``with_running`` for rows that have their slice, using ``carried`` if it is at hand."""
+    own = {name: measure.over(slices.piece, slices.order) for name, measure in measures.items()}
+    if not slices.has_cuts:
+        return sliced.withColumns(own)
+    carried = carried or carried_over(slices, sliced, slices.group, **measures)
+    parts = carried.join(sliced.withColumns({f"_own_{name}": own[name] for name in measures}))
+    whole = [measure.merge(name, f"_own_{name}").alias(name) for name, measure in measures.items()]
+    return parts.select(*sliced.columns, *whole)
+
+
+def carried_over(
+    slices: Slices, sliced: DataFrame, within: Sequence[str], /, **measures: Running
+) -> Lookup:
+    """For each slice of a group, each measure over its earlier (if backward, later) slices.
+
+    ``within`` defines the groups. It must be a leading part of the slices' group and order.
+    """
+    subtotals = (
+        sliced.where(slices.is_cut(within))
+        .groupBy(*within, SLICE)
+        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
+    )
+    from_others = {
+        name: replace(measure, value=name, exclusive=True).over(within, [SLICE])
+        for name, measure in measures.items()
+    }
+    # Each cut splits one group once, so there are fewer than 2 * MAX_SLICES rows to broadcast.
+    return Lookup(subtotals.withColumns(from_others), [*within, SLICE], small=True)

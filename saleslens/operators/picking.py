@@ -1,37 +1,38 @@
 """Keeping the first, last or best few rows. Every task thins its own rows before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HEATS = 256
+from saleslens.functions.columns import ColumnOrName
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     """The whole row of each group that is lowest by the ``order`` columns; null is lowest."""
-    return _one_per_group(rows, keys, order, "min_by", ())
+    return _one_per_group(rows, keys, order, F.min_by, ())
 
 
 def last_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *aggregates: Column
 ) -> DataFrame:
     """The whole row of each group that is highest by ``order``, then aggregates of the group."""
-    return _one_per_group(rows, keys, order, "max_by", aggregates)
+    return _one_per_group(rows, keys, order, F.max_by, aggregates)
 
 
 def _one_per_group(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    choose: str,
+    order: Sequence[ColumnOrName],
+    choose: Callable[[Column, Column], Column],
     aggregates: Sequence[Column],
 ) -> DataFrame:
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    chosen = F.expr(f"{choose}(struct({others}), struct({', '.join(order)})) AS _chosen")
-    grouped = rows.groupBy(*keys).agg(chosen, *aggregates)
-    columns = [name if name in keys else f"_chosen.{name}" for name in rows.columns]
-    return grouped.selectExpr(*columns, *grouped.columns[len(keys) + 1 :])
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    grouped = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row"), *aggregates)
+    columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
+    return grouped.select(*columns, *grouped.columns[len(keys) + 1 :])
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -45,16 +46,9 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in ``row_no``. The order must be total.
 
-    A group's rows first compete in many separate heats, so the final ranking sees a bounded number
-    of them however large the group is.
+    For a limit of up to 1,000, Spark applies it inside every task before the shuffle. So however
+    hot a group is, the final ranking sees no more than ``limit`` of its rows per task.
     """
-    in_heat = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order))
-    overall = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (
-        rows.selectExpr("*", f"spark_partition_id() % {_HEATS} AS _heat")
-        .withColumn("row_no", in_heat)
-        .where(f"row_no <= {limit}")
-        .withColumn("row_no", overall)
-        .where(f"row_no <= {limit}")
-        .selectExpr(*rows.columns, "bigint(row_no) AS row_no")
-    )
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    leaders = rows.withColumn("row_no", place).where(F.col("row_no") <= limit)
+    return leaders.withColumn("row_no", F.col("row_no").cast("bigint"))

@@ -7,17 +7,19 @@ functions count values instead and find the wanted positions in a distributed ru
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.operators.ordered import SLICE, Running, Slices
+from saleslens.functions.columns import sum_of
+from saleslens.operators.ordered import Running, carried_over
+from saleslens.operators.slicing import Slices
 from saleslens.workspace import pin
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct non-null values with their number of ``copies``, checkpointed."""
-    values = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value)
-    return pin(values.agg(F.expr("count(*) AS copies")))
+    values = rows.where(F.isnotnull(value)).groupBy(*keys, value)
+    return pin(values.agg(F.count("*").alias("copies")))
 
 
 def exact_quantiles(
@@ -31,18 +33,28 @@ def exact_quantiles(
 
     Nothing is interpolated. ``extra`` are further aggregates over the same counts.
     """
+
+    def quantile(share: Fraction) -> Column:
+        reached = F.col("last_place") * share.denominator >= F.col("places") * share.numerator
+        return F.min(F.when(reached, F.col(value)))
+
+    quantiles = [quantile(share).alias(name) for name, share in shares.items()]
+    return _with_places(counts, keys, value).groupBy(*keys).agg(*quantiles, *extra)
+
+
+def _with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the ``last_place`` that each value takes in its group, and the group's ``places``."""
     slices = Slices(counts, keys, [value])
     sliced = slices.assign(counts)
-    up, down = Running("sum", "copies"), Running("sum", "copies", backward=True)
-    other_slices = slices.carried(sliced, keys, through=up, earlier=up, later=down)
-    own = f"sum(copies) OVER (PARTITION BY {', '.join([*keys, SLICE])}) AS own"
-    placed = slices.scan(sliced.selectExpr("*", own), other_slices, through=up).selectExpr(
-        "*", "nvl(earlier, 0) + own + nvl(later, 0) AS total"
+    up, down = Running(F.sum, "copies"), Running(F.sum, "copies", backward=True)
+    in_slice = sliced.select(
+        "*",
+        up.over(slices.piece, [value]).alias("so_far"),
+        F.sum("copies").over(Window.partitionBy(*slices.piece)).alias("own"),
+    )
+    return (
+        carried_over(slices, sliced, keys, earlier=up, later=down)
+        .join(in_slice)
+        .withColumn("last_place", sum_of("earlier", "so_far"))
+        .withColumn("places", sum_of("earlier", "own", "later"))
     )
-    quantiles = [
-        F.expr(
-            f"min(if(through * {share.denominator} >= total * {share.numerator}, {value}, NULL))"
-        ).alias(name)
-        for name, share in shares.items()
-    ]
-    return placed.groupBy(*keys).agg(*quantiles, *extra)

@@ -17,8 +17,9 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            flat_keys = pa.table(batch.select(keys)).flatten()
+            numbered = flat_keys.append_column("_row", [np.arange(len(batch))])
+            groups = numbered.group_by(flat_keys.column_names, use_threads=False)
+            yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

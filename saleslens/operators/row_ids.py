@@ -5,6 +5,7 @@ second pass. That rules out ``rand()`` and an unsaved ``monotonically_increasing
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saleslens.workspace import pin
 
@@ -13,12 +14,11 @@ ROW_ID = "_row_id"
 
 def with_file_row_ids(parquet_rows: DataFrame) -> DataFrame:
     """Add ids, for free, to rows that come straight from Parquet: their place in their file."""
-    place = "xxhash64(_metadata.file_name, _metadata.row_index)"
-    return parquet_rows.selectExpr("*", f"{place} AS {ROW_ID}")
+    return parquet_rows.withColumn(ROW_ID, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
 
 def select_with_row_ids(rows: DataFrame, *columns: str) -> DataFrame:
     """The columns and the row id. Rows that came without ids get some and are checkpointed."""
     if ROW_ID in rows.columns:
         return rows.select(*columns, ROW_ID)
-    return pin(rows.selectExpr(*columns, f"monotonically_increasing_id() AS {ROW_ID}"))
+    return pin(rows.select(*columns, F.monotonically_increasing_id().alias(ROW_ID)))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslens.operators.joins import attach
@@ -23,16 +23,16 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     """
     columns = [name for name in rows.columns if name != ROW_ID]
     rows = select_with_row_ids(rows, *columns)
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    ticket = f"shiftrightunsigned(xxhash64({seed}L, {ROW_ID}, {', '.join(columns)}), 1)"
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_size"))
+
+    group_size = F.col("_group_size")
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), ROW_ID, *columns), 1)
     shortlist = size + _SAFETY + math.sqrt(_SAFETY**2 + 2 * _SAFETY * size)
-    draw_no = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _ticket)"
+    draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy(ticket)).cast("bigint")
+    weight = group_size / F.least(group_size, F.lit(size))
     return (
         attach(rows, sizes, keys)
-        .selectExpr("*", f"{ticket} AS _ticket")
-        .where(f"_ticket / pow(2, 63) * _rows <= {shortlist}D")
-        .selectExpr(
-            *columns, f"bigint({draw_no}) AS draw_no", f"_rows / least(_rows, {size}) AS weight"
-        )
-        .where(f"draw_no <= {size}")
+        .where(ticket / 2.0**63 * group_size <= shortlist)
+        .select(*columns, draw_no.alias("draw_no"), weight.alias("weight"))
+        .where(F.col("draw_no") <= size)
     )

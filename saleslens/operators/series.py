@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def fill_missing_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -10,14 +11,15 @@ def fill_missing_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFr
 
     ``daily`` has one row per group and day, so the calendar bounds what one task sees of a group.
     """
-    next_day = f"lead({day}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {day})"
+    next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
     measures = [name for name in daily.columns if name not in (*keys, day)]
+    is_given = F.col("_step") == 0
     return (
-        daily.selectExpr("*", f"nvl(datediff({next_day}, {day}), 1) AS _days")
-        .selectExpr("*", "explode(sequence(0, _days - 1)) AS _step")
-        .selectExpr(
+        daily.withColumn("_missing", F.zeroifnull(F.datediff(next_day, day) - 1))
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), "_missing")))
+        .select(
             *keys,
-            f"date_add({day}, _step) AS {day}",
-            *(f"if(_step = 0, nvl({name}, 0), 0) AS {name}" for name in measures),
+            F.date_add(day, "_step").alias(day),
+            *(F.zeroifnull(F.when(is_given, F.col(name))).alias(name) for name in measures),
         )
     )

@@ -7,35 +7,40 @@ spans are brought together.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.calendar import MINUTE_MICROS, period_number
-from saleslens.operators.ordered import Running
+from saleslens.functions.calendar import MINUTE_SECONDS, add_minutes, period_number
 
 
 def activity_spans(
     events: DataFrame, keys: Sequence[str], timestamp: str, gap_minutes: int, *counters: Column
 ) -> DataFrame:
     """Pieces of sessions, from ``session_start`` to ``session_end``, a gap after the last event."""
-    slot = F.expr(f"{period_number(timestamp, 60 * gap_minutes)} AS _slot")
-    end = f"timestamp_micros(unix_micros(max({timestamp})) + {gap_minutes * MINUTE_MICROS})"
-    bounds = F.expr(f"min({timestamp}) AS session_start"), F.expr(f"{end} AS session_end")
-    timed = events.where(f"{timestamp} IS NOT NULL")
-    return timed.groupBy(*keys, slot).agg(*bounds, *counters).drop("_slot")
+    return (
+        events.where(F.isnotnull(timestamp))
+        .groupBy(*keys, period_number(timestamp, gap_minutes * MINUTE_SECONDS).alias("_slot"))
+        .agg(
+            F.min(timestamp).alias("session_start"),
+            add_minutes(F.max(timestamp), gap_minutes).alias("session_end"),
+            *counters,
+        )
+        .drop("_slot")
+    )
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Join each key's spans that overlap or touch into sessions, with aggregates of the spans."""
-    order = ["session_start", "session_end"]
-    reached = Running("max", "session_end", exclusive=True).over(keys, order)
-    breaks = f"sum(_break) OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    start = F.expr("min(session_start) AS session_start")
-    end = F.expr("max(session_end) AS session_end")
+    in_time = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.selectExpr("*", f"if(session_start > {reached}, 1, 0) AS _break")
-        .selectExpr("*", f"{breaks} AS _session")
+        spans.withColumn("_after_pause", F.col("session_start") > reached)
+        .withColumn("_session", F.count_if("_after_pause").over(in_time))
         .groupBy(*keys, "_session")
-        .agg(start, end, *aggregates)
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *aggregates,
+        )
         .drop("_session")
     )

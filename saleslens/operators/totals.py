@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.functions.amounts import orders, sales
+from saleslens.functions.columns import ColumnOrName
 from saleslens.operators.joins import attach
 
-WINDOW_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
-
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -27,7 +26,12 @@ class SlidingWindows:
 TEN_MINUTE_WINDOWS = SlidingWindows()
 
 
-def group_totals(payments: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
+def window_bounds() -> list[Column]:
+    """The column ``window`` taken apart into ``window_start`` and ``window_end``."""
+    return [F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
+
+
+def group_totals(payments: DataFrame, keys: Sequence[ColumnOrName], *extra: Column) -> DataFrame:
     """One row per group with ``sales``, ``orders`` and any extra aggregates.
 
     Each task totals its own rows first, so a hot group sends one row per task to the shuffle.
@@ -49,4 +53,4 @@ def window_totals(
 ) -> DataFrame:
     """``sales`` and ``orders`` for every window and group that holds a row."""
     totals = group_totals(payments, [windows.of(timestamp), *keys])
-    return totals.selectExpr(*WINDOW_BOUNDS, *keys, "sales", "orders")
+    return totals.select(*window_bounds(), *keys, "sales", "orders")

@@ -1,10 +1,12 @@
 """Where each customer was over time, as periods that other tables can be joined to by date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import present
-from saleslens.operators.ordered import SLICE, Running, Slices
+from saleslens.functions.columns import present
+from saleslens.operators.ordered import Running, across_slices, previous_row, row_count
 from saleslens.operators.row_ids import select_with_row_ids
+from saleslens.operators.slicing import SLICE, Slices
 from saleslens.sources import datasets
 from saleslens.workspace import pin
 
@@ -17,20 +19,20 @@ def location_periods(payments: DataFrame) -> DataFrame:
     sightings = select_with_row_ids(located, "customer_id", *_SIGHTING)
     slices = Slices(sightings, ["customer_id"], _SIGHTING)
 
-    previous = Running("max", f"struct({', '.join(_SIGHTING)})", exclusive=True)
+    stayed = F.equal_null("previous.country", "country") & F.equal_null("previous.city", "city")
     moves = (
-        slices.scan(slices.assign(sightings), previous=previous)
-        .where("NOT (previous.country <=> country AND previous.city <=> city)")
+        across_slices(slices, slices.assign(sightings), previous=previous_row(*_SIGHTING))
+        .where(~stayed)
         .select("customer_id", *_SIGHTING, SLICE)
     )
-    periods = slices.scan(
-        pin(moves),
-        period_no=Running("sum", "1"),
-        valid_to=Running("min", "payment_date", backward=True, exclusive=True),
-    )
-    return periods.selectExpr(
-        "customer_id", "period_no", "country", "city", "payment_date AS valid_from", "valid_to"
+    periods = across_slices(
+        slices,
+        pin(moves) if slices.has_cuts else moves,
+        period_no=row_count(),
+        valid_to=Running(F.min, "payment_date", backward=True, exclusive=True),
     )
+    valid_from = F.col("payment_date").alias("valid_from")
+    return periods.select("customer_id", "period_no", "country", "city", valid_from, "valid_to")
 
 
 def customer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@ itself, and as an echo exactly one day later. The last 24 hours are then today's
 plus today's echoes after now, which are two ordinary running sums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import present
-from saleslens.functions.calendar import DAY_MICROS, period_number
-from saleslens.operators.ordered import SLICE, Running, Slices, sum_of
+from saleslens.functions.calendar import DAY_MICROS, DAY_SECONDS, period_number
+from saleslens.functions.columns import present, sum_of, sums
+from saleslens.operators.ordered import Running, carried_over
 from saleslens.operators.row_ids import ROW_ID, select_with_row_ids
+from saleslens.operators.slicing import SLICE, Slices
 from saleslens.sources import datasets
+from saleslens.workspace import pin
 
 _PAYMENT = ("payment_id", "customer_id", "payment_date", "amount")
 
@@ -21,67 +24,70 @@ def running_spend(payments: DataFrame) -> DataFrame:
     """Each payment with its customer's totals so far. Simultaneous payments include each other."""
     entries = _with_echoes(payments.where(present("customer_id", "payment_date")))
     slices = Slices(entries, ["customer_id"], ["day", "time", "is_payment"])
-    sliced = slices.assign(entries)
-    per_customer = slices.carried(
-        sliced,
-        ["customer_id"],
-        earlier_spend=Running("sum", "amount"),
-        earlier_orders=Running("sum", "is_order"),
-    )
-    per_day = slices.carried(
-        sliced,
-        ["customer_id", "day"],
-        earlier_today=Running("sum", "amount"),
-        later_echoes=Running("sum", "echo", backward=True),
-    )
-    per_instant = slices.carried(
-        sliced,
-        ["customer_id", "day", "time"],
-        tied_spend=Running("sum", "amount", backward=True),
-        tied_orders=Running("sum", "is_order", backward=True),
-    )
-    parts = per_instant.join(per_day.join(per_customer.join(_sums_within_slices(sliced))))
-    last_day = sum_of("earlier_today", "own_today", "tied_spend", "own_echoes", "later_echoes")
-    return parts.selectExpr(
-        *_PAYMENT,
-        f"{sum_of('earlier_spend', 'own_spend', 'tied_spend')} AS spend_to_date",
-        f"{sum_of('earlier_orders', 'own_orders', 'tied_orders')} AS orders_to_date",
-        f"{last_day} AS spend_24h",
-    )
+    entries = slices.assign(entries)
+    totals = _totals_within_slices(entries, slices.piece)
+    if slices.has_cuts:
+        totals = _add_other_slices(totals, slices, entries)
+    return totals.select(*_PAYMENT, "spend_to_date", "orders_to_date", "spend_24h")
 
 
-def _sums_within_slices(entries: DataFrame) -> DataFrame:
-    """The payments among the entries, with the part of each sum that lies in their own slice."""
-    echoes = Running("sum", "echo", backward=True)
-    later = echoes.over(["customer_id", SLICE, "day"], ["time", "is_payment"])
-    so_far = f"OVER (PARTITION BY customer_id, {SLICE} ORDER BY day, time)"
-    today = f"OVER (PARTITION BY customer_id, {SLICE}, day ORDER BY time)"
+def _with_echoes(payments: DataFrame) -> DataFrame:
+    """Payments and echoes by ``day`` and ``time`` of day. An echo has its amount in ``echo``."""
+    is_payment = F.col("is_payment")
+    day = period_number("payment_date", DAY_SECONDS) + F.when(is_payment, 0).otherwise(1)
+    details = [name for name in _PAYMENT if name != "customer_id"]
     return (
-        entries.repartition("customer_id", SLICE)
-        .selectExpr("*", f"{later} AS own_echoes")
-        .where("is_payment")
-        .selectExpr("*", f"sum(amount) {today} AS own_today")
-        .selectExpr(
-            "*", f"sum(amount) {so_far} AS own_spend", f"count(amount) {so_far} AS own_orders"
+        select_with_row_ids(payments, *_PAYMENT)
+        .withColumn("is_payment", F.explode(F.lit([True, False])))
+        .select(
+            ROW_ID,
+            "customer_id",
+            "is_payment",
+            day.alias("day"),
+            F.pmod(F.unix_micros("payment_date"), DAY_MICROS).alias("time"),
+            F.when(~is_payment, F.col("amount")).alias("echo"),
+            *(F.when(is_payment, F.col(name)).alias(name) for name in details),
         )
     )
 
 
-def _with_echoes(payments: DataFrame) -> DataFrame:
-    twice = select_with_row_ids(payments, *_PAYMENT).selectExpr(
-        "*", "explode(array(true, false)) AS is_payment"
+def _totals_within_slices(entries: DataFrame, piece: list[str]) -> DataFrame:
+    """The payments among the entries, with the part of each total that lies in their own slice."""
+    later_echoes = Running(F.sum, "echo", backward=True)
+    today = Window.partitionBy(*piece, "day").orderBy("time")
+    so_far = Window.partitionBy(*piece).orderBy("day", "time")
+    return (
+        entries.repartition(*piece)
+        .withColumn("yesterday", later_echoes.over([*piece, "day"], ["time", "is_payment"]))
+        .where("is_payment")
+        .withColumn("today", F.sum("amount").over(today))
+        .withColumn("spend_24h", sum_of("yesterday", "today"))
+        .withColumn("spend_to_date", F.sum("amount").over(so_far))
+        .withColumn("orders_to_date", F.count("amount").over(so_far))
     )
-    return twice.selectExpr(
-        ROW_ID,
-        "customer_id",
-        "is_payment",
-        f"{period_number('payment_date', 86400)} + if(is_payment, 0, 1) AS day",
-        f"pmod(unix_micros(payment_date), {DAY_MICROS}) AS time",
-        "if(is_payment, payment_id, NULL) AS payment_id",
-        "if(is_payment, payment_date, NULL) AS payment_date",
-        "if(is_payment, amount, NULL) AS amount",
-        "if(is_payment, NULL, amount) AS echo",
-        "if(is_payment AND amount IS NOT NULL, 1, 0) AS is_order",
+
+
+def _add_other_slices(totals: DataFrame, slices: Slices, entries: DataFrame) -> DataFrame:
+    """Complete the totals of hot customers, where a cut splits their past, a day or an instant."""
+    entries = entries.withColumn("orders", F.isnotnull("amount").cast("int"))
+    customer, day, instant = (["customer_id", "day", "time"][:n] for n in (1, 2, 3))
+    hot = entries.where(slices.is_cut(customer))
+    hot_days = pin(hot.groupBy(*day, SLICE).agg(*sums("amount", "orders", "echo")))
+
+    spend, orders = Running(F.sum, "amount"), Running(F.sum, "orders")
+    later = {name: Running(F.sum, name, backward=True) for name in ("amount", "orders", "echo")}
+    for carried in (
+        carried_over(slices, hot_days, customer, past_spend=spend, past_orders=orders),
+        carried_over(slices, hot_days, day, earlier_today=spend, later_echoes=later["echo"]),
+        carried_over(slices, entries, instant, tied=later["amount"], tied_orders=later["orders"]),
+    ):
+        totals = carried.join(totals)
+    return totals.withColumns(
+        {
+            "spend_to_date": sum_of("past_spend", "spend_to_date", "tied"),
+            "orders_to_date": sum_of("past_orders", "orders_to_date", "tied_orders"),
+            "spend_24h": sum_of("earlier_today", "spend_24h", "tied", "later_echoes"),
+        }
     )
 
 

@@ -1,12 +1,13 @@
 """What customers are worth, one by one and by the month in which they started."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import present, sales
+from saleslens.functions.amounts import sales
 from saleslens.functions.calendar import utc_month
+from saleslens.functions.columns import present, sums
 from saleslens.functions.ordering import falling
-from saleslens.operators.ordered import Running, with_running
+from saleslens.operators.ordered import Running, row_count, with_running
 from saleslens.operators.totals import group_totals
 from saleslens.sources import datasets
 from saleslens.workspace import pin
@@ -18,18 +19,18 @@ def value_ranking(payments: DataFrame) -> DataFrame:
         group_totals(
             payments.where(present("customer_id", "amount")),
             ["customer_id"],
-            F.expr("min(payment_date) AS first_payment"),
-            F.expr("max(payment_date) AS last_payment"),
+            F.min("payment_date").alias("first_payment"),
+            F.max("payment_date").alias("last_payment"),
         )
     )
     ranked = with_running(
         customers,
         [],
         [falling("sales"), "customer_id"],
-        row_no=Running("sum", "1"),
-        sales_so_far=Running("sum", "sales"),
+        row_no=row_count(),
+        sales_so_far=Running(F.sum, "sales"),
     )
-    share = F.try_divide("sales_so_far", customers.selectExpr("sum(sales)").scalar())
+    share = F.try_divide("sales_so_far", customers.agg(F.sum("sales")).scalar())
     return ranked.select(*customers.columns, "row_no", share.alias("cumulative_share"))
 
 
@@ -40,20 +41,19 @@ def cohort_retention(payments: DataFrame) -> DataFrame:
         .groupBy("customer_id", utc_month("payment_date").alias("month"))
         .agg(sales())
     )
-    # Both windows run over one row per month.
+    # Both windows run over one row per month. Everybody is active in their cohort's first.
+    cohort_month = F.min("month").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    months_since = F.months_between("month", "cohort_month").cast("int")
     cohorts = (
-        months.selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
-        .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
-        .agg(F.expr("count(*) AS active_customers"), F.expr("sum(sales) AS sales"))
-        .selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size")
+        months.withColumn("cohort_month", cohort_month)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), *sums("sales"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
-    return cohorts.selectExpr(
-        "cohort_month",
-        "months_since",
-        "cohort_size",
-        "active_customers",
-        "active_customers / cohort_size AS retention",
-        "sales",
+    return cohorts.select(
+        "cohort_month", "months_since", "cohort_size", "active_customers", "retention", "sales"
     )
 
 

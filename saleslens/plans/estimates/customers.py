@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import present
 from saleslens.functions.calendar import utc_day
+from saleslens.functions.columns import present
 from saleslens.functions.sketches import customer_sketch, estimated_customers
 from saleslens.operators.totals import group_totals
 from saleslens.sources import datasets
 from saleslens.sources.tables import StoredTable
-from saleslens.workspace import new_folder, pin
+from saleslens.workspace import new_folder
 
 
 def customers_per_country(payments: DataFrame) -> DataFrame:
@@ -25,23 +25,23 @@ def daily_sketches(payments: DataFrame) -> DataFrame:
     return (
         payments.where(present("customer_id", "payment_date"))
         .groupBy(utc_day("payment_date").alias("payment_day"))
-        .agg(F.expr("count(*) AS records"), customer_sketch().alias("sketch"))
+        .agg(F.count("*").alias("records"), customer_sketch().alias("sketch"))
     )
 
 
 def rolling_customers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each day of ``daily_sketches``, the customers of the spans of days that end with it."""
-    estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {days}))").alias(
-            f"customers_{days}d"
-        )
-        for days in spans
-    ]
+    age = F.col("age")
+
+    def customers(days: int) -> Column:
+        merged = F.hll_union_agg(F.when(age < days, F.col("sketch")))
+        return F.hll_sketch_estimate(merged).alias(f"customers_{days}d")
+
     return (
-        sketches.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age")
-        .groupBy(F.expr("date_add(payment_day, age) AS payment_day"))
-        .agg(F.expr("max(if(age = 0, records, NULL)) AS records"), *estimates)
-        .where("records IS NOT NULL")
+        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+        .groupBy(F.date_add("payment_day", age).alias("payment_day"))
+        .agg(F.sum(F.when(age == 0, F.col("records"))).alias("records"), *map(customers, spans))
+        .where(present("records"))
     )
 
 
@@ -51,17 +51,15 @@ def heavy_customers(payments: DataFrame, one_in: int = 200) -> DataFrame:
     A frequent-items sketch names at most twice that many candidates and misses nobody. A second
     scan counts only those, which weeds out the false ones.
     """
-    customers = payments.where("customer_id IS NOT NULL").select("customer_id")
-    candidates = customers.freqItems(["customer_id"], 0.5 / one_in).first()[0]
-    is_candidate = f"customer_id IN ({', '.join(map(str, candidates)) or 'NULL'})"
-    counts = pin(
-        customers.groupBy(F.expr(f"if({is_candidate}, customer_id, NULL) AS customer_id")).agg(
-            F.expr("count(*) AS estimated_records")
-        )
-    )
-    total = counts.selectExpr("sum(estimated_records)").scalar()
-    return counts.withColumn("total_records", total).where(
-        f"customer_id IS NOT NULL AND estimated_records * {one_in} >= total_records"
+    customers = payments.where(present("customer_id")).select("customer_id")
+    sketch = customers.freqItems(["customer_id"], support=0.5 / one_in)
+    candidates = sketch.select(F.explode("customer_id_freqItems").alias("customer_id"))
+    return (
+        customers.join(F.broadcast(candidates), "customer_id")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("estimated_records"))
+        .withColumn("total_records", customers.agg(F.count("*")).scalar())
+        .where(F.col("estimated_records") * one_in >= F.col("total_records"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import FINITE_AMOUNT, orders
+from saleslens.functions.amounts import finite_amount, orders
 from saleslens.operators.sampling import sample_per_group
 from saleslens.plans.sales.percentiles import PERCENTILES
 from saleslens.schemas import PAYMENT_FIELDS
@@ -17,11 +17,11 @@ def estimated_percentiles(
     """Percentiles of each country's finite amounts, off in rank by one part in ``accuracy``."""
     shares = [percent / 100 for percent in percentiles]
     return (
-        payments.where(FINITE_AMOUNT)
+        payments.where(finite_amount())
         .groupBy("country")
         .agg(orders(), F.percentile_approx("amount", shares, accuracy).alias("estimate"))
         .withColumn("pct", F.lit(list(percentiles)))
-        .selectExpr("country", "orders", "inline(arrays_zip(pct, estimate))")
+        .select("country", "orders", F.inline(F.arrays_zip("pct", "estimate")))
         .select("country", "pct", "orders", "estimate")
     )
 

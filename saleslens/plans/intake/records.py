@@ -1,12 +1,13 @@
 """Typed payments from each feed, their control counts, and the current version of each payment."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import VALID_PAYMENT
+from saleslens.functions.amounts import orders, valid_payment
+from saleslens.functions.columns import present
+from saleslens.operators.labelling import union_labelled
 from saleslens.operators.picking import last_per_group
 from saleslens.schemas import PAYMENT_FIELDS, POSITION, VERSION_ORDER
 from saleslens.sources import datasets
@@ -16,27 +17,25 @@ from saleslens.sources.payment_files import archived_payments
 
 def control_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per named source of payments: its records, those with an amount, those without a country."""
-    counts = [
-        payments.selectExpr(
-            "count(*) AS records",
-            "count(amount) AS orders",
-            "count_if(country IS NULL) AS without_country",
-        ).select(F.lit(name).alias("source_name"), "*")
-        for name, payments in sources.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    counts = (
+        F.count("*").alias("records"),
+        orders(),
+        F.count_if(F.isnull("country")).alias("without_country"),
+    )
+    per_source = {name: payments.agg(*counts) for name, payments in sources.items()}
+    return union_labelled("source_name", per_source)
 
 
 def latest_versions(messages: DataFrame) -> DataFrame:
     """Each payment as its newest message has it, and how many ``messages`` carried its id."""
-    versions = decode_payments(messages, keep=VERSION_ORDER).where("payment_id IS NOT NULL")
-    latest = last_per_group(versions, ["payment_id"], VERSION_ORDER, F.expr("count(*) AS messages"))
+    versions = decode_payments(messages, keep=VERSION_ORDER).where(present("payment_id"))
+    latest = last_per_group(versions, ["payment_id"], VERSION_ORDER, F.count("*").alias("messages"))
     return latest.select(*PAYMENT_FIELDS, "msg_timestamp", "messages")
 
 
 def valid_changes(messages: DataFrame) -> DataFrame:
     """Each payment as its newest valid message has it: a broken correction undoes nothing."""
-    versions = decode_payments(messages, keep=VERSION_ORDER).where(VALID_PAYMENT)
+    versions = decode_payments(messages, keep=VERSION_ORDER).where(valid_payment())
     return last_per_group(versions, ["payment_id"], VERSION_ORDER).select(*PAYMENT_FIELDS)
 
 
@@ -48,14 +47,10 @@ def decode_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_payment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records of all four payment sources, as a check on the jobs that read them."""
-    fields = ["amount", "country"]
-    topics = {
-        "payment_messages": datasets.payment_topic(data_dir),
-        "live_messages": datasets.live_topic(data_dir),
-    }
+    topics = datasets.topics_by_table(spark, data_dir)
     return control_counts(
         {
-            **{name: decode_payments(topic.read(spark), fields) for name, topic in topics.items()},
+            **{name: decode_payments(topics[name], ["amount", "country"]) for name in topics},
             "payment_file_lines": archived_payments(datasets.file_lines(spark, data_dir)),
             "payment_history": datasets.history(spark, data_dir),
         }

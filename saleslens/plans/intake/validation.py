@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import FINITE_AMOUNT, present
+from saleslens.functions.amounts import finite_amount
+from saleslens.functions.columns import any_present, names_where, present
 from saleslens.operators.joins import Lookup
 from saleslens.schemas import (
     EXPORTED_PAYMENT_TYPES,
@@ -16,7 +17,7 @@ from saleslens.schemas import (
 )
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
-from saleslens.sources.payment_files import DATA_LINE, HEADER, parse_lines
+from saleslens.sources.payment_files import HEADER, is_data_line, parse_lines
 from saleslens.sources.routed import RoutedTables
 from saleslens.workspace import new_folder, pin
 
@@ -39,25 +40,24 @@ _HEADER_PATTERN = rf"(?i)\A\x{{FEFF}}?\Q{HEADER}\E\z"
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Decode the messages and add a ``verdict``, and ``missing_fields`` for incomplete ones."""
-    verdict = f"""CASE
-        WHEN nvl(octet_length(msg_value), 0) = 0 THEN 'empty'
-        WHEN {" AND ".join(f"{name} IS NULL" for name in PAYMENT_FIELDS)} THEN 'unreadable'
-        WHEN NOT ({present(*REQUIRED_FIELDS)}) THEN 'incomplete'
-        WHEN NOT ({FINITE_AMOUNT}) THEN 'not_finite'
-        ELSE 'accepted' END"""
-    missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in REQUIRED_FIELDS)
+    verdict = (
+        F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
+        .when(~any_present(*PAYMENT_FIELDS), "unreadable")
+        .when(~present(*REQUIRED_FIELDS), "incomplete")
+        .when(~finite_amount(), "not_finite")
+        .otherwise("accepted")
+    )
+    missing = names_where({name: F.isnull(name) for name in REQUIRED_FIELDS})
     return (
         decode_payments(messages, keep=messages.columns)
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(
-            "*", f"if(verdict = 'incomplete', concat_ws(',', {missing}), NULL) AS missing_fields"
-        )
+        .withColumn("verdict", verdict)
+        .withColumn("missing_fields", F.when(F.col("verdict") == "incomplete", missing))
     )
 
 
 def screen_messages(messages: DataFrame, path: str) -> None:
     """Write each message to one of the ``MESSAGE_TABLES`` in a new folder."""
-    destination = F.expr("if(verdict = 'accepted', 'payments', 'quarantine')")
+    destination = F.when(F.col("verdict") == "accepted", "payments").otherwise("quarantine")
     MESSAGE_TABLES.write(judge_messages(messages).withColumn("destination", destination), path)
 
 
@@ -66,28 +66,36 @@ def judge_files(lines: DataFrame) -> DataFrame:
 
     The header matters because cells are read by position: swapped columns would load unnoticed.
     """
-    bad = f"{DATA_LINE} AND (ragged OR NOT ({present(*REQUIRED_FIELDS)}))"
-    good_header = F.expr("line_no = 1") & F.col("line_text").rlike(_HEADER_PATTERN)
+    is_good_header = (F.col("line_no") == 1) & F.col("line_text").rlike(_HEADER_PATTERN)
+    is_bad = is_data_line() & (F.col("ragged") | ~present(*REQUIRED_FIELDS))
     return (
         parse_lines(lines)
+        .withColumn("bad_line_no", F.when(is_bad, F.col("line_no")))
         .groupBy("file_name")
         .agg(
-            F.bool_or(good_header).alias("header_ok"),
-            F.expr(f"count_if({DATA_LINE}) AS data_lines"),
-            F.expr(f"count_if({bad}) AS bad_lines"),
-            F.expr(f"min(if({bad}, line_no, NULL)) AS first_bad_line"),
+            F.bool_or(is_good_header).alias("header_ok"),
+            F.count_if(is_data_line()).alias("data_lines"),
+            F.count("bad_line_no").alias("bad_lines"),
+            F.min("bad_line_no").alias("first_bad_line"),
         )
-        .selectExpr("*", "header_ok AND bad_lines = 0 AS accepted")
+        .withColumn("accepted", F.col("header_ok") & (F.col("bad_lines") == 0))
     )
 
 
 def screen_files(lines: DataFrame, path: str) -> DataFrame:
-    """Write each file whole to one of the ``FILE_TABLES`` in a new folder; return the verdicts."""
+    """Write each file to one of the ``FILE_TABLES`` in a new folder, and return the verdicts.
+
+    An accepted file gives a payment per data line. A rejected one is kept whole, line by line.
+    """
     verdicts = pin(judge_files(lines))
-    routes = verdicts.selectExpr(
-        "file_name", "if(accepted, 'payments', 'quarantine') AS destination"
+    accepted = F.col("accepted")
+    routed = (
+        Lookup(verdicts.select("file_name", "accepted"), ["file_name"])
+        .join(lines)
+        .where(is_data_line() | ~accepted)
+        .withColumn("destination", F.when(accepted, "payments").otherwise("quarantine"))
     )
-    FILE_TABLES.write(parse_lines(Lookup(routes, ["file_name"]).join(lines)), path)
+    FILE_TABLES.write(parse_lines(routed), path)
     return verdicts
 
 
@@ -97,8 +105,8 @@ def validate_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     screen_messages(datasets.payment_topic(data_dir).read(spark), path)
     accepted = MESSAGE_TABLES.read(spark, path, "payments")
     rejected = MESSAGE_TABLES.read(spark, path, "quarantine")
-    return rejected.select(*POSITION, "verdict", "missing_fields").union(
-        accepted.selectExpr(*POSITION, "'accepted'", "NULL")
+    return rejected.select(*POSITION, "verdict", "missing_fields").unionByName(
+        accepted.select(*POSITION, F.lit("accepted").alias("verdict")), allowMissingColumns=True
     )
 
 

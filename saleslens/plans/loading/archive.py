@@ -31,5 +31,5 @@ def land_payments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = datasets.payment_topic(data_dir).read(spark)
     land_by_day(messages, table)
     land_by_day(messages, table)
-    totals = group_totals(table.read(), ["payment_day"], F.expr("count(*) AS messages"))
+    totals = group_totals(table.read(), ["payment_day"], F.count("*").alias("messages"))
     return totals.select("payment_day", "messages", "orders", "sales")

@@ -3,86 +3,72 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens import settings
 from saleslens.functions.calendar import utc_day
 from saleslens.operators.joins import Lookup, join_on
 from saleslens.operators.totals import group_totals
 from saleslens.plans.intake.records import valid_changes
 from saleslens.sources import datasets
-from saleslens.sources.tables import StoredTable
+from saleslens.sources.tables import KeyedTable
 from saleslens.workspace import new_folder, pin
 
 _GROUP = ["payment_day", "country"]
 
 
-def daily_totals_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored totals at ``path``."""
-    return StoredTable(spark, path, partition_by="payment_day")
+class DailyTotals:
+    """A table of sales and orders per UTC day and country. Null is a group in both."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, _GROUP)
 
-def store_daily_totals(history: DataFrame, table: StoredTable) -> None:
-    """Fill the table with the totals of the whole history."""
-    table.replace(_file_per_day(_daily_totals(history)))
+    def read(self) -> DataFrame:
+        """The totals as they are now. A group that has lost all of its rows is gone."""
+        return self.table.current().where(F.col("records") > 0).drop("records")
 
+    def load(self, history: DataFrame) -> None:
+        """Store the totals of the whole history, unless they are there already."""
+        if not self.table.exists():
+            self.table.upsert(_totals(history, F.count("*").alias("records")))
 
-def restate_totals(history: DataFrame, changes: DataFrame, table: StoredTable) -> DataFrame:
-    """Apply changes, one per payment id, to the totals of ``history``; return old and new values.
+    def restate(self, history: DataFrame, changes: DataFrame) -> DataFrame:
+        """Apply changes, one per payment id, and return the touched groups' old and new totals.
 
-    Run it before the changes are merged into the history, which has to show where each payment
-    was. Touched groups are summed afresh: subtracting could not undo an infinite amount. The
-    changes are read several times, so they should be pinned.
-    """
-    restated = pin(_touched_groups(history, changes))
-    days = [day for (day,) in restated.select("payment_day").distinct().collect()]
-    before = table.read(days)
-    remaining = restated.where("records > 0").drop("records")
-    after = join_on(before, restated, _GROUP, "anti").unionByName(remaining)
-    table.replace_partitions(_file_per_day(after), days)
-
-    old = before.withColumnsRenamed({"sales": "old_sales", "orders": "old_orders"})
-    return join_on(restated, old, _GROUP).selectExpr(
-        *_GROUP,
-        "old_sales",
-        "nvl(old_orders, 0) AS old_orders",
-        "sales AS new_sales",
-        "orders AS new_orders",
-    )
+        Run it before the changes are merged into the history, which has to show where each payment
+        was. Only touched groups are written. They are summed afresh, as subtracting could not undo
+        an infinite amount. The changes are read several times, so they should be pinned.
+        """
+        before = self.read().withColumnsRenamed({"sales": "old_sales", "orders": "old_orders"})
+        restated = self.table.upsert(_touched_groups(history, changes))
+        return join_on(restated, before, _GROUP).select(
+            *_GROUP,
+            "old_sales",
+            F.zeroifnull("old_orders").alias("old_orders"),
+            F.col("sales").alias("new_sales"),
+            F.col("orders").alias("new_orders"),
+        )
 
 
 def _touched_groups(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The new totals and row count of every group that loses or gains a row."""
-    changed_ids = Lookup(changes.selectExpr("payment_id", "true AS changed"), ["payment_id"])
-    existing = changed_ids.join(history).selectExpr(
-        "payment_date",
-        "country",
-        "if(changed, NULL, amount) AS amount",
-        "changed",
-        "changed IS NULL AS stays",
-    )
-    added = changes.selectExpr(
-        "payment_date", "country", "amount", "true AS changed", "true AS stays"
+    changed_ids = Lookup(changes.select("payment_id", F.lit("out").alias("move")), ["payment_id"])
+    rows = changed_ids.join(history).unionByName(
+        changes.withColumn("move", F.lit("in")), allowMissingColumns=True
     )
-    totals = _daily_totals(
-        existing.unionByName(added),
-        F.expr("count_if(stays) AS records"),
-        F.expr("bool_or(changed) AS touched"),
+    stays = ~F.col("move").eqNullSafe("out")
+    totals = _totals(
+        rows.withColumn("amount", F.when(stays, F.col("amount"))),
+        F.count_if(stays).alias("records"),
+        F.count("move").alias("moves"),
     )
-    return totals.where("touched").drop("touched")
+    return totals.where(F.col("moves") > 0).drop("moves")
 
 
-def _daily_totals(payments: DataFrame, *extra: Column) -> DataFrame:
+def _totals(payments: DataFrame, *extra: Column) -> DataFrame:
     return group_totals(payments.withColumn("payment_day", utc_day("payment_date")), _GROUP, *extra)
 
 
-def _file_per_day(totals: DataFrame) -> DataFrame:
-    # The totals are so small that Spark would leave all of the days' files to a single task.
-    return totals.repartition(settings.shuffle_partitions(totals.sparkSession), "payment_day")
-
-
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the history's daily country totals up to date with the topic; list what changed."""
     history = datasets.history(spark, data_dir)
-    table = daily_totals_table(spark, new_folder(spark, "daily-totals"))
-    store_daily_totals(history, table)
-    changes = pin(valid_changes(datasets.payment_topic(data_dir).read(spark)))
-    return restate_totals(history, changes, table)
+    totals = DailyTotals(spark, new_folder(spark, "daily-totals"))
+    totals.load(history)
+    return totals.restate(history, pin(valid_changes(datasets.payment_topic(data_dir).read(spark))))

@@ -23,7 +23,7 @@ def history_table(spark: SparkSession, path: str) -> StoredTable:
 
 def load_history(payments: DataFrame, table: StoredTable) -> None:
     """Fill the table with a copy of the payments."""
-    table.replace(_with_month(payments.selectExpr(*PAYMENT_FIELDS, "'kept' AS origin")))
+    table.replace(_with_month(payments.select(*PAYMENT_FIELDS, F.lit("kept").alias("origin"))))
 
 
 def merge_changes(changes: DataFrame, table: StoredTable) -> None:
@@ -37,15 +37,14 @@ def merge_changes(changes: DataFrame, table: StoredTable) -> None:
     replaced = pin(
         changed_ids.join(table.read(), "semi")
         .groupBy("payment_id", "payment_month")
-        .agg(F.expr("bool_or(origin != 'inserted') AS loaded"))
+        .agg(F.bool_or(F.col("origin") != "inserted").alias("loaded"))
     )
     touched = replaced.select("payment_month").union(changes.select("payment_month"))
     months = [month for (month,) in touched.distinct().collect()]
 
     loaded_ids = replaced.where("loaded").select("payment_id", "loaded").distinct()
-    incoming = changes.join(loaded_ids, "payment_id", "left").selectExpr(
-        *changes.columns, "if(loaded, 'updated', 'inserted') AS origin"
-    )
+    origin = F.when(F.col("loaded"), "updated").otherwise("inserted").alias("origin")
+    incoming = changes.join(loaded_ids, "payment_id", "left").select(*changes.columns, origin)
     untouched = changed_ids.join(table.read(months), "anti")
     table.replace_partitions(untouched.unionByName(incoming), months)
 

@@ -7,66 +7,65 @@ always an interval, so a country's whole state is one row, and a pass is one joi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import POSITIVE_AMOUNT
+from saleslens.functions.amounts import positive_amount
 from saleslens.operators.joins import Lookup, fits_broadcast
 from saleslens.operators.quantiles import value_counts
 from saleslens.sources import datasets
 from saleslens.workspace import pin
 
+_PROGRESS = ("country", "orders", "kept", "rounds")
+
 
 def normal_ranges(payments: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per country, what is left after clipping at ``deviations`` until nothing more falls out."""
-    counts = value_counts(payments.where(POSITIVE_AMOUNT), ["country"], "amount")
+    counts = value_counts(payments.where(positive_amount()), ["country"], "amount")
     state = counts.groupBy("country").agg(
-        F.expr("sum(copies) AS orders"),
-        F.expr("sum(copies) AS kept"),
-        F.expr("0 AS rounds"),
-        F.expr("double(min(amount)) AS low"),
-        F.expr("double(max(amount)) AS high"),
+        F.sum("copies").alias("orders"),
+        F.sum("copies").alias("kept"),
+        F.lit(0).alias("rounds"),
+        F.min("amount").cast("double").alias("low"),
+        F.max("amount").cast("double").alias("high"),
     )
-    state_columns = state.columns
     # Every pass has the same countries and columns, so one measurement holds for all.
     small = fits_broadcast(state)
+    has_outliers = (F.col("min_amount") < F.col("low")) | (F.col("max_amount") > F.col("high"))
+    # The first turn only measures. Each later one discards by the limits of the one before.
     for _ in range(max_passes + 1):
-        limits = Lookup(state.select(*state_columns), ["country"], small)
-        state = pin(_clip(limits.join(counts, "inner"), deviations))
-        if state.where("min_amount < low OR max_amount > high").isEmpty():
+        limits = Lookup(state.select(*_PROGRESS, "low", "high"), ["country"], small)
+        state = pin(_with_next_limits(_describe_kept(limits.join(counts, "inner")), deviations))
+        if state.where(has_outliers).isEmpty():
             break
-    return state.select(
-        "country", "orders", "kept", "rounds", "mean_amount", "min_amount", "max_amount"
-    )
+    return state.select(*_PROGRESS, "mean_amount", "min_amount", "max_amount")
 
 
-def _clip(amounts: DataFrame, deviations: float) -> DataFrame:
-    """Describe the amounts within their country's limits, and derive its next limits."""
+def _describe_kept(amounts: DataFrame) -> DataFrame:
+    """Per country, the count, mean, variance and extremes of the amounts within its limits."""
+    low, copies, remaining = F.col("low"), F.col("copies"), F.sum("copies")
     # Measuring from the lower limit keeps the variance accurate when amounts lie close together.
-    variance = "try_divide(greatest(squares - total * total / remaining, 0), remaining - 1)"
+    excess = F.col("amount") - low
+    total, squares = F.sum(excess * copies), F.sum(excess * excess * copies)
     return (
-        amounts.where("amount BETWEEN low AND high")
-        .groupBy("country", "orders", "kept", "rounds", "low")
+        amounts.where(F.col("amount").between(low, F.col("high")))
+        .groupBy("country", "orders", "low")
         .agg(
-            F.expr("sum(copies) AS remaining"),
-            F.expr("sum((amount - low) * copies) AS total"),
-            F.expr("sum((amount - low) * (amount - low) * copies) AS squares"),
-            F.expr("min(amount) AS min_amount"),
-            F.expr("max(amount) AS max_amount"),
-        )
-        .selectExpr(
-            "country",
-            "orders",
-            "remaining AS kept",
-            "rounds + if(remaining < kept, 1, 0) AS rounds",
-            "low + total / remaining AS mean_amount",
-            "min_amount",
-            "max_amount",
-            f"if(min_amount = max_amount, max_amount, {deviations} * sqrt({variance})) AS reach",
-        )
-        .selectExpr(
-            "*", "greatest(min_amount, mean_amount - reach) AS low", "mean_amount + reach AS high"
+            remaining.alias("kept"),
+            (F.max("rounds") + (remaining < F.max("kept")).cast("int")).alias("rounds"),
+            (low + total / remaining).alias("mean_amount"),
+            F.try_divide(squares - total * total / remaining, remaining - 1).alias("variance"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
         )
     )
 
 
+def _with_next_limits(kept: DataFrame, deviations: float) -> DataFrame:
+    """Set ``low`` and ``high`` around the mean. Amounts that are all equal stay well inside."""
+    mean = F.col("mean_amount")
+    spread = deviations * F.sqrt(F.greatest("variance", F.lit(0)))
+    reach = F.when(F.col("min_amount") < F.col("max_amount"), spread).otherwise(mean)
+    return kept.withColumns({"low": F.greatest("min_amount", mean - reach), "high": mean + reach})
+
+
 def clipped_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each country's normal range of amounts in the history, with outliers clipped away."""
     return normal_ranges(datasets.history(spark, data_dir))

@@ -10,11 +10,12 @@ payment, and each is returned so that a high score explains itself:
 Customers and countries with little history are judged mostly by everybody's behaviour.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import FINITE_AMOUNT
+from saleslens.functions.amounts import finite_amount
 from saleslens.functions.calendar import utc_hour_of_day
+from saleslens.functions.columns import present, sum_of, sums
 from saleslens.operators.joins import Lookup
 from saleslens.schemas import POSITION
 from saleslens.sources import datasets
@@ -22,87 +23,104 @@ from saleslens.sources.messages import decode_payments
 from saleslens.workspace import pin
 
 _PLACE = ["country", "city"]
-_SURPRISES = ("amount_surprise", "place_surprise", "hour_surprise")
 
-# An infinite amount is scored like the largest finite one.
-_SIZE = "log1p(least(abs(amount), 3.4e38))"
 # Everybody's behaviour weighs as much as this many payments of a customer, or of a country's hour.
 _PRIOR_PAYMENTS = 5
 _MIN_VARIANCE = 0.01
+_LARGEST_FLOAT = 3.4e38
 
 
 class PaymentHabits:
     """What is normal for each customer, place and hour, learnt from past payments."""
 
     def __init__(self, history: DataFrame):
-        known = history.where(FINITE_AMOUNT)
+        known = history.where(finite_amount())
         visits = pin(
             known.groupBy("customer_id", *_PLACE).agg(
-                F.expr("count(*) AS payments"),
-                F.expr(f"sum({_SIZE}) AS sizes"),
-                F.expr(f"sum(pow({_SIZE}, 2)) AS squares"),
+                F.count("*").alias("payments"),
+                F.sum(_size()).alias("sizes"),
+                F.sum(_size() ** 2).alias("squares"),
             )
         )
-        self._payments, self._mean_size, self._mean_square = visits.selectExpr(
-            "nvl(sum(payments), 0)",
-            "nvl(sum(sizes) / sum(payments), 0)",
-            "nvl(sum(squares) / sum(payments), 1)",
-        ).first()
-
-        named = visits.where("customer_id IS NOT NULL")
-        customers = named.groupBy("customer_id").agg(
-            *(F.sum(name).alias(name) for name in ("payments", "sizes", "squares"))
-        )
-        places = visits.groupBy(*_PLACE).agg(F.expr("sum(payments) AS all_at_place"))
-        hours = pin(
-            known.where("payment_date IS NOT NULL")
-            .groupBy("country", utc_hour_of_day("payment_date").alias("hour"))
-            .agg(F.expr("count(*) AS at_hour"))
-        )
-        countries = hours.groupBy("country").agg(F.expr("sum(at_hour) AS at_all_hours"))
-        own_places = named.selectExpr("customer_id", *_PLACE, "payments AS own_at_place")
-        self._lookups = [
-            Lookup(pin(customers), ["customer_id"]),
-            Lookup(own_places, ["customer_id", *_PLACE]),
-            Lookup(pin(places), _PLACE),
-            Lookup(hours, ["country", "hour"]),
-            Lookup(countries, ["country"]),
-        ]
+        payments, sizes, squares = visits.agg(*sums("payments", "sizes", "squares")).first()
+        self._all_payments = payments or 0
+        self._mean_size = sizes / payments if payments else 0.0
+        self._mean_square = squares / payments if payments else 1.0
+        self._lookups = [*_visit_lookups(visits), *_hour_lookups(known)]
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add the surprises and their sum, ``score``. A field that is missing surprises nobody."""
         rows = payments.withColumn("hour", utc_hour_of_day("payment_date"))
+        given = rows.columns
         for lookup in self._lookups:
             rows = lookup.join(rows)
-        counts = [name for name in rows.columns if name not in (*payments.columns, "hour")]
-        surprises = rows.fillna(0, counts).selectExpr(
-            *payments.columns,
-            f"if(amount IS NULL, 0, {self._amount_surprise()}) AS amount_surprise",
-            f"if(country IS NULL OR city IS NULL, 0, {self._place_surprise()}) AS place_surprise",
-            f"if(hour IS NULL, 0, {self._hour_surprise()}) AS hour_surprise",
+        surprises = {
+            "amount_surprise": _if_present(["amount"], self._amount_surprise()),
+            "place_surprise": _if_present(_PLACE, self._place_surprise()),
+            "hour_surprise": _if_present(["hour"], _hour_surprise()),
+        }
+        return (
+            rows.fillna(0, [name for name in rows.columns if name not in given])
+            .withColumns(surprises)
+            .select(*payments.columns, *surprises, sum_of(*surprises).alias("score"))
         )
-        return surprises.selectExpr("*", f"{' + '.join(_SURPRISES)} AS score")
 
-    def _amount_surprise(self) -> str:
-        weight = f"(payments + {_PRIOR_PAYMENTS})"
-        mean = f"(sizes + {_PRIOR_PAYMENTS * self._mean_size}D) / {weight}"
-        mean_square = f"(squares + {_PRIOR_PAYMENTS * self._mean_square}D) / {weight}"
-        variance = f"greatest({mean_square} - pow({mean}, 2), {_MIN_VARIANCE})"
-        return f"pow(greatest({_SIZE} - {mean}, 0), 2) / (2 * {variance})"
+    def _amount_surprise(self) -> Column:
+        mean = _per_own_payment("sizes", self._mean_size)
+        variance = _per_own_payment("squares", self._mean_square) - mean**2
+        excess = F.greatest(_size() - mean, F.lit(0))
+        return excess**2 / (2 * F.greatest(variance, F.lit(_MIN_VARIANCE)))
+
+    def _place_surprise(self) -> Column:
+        general = (F.col("all_at_place") + 1) / (self._all_payments + 1)
+        return F.ln(general / _per_own_payment("own_at_place", general))
+
+
+def _hour_surprise() -> Column:
+    evenly = F.col("at_all_hours") / 24
+    return F.ln((evenly + _PRIOR_PAYMENTS) / (F.col("at_hour") + _PRIOR_PAYMENTS))
+
+
+def _size() -> Column:
+    """The amount on a logarithmic scale. An infinite one counts like the largest finite one."""
+    return F.log1p(F.least(F.abs("amount"), F.lit(_LARGEST_FLOAT)))
+
+
+def _per_own_payment(total: str, general: Column | float) -> Column:
+    """A customer's total per payment, pulled towards the general figure if they have few."""
+    return (F.col(total) + _PRIOR_PAYMENTS * general) / (F.col("payments") + _PRIOR_PAYMENTS)
+
+
+def _if_present(fields: list[str], surprise: Column) -> Column:
+    return F.when(present(*fields), F.greatest(surprise, F.lit(0))).otherwise(0)
+
+
+def _visit_lookups(visits: DataFrame) -> list[Lookup]:
+    """Counts per customer, per customer and place, and per place."""
+    named = visits.where(present("customer_id"))
+    customers = named.groupBy("customer_id").agg(*sums("payments", "sizes", "squares"))
+    own_places = named.select("customer_id", *_PLACE, F.col("payments").alias("own_at_place"))
+    places = visits.groupBy(*_PLACE).agg(F.sum("payments").alias("all_at_place"))
+    return [
+        Lookup(pin(customers), ["customer_id"]),
+        Lookup(own_places, ["customer_id", *_PLACE]),
+        Lookup(pin(places), _PLACE),
+    ]
 
-    def _place_surprise(self) -> str:
-        general = f"((all_at_place + 1) / {self._payments + 1})"
-        own = f"((own_at_place + {_PRIOR_PAYMENTS} * {general}) / (payments + {_PRIOR_PAYMENTS}))"
-        return f"greatest(ln({general} / {own}), 0)"
 
-    @staticmethod
-    def _hour_surprise() -> str:
-        evenly = f"(at_all_hours / 24 + {_PRIOR_PAYMENTS})"
-        return f"greatest(ln({evenly} / (at_hour + {_PRIOR_PAYMENTS})), 0)"
+def _hour_lookups(payments: DataFrame) -> list[Lookup]:
+    """Counts per country and hour of the day, and per country."""
+    hours = pin(
+        payments.where(present("payment_date"))
+        .groupBy("country", utc_hour_of_day("payment_date").alias("hour"))
+        .agg(F.count("*").alias("at_hour"))
+    )
+    countries = hours.groupBy("country").agg(F.sum("at_hour").alias("at_all_hours"))
+    return [Lookup(hours, ["country", "hour"]), Lookup(countries, ["country"])]
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every live message that has an amount against the habits seen in the history."""
     live = decode_payments(datasets.live_topic(data_dir).read(spark), keep=POSITION)
-    payments = live.where("amount IS NOT NULL").drop("district")
+    payments = live.where(present("amount")).drop("district")
     return PaymentHabits(datasets.history(spark, data_dir)).score(payments)

@@ -10,27 +10,17 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import present
 from saleslens.functions.calendar import utc_day
+from saleslens.functions.columns import present
 from saleslens.plans.models.forecast import DEFAULT_CUTOFF, HORIZON_DAYS
 from saleslens.sources import datasets
 from saleslens.workspace import pin
 
-_FEATURES = (
-    "ln(past_records)",
-    "log1p(recent_records)",
-    "ln(idle_days)",
-    "ln(known_days)",
-    "log1p(idle_days * past_records / known_days)",
-)
-
-# With fewer examples of either outcome there is nothing to learn from, and this rule of thumb is
-# used: the chance of at least one payment if they keep coming at about their recent rate.
+# With fewer examples of either outcome there is nothing to learn from.
 _MIN_EXAMPLES = 10
-_UNTRAINED_PROBABILITY = "1 - exp(-(recent_records + 0.25))"
 
 
 @dataclass(frozen=True)
@@ -41,51 +31,79 @@ class Quality:
     squared_error: float
     baseline_squared_error: float
 
+    def __str__(self) -> str:
+        return (
+            f"area under the ROC curve {self.area_under_roc:.3f}; mean squared error "
+            f"{self.squared_error:.4f}, against {self.baseline_squared_error:.4f} for a flat rate"
+        )
+
 
 def return_probabilities(payments: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> DataFrame:
     """For each customer known before the cutoff: the chance of paying within ``days`` after it."""
-    snapshots = pin(_snapshots(payments, cutoff, days))
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
-    rehearsal = snapshots.where("rehearsal").select(features, F.expr("double(returned) AS label"))
-    current = snapshots.where("NOT rehearsal")
-    columns = ["customer_id", "past_records", "returned"]
+    snapshots = pin(_snapshots(payments, cutoff, days)).withColumn("features", _features())
+    rehearsal, current = snapshots.where("rehearsal"), snapshots.where(~F.col("rehearsal"))
 
-    rarer_outcome = rehearsal.selectExpr("least(count_if(label = 0), count_if(label = 1))")
-    if rarer_outcome.first()[0] < _MIN_EXAMPLES:
-        return current.selectExpr(*columns, f"{_UNTRAINED_PROBABILITY} AS probability")
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(rehearsal)
-    scored = model.transform(current.select(*columns, features))
-    return scored.select(*columns, vector_to_array("probability")[1].alias("probability"))
+    examples = rehearsal.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
+    if min(examples) < _MIN_EXAMPLES:
+        scored, chance = current, _rule_of_thumb()
+    else:
+        learner = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
+        model = learner.fit(rehearsal.select("features", _label()))
+        scored, chance = model.transform(current), vector_to_array("probability")[1]
+    return scored.select("customer_id", "past_records", "returned", chance.alias("probability"))
 
 
 def _snapshots(payments: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Each customer's past and outcome, as seen at the cutoff and at the rehearsal before it."""
+    seen_at = F.date_sub(F.lit(cutoff), F.when(F.col("rehearsal"), days).otherwise(0))
+    age = F.col("age")
     return (
         payments.where(present("customer_id", "payment_date"))
-        .select("customer_id", F.datediff(F.lit(cutoff), utc_day("payment_date")).alias("before"))
-        .selectExpr("*", "explode(array(true, false)) AS rehearsal")
-        .selectExpr("*", f"before - if(rehearsal, {days}, 0) AS age")
+        .withColumn("rehearsal", F.explode(F.lit([True, False])))
+        .withColumn("age", F.datediff(seen_at, utc_day("payment_date")))
         .groupBy("customer_id", "rehearsal")
         .agg(
-            F.expr("count_if(age > 0) AS past_records"),
-            F.expr(f"count_if(age > 0 AND age <= {days}) AS recent_records"),
-            F.expr("min(if(age > 0, age, NULL)) AS idle_days"),
-            F.expr("max(age) AS known_days"),
-            F.expr(f"bool_or(age <= 0 AND age > -{days}) AS returned"),
+            F.count_if(age > 0).alias("past_records"),
+            F.count_if(age.between(1, days)).alias("recent_records"),
+            F.min(F.when(age > 0, age)).alias("idle_days"),
+            F.max(age).alias("known_days"),
+            F.bool_or(age.between(1 - days, 0)).alias("returned"),
         )
-        .where("past_records > 0")
+        .where(F.col("past_records") > 0)
     )
 
 
+def _features() -> Column:
+    payments_overdue = F.col("idle_days") * F.col("past_records") / F.col("known_days")
+    return array_to_vector(
+        F.array(
+            F.ln("past_records"),
+            F.log1p("recent_records"),
+            F.ln("idle_days"),
+            F.ln("known_days"),
+            F.log1p(payments_overdue),
+        )
+    )
+
+
+def _label() -> Column:
+    return F.col("returned").cast("double").alias("label")
+
+
+def _rule_of_thumb() -> Column:
+    """The chance of at least one payment if they keep coming at about their recent rate."""
+    return 1 - F.exp(-(F.col("recent_records") + 0.25))
+
+
 def measure_quality(predictions: DataFrame) -> Quality | None:
     """Compare predictions with what happened. None if there are no customers."""
-    error, baseline = predictions.selectExpr(
-        "avg(pow(probability - double(returned), 2))", "var_pop(double(returned))"
-    ).first()
+    outcomes = predictions.select("probability", _label())
+    miss = F.col("probability") - F.col("label")
+    error, baseline = outcomes.agg(F.avg(miss**2), F.var_pop("label")).first()
     if error is None:
         return None
-    ranked = predictions.selectExpr("probability AS rawPrediction", "double(returned) AS label")
-    return Quality(BinaryClassificationEvaluator().evaluate(ranked), error, baseline)
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes)
+    return Quality(area, error, baseline)
 
 
 def predict_customer_return(
@@ -93,5 +111,5 @@ def predict_customer_return(
 ) -> DataFrame:
     """Predict who pays again within four weeks of the cutoff, and print how good that was."""
     predictions = return_probabilities(datasets.history(spark, data_dir), cutoff)
-    print(measure_quality(predictions))
+    print(measure_quality(predictions) or "no customer paid before the cutoff")
     return predictions

@@ -5,12 +5,14 @@ that weekday, and its mean amount. Small countries have too few payments for the
 are pulled towards those of all countries. The fit is a few aggregations over daily totals.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import FINITE_AMOUNT
+from saleslens.functions.amounts import finite_amount
+from saleslens.functions.columns import present, sums
+from saleslens.operators.labelling import union_labelled
 from saleslens.plans.sales.trends import daily_sales
 from saleslens.sources import datasets
 from saleslens.sources.console import print_rows
@@ -28,51 +30,71 @@ _PRIOR_ORDERS = 200
 _AMOUNT_LIMIT = 20
 
 
+def daily_country_sales(payments: DataFrame) -> DataFrame:
+    """The daily totals that the forecast works on, checkpointed."""
+    return pin(daily_sales(payments.where(present("country") & finite_amount())))
+
+
 def fit(daily: DataFrame, cutoff: date) -> DataFrame:
     """Per country with enough days before the cutoff, its sales ``by_weekday``, Monday first."""
-    past = daily.where(F.col("payment_day") < cutoff).selectExpr(
-        "*", f"datediff(DATE '{cutoff}', payment_day) AS age", "weekday(payment_day) AS weekday"
-    )
-    weekday_orders = [f"sum(if(weekday = {day}, orders, 0))" for day in range(7)]
-    usual_amount, *usual_shares = past.selectExpr(
-        "nvl(expm1(sum(orders * log1p(abs(sales) / orders)) / sum(orders)), 0)",
-        *(f"nvl({orders} / sum(orders), 0)" for orders in weekday_orders),
+    past = daily.where(F.col("payment_day") < cutoff)
+    weekday_orders = [
+        F.sum(F.when(F.weekday("payment_day") == day, F.col("orders")).otherwise(0))
+        for day in range(7)
+    ]
+    usual_amount, *usual_shares = past.agg(
+        F.zeroifnull(_typical_amount()),
+        *(F.zeroifnull(orders / F.sum("orders")) for orders in weekday_orders),
     ).first()
 
-    # Weights fall week by week rather than day by day, so that they favour no weekday.
-    weighted_orders = f"sum(orders * pow({_WEEKLY_DECAY}, (age - 1) DIV 7))"
-    weighted_days = f"7 * (1 - pow({_WEEKLY_DECAY}, max(age) / 7)) / (1 - {_WEEKLY_DECAY})"
-    limit = f"orders * {_AMOUNT_LIMIT * usual_amount}D"
-    mean_amount = _with_prior(f"sum(greatest(-{limit}, least({limit}, sales)))", usual_amount)
-    weekly_sales = f"7 * {weighted_orders} / ({weighted_days}) * greatest({mean_amount}, 0)"
-    by_weekday = ", ".join(
-        f"{weekly_sales} * {_with_prior(orders, share)}"
-        for orders, share in zip(weekday_orders, usual_shares, strict=True)
-    )
+    weekly_sales = 7 * _recent_orders_per_day(cutoff) * _mean_amount(usual_amount)
+    shares = F.array(*map(_per_order, weekday_orders, usual_shares))
+    by_weekday = F.transform("shares", lambda share: share * F.col("weekly_sales"))
     return (
         past.groupBy("country")
-        .agg(F.expr(f"array({by_weekday}) AS by_weekday"), F.expr("count(*) AS training_days"))
-        .where(f"training_days >= {MIN_TRAINING_DAYS}")
+        .agg(weekly_sales.alias("weekly_sales"), shares.alias("shares"), F.count("*").alias("days"))
+        .where(F.col("days") >= MIN_TRAINING_DAYS)
+        .select("country", by_weekday.alias("by_weekday"))
     )
 
 
-def _with_prior(total: str, prior: float) -> str:
-    """SQL for a total per order, pulled towards ``prior`` the more the fewer orders there are."""
-    return f"(({total} + {_PRIOR_ORDERS * prior}D) / (sum(orders) + {_PRIOR_ORDERS}))"
+def _typical_amount() -> Column:
+    """An aggregate for the amount per order, averaged in logarithms so outliers hardly count."""
+    size = F.log1p(F.abs("sales") / F.col("orders"))
+    return F.expm1(F.sum(size * F.col("orders")) / F.sum("orders"))
+
+
+def _recent_orders_per_day(cutoff: date) -> Column:
+    """An aggregate whose weights fall week by week, not day by day, so they favour no weekday."""
+    age = F.datediff(F.lit(cutoff), "payment_day")
+    weighted_orders = F.sum(F.col("orders") * _WEEKLY_DECAY ** F.floor((age - 1) / 7))
+    weighted_days = 7 * (1 - _WEEKLY_DECAY ** (F.max(age) / 7)) / (1 - _WEEKLY_DECAY)
+    return weighted_orders / weighted_days
+
+
+def _mean_amount(usual_amount: float) -> Column:
+    limit = F.col("orders") * (_AMOUNT_LIMIT * usual_amount)
+    limited_sales = F.sum(F.greatest(-limit, F.least(limit, "sales")))
+    return F.greatest(_per_order(limited_sales, usual_amount), F.lit(0))
+
+
+def _per_order(total: Column, prior: float) -> Column:
+    """A country's total per order, pulled towards ``prior`` the more the fewer orders it has."""
+    return (total + _PRIOR_ORDERS * prior) / (F.sum("orders") + _PRIOR_ORDERS)
 
 
 def forecast(daily: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast and actual sales per country for the days from the cutoff on."""
-    horizon = f"explode(sequence(DATE '{cutoff}', DATE '{cutoff}' + {days - 1})) AS payment_day"
+    horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1)))
     return (
         fit(daily, cutoff)
-        .selectExpr("*", horizon)
+        .withColumn("payment_day", F.explode(horizon))
         .join(daily, ["country", "payment_day"], "left")
-        .selectExpr(
+        .select(
             "country",
             "payment_day",
-            "nvl(sales, 0) AS actual_sales",
-            "by_weekday[weekday(payment_day)] AS forecast_sales",
+            F.zeroifnull("sales").alias("actual_sales"),
+            F.get("by_weekday", F.weekday("payment_day")).alias("forecast_sales"),
         )
     )
 
@@ -84,30 +106,29 @@ def forecast_errors(forecasts: DataFrame, daily: DataFrame, cutoff: date) -> Dat
     the mean total of the days before the cutoff.
     """
     past = daily.where(F.col("payment_day") < cutoff).join(forecasts, "country", "semi")
-    last_week = past.where(f"payment_day >= DATE '{cutoff}' - 7").selectExpr(
-        "country", "weekday(payment_day) AS weekday", "sales AS baseline_sales"
+    weekday = F.weekday("payment_day").alias("weekday")
+    last_week = past.where(F.col("payment_day") >= cutoff - timedelta(weeks=1)).select(
+        "country", weekday, F.col("sales").alias("baseline_sales")
     )
-    per_country = forecasts.selectExpr("*", "weekday(payment_day) AS weekday").join(
-        last_week, ["country", "weekday"], "left"
-    )
-    mean_total = past.selectExpr(f"sum(sales) / datediff(DATE '{cutoff}', min(payment_day))")
+    per_country = forecasts.select("*", weekday).join(last_week, ["country", "weekday"], "left")
+
+    mean_total = past.agg(F.sum("sales") / F.datediff(F.lit(cutoff), F.min("payment_day")))
     per_day = (
         forecasts.groupBy("payment_day")
-        .agg(*(F.sum(name).alias(name) for name in ("actual_sales", "forecast_sales")))
+        .agg(*sums("actual_sales", "forecast_sales"))
         .withColumn("baseline_sales", mean_total.scalar())
     )
-    errors = [
-        "sum(abs(actual_sales - forecast_sales)) AS forecast_error",
-        "sum(abs(actual_sales - nvl(baseline_sales, 0))) AS baseline_error",
-    ]
-    return per_country.selectExpr("'country' AS level", "'last_week' AS baseline", *errors).union(
-        per_day.selectExpr("'total'", "'past_mean'", *errors)
-    )
+    errors = {"country": _errors(per_country, "last_week"), "total": _errors(per_day, "past_mean")}
+    return union_labelled("level", errors)
 
 
-def daily_country_sales(payments: DataFrame) -> DataFrame:
-    """The daily totals that the forecast works on, checkpointed."""
-    return pin(daily_sales(payments.where(f"country IS NOT NULL AND {FINITE_AMOUNT}")))
+def _errors(days: DataFrame, baseline: str) -> DataFrame:
+    actual = F.col("actual_sales")
+    return days.agg(
+        F.lit(baseline).alias("baseline"),
+        F.sum(F.abs(actual - F.col("forecast_sales"))).alias("forecast_error"),
+        F.sum(F.abs(actual - F.zeroifnull("baseline_sales"))).alias("baseline_error"),
+    )
 
 
 def forecast_country_sales(

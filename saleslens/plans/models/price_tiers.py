@@ -4,23 +4,22 @@ The payments are read once and reduced to distinct amounts with counts. Every re
 aggregation over those, and returns one row per tier.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import POSITIVE_AMOUNT
+from saleslens.functions.amounts import positive_amount
 from saleslens.operators.quantiles import exact_quantiles, value_counts
 from saleslens.sources import datasets
 
 
 def price_tiers(payments: DataFrame, tiers: int = 4, max_passes: int = 20) -> DataFrame:
     """One row per tier that has payments. Centres start at evenly spaced quantiles."""
-    counts = value_counts(payments.where(POSITIVE_AMOUNT), [], "amount")
+    counts = value_counts(payments.where(positive_amount()), [], "amount")
     shares = {f"start_{n}": Fraction(2 * n + 1, 2 * tiers) for n in range(tiers)}
     starts = exact_quantiles(counts, [], "amount", shares)
-    centres = list(starts.selectExpr(*(f"nvl(ln({name}), 0)" for name in shares)).first())
+    centres = list(starts.select(*(F.zeroifnull(F.ln(name)) for name in shares)).first())
 
     assignment = None
     for _ in range(max_passes):
@@ -32,25 +31,26 @@ def price_tiers(payments: DataFrame, tiers: int = 4, max_passes: int = 20) -> Da
             break
         for tier in found:
             centres[tier.tier - 1] = tier.centre
-    return report.selectExpr(
-        "tier", "exp(centre) AS typical_amount", "min_amount", "max_amount", "orders", "sales"
-    )
+    typical_amount = F.exp("centre").alias("typical_amount")
+    return report.select("tier", typical_amount, "min_amount", "max_amount", "orders", "sales")
 
 
-def _describe_tiers(counts: DataFrame, centres: Sequence[float]) -> DataFrame:
+def _describe_tiers(counts: DataFrame, centres: list[float]) -> DataFrame:
     """Assign each amount to its nearest centre, the first of equals, and total the tiers."""
-    distances = f"array({', '.join(f'abs(size - {centre!r}D)' for centre in centres)})"
+    size, copies = F.ln("amount"), F.col("copies")
+    distances = F.transform(F.lit(centres), lambda centre: F.abs(size - centre))
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
     # Clamping keeps the mean of equal values exactly on them despite rounding.
-    mean = "greatest(min(size), least(max(size), sum(size * copies) / sum(copies)))"
+    mean = F.greatest(F.min(size), F.least(F.max(size), F.sum(size * copies) / F.sum(copies)))
     return (
-        counts.selectExpr("*", "ln(amount) AS size")
-        .groupBy(F.expr(f"int(array_position({distances}, array_min({distances}))) AS tier"))
+        counts.withColumn("distances", distances)
+        .groupBy(nearest.alias("tier"))
         .agg(
-            F.expr(f"{mean} AS centre"),
-            F.expr("min(amount) AS min_amount"),
-            F.expr("max(amount) AS max_amount"),
-            F.expr("sum(copies) AS orders"),
-            F.expr("sum(double(amount) * copies) AS sales"),
+            mean.alias("centre"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+            F.sum(copies).alias("orders"),
+            F.sum(F.col("amount").cast("double") * copies).alias("sales"),
         )
     )
 

@@ -6,8 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import POSITIVE_AMOUNT, orders, present
+from saleslens.functions.amounts import orders, positive_amount
 from saleslens.functions.calendar import utc_day
+from saleslens.functions.columns import present
 from saleslens.sources import datasets
 from saleslens.workspace import pin
 
@@ -15,15 +16,15 @@ from saleslens.workspace import pin
 def customer_habits(payments: DataFrame) -> DataFrame:
     """Per customer: orders, their mean amount, and days since the last. Refunds are left out."""
     customers = pin(
-        payments.where(f"{present('customer_id', 'payment_date')} AND {POSITIVE_AMOUNT}")
+        payments.where(present("customer_id", "payment_date") & positive_amount())
         .groupBy("customer_id")
         .agg(
             orders(),
-            F.expr("avg(amount) AS mean_amount"),
+            F.avg("amount").alias("mean_amount"),
             F.max(utc_day("payment_date")).alias("last_day"),
         )
     )
-    latest = F.lit(customers.selectExpr("max(last_day)").first()[0])
+    latest = F.lit(customers.agg(F.max("last_day")).first()[0])
     return customers.withColumn("idle_days", F.datediff(latest, "last_day")).drop("last_day")
 
 
@@ -33,14 +34,16 @@ def assign_segments(habits: DataFrame, segments: int = 4, attempts: int = 2) ->
     It is k-means on the standardised logarithms of the three habits. One start can end in a poor
     local optimum, so the best of several is kept.
     """
-    if habits.isEmpty():
-        return habits.selectExpr("*", "int(NULL) AS segment")
-    logarithms = F.expr("array(ln(orders), ln(mean_amount), log1p(idle_days))")
+    if habits.limit(2).count() < 2:
+        return habits.withColumn("segment", F.lit(1))
+    logarithms = F.array(F.ln("orders"), F.ln("mean_amount"), F.log1p("idle_days"))
     raw = habits.withColumn("raw", array_to_vector(logarithms))
     scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
     points = scaler.fit(raw).transform(raw)
 
-    models = [KMeans(k=segments, seed=seed, tol=0.01).fit(points) for seed in range(attempts)]
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, tol=0.01, solver="row")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = [1 + sorted(centres, reverse=True).index(centre) for centre in centres]

@@ -1,37 +1,36 @@
 """What happened to payments afterwards: corrections on the topic, and refunds in the history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import FINITE_AMOUNT, present
-from saleslens.operators.ordered import Running, with_running
+from saleslens.functions.amounts import finite_amount
+from saleslens.functions.columns import names_where, present
+from saleslens.operators.ordered import Running, previous_row, with_running
 from saleslens.operators.row_ids import select_with_row_ids
-from saleslens.schemas import PAYMENT_FIELDS, POSITION, VERSION_ORDER
+from saleslens.schemas import CHARGE_FIELDS, PAYMENT_FIELDS, POSITION, VERSION_ORDER
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 from saleslens.workspace import pin
 
 _CORRECTABLE = [name for name in PAYMENT_FIELDS if name != "payment_id"]
-_CHARGE = ("payment_id", "customer_id", "amount", "payment_date")
 
 
 def corrections(messages: DataFrame) -> DataFrame:
     """Each message that differs from its payment's previous one, with the ``changed_fields``."""
-    versions = pin(decode_payments(messages, keep=VERSION_ORDER).where("payment_id IS NOT NULL"))
-    whole_version = f"struct({', '.join([*VERSION_ORDER, *_CORRECTABLE])})"
-    previous = Running("max", whole_version, exclusive=True)
-    changed = ", ".join(f"if({name} <=> previous.{name}, NULL, '{name}')" for name in _CORRECTABLE)
+    versions = pin(decode_payments(messages, keep=VERSION_ORDER).where(present("payment_id")))
+    previous = previous_row(*VERSION_ORDER, *_CORRECTABLE)
+    changed = names_where({name: ~F.equal_null(name, f"previous.{name}") for name in _CORRECTABLE})
     return (
         with_running(versions, ["payment_id"], VERSION_ORDER, previous=previous)
-        .where("previous IS NOT NULL")
-        .selectExpr(
+        .where(present("previous") & (changed != ""))
+        .select(
             "payment_id",
             *POSITION,
             "msg_timestamp",
-            f"concat_ws(',', {changed}) AS changed_fields",
-            "previous.amount AS old_amount",
-            "amount AS new_amount",
+            changed.alias("changed_fields"),
+            F.col("previous.amount").alias("old_amount"),
+            F.col("amount").alias("new_amount"),
         )
-        .where("changed_fields != ''")
     )
 
 
@@ -40,16 +39,18 @@ def matched_refunds(payments: DataFrame) -> DataFrame:
 
     A refund without a charge, or several that point to the same one, deserve a closer look.
     """
-    known = payments.where(f"{present('customer_id', 'payment_date')} AND {FINITE_AMOUNT}")
-    entries = select_with_row_ids(known, *_CHARGE).selectExpr(
-        "*", "abs(amount) AS size", "amount < 0 AS is_refund"
+    known = payments.where(present("customer_id", "payment_date") & finite_amount())
+    entries = select_with_row_ids(known, *CHARGE_FIELDS).withColumns(
+        {"size": F.abs("amount"), "is_refund": F.col("amount") < 0}
     )
-    charge = Running("max", "if(is_refund, NULL, struct(payment_date, payment_id))")
+    charge = Running(F.max, F.when(~F.col("is_refund"), F.struct("payment_date", "payment_id")))
     return (
         with_running(entries, ["customer_id", "size"], ["payment_date", "is_refund"], charge=charge)
         .where("is_refund")
-        .selectExpr(
-            *_CHARGE, "charge.payment_id AS charge_id", "charge.payment_date AS charge_date"
+        .select(
+            *CHARGE_FIELDS,
+            F.col("charge.payment_id").alias("charge_id"),
+            F.col("charge.payment_date").alias("charge_date"),
         )
     )
 

@@ -1,28 +1,25 @@
 """Repair the country column, on which every summary groups."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import present, sums
 from saleslens.functions.text import spelling_key
 from saleslens.operators.joins import attach
 from saleslens.operators.totals import group_totals
 from saleslens.sources import datasets
 
-# Among rows that count `votes` per country: the most frequent country, and of equals the lowest.
-_WINNER = "min(struct(-votes, country)).country"
-
 
 def merged_spellings(payments: DataFrame) -> DataFrame:
     """Country totals with spellings merged that differ only in case, spaces or Unicode form."""
-    spellings = group_totals(payments, ["country"], F.expr("count(*) AS votes"))
+    spellings = group_totals(payments, ["country"], F.count("*").alias("votes"))
     return (
         spellings.withColumn("country_key", spelling_key("country"))
         .groupBy("country_key")
         .agg(
-            F.expr(f"if(country_key IS NULL, NULL, {_WINNER}) AS country"),
-            F.expr("count(country) AS spellings"),
-            F.expr("sum(sales) AS sales"),
-            F.expr("sum(orders) AS orders"),
+            F.when(present("country_key"), _most_voted_country()).alias("country"),
+            F.count("country").alias("spellings"),
+            *sums("sales", "orders"),
         )
     )
 
@@ -32,20 +29,25 @@ def inferred_countries(payments: DataFrame) -> DataFrame:
 
     City names are shared between countries, so ``votes`` out of ``evidence`` shows how safe it is.
     """
+    has_country = present("country") & (F.col("country") != "")
     cities = (
-        payments.where("country != '' AND city IS NOT NULL")
+        payments.where(has_country & present("city"))
         .groupBy("city", "country")
-        .agg(F.expr("count(*) AS votes"))
+        .agg(F.count("*").alias("votes"))
         .groupBy("city")
         .agg(
-            F.expr(f"{_WINNER} AS inferred_country"),
-            F.expr("max(votes) AS votes"),
-            F.expr("sum(votes) AS evidence"),
+            _most_voted_country().alias("inferred_country"),
+            F.max("votes").alias("votes"),
+            F.sum("votes").alias("evidence"),
         )
     )
-    missing = payments.where("country IS NULL OR country = ''")
-    inferred = attach(missing.select("payment_id", "amount", "city"), cities, ["city"])
-    return inferred.fillna(0, ["votes", "evidence"])
+    missing = payments.where(~has_country).select("payment_id", "amount", "city")
+    return attach(missing, cities, ["city"]).fillna(0, ["votes", "evidence"])
+
+
+def _most_voted_country() -> Column:
+    """An aggregate for the country with the most ``votes``, and of equals the lowest."""
+    return F.min_by("country", F.struct(F.negative("votes"), "country"))
 
 
 def merge_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Find customers who seem to have been charged twice for one purchase."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import present
-from saleslens.functions.calendar import MINUTE_MICROS
-from saleslens.operators.ordered import Running, with_running
+from saleslens.functions.calendar import add_minutes
+from saleslens.functions.columns import present
+from saleslens.operators.ordered import previous_row, with_running
 from saleslens.operators.row_ids import select_with_row_ids
+from saleslens.schemas import CHARGE_FIELDS
 from saleslens.sources import datasets
 
-_CHARGE = ("payment_id", "customer_id", "amount", "payment_date")
+_IN_TIME = ("payment_date", "payment_id")
 
 
 def repeated_charges(payments: DataFrame, within_minutes: int = 10) -> DataFrame:
@@ -17,18 +19,17 @@ def repeated_charges(payments: DataFrame, within_minutes: int = 10) -> DataFrame
     Each charge is compared with its direct predecessor only, never with all others. Repeated rows
     need no separate step: all copies but the first follow a row with their own id.
     """
-    charges = select_with_row_ids(payments.where(f"{present(*_CHARGE)} AND amount > 0"), *_CHARGE)
-    previous = Running("max", "struct(payment_date, payment_id)", exclusive=True)
-    in_order = with_running(
-        charges, ["customer_id", "amount"], ["payment_date", "payment_id"], previous=previous
-    )
-    pause = "unix_micros(payment_date) - unix_micros(previous.payment_date)"
-    return in_order.where(
-        f"previous.payment_id != payment_id AND {pause} <= {within_minutes * MINUTE_MICROS}"
-    ).selectExpr(
-        *_CHARGE,
-        "previous.payment_id AS previous_payment_id",
-        "previous.payment_date AS previous_payment_date",
+    known = payments.where(present(*CHARGE_FIELDS) & (F.col("amount") > 0))
+    charges = select_with_row_ids(known, *CHARGE_FIELDS)
+    return (
+        with_running(charges, ["customer_id", "amount"], _IN_TIME, previous=previous_row(*_IN_TIME))
+        .where(F.col("payment_id") != F.col("previous.payment_id"))
+        .where(F.col("payment_date") <= add_minutes("previous.payment_date", within_minutes))
+        .select(
+            *CHARGE_FIELDS,
+            F.col("previous.payment_id").alias("previous_payment_id"),
+            F.col("previous.payment_date").alias("previous_payment_date"),
+        )
     )
 
 

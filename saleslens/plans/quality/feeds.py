@@ -1,76 +1,81 @@
 """Compare the export files with the topic, and with each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import present
 from saleslens.operators.joins import attach
 from saleslens.operators.picking import last_per_group
 from saleslens.schemas import VERSION_ORDER
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
-from saleslens.sources.payment_files import DATA_LINE, archived_payments
+from saleslens.sources.payment_files import archived_payments, is_data_line
 from saleslens.workspace import pin
 
+_COMPARED = ("payment_id", "amount", "country")
 _LINE_ORDER = ("landed_at", "file_name", "line_no")
 
 
 def disagreements(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """The payments that one feed lacks, or whose newest versions differ in amount or country."""
-    in_files = archived_payments(lines, keep=_LINE_ORDER)
-    on_topic = decode_payments(messages, ["payment_id", "amount", "country"], keep=VERSION_ORDER)
-    status = """CASE
-        WHEN topic_has IS NULL THEN 'file_only'
-        WHEN file_has IS NULL THEN 'topic_only'
-        WHEN NOT file_amount <=> topic_amount THEN 'amount_differs'
-        WHEN NOT file_country <=> topic_country THEN 'country_differs' END"""
-    values = ["file_amount", "topic_amount", "file_country", "topic_country"]
+    in_files = _newest(archived_payments(lines, keep=_LINE_ORDER), _LINE_ORDER, "file")
+    on_topic = _newest(decode_payments(messages, _COMPARED, VERSION_ORDER), VERSION_ORDER, "topic")
+    status = (
+        F.when(F.isnull("topic"), "file_only")
+        .when(F.isnull("file"), "topic_only")
+        .when(~F.equal_null("file.amount", "topic.amount"), "amount_differs")
+        .when(~F.equal_null("file.country", "topic.country"), "country_differs")
+    )
+    values = [
+        F.col(f"{feed}.{field}").alias(f"{feed}_{field}")
+        for field in ("amount", "country")
+        for feed in ("file", "topic")
+    ]
     return (
-        _newest(in_files, _LINE_ORDER, "file")
-        .join(_newest(on_topic, VERSION_ORDER, "topic"), "payment_id", "full")
-        .selectExpr("payment_id", f"{status} AS status", *values)
-        .where("status IS NOT NULL")
+        in_files.join(on_topic, "payment_id", "full")
+        .select("payment_id", status.alias("status"), *values)
+        .where(present("status"))
     )
 
 
-def _newest(versions: DataFrame, order: tuple[str, ...], feed: str) -> DataFrame:
-    narrow = versions.select("payment_id", "amount", "country", *order)
-    return last_per_group(narrow.where("payment_id IS NOT NULL"), ["payment_id"], order).selectExpr(
-        "payment_id",
-        f"amount AS {feed}_amount",
-        f"country AS {feed}_country",
-        f"true AS {feed}_has",
-    )
+def _newest(versions: DataFrame, order: Sequence[str], feed: str) -> DataFrame:
+    """Each payment's last amount and country, as a struct named after the feed."""
+    narrow = versions.where(present("payment_id")).select(*_COMPARED, *order)
+    newest = last_per_group(narrow, ["payment_id"], order)
+    return newest.select("payment_id", F.struct("amount", "country").alias(feed))
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Per file with data lines: their number, its arrival, and a ``fingerprint`` of its content.
 
-    The fingerprint sums 240 bits of each line's SHA-256, in four exact parts. A sum ignores the
-    order of the lines but not how often each occurs, and any task can add up its share of a file.
+    The fingerprint holds exact sums of two 64-bit words drawn from each line's SHA-256. A sum
+    ignores the order of the lines but not how often each occurs, and any task can add up its share
+    of a file.
     """
-    parts = [f"conv(substr(digest, {start}, 15), 16, 10)" for start in (1, 16, 31, 46)]
-    sums = ", ".join(f"sum(CAST({part} AS decimal(28, 0)))" for part in parts)
+    words = [F.xxhash64(F.lit(number), "digest").cast("decimal(28, 0)") for number in range(2)]
+    totals = [F.sum(F.when(present("digest"), word)) for word in words]
     return (
-        lines.selectExpr("*", f"if({DATA_LINE}, sha2(line_text, 256), NULL) AS digest")
+        lines.withColumn("digest", F.when(is_data_line(), F.sha2("line_text", 256)))
         .groupBy("file_name")
         .agg(
-            F.expr("count(digest) AS data_lines"),
-            F.expr("min(landed_at) AS landed_at"),
-            F.expr(f"concat_ws(':', count(digest), {sums}) AS fingerprint"),
+            F.count("digest").alias("data_lines"),
+            F.min("landed_at").alias("landed_at"),
+            F.concat_ws(":", F.count("digest"), *totals).alias("fingerprint"),
         )
-        .where("data_lines > 0")
+        .where(F.col("data_lines") > 0)
     )
 
 
 def redeliveries(lines: DataFrame) -> DataFrame:
     """The files that hold the same lines as one that came earlier, each with that original."""
     files = pin(file_fingerprints(lines))
-    originals = files.groupBy("fingerprint").agg(
-        F.expr("min(struct(landed_at, file_name)).file_name AS original_file")
-    )
+    earliest = F.min_by("file_name", F.struct("landed_at", "file_name"))
+    originals = files.groupBy("fingerprint").agg(earliest.alias("original_file"))
     return (
         attach(files, originals, ["fingerprint"])
-        .where("file_name != original_file")
+        .where(F.col("file_name") != F.col("original_file"))
         .select("file_name", "original_file", "data_lines")
     )
 

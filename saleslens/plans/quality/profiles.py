@@ -1,17 +1,55 @@
 """Profiles that show where the data has drifted from the declared schema."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import sums
+from saleslens.operators.labelling import union_labelled
 from saleslens.schemas import PAYMENT_FIELDS, PAYMENT_TYPES, REQUIRED_FIELDS
 from saleslens.sources import datasets
-from saleslens.sources.messages import count_json_fields
+from saleslens.sources.messages import parse_json
+
+# A JSON string, with its content as the first group.
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+
+
+def count_json_fields(messages: DataFrame) -> DataFrame:
+    """How many ``messages`` have each top-level ``field_name`` with each ``json_type`` of value.
+
+    Read as text, the number 5 and the string "5" look alike. So every string is first given a
+    leading ``s``, and a value's first character then tells its type. Of a repeated key the last
+    value counts.
+    """
+    marked = F.regexp_replace(F.col("msg_value").cast("string"), _JSON_STRING, '"s$1"')
+    initials = F.transform(F.map_values("fields"), lambda value: F.substring(value, 1, 1))
+    # Producers send few different shapes, so those are counted before they are taken apart.
+    shapes = (
+        messages.select(parse_json(marked, "map<string, string>").alias("fields"))
+        .groupBy(F.map_keys("fields").alias("names"), initials.alias("initials"))
+        .agg(F.count("*").alias("messages"))
+    )
+    place_from_end = F.array_position(F.reverse("names"), F.col("name")).cast("int")
+    json_type = _json_type(F.element_at("initials", -place_from_end))
+    return (
+        shapes.withColumn("name", F.explode(F.array_distinct("names")))
+        .groupBy(F.substr("name", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+        .agg(*sums("messages"))
+    )
+
+
+def _json_type(initial: Column) -> Column:
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial == "s", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def profile_fields(messages: DataFrame) -> DataFrame:
-    """How many messages have each top-level JSON key with each type of value."""
+    """``count_json_fields``, with ``in_schema`` marking the keys that the jobs know."""
     in_schema = F.col("field_name").isin(*PAYMENT_FIELDS)
     return count_json_fields(messages).withColumn("in_schema", in_schema)
 
@@ -22,23 +60,24 @@ def profile_columns(payments: DataFrame) -> DataFrame:
     Every column is read once and on its own, which shuffles far narrower rows than seven distinct
     counts in one aggregation would.
     """
-    return reduce(DataFrame.union, (_profile_column(payments, name) for name in PAYMENT_FIELDS))
+    profiles = {name: _profile_column(payments, name) for name in PAYMENT_FIELDS}
+    return union_labelled("column_name", profiles)
 
 
 def _profile_column(payments: DataFrame, name: str) -> DataFrame:
-    is_text = PAYMENT_TYPES[name] == "string"
-    empty_values = "nvl(sum(if(value = '', copies, 0)), 0)" if is_text else "NULL"
-    max_length = "max(char_length(value))" if is_text else "NULL"
-    values = payments.groupBy(F.expr(f"{name} AS value")).agg(F.expr("count(*) AS copies"))
-    return values.selectExpr(
-        f"'{name}' AS column_name",
-        f"{name in REQUIRED_FIELDS} AS required",
-        "nvl(sum(copies), 0) AS records",
-        "nvl(sum(if(value IS NULL, copies, 0)), 0) AS null_values",
-        "count(value) AS distinct_values",
-        f"bigint({empty_values}) AS empty_values",
-        f"bigint({max_length}) AS max_length",
-    )
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    figures = [
+        F.lit(name in REQUIRED_FIELDS).alias("required"),
+        F.zeroifnull(F.sum("count")).alias("records"),
+        rows_where(F.isnull(name)).alias("null_values"),
+        F.count(name).alias("distinct_values"),
+    ]
+    if PAYMENT_TYPES[name] == "string":
+        figures.append(rows_where(F.col(name) == "").alias("empty_values"))
+        figures.append(F.max(F.char_length(name)).cast("bigint").alias("max_length"))
+    return payments.groupBy(name).count().agg(*figures)
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

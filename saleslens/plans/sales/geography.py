@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import sums
 from saleslens.operators.totals import group_totals, with_group_totals
 from saleslens.sources import datasets
 
@@ -11,37 +12,39 @@ _PLACE = ["country", "district", "city"]
 
 def totals_by_country(payments: DataFrame) -> DataFrame:
     """Rows, orders and unrounded sales per country."""
-    totals = group_totals(payments, ["country"], F.expr("count(*) AS records"))
+    totals = group_totals(payments, ["country"], F.count("*").alias("records"))
     return totals.select("country", "records", "orders", "sales")
 
 
 def country_shares(payments: DataFrame) -> DataFrame:
     """Every payment with its country's totals and its own share of that country's sales."""
     narrow = payments.select("payment_id", "customer_id", "amount", "country")
-    return with_group_totals(narrow, ["country"], prefix="country").selectExpr(
-        "*", "try_divide(double(amount), country_sales) AS sales_share"
-    )
+    share = F.try_divide(F.col("amount").cast("double"), "country_sales")
+    return with_group_totals(narrow, ["country"], prefix="country").withColumn("sales_share", share)
 
 
 def place_rollup(payments: DataFrame) -> DataFrame:
     """Sales, orders and exact customer counts per city, district and country, and in all."""
     # Totalling per customer and city first means the rollup multiplies far fewer rows.
-    visits = group_totals(payments, [*_PLACE, "customer_id"]).selectExpr("*", "true AS paid")
+    visits = group_totals(payments, [*_PLACE, "customer_id"]).withColumn("paid", F.lit(True))
     # A rollup of no rows has no grand total either; this row, which adds nothing, ensures one.
-    blank = payments.sparkSession.range(1).selectExpr("0L AS orders", "false AS paid")
-    level = """CASE grouping_id()
-        WHEN 0 THEN 'city' WHEN 1 THEN 'district' WHEN 3 THEN 'country' ELSE 'total' END"""
+    blank = payments.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("orders"))
+    level = (
+        F.when(F.grouping("country") == 1, "total")
+        .when(F.grouping("district") == 1, "country")
+        .when(F.grouping("city") == 1, "district")
+        .otherwise("city")
+    )
     return (
         visits.unionByName(blank, allowMissingColumns=True)
         .rollup(*_PLACE)
         .agg(
-            F.expr(f"{level} AS geo_level"),
-            F.expr("sum(sales) AS sales"),
-            F.expr("sum(orders) AS orders"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("bool_or(paid) AS paid"),
+            level.alias("geo_level"),
+            *sums("sales", "orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.bool_or("paid").alias("paid"),
         )
-        .where("paid OR geo_level = 'total'")
+        .where(F.col("paid") | (F.col("geo_level") == "total"))
         .select("geo_level", *_PLACE, "sales", "orders", "customers")
     )
 

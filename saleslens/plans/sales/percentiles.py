@@ -20,9 +20,9 @@ def amount_percentiles(payments: DataFrame, percentiles: Sequence[int] = PERCENT
         ["country"],
         "amount",
         shares,
-        F.expr("sum(copies) AS orders"),
-        F.expr("min(amount) AS min_amount"),
-        F.expr("max(amount) AS max_amount"),
+        F.sum("copies").alias("orders"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
     ).select("country", "orders", "min_amount", *shares, "max_amount")
 
 

@@ -1,10 +1,10 @@
 """Rankings of payments, countries and customers. Ties are broken fully, so reruns agree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import present
 from saleslens.functions.calendar import utc_month
+from saleslens.functions.columns import present
 from saleslens.functions.ordering import falling
 from saleslens.operators.joins import attach
 from saleslens.operators.ordered import with_rank, with_row_number
@@ -33,24 +33,24 @@ def smallest_per_country(payments: DataFrame) -> DataFrame:
 def largest(payments: DataFrame, limit: int = 25) -> DataFrame:
     """The payments with the largest amounts, numbered."""
     order = [F.desc("amount"), *map(F.asc_nulls_last, _TIE_BREAKERS)]
-    return top_rows(payments.where("amount IS NOT NULL"), order, limit)
+    return top_rows(payments.where(present("amount")), order, limit)
 
 
 def monthly_ranking(payments: DataFrame) -> DataFrame:
     """Each country's rank and share of sales per month, beside those of the month before."""
     known = payments.where(present("payment_date", "amount", "country"))
     monthly = pin(group_totals(known, [utc_month("payment_date").alias("month_start"), "country"]))
-    months = monthly.groupBy("month_start").agg(F.expr("sum(sales) AS month_sales"))
+    months = monthly.groupBy("month_start").agg(F.sum("sales").alias("month_sales"))
     ranked = with_rank(monthly, ["month_start"], [falling("sales")], "sales_rank")
 
-    by_month = "OVER (PARTITION BY country ORDER BY month_start)"
-    no_gap = f"lag(month_start) {by_month} = add_months(month_start, -1)"
-    return attach(ranked, months, ["month_start"]).selectExpr(
+    by_month = Window.partitionBy("country").orderBy("month_start")
+    no_gap = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    return attach(ranked, months, ["month_start"]).select(
         *monthly.columns,
         "sales_rank",
-        "try_divide(sales, month_sales) AS sales_share",
-        f"if({no_gap}, lag(sales) {by_month}, NULL) AS previous_sales",
-        f"if({no_gap}, lag(sales_rank) {by_month}, NULL) AS previous_rank",
+        F.try_divide("sales", "month_sales").alias("sales_share"),
+        F.when(no_gap, F.lag("sales").over(by_month)).alias("previous_sales"),
+        F.when(no_gap, F.lag("sales_rank").over(by_month)).alias("previous_rank"),
     )
 
 

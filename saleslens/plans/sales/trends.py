@@ -4,11 +4,11 @@ Payments are totalled first. The windows that follow see one row per day of a co
 payments it has.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from saleslens.functions.amounts import present
 from saleslens.functions.calendar import utc_day
+from saleslens.functions.columns import present
 from saleslens.operators.picking import last_per_group
 from saleslens.operators.series import fill_missing_days
 from saleslens.operators.totals import (
@@ -20,24 +20,22 @@ from saleslens.operators.totals import (
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 
-_BY_DAY = "PARTITION BY country ORDER BY payment_day"
-
 
 def daily_sales(payments: DataFrame) -> DataFrame:
     """``sales`` and ``orders`` per country and ``payment_day``, for the days that have payments."""
-    dated = payments.where("payment_date IS NOT NULL")
+    dated = payments.where(present("payment_date"))
     return group_totals(dated, ["country", utc_day("payment_date").alias("payment_day")])
 
 
 def daily_trend(payments: DataFrame) -> DataFrame:
     """Each country's days without gaps, with sales over the last seven days and to date."""
-    return fill_missing_days(daily_sales(payments), ["country"], "payment_day").selectExpr(
+    return fill_missing_days(daily_sales(payments), ["country"], "payment_day").select(
         "country",
         "payment_day",
         "orders",
         "sales",
-        f"sum(sales) OVER ({_BY_DAY} ROWS 6 PRECEDING) AS sales_7d",
-        f"sum(sales) OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING) AS sales_to_date",
+        F.sum("sales").over(_days(-6, 0)).alias("sales_7d"),
+        F.sum("sales").over(_days(Window.unboundedPreceding, 0)).alias("sales_to_date"),
     )
 
 
@@ -47,29 +45,34 @@ def order_count_scores(payments: DataFrame, baseline_days: int = 28) -> DataFram
     Days without orders are scored too: a feed outage is the very thing to be found.
     """
     daily = daily_sales(payments.where(present("amount", "country"))).drop("sales")
-    before = f"OVER ({_BY_DAY} ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
+    baseline = _days(-baseline_days, -1)
     return (
         fill_missing_days(daily, ["country"], "payment_day")
-        .selectExpr(
+        .select(
             "*",
-            f"avg(orders) {before} AS usual_orders",
-            f"stddev_samp(orders) {before} AS spread",
-            f"count(*) {before} AS earlier_days",
+            F.avg("orders").over(baseline).alias("usual_orders"),
+            F.stddev_samp("orders").over(baseline).alias("spread"),
+            F.count("*").over(baseline).alias("earlier_days"),
         )
-        .where(f"earlier_days = {baseline_days}")
+        .where(F.col("earlier_days") == baseline_days)
         .drop("earlier_days")
-        .selectExpr("*", "try_divide(orders - usual_orders, spread) AS score")
+        .withColumn("score", F.try_divide(F.col("orders") - F.col("usual_orders"), "spread"))
     )
 
 
+def _days(first: int, last: int) -> WindowSpec:
+    """A stretch of a country's gapless series, in days from the current one."""
+    return Window.partitionBy("country").orderBy("payment_day").rowsBetween(first, last)
+
+
 def peak_windows(payments: DataFrame, windows: SlidingWindows = TEN_MINUTE_WINDOWS) -> DataFrame:
     """Each country's best-selling window, the earliest of equals, and how many it was active in."""
-    totals = window_totals(payments.where("amount IS NOT NULL"), "payment_date", windows)
+    totals = window_totals(payments.where(present("amount")), "payment_date", windows)
     return last_per_group(
         totals.select("country", "window_start", "window_end", "sales", "orders"),
         ["country"],
-        ["sales", "-unix_micros(window_start)"],
-        F.expr("count(*) AS active_windows"),
+        ["sales", -F.unix_micros("window_start")],
+        F.count("*").alias("active_windows"),
     )
 
 

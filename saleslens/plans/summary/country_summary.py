@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.functions.amounts import number_from_text, totals_as_text
-from saleslens.functions.ordering import falling, nulls_last
+from saleslens.functions.ordering import best_selling_first
+from saleslens.operators.labelling import union_labelled
 from saleslens.operators.ordered import with_row_number
 from saleslens.operators.totals import group_totals
 from saleslens.schemas import ddl
 from saleslens.sources import datasets
 from saleslens.sources.console import print_rows
 from saleslens.sources.delimited import read_delimited, read_numbered, write_delimited
-from saleslens.sources.messages import FAIL_ON_MALFORMED, decode_json, decode_payments, encode_json
+from saleslens.sources.messages import (
+    FAIL_ON_MALFORMED,
+    as_text,
+    decode_json,
+    decode_payments,
+    encode_json,
+)
 from saleslens.sources.topics import SUMMARY_TOPIC, FolderTopic, Topic
 from saleslens.workspace import new_folder, pin
 
@@ -26,8 +33,6 @@ Unreadable = Literal["keep", "drop", "fail"]
 PRINTED_COUNTRIES = 25
 SUMMARY_TYPES = {"country": "string", "sales": "string", "orders": "string"}
 
-_BY_SALES = (falling("sales"), nulls_last("country"))
-
 
 def summarize(messages: DataFrame, unreadable: Unreadable = "keep") -> DataFrame:
     """``sales`` and ``orders`` per country, as numbers.
@@ -38,22 +43,17 @@ def summarize(messages: DataFrame, unreadable: Unreadable = "keep") -> DataFrame
     options = FAIL_ON_MALFORMED if unreadable == "fail" else None
     payments = decode_payments(messages, ["amount", "country"], options=options)
     if unreadable == "drop":
-        payments = payments.where("amount IS NOT NULL OR country IS NOT NULL")
+        payments = payments.where(F.isnotnull("amount") | F.isnotnull("country"))
     return group_totals(payments, ["country"])
 
 
-def ranked_text(summary: DataFrame, limit: int) -> DataFrame:
-    """The best-selling countries in order, with formatted totals."""
-    leaders = summary.orderBy(*map(F.expr, _BY_SALES)).limit(limit)
+def ranked_text(summary: DataFrame, limit: int | None = None) -> DataFrame:
+    """The countries, or the first ``limit``, with the largest sales first and formatted totals."""
+    in_order = summary.orderBy(best_selling_first())
+    leaders = in_order if limit is None else in_order.limit(limit)
     return leaders.select("country", *totals_as_text())
 
 
-def _as_one_list(summary: DataFrame) -> DataFrame:
-    # repartition, unlike coalesce, leaves the decoding and totalling before it fully parallel.
-    in_order = summary.repartition(1).sortWithinPartitions(*map(F.expr, _BY_SALES))
-    return in_order.select("country", *totals_as_text())
-
-
 def print_summary(summary: DataFrame, rows: int = PRINTED_COUNTRIES) -> None:
     """Print the best-selling countries."""
     print_rows(ranked_text(summary, rows), rows)
@@ -62,13 +62,15 @@ def print_summary(summary: DataFrame, rows: int = PRINTED_COUNTRIES) -> None:
 def write_summary(summary: DataFrame, storage: str) -> str:
     """Write one sorted file into the new folder ``output`` of ``storage``; return that folder."""
     folder = f"{storage.rstrip('/')}/output"
-    write_delimited(_as_one_list(summary), folder, trim=True)
+    # Only the finished totals meet in one task. With coalesce, the totalling would join them.
+    one_list = summary.repartition(1).sortWithinPartitions(best_selling_first())
+    write_delimited(one_list.select("country", *totals_as_text()), folder, trim=True)
     return folder
 
 
 def publish_summary(summary: DataFrame, topic: Topic) -> None:
     """Append one unkeyed message per country, largest sales first."""
-    topic.write(encode_json(_as_one_list(summary)))
+    topic.write(encode_json(ranked_text(summary)))
 
 
 def deliver_everywhere(summary: DataFrame, storage: str, topic: Topic) -> tuple[DataFrame, str]:
@@ -89,53 +91,47 @@ def restore_ranking(summary_messages: DataFrame) -> DataFrame:
     numbers = decode_json(summary_messages, SUMMARY_TYPES).select(
         "country", number_from_text("sales", "double"), number_from_text("orders", "bigint")
     )
-    return with_row_number(pin(numbers), [], _BY_SALES).select("row_no", *SUMMARY_TYPES)
+    return with_row_number(pin(numbers), [], best_selling_first()).select("row_no", *SUMMARY_TYPES)
 
 
 def country_summary_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the 25 best-selling countries of the payment topic and return the whole ranking."""
-    summary = pin(summarize(datasets.payment_topic(data_dir).read(spark)))
+    summary = pin(_archive_summary(spark, data_dir))
     print_summary(summary)
-    return with_row_number(summary, [], _BY_SALES).select("row_no", "country", *totals_as_text())
+    ranking = with_row_number(summary, [], best_selling_first())
+    return ranking.select("row_no", "country", *totals_as_text())
 
 
 def country_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the country summary as one sorted, pipe-separated file and return what it holds."""
-    summary = summarize(datasets.payment_topic(data_dir).read(spark))
-    folder = write_summary(summary, new_folder(spark, "summary"))
+    folder = write_summary(_archive_summary(spark, data_dir), new_folder(spark, "summary"))
     return read_numbered(spark, folder, ddl(SUMMARY_TYPES))
 
 
 def country_summary_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the country summary as JSON messages and return them as a consumer gets them."""
-    return _published_summary(spark, data_dir).selectExpr(
-        "topic", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value"
-    )
+    topic = FolderTopic.inside(new_folder(spark, "summary"), SUMMARY_TOPIC)
+    publish_summary(_archive_summary(spark, data_dir), topic)
+    return as_text(topic.read(spark))
 
 
 def summary_topic_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the country summary, then rebuild its numbers and ranking from the messages alone."""
-    return restore_ranking(_published_summary(spark, data_dir))
+    return restore_ranking(country_summary_topic(spark, data_dir))
 
 
 def country_summary_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver one country summary to console, file and topic, and return what each received."""
     storage = new_folder(spark, "summary")
     topic = FolderTopic.inside(storage, SUMMARY_TOPIC)
-    messages = datasets.payment_topic(data_dir).read(spark)
-    summary, folder = deliver_everywhere(summarize(messages), storage, topic)
-
-    printed = ranked_text(summary, PRINTED_COUNTRIES)
-    written = read_delimited(spark, folder, ddl(SUMMARY_TYPES))
-    published = decode_json(topic.read(spark), SUMMARY_TYPES)
-    return (
-        printed.selectExpr("'console' AS sink", *SUMMARY_TYPES)
-        .union(written.selectExpr("'file'", *SUMMARY_TYPES))
-        .union(published.selectExpr("'topic'", *SUMMARY_TYPES))
-    )
+    summary, folder = deliver_everywhere(_archive_summary(spark, data_dir), storage, topic)
+    received = {
+        "console": ranked_text(summary, PRINTED_COUNTRIES),
+        "file": read_delimited(spark, folder, ddl(SUMMARY_TYPES)),
+        "topic": decode_json(topic.read(spark), SUMMARY_TYPES),
+    }
+    return union_labelled("sink", received)
 
 
-def _published_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    topic = FolderTopic.inside(new_folder(spark, "summary"), SUMMARY_TOPIC)
-    publish_summary(summarize(datasets.payment_topic(data_dir).read(spark)), topic)
-    return topic.read(spark)
+def _archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summarize(datasets.payment_topic(data_dir).read(spark))

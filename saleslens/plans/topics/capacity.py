@@ -1,28 +1,27 @@
 """What a topic asks of its broker and readers: peak rates, and the room compaction would save."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.calendar import period_number
+from saleslens.functions.calendar import MINUTE_SECONDS, period_start
+from saleslens.functions.columns import present, sums
+from saleslens.schemas import TOPIC_PARTITION
 from saleslens.sources import datasets
 
-_PARTITION = ["topic", "msg_partition"]
-_BYTES = "nvl(octet_length(msg_key), 0) + nvl(octet_length(msg_value), 0)"
-
 
 def peak_rates(messages: DataFrame) -> DataFrame:
     """Each partition's busiest minute, the earliest of equals, beside its mean active minute."""
     minutes = (
-        messages.where("msg_timestamp IS NOT NULL")
-        .groupBy(*_PARTITION, F.expr(f"{period_number('msg_timestamp', 60)} AS minute"))
-        .agg(F.expr("count(*) AS messages"), F.expr(f"sum({_BYTES}) AS bytes"))
+        messages.where(present("msg_timestamp"))
+        .groupBy(*TOPIC_PARTITION, period_start("msg_timestamp", MINUTE_SECONDS).alias("minute"))
+        .agg(F.count("*").alias("messages"), F.sum(_message_bytes()).alias("bytes"))
     )
-    return minutes.groupBy(*_PARTITION).agg(
-        F.expr("timestamp_seconds(60 * min(struct(-messages, minute)).minute) AS peak_minute"),
-        F.expr("max(messages) AS peak_messages"),
-        F.expr("avg(messages) AS mean_messages"),
-        F.expr("max(bytes) AS peak_bytes"),
-        F.expr("count(*) AS active_minutes"),
+    return minutes.groupBy(*TOPIC_PARTITION).agg(
+        F.min_by("minute", F.struct(F.negative("messages"), "minute")).alias("peak_minute"),
+        F.max("messages").alias("peak_messages"),
+        F.avg("messages").alias("mean_messages"),
+        F.max("bytes").alias("peak_bytes"),
+        F.count("*").alias("active_minutes"),
     )
 
 
@@ -32,29 +31,33 @@ def compaction_effects(messages: DataFrame) -> DataFrame:
     A compacted topic refuses ``unkeyed`` messages and forgets ``deleted_keys``. It goes by offset,
     not by time, so for ``stale_keys`` it would keep a late message and lose a newer one.
     """
-    keys = messages.groupBy(*_PARTITION, "msg_key").agg(
-        F.expr("count(*) AS messages"),
-        F.expr(f"sum({_BYTES}) AS bytes"),
-        F.expr(f"max_by({_BYTES}, msg_offset) AS last_bytes"),
-        F.expr("max_by(msg_value IS NULL, msg_offset) AS deleted"),
-        F.expr("NOT max_by(msg_timestamp, msg_offset) <=> max(msg_timestamp) AS stale"),
+    last_is_newest = F.max_by("msg_timestamp", "msg_offset").eqNullSafe(F.max("msg_timestamp"))
+    keys = messages.groupBy(*TOPIC_PARTITION, "msg_key").agg(
+        F.count("*").alias("messages"),
+        F.sum(_message_bytes()).alias("bytes"),
+        F.max_by(_message_bytes(), "msg_offset").alias("last_bytes"),
+        F.max_by(F.isnull("msg_value"), "msg_offset").alias("deleted"),
+        (~last_is_newest).alias("stale"),
     )
-    keyed = "msg_key IS NOT NULL"
-    return keys.groupBy(*_PARTITION).agg(
-        F.expr("sum(messages) AS messages"),
-        F.expr("sum(bytes) AS bytes"),
-        F.expr(f"count_if({keyed} AND NOT deleted) AS kept_messages"),
-        F.expr(f"sum(if({keyed} AND NOT deleted, last_bytes, 0)) AS kept_bytes"),
-        F.expr(f"sum(if({keyed}, 0, messages)) AS unkeyed"),
-        F.expr(f"count_if({keyed} AND deleted) AS deleted_keys"),
-        F.expr(f"count_if({keyed} AND stale) AS stale_keys"),
+    keyed = present("msg_key")
+    kept = keyed & ~F.col("deleted")
+    return keys.groupBy(*TOPIC_PARTITION).agg(
+        *sums("messages", "bytes"),
+        F.count_if(kept).alias("kept_messages"),
+        F.sum(F.when(kept, F.col("last_bytes")).otherwise(0)).alias("kept_bytes"),
+        F.sum(F.when(~keyed, F.col("messages")).otherwise(0)).alias("unkeyed"),
+        F.count_if(keyed & F.col("deleted")).alias("deleted_keys"),
+        F.count_if(keyed & F.col("stale")).alias("stale_keys"),
     )
 
 
+def _message_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("msg_key")) + F.zeroifnull(F.octet_length("msg_value"))
+
+
 def topic_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the busiest minute of every partition of both topics, to size readers and batches."""
-    payments = datasets.payment_topic(data_dir).read(spark)
-    return peak_rates(payments.union(datasets.live_topic(data_dir).read(spark)))
+    return peak_rates(datasets.both_topics(spark, data_dir))
 
 
 def topic_compaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,80 +1,58 @@
 """Check a topic's partitions for imbalance, missing offsets and messages without key or value."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import sums
+from saleslens.operators.labelling import union_labelled
+from saleslens.operators.ordered import Running, with_running
 from saleslens.sources import datasets
+from saleslens.workspace import pin
 
 _PARTITION = ["source_name", "msg_partition"]
-_COUNTERS = {
-    "messages": "count(*)",
-    "null_keys": "count_if(msg_key IS NULL)",
-    "null_values": "count_if(msg_value IS NULL)",
-    "value_bytes": "sum(nvl(octet_length(msg_value), 0))",
-}
-
-# Offsets are grouped into ever larger spans of 2**bits; the last covers any partition.
-_WORD_BITS = 6
-_SPAN_BITS = (26, 46, 64)
 
 
 def audit_partitions(topics: Mapping[str, DataFrame]) -> DataFrame:
     """One row of counts per partition of each named topic. Nothing is decoded.
 
-    Finding the largest gap would normally sort a whole partition in one task. Instead, 64 offsets
-    at a time are packed into a word before the shuffle, and neighbouring spans are merged in three
-    steps, none of which brings more than about a million rows together.
+    Finding the largest gap would normally sort every offset. Instead, 64 offsets at a time are
+    packed into the bits of a word before the shuffle, and only the words are put in order.
     """
-    named = [messages.withColumn("source_name", F.lit(name)) for name, messages in topics.items()]
-    spans = reduce(_merge_spans, _SPAN_BITS, _word_spans(reduce(DataFrame.unionByName, named)))
-    return spans.selectExpr(
-        *_PARTITION,
-        "messages",
-        "first_offset",
-        "last_offset",
-        "last_offset - first_offset + 1 - messages AS missing_offsets",
-        "largest_gap",
-        "null_keys",
-        "null_values",
-        "value_bytes",
-    )
-
-
-def _word_spans(messages: DataFrame) -> DataFrame:
-    words = messages.groupBy(*_PARTITION, F.expr(f"msg_offset >> {_WORD_BITS} AS span")).agg(
-        F.expr("min(msg_offset) AS first_offset"),
-        F.expr("max(msg_offset) AS last_offset"),
-        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS taken"),
-        *(F.expr(f"{count} AS {name}") for name, count in _COUNTERS.items()),
-    )
-    inner_zero_runs = "split(trim(BOTH '0' FROM bin(taken)), '1+')"
-    return words.selectExpr("*", f"length(array_max({inner_zero_runs})) AS largest_gap")
-
-
-def _merge_spans(spans: DataFrame, bits: int) -> DataFrame:
-    group = [*_PARTITION, "span"] if bits < 64 else _PARTITION
-    previous_end = f"lag(last_offset) OVER (PARTITION BY {', '.join(group)} ORDER BY first_offset)"
+    words = pin(_offset_words(union_labelled("source_name", topics)))
+    previous_end = Running(F.max, "last_offset", exclusive=True)
+    gap_before = F.col("first_offset") - F.col("previous_end") - 1
+    extent = F.max("last_offset") - F.min("first_offset") + 1
     return (
-        spans.withColumn("span", F.expr(f"first_offset >> {bits}"))
-        .selectExpr("*", f"first_offset - {previous_end} - 1 AS gap_before")
-        .groupBy(*group)
+        with_running(words, _PARTITION, ["first_offset"], previous_end=previous_end)
+        .groupBy(*_PARTITION)
         .agg(
-            F.expr("min(first_offset) AS first_offset"),
-            F.expr("max(last_offset) AS last_offset"),
-            F.expr("max(greatest(largest_gap, gap_before)) AS largest_gap"),
-            *(F.expr(f"sum({name}) AS {name}") for name in _COUNTERS),
+            *sums("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            (extent - F.sum("messages")).alias("missing_offsets"),
+            F.max(F.greatest("gap_inside", gap_before)).alias("largest_gap"),
+            *sums("null_keys", "null_values", "value_bytes"),
         )
     )
 
 
+def _offset_words(messages: DataFrame) -> DataFrame:
+    """Counts for each run of 64 offsets, and the longest gap between two of its messages."""
+    own_bit = F.expr("shiftleft(1L, int(msg_offset & 63))")
+    first_to_last = F.trim(F.bin(F.bit_or(own_bit)), F.lit("0"))
+    return messages.groupBy(*_PARTITION, F.shiftright("msg_offset", 6).alias("word")).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.length(F.array_max(F.split(first_to_last, "1+"))).alias("gap_inside"),
+        F.count_if(F.isnull("msg_key")).alias("null_keys"),
+        F.count_if(F.isnull("msg_value")).alias("null_values"),
+        F.sum(F.zeroifnull(F.octet_length("msg_value"))).alias("value_bytes"),
+    )
+
+
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the partitions of both topics before their totals are trusted."""
-    return audit_partitions(
-        {
-            "payment_messages": datasets.payment_topic(data_dir).read(spark),
-            "live_messages": datasets.live_topic(data_dir).read(spark),
-        }
-    )
+    return audit_partitions(datasets.topics_by_table(spark, data_dir))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.operators.joins import attach, join_on
+from saleslens.functions.columns import sums
+from saleslens.operators.joins import attach
 from saleslens.operators.totals import group_totals
-from saleslens.schemas import COMMIT_TYPES, POSITION, ddl
+from saleslens.schemas import COMMIT_TYPES, POSITION, TOPIC_PARTITION, ddl
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 from saleslens.sources.tables import StoredTable
@@ -14,13 +15,11 @@ from saleslens.workspace import new_folder, pin
 
 SUMMARY_READER = "country_summary"
 
-_PARTITION = ["topic", "msg_partition"]
-
 
 def commits_in_force(commits: DataFrame) -> DataFrame:
     """Each reader's last commit per topic and partition. It holds even if it is a rewind."""
-    return commits.groupBy("reader_name", *_PARTITION).agg(
-        F.expr("max_by(next_offset, commit_id) AS next_offset")
+    return commits.groupBy("reader_name", *TOPIC_PARTITION).agg(
+        F.max_by("next_offset", "commit_id").alias("next_offset")
     )
 
 
@@ -41,21 +40,21 @@ class IncrementalSummary:
     def run(self, topic: Topic, earlier_commits: DataFrame | None = None) -> DataFrame:
         """Summarise the unread messages per country. ``earlier_commits`` is a log to start from."""
         log = self._commit_log(earlier_commits)
-        run = (log.selectExpr("max(commit_id)").first()[0] or 0) + 1
-        positions = commits_in_force(log).where(F.col("reader_name") == self.reader)
-
-        # One row per partition, which is what any consumer holds in memory.
-        of_topic = positions.where(F.col("topic") == topic.name)
-        start = dict(of_topic.select("msg_partition", "next_offset").collect())
-        unread = decode_payments(topic.read(self.spark, start), ["amount", "country"], POSITION)
+        run = (log.agg(F.max("commit_id")).first()[0] or 0) + 1
+        messages = topic.read(self.spark, self._saved_offsets(log, topic))
 
         # Totals and end positions come from one read, so newer messages cannot slip between them.
-        counts = F.expr("count(*) AS messages"), F.expr("max(msg_offset) + 1 AS next_offset")
-        progress = pin(group_totals(unread, ["msg_partition", "country"], *counts))
-        summary = progress.groupBy("country").agg(
-            *(F.sum(name).alias(name) for name in ("messages", "orders", "sales"))
+        progress = pin(
+            group_totals(
+                decode_payments(messages, ["amount", "country"], keep=POSITION),
+                ["msg_partition", "country"],
+                F.count("*").alias("messages"),
+                F.max("msg_offset").alias("last_offset"),
+            )
         )
-        self.summaries.replace_partitions(summary.selectExpr("*", f"{run}L AS run"), [run])
+        summary = progress.groupBy("country").agg(*sums("messages", "orders", "sales"))
+        numbered = summary.withColumn("run", F.lit(run).cast("bigint"))
+        self.summaries.replace_partitions(numbered, [run])
         self._commit(topic, progress, first_id=run)
         return self.summaries.read([run]).drop("run")
 
@@ -64,14 +63,20 @@ class IncrementalSummary:
             earlier = self.spark.createDataFrame([], ddl(COMMIT_TYPES))
         return earlier.unionByName(self.commits.read()) if self.commits.exists() else earlier
 
+    def _saved_offsets(self, log: DataFrame, topic: Topic) -> dict[int, int]:
+        """One offset per partition, which is what any consumer holds in memory."""
+        own = log.where((F.col("reader_name") == self.reader) & (F.col("topic") == topic.name))
+        return dict(commits_in_force(own).select("msg_partition", "next_offset").collect())
+
     def _commit(self, topic: Topic, progress: DataFrame, first_id: int) -> None:
-        ends = progress.groupBy("msg_partition").agg(F.expr("max(next_offset) AS next_offset"))
+        next_offset = (F.max("last_offset") + 1).alias("next_offset")
         details = {
-            "commit_id": F.expr(f"{first_id}L + msg_partition"),
+            "commit_id": first_id + F.col("msg_partition"),
             "reader_name": F.lit(self.reader),
             "topic": F.lit(topic.name),
             "committed_at": F.current_timestamp(),
         }
+        ends = progress.groupBy("msg_partition").agg(next_offset)
         self.commits.append(ends.withColumns(details).select(*COMMIT_TYPES))
 
 
@@ -82,21 +87,21 @@ def backlogs(commits: DataFrame, messages: DataFrame) -> DataFrame:
     stretch, and a reader's backlog is the sum of the stretches from its position on.
     """
     positions = commits_in_force(commits)
-    stops = positions.groupBy(*_PARTITION).agg(F.expr("collect_set(next_offset) AS stops"))
-    stretch = F.expr("array_max(filter(stops, stop -> stop <= msg_offset)) AS stretch")
+    stops = positions.groupBy(*TOPIC_PARTITION).agg(F.collect_set("next_offset").alias("stops"))
+    stretch_start = F.array_max(F.filter("stops", lambda stop: stop <= F.col("msg_offset")))
     stretches = (
-        attach(messages, stops, _PARTITION)
-        .groupBy(*_PARTITION, stretch)
-        .agg(F.expr("count(*) AS messages"), F.expr("min(msg_timestamp) AS oldest"))
+        attach(messages, stops, TOPIC_PARTITION)
+        .groupBy(*TOPIC_PARTITION, stretch_start.alias("stretch_start"))
+        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest"))
     )
-    readers = positions.select("reader_name", "topic").distinct()
-    unread = "next_offset IS NULL OR stretch >= next_offset"
+    unread = F.isnull("next_offset") | (F.col("stretch_start") >= F.col("next_offset"))
     return (
-        join_on(stretches.join(readers, "topic"), positions, ["reader_name", *_PARTITION])
-        .groupBy("reader_name", *_PARTITION, "next_offset")
+        stretches.join(positions.select("reader_name", "topic").distinct(), "topic")
+        .join(positions, ["reader_name", *TOPIC_PARTITION], "left")
+        .groupBy("reader_name", *TOPIC_PARTITION, "next_offset")
         .agg(
-            F.expr(f"sum(if({unread}, messages, 0)) AS unread_messages"),
-            F.expr(f"min(if({unread}, oldest, NULL)) AS oldest_unread"),
+            F.sum(F.when(unread, F.col("messages")).otherwise(0)).alias("unread_messages"),
+            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread"),
         )
     )
 
@@ -109,6 +114,4 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what every reader still has to read in each partition, to plan restarts."""
-    messages = datasets.payment_topic(data_dir).read(spark)
-    live = datasets.live_topic(data_dir).read(spark)
-    return backlogs(datasets.offset_commits(spark, data_dir), messages.union(live))
+    return backlogs(datasets.offset_commits(spark, data_dir), datasets.both_topics(spark, data_dir))

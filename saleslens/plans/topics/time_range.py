@@ -32,18 +32,24 @@ def offsets_for_times(messages: DataFrame, since: datetime, until: datetime) ->
 
 def messages_between(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages from each partition's ``start_offset`` up to its ``end_offset`` or its end."""
-    in_range = "msg_offset >= start_offset AND (end_offset IS NULL OR msg_offset < end_offset)"
-    bounded = Lookup(offsets, ["msg_partition"]).join(messages, "inner")
-    return bounded.where(in_range).select(*messages.columns)
+    return (
+        Lookup(offsets, ["msg_partition"])
+        .join(messages, "inner")
+        .where(F.col("msg_offset") >= F.col("start_offset"))
+        .where(F.isnull("end_offset") | (F.col("msg_offset") < F.col("end_offset")))
+        .select(*messages.columns)
+    )
 
 
 def replay_totals(messages: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """Per partition, the offsets of the period and the totals of the messages between them."""
     offsets = pin(offsets_for_times(messages, since, until))
     payments = decode_payments(messages_between(messages, offsets), ["amount"], ["msg_partition"])
-    totals = group_totals(payments, ["msg_partition"], F.expr("count(*) AS messages"))
-    return offsets.join(totals, "msg_partition", "left").selectExpr(
-        *offsets.columns, "nvl(messages, 0) AS messages", "nvl(orders, 0) AS orders", "sales"
+    totals = group_totals(payments, ["msg_partition"], F.count("*").alias("messages"))
+    return (
+        offsets.join(totals, "msg_partition", "left")
+        .fillna(0, ["messages", "orders"])
+        .select(*offsets.columns, "messages", "orders", "sales")
     )
 
 

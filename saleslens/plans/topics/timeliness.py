@@ -3,20 +3,25 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.calendar import LATENESS_MINUTES, MINUTE_MICROS, SECOND_MICROS, utc_day
-from saleslens.operators.ordered import SLICE, Running, Slices
+from saleslens.functions.calendar import (
+    LATENESS_MINUTES,
+    MINUTE_MICROS,
+    SECOND_MICROS,
+    micros_between,
+    utc_day,
+)
+from saleslens.operators.ordered import Running, across_slices, carried_over
 from saleslens.operators.quantiles import exact_quantiles, value_counts
+from saleslens.operators.slicing import SLICE, Slices
 from saleslens.schemas import POSITION
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 
 CANDIDATE_LIMITS = (1, 5, LATENESS_MINUTES, 30, 60, 240)
 
-_TIMING = [*POSITION, "msg_timestamp", "newest_before"]
-
 
 def with_lateness(messages: DataFrame) -> DataFrame:
     """Each message's amount and country, and how far it trails the newest one before it.
@@ -24,58 +29,62 @@ def with_lateness(messages: DataFrame) -> DataFrame:
     ``behind_us`` is negative for a message that is itself the newest, and null without a time.
     """
     slices = Slices(messages, ["msg_partition"], ["msg_offset"])
-    newest = Running("max", "msg_timestamp", exclusive=True)
+    newest = Running(F.max, "msg_timestamp", exclusive=True)
     sliced = slices.assign(messages)
-    earlier = slices.carried(sliced, ["msg_partition"], newest_before=newest)
+    earlier = carried_over(slices, sliced, ["msg_partition"], newest_before=newest)
     # Only the main pass needs the payload, and decoding it first keeps the shuffled rows narrow.
     payments = decode_payments(sliced, ["amount", "country"], [*POSITION, "msg_timestamp", SLICE])
-    return slices.scan(payments, earlier, newest_before=newest).selectExpr(
-        *_TIMING,
-        "unix_micros(newest_before) - unix_micros(msg_timestamp) AS behind_us",
-        "amount",
-        "country",
+    return (
+        across_slices(slices, payments, earlier, newest_before=newest)
+        .withColumn("behind_us", micros_between("msg_timestamp", "newest_before"))
+        .drop(SLICE)
     )
 
 
 def late_messages(messages: DataFrame, limit_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """The messages that trail by more than the limit: those a stream with it may drop."""
+    late_seconds = F.floor(F.col("behind_us") / SECOND_MICROS).alias("late_seconds")
     return (
         with_lateness(messages)
-        .where(f"behind_us > {limit_minutes * MINUTE_MICROS}")
-        .selectExpr(*_TIMING, f"behind_us DIV {SECOND_MICROS} AS late_seconds", "amount", "country")
+        .where(F.col("behind_us") > limit_minutes * MINUTE_MICROS)
+        .select(*POSITION, "msg_timestamp", "newest_before", late_seconds, "amount", "country")
     )
 
 
 def limit_costs(messages: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
     """For each lateness limit in minutes, the messages that exceed it and the sales they carry."""
 
-    def cost(minutes: int) -> str:
-        late = f"behind_us > {minutes * MINUTE_MICROS}"
-        return f"""struct(
-            {minutes} AS limit_minutes,
-            count_if({late}) AS late_messages,
-            try_divide(count_if({late}), count(msg_timestamp)) AS late_share,
-            sum(if({late}, amount, NULL)) AS late_sales)"""
+    def cost(minutes: int) -> Column:
+        late = F.col("behind_us") > minutes * MINUTE_MICROS
+        return F.struct(
+            F.lit(minutes).alias("limit_minutes"),
+            F.count_if(late).alias("late_messages"),
+            F.try_divide(F.count_if(late), F.count("msg_timestamp")).alias("late_share"),
+            F.sum(F.when(late, F.col("amount"))).alias("late_sales"),
+        )
 
-    costs = with_lateness(messages).selectExpr(f"array({', '.join(map(cost, limits))}) AS costs")
-    return costs.selectExpr("inline(costs)")
+    return with_lateness(messages).select(F.inline(F.array(*map(cost, limits))))
 
 
 def daily_delays(messages: DataFrame, limit_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Per day of sending, the exact distribution of the time from payment to message."""
+
+    def messages_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     delays = decode_payments(messages, ["payment_date"], keep=["msg_timestamp"]).select(
         utc_day("msg_timestamp").alias("message_day"),
-        F.expr("try_subtract(unix_micros(msg_timestamp), unix_micros(payment_date)) AS delay"),
+        micros_between("payment_date", "msg_timestamp").alias("delay"),
     )
     days = exact_quantiles(
         value_counts(delays, ["message_day"], "delay"),
         ["message_day"],
         "delay",
         {"median_delay_us": Fraction(1, 2), "p99_delay_us": Fraction(99, 100)},
-        F.expr("max(delay) AS max_delay_us"),
-        F.expr("sum(copies) AS messages"),
-        F.expr("sum(if(delay < 0, copies, 0)) AS early"),
-        F.expr(f"sum(if(delay > {limit_minutes * MINUTE_MICROS}, copies, 0)) AS over_limit"),
+        F.max("delay").alias("max_delay_us"),
+        F.sum("copies").alias("messages"),
+        messages_where(F.col("delay") < 0).alias("early"),
+        messages_where(F.col("delay") > limit_minutes * MINUTE_MICROS).alias("over_limit"),
     )
     counts = ["messages", "early", "over_limit"]
     return days.select("message_day", *counts, "median_delay_us", "p99_delay_us", "max_delay_us")

@@ -12,6 +12,10 @@ PAYMENT_TYPES = {
     "country": "string",
 }
 PAYMENT_FIELDS = tuple(PAYMENT_TYPES)
+NUMBER_FIELDS = ("payment_id", "customer_id", "amount")
+
+# Who paid what and when, without the address.
+CHARGE_FIELDS = (*NUMBER_FIELDS, "payment_date")
 
 # Producers promise these fields, but only the validation jobs hold them to it.
 REQUIRED_FIELDS = ("payment_id", "customer_id", "amount", "payment_date", "country")
@@ -26,6 +30,9 @@ MESSAGE_TYPES = {
     "timestamp_type": "int",
 }
 
+# Identifies a partition among those of several topics.
+TOPIC_PARTITION = ("topic", "msg_partition")
+
 # Identifies a message within its topic.
 POSITION = ("msg_partition", "msg_offset")
 

@@ -16,8 +16,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The number of rows below which a slice of an ordered table is not worth splitting."""
-    return int(spark.conf.get(SLICE_ROWS, "50000"))
+    """The number of rows below which one key or group is not worth spreading over tasks."""
+    return int(spark.conf.get(SLICE_ROWS, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

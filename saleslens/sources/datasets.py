@@ -11,6 +11,7 @@ _BACKLOG_BYTES_PER_BATCH = 256 * 2**30
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where the named table lies."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -25,6 +26,19 @@ def live_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "live_messages"), LIVE_TOPIC, _BACKLOG_BYTES_PER_BATCH)
 
 
+def topics_by_table(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The messages of the payment topic and of the live topic, under the names of their tables."""
+    return {
+        "payment_messages": payment_topic(data_dir).read(spark),
+        "live_messages": live_topic(data_dir).read(spark),
+    }
+
+
+def both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the payment topic and of the live topic together."""
+    return payment_topic(data_dir).read(spark).union(live_topic(data_dir).read(spark))
+
+
 def history(spark: SparkSession, data_dir: str, row_ids: bool = False) -> DataFrame:
     """The payments loaded earlier."""
     return read_payments(spark, table_path(data_dir, "payment_history"), row_ids)

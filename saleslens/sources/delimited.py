@@ -1,6 +1,6 @@
 """Writing pipe-separated files, and reading them back in the order they were written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.functions.calendar import EXACT_TIMESTAMP_FORMAT
@@ -37,19 +37,26 @@ def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def read_numbered(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read written files, with ``row_no`` counting their rows across the files in name order."""
+    """Read written files, with ``row_no`` counting their rows across the files in name order.
+
+    One task reads a file from start to end, so the ids of its rows are consecutive. Shifting them
+    file by file numbers the rows without a shuffle.
+    """
     rows = read_delimited(spark, folder, schema)
-    if len(rows.inputFiles()) > MAX_ORDERED_FILES:
+    files = len(rows.inputFiles())
+    if files > MAX_ORDERED_FILES:
         raise ValueError(f"{folder} has too many files for their names to give their order")
-    # One task reads a file from start to end, so the ids of its rows are consecutive. Shifting them
-    # file by file numbers the rows without a shuffle.
-    placed = pin(
-        rows.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id")
-    )
+    row_id = F.monotonically_increasing_id()
+    if files == 1:
+        return rows.select((row_id + 1).alias("row_no"), "*")
+
+    placed = pin(rows.withColumns({"_file": F.col("_metadata.file_name"), "_id": row_id}))
+    last_row_no = F.sum("lines").over(Window.orderBy("_file"))
+    # One row per file, and their number was checked above.
     shifts = (
         placed.groupBy("_file")
-        .agg(F.expr("count(*) AS lines"), F.expr("max(_id) AS last_id"))
-        .selectExpr("_file", "sum(lines) OVER (ORDER BY _file) - last_id AS _shift")
+        .agg(F.count("*").alias("lines"), F.max("_id").alias("last_id"))
+        .select("_file", (last_row_no - F.col("last_id")).alias("_shift"))
     )
-    shifted = placed.join(F.broadcast(shifts), "_file")
-    return shifted.selectExpr("_id + _shift AS row_no", *rows.columns)
+    row_no = F.col("_id") + F.col("_shift")
+    return placed.join(F.broadcast(shifts), "_file").select(row_no.alias("row_no"), *rows.columns)

@@ -21,6 +21,7 @@ class Folder:
         return self._path_type(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of that name."""
         return self._storage.exists(self._at(name))
 
     def create(self, name: str = "") -> None:
@@ -51,6 +52,7 @@ class Folder:
             raise OSError(f"could not rename {draft} to {name} in {self.path}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._storage.open(self._at(name))
         try:
             return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")

@@ -2,18 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import any_present, unpack_once
+from saleslens.functions.text import utf8_text
 from saleslens.schemas import PAYMENT_FIELDS, PAYMENT_TYPES, ddl
 
+# ISO 8601 with a "T" or a space, an optional fraction and an optional zone.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]"
+
 _FLAWED = "_flawed"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
+    "timestampFormat": _TIMESTAMP_FORMAT,
     "columnNameOfCorruptRecord": _FLAWED,
 }
 
@@ -24,6 +28,11 @@ NON_FINITE_WORDS = {"allowNonNumericNumbers": "true"}
 FAIL_ON_MALFORMED = {"mode": "FAILFAST"}
 
 
+def parse_json(text: Column, schema: str, options: Mapping[str, str] | None = None) -> Column:
+    """``from_json`` without Spark's extensions of JSON, and with UTC as the default zone."""
+    return F.from_json(text, schema, {**_STRICT_JSON, **(options or {})})
+
+
 def decode_json(
     messages: DataFrame,
     types: Mapping[str, str],
@@ -35,30 +44,28 @@ def decode_json(
     No message is dropped. One that is no JSON object reads as all nulls, and a missing or
     ill-typed value nulls its own field only. Of a repeated key the last value counts.
     """
-    options = {**_STRICT_JSON, **(options or {})}
-    parsed = F.from_json(F.expr("string(msg_value)"), ddl({**types, _FLAWED: "string"}), options)
-    # Filters cannot sink below a generator, so later ones do not make Spark parse a second time.
-    rows = messages.select(*keep, F.inline(F.array(parsed)))
+    text = F.col("msg_value").cast("string")
+    parsed = parse_json(text, ddl({**types, _FLAWED: "string"}), options)
+    rows = messages.select(*keep, unpack_once(parsed))
     return _honour_last_values(rows, types, options).select(*keep, *types)
 
 
 def _honour_last_values(
-    rows: DataFrame, types: Mapping[str, str], options: Mapping[str, str]
+    rows: DataFrame, types: Mapping[str, str], options: Mapping[str, str] | None
 ) -> DataFrame:
     """Null a field whose key is repeated with an ill-typed value; Spark keeps the earlier one.
 
-    Only messages that Spark reports as flawed are parsed again.
+    Only the few messages that Spark reports as flawed, yet got a value from, are parsed again.
     """
     typed = {name: kind for name, kind in types.items() if kind != "string"}
     if not typed:
         return rows
-    last_values = F.to_json(F.from_json(_FLAWED, ddl(dict.fromkeys(typed, "variant"))))
-    rows = rows.withColumn("_last", F.from_json(last_values, ddl(typed), options))
+    doubtful = F.when(any_present(*typed), F.col(_FLAWED))
+    last_values = F.to_json(F.from_json(doubtful, ddl(dict.fromkeys(typed, "variant"))))
+    rows = rows.withColumn("_last", parse_json(last_values, ddl(typed), options))
+    is_sound = F.isnull(_FLAWED)
     return rows.withColumns(
-        {
-            name: F.expr(f"if({_FLAWED} IS NULL OR _last.{name} IS NOT NULL, {name}, NULL)")
-            for name in typed
-        }
+        {name: F.when(is_sound | F.isnotnull(f"_last.{name}"), F.col(name)) for name in typed}
     )
 
 
@@ -72,42 +79,11 @@ def decode_payments(
     return decode_json(messages, {name: PAYMENT_TYPES[name] for name in fields}, keep, options)
 
 
-def count_json_fields(messages: DataFrame) -> DataFrame:
-    """How many ``messages`` have each top-level ``field_name`` with each ``json_type`` of value.
-
-    Read as text, the number 5 and the string "5" look alike. So every string is first given a
-    leading ``s``, and a value's first character then tells its type. Of a repeated key the last
-    value counts.
-    """
-    marked = F.regexp_replace(F.expr("string(msg_value)"), _JSON_STRING, '"s$1"')
-    fields = F.from_json(marked, "map<string, string>", _STRICT_JSON)
-    json_type = """CASE nvl(initial, 'n')
-        WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    # Producers send few different shapes, so those are counted before they are taken apart.
-    shapes = (
-        messages.select(fields.alias("fields"))
-        .selectExpr(
-            "reverse(map_keys(fields)) AS names",
-            "reverse(transform(map_values(fields), value -> left(value, 1))) AS initials",
-        )
-        .groupBy("names", "initials")
-        .agg(F.expr("count(*) AS messages"))
-    )
-    return (
-        shapes.selectExpr("*", "explode(array_distinct(names)) AS name")
-        .selectExpr("*", "element_at(initials, int(array_position(names, name))) AS initial")
-        .groupBy(F.expr("substr(name, 2) AS field_name"), F.expr(f"{json_type} AS json_type"))
-        .agg(F.expr("sum(messages) AS messages"))
-    )
-
-
 def encode_json(rows: DataFrame, key: str | None = None) -> DataFrame:
     """One message per row: a JSON object without the null fields, keyed by a column as text."""
-    return rows.selectExpr(
-        f"string({key or 'NULL'}) AS msg_key",
-        "to_json(struct(*), map('timeZone', 'UTC', 'ignoreNullFields', 'true')) AS msg_value",
-    )
+    msg_key = F.col(key) if key else F.lit(None)
+    msg_value = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "true"})
+    return rows.select(msg_key.cast("string").alias("msg_key"), msg_value.alias("msg_value"))
 
 
 def encode_payments(payments: DataFrame) -> DataFrame:
@@ -116,10 +92,11 @@ def encode_payments(payments: DataFrame) -> DataFrame:
     An infinite amount is written as a number too large for 32 bits, so that strict readers get
     infinity back.
     """
-    overflowing = F.regexp_replace("msg_value", '"amount":"(-?)Infinity"', '"amount":$1\\1e39')
-    value = F.when(F.expr("contains(msg_value, 'Infinity')"), overflowing)
-    messages = encode_json(payments, key="payment_id")
-    return messages.withColumn("msg_value", value.otherwise(F.col("msg_value")))
+    value = F.col("msg_value")
+    overflowing = F.regexp_replace(value, '"amount":"(?<sign>-?)Infinity"', '"amount":${sign}1e39')
+    return encode_json(payments, key="payment_id").withColumn(
+        "msg_value", F.when(value.contains("Infinity"), overflowing).otherwise(value)
+    )
 
 
 def stamp(payments: DataFrame) -> DataFrame:
@@ -127,12 +104,13 @@ def stamp(payments: DataFrame) -> DataFrame:
     return payments.drop("payment_date").withColumn("payment_date", F.current_timestamp())
 
 
+def as_text(messages: DataFrame) -> DataFrame:
+    """The topic, key and value of each message as a console consumer shows them."""
+    return messages.select("topic", utf8_text("msg_key"), utf8_text("msg_value"))
+
+
 def inspect_payments(messages: DataFrame) -> DataFrame:
     """Show published payments as a consumer gets them: as text, key order and decoded fields."""
-    readable = messages.selectExpr(
-        "topic",
-        "string(msg_key) AS msg_key",
-        "string(msg_value) AS msg_value",
-        "array_join(json_object_keys(string(msg_value)), ',') AS field_names",
-    )
+    field_names = F.array_join(F.json_object_keys("msg_value"), ",")
+    readable = as_text(messages).withColumn("field_names", field_names)
     return decode_payments(readable, keep=readable.columns, options=NON_FINITE_WORDS)

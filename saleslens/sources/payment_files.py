@@ -6,28 +6,20 @@ of the right kind is null and spoils nothing else. ``payment_date`` stays text.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslens.functions.columns import unpack_once
+from saleslens.functions.text import plain_number
 from saleslens.operators.ordered import with_row_number
-from saleslens.schemas import FILE_LINE_TYPES, PAYMENT_FIELDS, ddl
+from saleslens.schemas import FILE_LINE_TYPES, NUMBER_FIELDS, PAYMENT_FIELDS, PAYMENT_TYPES, ddl
 from saleslens.sources.delimited import SEPARATOR
 from saleslens.workspace import pin
 
 HEADER = SEPARATOR.join(PAYMENT_FIELDS)
-DATA_LINE = "line_no != 1 AND trim(line_text) != ''"
 
 _CELLS = ddl(dict.fromkeys(PAYMENT_FIELDS, "string"))
 
-# Spark's casts also take padding, "NaN" and suffixes such as "1.5f", so cells are screened first.
-_INTEGER = "^[+-]?[0-9]+$"
-_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_NUMBER_CELLS = {
-    "payment_id": (_INTEGER, "bigint"),
-    "customer_id": (_INTEGER, "bigint"),
-    "amount": (_DECIMAL, "float"),
-}
-
 
 def read_files(spark: SparkSession, path: str, check_header: bool = False) -> DataFrame:
     """The payments in a file, or in all files of a folder.
@@ -44,37 +36,37 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _typed(reader.csv(folder, schema=_CELLS, sep=SEPARATOR, header=True))
 
 
+def is_data_line() -> Column:
+    """Whether an archived line is neither its file's first nor blank."""
+    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the payment fields to archived lines, and ``ragged``: not exactly seven cells."""
     options = {"sep": SEPARATOR, "columnNameOfCorruptRecord": "ragged"}
     cells = F.from_csv("line_text", f"{_CELLS}, ragged string", options)
-    # Filters cannot sink below a generator, so later ones do not make Spark parse a second time.
-    parsed = lines.select("*", F.inline(F.array(cells)))
-    return _typed(parsed).withColumn("ragged", F.expr("ragged IS NOT NULL"))
+    return _typed(lines.select("*", unpack_once(cells))).withColumn("ragged", F.isnotnull("ragged"))
 
 
 def archived_payments(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One payment per archived line that is neither a file's first line nor blank."""
-    return parse_lines(lines.where(DATA_LINE)).select(*keep, *PAYMENT_FIELDS)
+    """One payment per archived data line, after the columns in ``keep``."""
+    return parse_lines(lines.where(is_data_line())).select(*keep, *PAYMENT_FIELDS)
 
 
 def _typed(cells: DataFrame) -> DataFrame:
     return cells.withColumns(
-        {
-            name: F.expr(f"if({name} RLIKE '{pattern}', try_cast({name} AS {kind}), NULL)")
-            for name, (pattern, kind) in _NUMBER_CELLS.items()
-        }
+        {name: plain_number(name, PAYMENT_TYPES[name]) for name in NUMBER_FIELDS}
     )
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the files of a folder into archive rows. Large files are read by several tasks."""
-    lines = spark.read.text(folder).selectExpr(
-        "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
-        "_metadata.file_modification_time AS landed_at",
+    lines = spark.read.text(folder).select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
-    numbered = with_row_number(pin(lines), ["file_name"], ["block", "position"], "line_no")
-    return numbered.select(*FILE_LINE_TYPES)
+    order = ["file_block_start", "position"]
+    return with_row_number(pin(lines), ["file_name"], order, "line_no").select(*FILE_LINE_TYPES)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from saleslens.schemas import ddl
@@ -32,18 +33,16 @@ class RoutedTables:
         """One of the tables."""
         schema = ddl({**self.tables[name], "destination": "string"})
         rows = spark.read.schema(schema).parquet(path)
-        return rows.where(f"destination = '{name}'").drop("destination")
+        return rows.where(F.col("destination") == name).drop("destination")
 
     def _own_columns_only(self, rows: DataFrame) -> DataFrame:
         """Null what a row's table does not have; a column of nulls takes no room in Parquet."""
         owners: dict[str, list[str]] = {}
         for name, columns in self.tables.items():
             for column in columns:
-                owners.setdefault(column, []).append(f"'{name}'")
-        return rows.selectExpr(
-            *(
-                f"if(destination IN ({', '.join(names)}), {column}, NULL) AS {column}"
-                for column, names in owners.items()
-            ),
-            "destination",
-        )
+                owners.setdefault(column, []).append(name)
+        owned = [
+            F.when(F.col("destination").isin(names), F.col(column)).alias(column)
+            for column, names in owners.items()
+        ]
+        return rows.select(*owned, "destination")

@@ -11,7 +11,8 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saleslens.operators.joins import Lookup
@@ -47,6 +48,7 @@ class StoredTable:
         self._seen = _Version()
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return self._current().number > 0
 
     def has_applied(self, token: str) -> bool:
@@ -167,10 +169,10 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Store ``rows``, which hold each key at most once, and return them as stored."""
-        stamped = rows.selectExpr("*", f"bigint({self._current().number + 1}) AS {_WRITTEN_IN}")
+        stamped = rows.withColumn(_WRITTEN_IN, F.lit(self._current().number + 1).cast("bigint"))
         return self.append(stamped, token).drop(_WRITTEN_IN)
 
-    def current(self, where: str = "true", matching: Lookup | None = None) -> DataFrame:
+    def current(self, where: Column | str = "true", matching: Lookup | None = None) -> DataFrame:
         """Each key's newest row.
 
         ``where`` and ``matching`` may use key columns only. They discard unwanted keys before rows

@@ -19,17 +19,17 @@ PAYMENT_TOPIC = "topicA"
 SUMMARY_TOPIC = "topicB"
 LIVE_TOPIC = "topicC"
 
-# What Spark's Kafka source calls each message column.
+# The columns of Spark's Kafka source, and what they are called here.
 _KAFKA_COLUMNS = {
-    "msg_key": "key",
-    "msg_value": "value",
-    "topic": "topic",
-    "msg_partition": "partition",
-    "msg_offset": "offset",
-    "msg_timestamp": "timestamp",
-    "timestamp_type": "timestampType",
+    "key": "msg_key",
+    "value": "msg_value",
+    "partition": "msg_partition",
+    "offset": "msg_offset",
+    "timestamp": "msg_timestamp",
+    "timestampType": "timestamp_type",
 }
 _KAFKA_EARLIEST = -2
+_PRODUCER_TIME = 0
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _OFFSETS_PER_WRITE = 2**33
@@ -82,7 +82,7 @@ class KafkaTopic:
         return _as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def write(self, messages: DataFrame, token: str | None = None) -> None:
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+        records = messages.select("msg_key", "msg_value").toDF("key", "value")
         records.write.save(format="kafka", mode="append", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
@@ -133,32 +133,33 @@ class FolderTopic:
         if folder.count(f"write-*-{token}"):
             return
         number = folder.count("write-*")
-        row_in_task = f"monotonically_increasing_id() % {_OFFSETS_PER_WRITE}"
+        row_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_WRITE
+        envelope = {
+            "topic": F.lit(self.name),
+            "msg_partition": F.spark_partition_id(),
+            "msg_offset": row_in_task + number * _OFFSETS_PER_WRITE,
+            "msg_timestamp": F.date_trunc("millisecond", F.current_timestamp()),
+            "timestamp_type": F.lit(_PRODUCER_TIME),
+        }
         draft = f"_draft-{uuid.uuid4().hex}"
-        messages.withColumn("topic", F.lit(self.name)).selectExpr(
-            "binary(msg_key) AS msg_key",
-            "binary(msg_value) AS msg_value",
-            "topic",
-            "bigint(spark_partition_id()) AS msg_partition",
-            f"{number * _OFFSETS_PER_WRITE} + {row_in_task} AS msg_offset",
-            "timestamp_millis(unix_millis(current_timestamp())) AS msg_timestamp",
-            "0 AS timestamp_type",
-        ).write.parquet(f"{folder.path}/{draft}")
+        _with_message_types(messages.withColumns(envelope)).write.parquet(f"{folder.path}/{draft}")
         folder.publish(draft, f"write-{number:09d}-{token}")
 
 
 def _as_messages(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        *(f"{MESSAGE_TYPES[name]}(`{column}`) AS {name}" for name, column in _KAFKA_COLUMNS.items())
-    )
+    return _with_message_types(records.withColumnsRenamed(_KAFKA_COLUMNS))
+
+
+def _with_message_types(messages: DataFrame) -> DataFrame:
+    return messages.select(*(F.col(name).cast(kind) for name, kind in MESSAGE_TYPES.items()))
 
 
 def _from_offsets(messages: DataFrame, start: Mapping[int, int] | None) -> DataFrame:
     """Drop messages before their partition's start. The first filter lets Parquet skip files."""
     if not start:
         return messages
-    partitions = ", ".join(f"{partition:d}" for partition in start)
-    offsets = ", ".join(f"{partition:d}L, {offset:d}L" for partition, offset in start.items())
-    return messages.where(
-        f"msg_partition NOT IN ({partitions}) OR msg_offset >= {min(start.values()):d}"
-    ).where(f"msg_offset >= nvl(try_element_at(map({offsets}), msg_partition), msg_offset)")
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    starts = F.map_from_arrays(F.lit(list(start)), F.lit(list(start.values())))
+    own_start = F.try_element_at(starts.cast("map<bigint, bigint>"), partition)
+    candidates = messages.where(~partition.isin(list(start)) | (offset >= min(start.values())))
+    return candidates.where(offset >= F.coalesce(own_start, offset))

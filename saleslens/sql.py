@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return name in _FILES
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslens.functions.amounts import present
+from saleslens.functions.columns import present
 from saleslens.operators.joins import Lookup, attach
 from saleslens.operators.repeats import first_sightings
-from saleslens.operators.totals import TEN_MINUTE_WINDOWS, WINDOW_BOUNDS
-from saleslens.schemas import POSITION
+from saleslens.operators.totals import TEN_MINUTE_WINDOWS, window_bounds
+from saleslens.schemas import NUMBER_FIELDS, POSITION
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 from saleslens.sources.tables import StoredTable
@@ -17,14 +17,12 @@ from saleslens.streaming.replay import run_to_end
 from saleslens.streaming.runs import StreamRun
 from saleslens.workspace import new_folder, pin
 
-_CHARGE = ["payment_id", "customer_id", "amount"]
-
 
 class CustomerVelocity(RunningAggregate):
     """Flag customers who make several different payments within one sliding window.
 
     A stream cannot count distinct values, and a set of ids per group would have no bound for the
-    guest account. So each payment's first sighting in a window adds one to a plain sum, while all
+    guest account. So each payment's first sighting in a window adds one to a plain count, while all
     of its messages compete for the largest amount.
     """
 
@@ -36,20 +34,19 @@ class CustomerVelocity(RunningAggregate):
         self.min_payments = min_payments
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        group = ["window_start", "window_end", "customer_id"]
         charges = (
-            decode_payments(messages, _CHARGE, keep=["msg_timestamp"])
-            .where(f"{present('payment_id', 'customer_id')} AND amount > 0")
-            .select(TEN_MINUTE_WINDOWS.of("msg_timestamp"), *_CHARGE)
-            .selectExpr(*WINDOW_BOUNDS, *_CHARGE)
+            decode_payments(messages, NUMBER_FIELDS, keep=["msg_timestamp"])
+            .where(present("payment_id", "customer_id") & (F.col("amount") > 0))
+            .select(TEN_MINUTE_WINDOWS.of("msg_timestamp"), *NUMBER_FIELDS)
         )
-        firsts = first_sightings(charges, [*self.keys, "payment_id"])
+        payment_keys = ["window", "customer_id", "payment_id"]
+        new_payments = first_sightings(charges.select(*payment_keys), payment_keys)
         return (
-            firsts.selectExpr("*", "1 AS is_new")
-            .union(charges.selectExpr("*", "0"))
-            .groupBy(*group)
-            .agg(F.expr("sum(is_new) AS payments"), F.expr("max(amount) AS largest_amount"))
-            .where(f"payments >= {self.min_payments}")
+            new_payments.unionByName(charges.drop("payment_id"), allowMissingColumns=True)
+            .groupBy("window", "customer_id")
+            .agg(F.count("payment_id").alias("payments"), F.max("amount").alias("largest_amount"))
+            .where(F.col("payments") >= self.min_payments)
+            .select(*window_bounds(), "customer_id", "payments", "largest_amount")
         )
 
 
@@ -65,19 +62,21 @@ class UnusualAmounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, history: DataFrame, min_orders: int = 5):
         self.alerts = StoredTable(spark, path)
         records = (
-            history.where("customer_id IS NOT NULL")
+            history.where(present("customer_id"))
             .groupBy("customer_id")
-            .agg(F.expr("max(amount) AS past_max"), F.expr("count(amount) AS past_orders"))
-            .where(f"past_orders >= {min_orders}")
+            .agg(F.max("amount").alias("past_max"), F.count("amount").alias("past_orders"))
+            .where(F.col("past_orders") >= min_orders)
         )
         self.records = Lookup(pin(records), ["customer_id"])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.each_batch(decode_payments(messages, _CHARGE, POSITION), self.name, self._check)
+        charges = decode_payments(messages, NUMBER_FIELDS, keep=POSITION)
+        return run.each_batch(charges, self.name, self._check)
 
     def _check(self, charges: DataFrame, token: str) -> None:
         if not self.alerts.has_applied(token):
-            self.alerts.append(self._with_records(charges).where("amount > past_max"), token)
+            unusual = self._with_records(charges).where(F.col("amount") > F.col("past_max"))
+            self.alerts.append(unusual, token)
 
     def _with_records(self, charges: DataFrame) -> DataFrame:
         if self.records.small:

@@ -19,8 +19,6 @@ CLIENT_PREFIX = "spark.saleslens.kafka."
 
 SPARE_TOPICS = ("saleslens-check-batch", "saleslens-check-stream")
 
-_CONTENT = "xxhash64(msg_key IS NULL, msg_key, msg_value IS NULL, msg_value)"
-
 
 def check_round_trip(messages: DataFrame, first: Topic, second: Topic) -> DataFrame:
     """Write the messages to one empty topic, stream them on to another, and compare all three.
@@ -40,17 +38,18 @@ def check_round_trip(messages: DataFrame, first: Topic, second: Topic) -> DataFr
             F.lit(name).alias("hop"),
             F.lit("kafka" if isinstance(topic, KafkaTopic) else "folder").alias("transport"),
             F.lit(topic.name).alias("topic"),
-            F.expr(f"{sent}L AS sent"),
-            F.expr("messages AS received"),
-            F.expr(f"messages = {sent} AND checksum = {checksum} AS intact"),
+            F.lit(sent).cast("bigint").alias("sent"),
+            F.col("messages").alias("received"),
+            ((F.col("messages") == sent) & (F.col("checksum") == checksum)).alias("intact"),
         )
 
     return hop("batch", first).union(hop("stream", second))
 
 
 def _tally(messages: DataFrame) -> DataFrame:
-    checksum = f"nvl(sum(CAST({_CONTENT} AS decimal(28, 0))), 0) AS checksum"
-    return messages.selectExpr("count(*) AS messages", checksum)
+    content = F.xxhash64(F.isnull("msg_key"), "msg_key", F.isnull("msg_value"), "msg_value")
+    checksum = F.zeroifnull(F.sum(content.cast("decimal(28, 0)")))
+    return messages.agg(F.count("*").alias("messages"), checksum.alias("checksum"))
 
 
 def _client_properties(spark: SparkSession) -> Mapping[str, str]:
@@ -73,5 +72,4 @@ def secured_broker_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         folder = new_folder(spark, "broker-check")
         topics = [FolderTopic.inside(folder, name) for name in SPARE_TOPICS]
-    payments = datasets.payment_topic(data_dir).read(spark)
-    return check_round_trip(payments.union(datasets.live_topic(data_dir).read(spark)), *topics)
+    return check_round_trip(datasets.both_topics(spark, data_dir), *topics)

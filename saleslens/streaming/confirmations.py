@@ -5,12 +5,12 @@ not report a message that is still waiting. Instead both feeds are logged as eve
 line per payment id, where the lines near a message are a difference of two running counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslens.functions.amounts import present
 from saleslens.functions.calendar import HOUR_MICROS
+from saleslens.functions.columns import present, sums
 from saleslens.operators.joins import attach
 from saleslens.operators.ordered import Running, with_running
 from saleslens.schemas import POSITION
@@ -42,18 +42,17 @@ class FileConfirmations(StreamJob):
         self.reach = within_hours * HOUR_MICROS
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        sent = decode_payments(messages, ["payment_id"], keep=[*POSITION, "msg_timestamp"])
-        landed = archived_payments(self.lines, keep=["landed_at"])
-        events = sent.selectExpr(
-            "payment_id", "unix_micros(msg_timestamp) AS time", *POSITION
-        ).unionByName(
-            landed.selectExpr("payment_id", "unix_micros(landed_at) AS time", "1 AS lines"),
-            allowMissingColumns=True,
+        sent = decode_payments(messages, ["payment_id"], keep=[*POSITION, "msg_timestamp"]).select(
+            "payment_id", F.unix_micros("msg_timestamp").alias("time"), *POSITION
         )
+        landed = archived_payments(self.lines, keep=["landed_at"]).select(
+            "payment_id", F.unix_micros("landed_at").alias("time"), F.lit(1).alias("lines")
+        )
+        events = sent.unionByName(landed, allowMissingColumns=True)
         return run.each_batch(events.where(present("payment_id", "time")), self.name, self._match)
 
     def _match(self, batch: DataFrame, token: str) -> None:
-        arrived = batch.groupBy("payment_id", "time", *POSITION).agg(F.expr("sum(lines) AS lines"))
+        arrived = batch.groupBy("payment_id", "time", *POSITION).agg(*sums("lines"))
         is_first = not self.events.exists()
         if not self.events.has_applied(token):
             arrived = self.events.append(arrived, token)
@@ -62,12 +61,12 @@ class FileConfirmations(StreamJob):
 
     def _around(self, arrived: DataFrame) -> DataFrame:
         """The logged messages that new events can affect, and all lines near enough to those."""
-        first, last = arrived.selectExpr("nvl(min(time), 0)", "nvl(max(time), 0)").first()
+        first, last = arrived.agg(F.zeroifnull(F.min("time")), F.zeroifnull(F.max("time"))).first()
 
-        def within(distance: int) -> str:
-            return f"time BETWEEN {first - distance} AND {last + distance}"
+        def within(distance: int) -> Column:
+            return F.col("time").between(first - distance, last + distance)
 
-        near = f"{within(2 * self.reach)} AND (lines IS NOT NULL OR {within(self.reach)})"
+        near = within(2 * self.reach) & (present("lines") | within(self.reach))
         ids = arrived.select("payment_id").distinct()
         return pin(attach(self.events.read().where(near), ids, ["payment_id"], "semi"))
 
@@ -77,28 +76,35 @@ class FileConfirmations(StreamJob):
 
 def count_nearby_lines(events: DataFrame, reach: int) -> DataFrame:
     """For each message among the events, the lines of its id within ``reach`` microseconds."""
-    points = f"""if(
-        lines IS NULL,
-        array(
-            struct(time - {reach} AS point, {_RANGE_START} AS kind),
-            struct(time + {reach} AS point, {_RANGE_END} AS kind)),
-        array(struct(time AS point, {_LINE} AS kind)))"""
+    is_line = F.col("kind") == _LINE
     counted = with_running(
-        events.selectExpr("*", f"inline({points})"),
+        _time_line(events, reach),
         ["payment_id"],
         ["point", "kind", *POSITION],
-        lines_ahead=Running("sum", "nvl(lines, 0)", backward=True),
-        next_line=Running("min", f"if(kind = {_LINE}, point, NULL)", backward=True),
+        lines_ahead=Running(F.sum, F.zeroifnull("lines"), backward=True),
+        next_line=Running(F.min, F.when(is_line, F.col("point")), backward=True),
     )
-    confirmations = f"sum(if(kind = {_RANGE_START}, lines_ahead, -lines_ahead))"
-    first_line = f"timestamp_micros(if({confirmations} > 0, min(next_line), NULL))"
+    # A message is left with two rows, one from each end of its range.
+    confirmations = F.max("lines_ahead") - F.min("lines_ahead")
+    confirmed_at = F.when(confirmations > 0, F.timestamp_micros(F.min("next_line")))
     return (
-        counted.where(f"kind != {_LINE}")
+        counted.where(~is_line)
         .groupBy(*POSITION, "payment_id")
-        .agg(F.expr(f"{confirmations} AS confirmations"), F.expr(f"{first_line} AS confirmed_at"))
+        .agg(confirmations.alias("confirmations"), confirmed_at.alias("confirmed_at"))
     )
 
 
+def _time_line(events: DataFrame, reach: int) -> DataFrame:
+    """A ``point`` in time for each event of lines, and one for each end of a message's range."""
+
+    def point(shift: int, kind: int) -> Column:
+        return F.struct((F.col("time") + shift).alias("point"), F.lit(kind).alias("kind"))
+
+    range_ends = F.array(point(-reach, _RANGE_START), point(reach, _RANGE_END))
+    points = F.when(present("lines"), F.array(point(0, _LINE))).otherwise(range_ends)
+    return events.select("*", F.inline(points))
+
+
 def stream_file_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the payment topic and the export lines, and confirm messages within 48 hours."""
     lines = datasets.stream_lines(spark, datasets.table_path(data_dir, "payment_file_lines"))

@@ -1,9 +1,13 @@
 """Store the live topic in clean form: screened, free of resends, or reduced to its state."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslens.functions.amounts import VALID_PAYMENT
+from saleslens.functions.amounts import valid_payment
+from saleslens.functions.columns import present
+from saleslens.functions.text import utf8_text
+from saleslens.operators.labelling import union_labelled
 from saleslens.operators.picking import last_per_group
 from saleslens.operators.repeats import first_sightings
 from saleslens.schemas import (
@@ -36,22 +40,21 @@ class ScreenedLanding(StreamJob):
         self.path = path
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        routed = decode_payments(messages, keep=messages.columns).selectExpr(
-            "*", f"if({VALID_PAYMENT}, 'payments', 'dead_letters') AS destination"
-        )
+        destination = F.when(valid_payment(), "payments").otherwise("dead_letters")
+        decoded = decode_payments(messages, keep=messages.columns)
+        routed = decoded.withColumn("destination", destination)
         return run.start(self.spark, LANDING_TABLES.stream_writer(routed, self.path), self.name)
 
     def result(self) -> DataFrame:
         """Where each message went. ``LANDING_TABLES`` reads the two tables in full."""
-        payments = LANDING_TABLES.read(self.spark, self.path, "payments").selectExpr(
-            *POSITION, "'payments' AS destination", "payment_id", "amount"
-        )
-        dead_letters = LANDING_TABLES.read(self.spark, self.path, "dead_letters").selectExpr(
-            *POSITION,
-            "'dead_letters' AS destination",
-            "bigint(octet_length(msg_value)) AS raw_bytes",
-        )
-        return payments.unionByName(dead_letters, allowMissingColumns=True)
+        raw_bytes = F.octet_length("msg_value").cast("bigint").alias("raw_bytes")
+        shown = {"payments": ["payment_id", "amount"], "dead_letters": [raw_bytes]}
+        stored = {
+            name: LANDING_TABLES.read(self.spark, self.path, name).select(*POSITION, *columns)
+            for name, columns in shown.items()
+        }
+        both = union_labelled("destination", stored)
+        return both.select(*POSITION, "destination", "payment_id", "amount", "raw_bytes")
 
 
 class ResendFilter(StreamJob):
@@ -68,7 +71,7 @@ class ResendFilter(StreamJob):
         self.path = path
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        digested = messages.selectExpr("*", "unhex(sha2(msg_value, 256)) AS digest")
+        digested = messages.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
         firsts = first_sightings(digested, ["msg_key", "digest", "msg_timestamp"]).drop("digest")
         writer = firsts.writeStream.format("parquet").option("path", self.path)
         return run.start(self.spark, writer, self.name)
@@ -90,17 +93,16 @@ class CurrentPayments(StreamJob):
         self.table = KeyedTable(spark, path, ["msg_key"], newest_by=VERSION_ORDER)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        keyed = messages.where("msg_key IS NOT NULL")
-        marked = keyed.selectExpr("*", "msg_value IS NULL AS deleted")
-        changes = decode_payments(marked, keep=["msg_key", *VERSION_ORDER, "deleted"])
+        keyed = messages.where(present("msg_key")).withColumn("deleted", F.isnull("msg_value"))
+        changes = decode_payments(keyed, keep=["msg_key", *VERSION_ORDER, "deleted"])
         return run.each_batch(changes, self.name, self._apply)
 
     def _apply(self, changes: DataFrame, token: str) -> None:
         self.table.upsert(last_per_group(changes, ["msg_key"], VERSION_ORDER), token)
 
     def result(self) -> DataFrame:
-        living = self.table.current().where("NOT deleted")
-        return living.selectExpr("string(msg_key) AS msg_key", "msg_timestamp", *PAYMENT_FIELDS)
+        living = self.table.current().where(~F.col("deleted"))
+        return living.select(utf8_text("msg_key"), "msg_timestamp", *PAYMENT_FIELDS)
 
 
 def stream_land_with_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = run_in_batches(spark, job, datasets.live_topic(data_dir), legs=[3])
     fields = ["payment_id", "amount", "country"]
     payments = decode_payments(messages, fields, keep=["msg_key", "msg_timestamp"])
-    return payments.selectExpr("string(msg_key) AS msg_key", "msg_timestamp", *fields)
+    return payments.select(utf8_text("msg_key"), "msg_timestamp", *fields)
 
 
 def stream_current_payments(spark: SparkSession, data_dir: str) -> DataFrame:

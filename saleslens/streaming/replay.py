@@ -57,6 +57,7 @@ class Deliveries:
         self.inbox = f"{self._folder.path}/inbox"
 
     def staged_files(self, delivery: int) -> int:
+        """How many files of that delivery are waiting."""
         return self._folder.count(f"staging/delivery={delivery}/part-*")
 
     def deliver_next(self) -> None:
@@ -75,20 +76,25 @@ class Deliveries:
 
 def stage_topic(messages: DataFrame, batches: int, empty_batches: int = 0) -> Deliveries:
     """Cut every partition into equal ranges of offsets, one per batch, as they once arrived."""
-    bounds = messages.groupBy("msg_partition").agg(
-        F.expr("CAST(min(msg_offset) AS decimal(20, 0)) AS lowest"),
-        F.expr("max(msg_offset) AS highest"),
-    )
-    delivery = f"{batches} * (msg_offset - lowest) DIV (highest - lowest + 1) AS delivery"
     deliveries = Deliveries(messages.sparkSession)
-    in_batches = attach(messages, bounds, ["msg_partition"]).selectExpr(*messages.columns, delivery)
-    in_batches.write.parquet(deliveries.staging, partitionBy="delivery")
+    _with_delivery(messages, batches).write.parquet(deliveries.staging, partitionBy="delivery")
     for number in range(batches + empty_batches):
         if not deliveries.staged_files(number):
             messages.limit(0).write.parquet(f"{deliveries.staging}/delivery={number}")
     return deliveries
 
 
+def _with_delivery(messages: DataFrame, batches: int) -> DataFrame:
+    # Decimals keep the arithmetic exact for any 64-bit offsets.
+    bounds = messages.groupBy("msg_partition").agg(
+        F.min("msg_offset").cast("decimal(20, 0)").alias("lowest"),
+        F.max("msg_offset").alias("highest"),
+    )
+    delivery = F.expr(f"{batches:d} * (msg_offset - lowest) DIV (highest - lowest + 1)")
+    bounded = attach(messages, bounds, ["msg_partition"])
+    return bounded.select(*messages.columns, delivery.alias("delivery"))
+
+
 def run_in_batches(
     spark: SparkSession,
     job: StreamJob,

@@ -6,11 +6,12 @@ batch. Here the stored sessions are the state, and a batch rewrites only those i
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslens.functions.calendar import MINUTE_MICROS
+from saleslens.functions.calendar import add_minutes
+from saleslens.functions.columns import present, sums
 from saleslens.operators.joins import Lookup
 from saleslens.operators.sessions import activity_spans, merge_spans
 from saleslens.sources import datasets
@@ -31,7 +32,7 @@ class SessionTable:
         path: str,
         key: str,
         gap_minutes: int,
-        counters: Mapping[str, str],
+        counters: Mapping[str, Column],
     ):
         self.table = KeyedTable(spark, path, [key, "session_end"])
         self.key = key
@@ -42,35 +43,37 @@ class SessionTable:
         """Add a batch of events, which may start, extend or join sessions. A retry is ignored."""
         if self.table.has_applied(token):
             return
-        counts = [F.expr(f"{count} AS {name}") for name, count in self.counters.items()]
+        counts = [count.alias(name) for name, count in self.counters.items()]
         spans = activity_spans(events, [self.key], "msg_timestamp", self.gap_minutes, *counts)
-        spans = spans.selectExpr("*", "timestamp(NULL) AS stored_end")
+        spans = spans.withColumn("stored_end", F.lit(None).cast("timestamp"))
         if self.table.exists():
             spans = pin(spans)
             spans = spans.unionByName(self._within_reach(spans))
-
-        sums = [F.expr(f"sum({name}) AS {name}") for name in self.counters]
-        merged = merge_spans(spans, [self.key], *sums, F.expr("collect_list(stored_end) AS ends"))
-        # A session is stored under its end, so each end that it has outgrown is marked as such.
-        changes = merged.selectExpr(
-            "*", "explode(array_union(ends, array(session_end))) AS stored_end"
-        ).selectExpr(
-            self.key,
-            "session_start",
-            "stored_end AS session_end",
-            *self.counters,
-            "stored_end != session_end AS outgrown",
-        )
-        self.table.upsert(changes, token)
+        self.table.upsert(self._changes(spans), token)
 
     def _within_reach(self, spans: DataFrame) -> DataFrame:
         """The stored sessions of the spans' keys that had not ended before the earliest span."""
-        earliest = spans.selectExpr("nvl(unix_micros(min(session_start)), 0)").first()[0]
+        earliest = spans.agg(F.zeroifnull(F.unix_micros(F.min("session_start")))).first()[0]
         stored = self.table.current(
-            where=f"session_end >= timestamp_micros({earliest})",
+            where=F.col("session_end") >= F.timestamp_micros(F.lit(earliest)),
             matching=Lookup(spans.select(self.key).distinct(), [self.key]),
         )
-        return _standing(stored).selectExpr("*", "session_end AS stored_end")
+        return _standing(stored).withColumn("stored_end", F.col("session_end"))
+
+    def _changes(self, spans: DataFrame) -> DataFrame:
+        """The merged sessions. They are stored under their ends, so outgrown ends are marked."""
+        stored_ends = F.collect_list("stored_end").alias("stored_ends")
+        return (
+            merge_spans(spans, [self.key], *sums(*self.counters), stored_ends)
+            .withColumn("end", F.explode(F.array_union("stored_ends", F.array("session_end"))))
+            .select(
+                self.key,
+                "session_start",
+                F.col("end").alias("session_end"),
+                *self.counters,
+                (F.col("end") != F.col("session_end")).alias("outgrown"),
+            )
+        )
 
     def sessions(self) -> DataFrame:
         """All sessions, open ones included."""
@@ -78,7 +81,7 @@ class SessionTable:
 
 
 def _standing(stored: DataFrame) -> DataFrame:
-    return stored.where("NOT outgrown").drop("outgrown")
+    return stored.where(~F.col("outgrown")).drop("outgrown")
 
 
 class CustomerSessions(StreamJob):
@@ -87,12 +90,12 @@ class CustomerSessions(StreamJob):
     name = "customer_sessions"
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 10):
-        counters = {"messages": "count(*)", "orders": "count(amount)", "sales": "sum(amount)"}
+        counters = {"messages": F.count("*"), "orders": F.count("amount"), "sales": F.sum("amount")}
         self.store = SessionTable(spark, path, "customer_id", gap_minutes, counters)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         events = decode_payments(messages, ["customer_id", "amount"], keep=["msg_timestamp"])
-        return run.each_batch(events.where("customer_id IS NOT NULL"), self.name, self.store.absorb)
+        return run.each_batch(events.where(present("customer_id")), self.name, self.store.absorb)
 
     def result(self) -> DataFrame:
         return self.store.sessions()
@@ -117,15 +120,13 @@ class CountrySilences(StreamJob):
 
     def _refresh(self, events: DataFrame, token: str) -> None:
         self.activity.absorb(events, token)
-        gap = self.activity.gap_minutes * MINUTE_MICROS
-        spells = self.activity.sessions().selectExpr(
-            "*", f"timestamp_micros(unix_micros(session_end) - {gap}) AS silent_from"
-        )
-        newest_message = spells.selectExpr("max(silent_from)").scalar()
-        next_start = "lead(session_start) OVER (PARTITION BY country ORDER BY session_start)"
+        last_message = add_minutes("session_end", -self.activity.gap_minutes)
+        spells = self.activity.sessions().withColumn("silent_from", last_message)
+        newest_message = spells.agg(F.max("silent_from")).scalar()
+        in_time = Window.partitionBy("country").orderBy("session_start")
         self.report.replace(
-            spells.where("country IS NOT NULL")
-            .selectExpr("*", f"{next_start} AS silent_until")
+            spells.where(present("country"))
+            .withColumn("silent_until", F.lead("session_start").over(in_time))
             .where(F.col("session_end") < newest_message)
             .select("country", "silent_from", "silent_until")
         )

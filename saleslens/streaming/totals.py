@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.calendar import utc_hour_start
+from saleslens.functions.calendar import HOUR_SECONDS, period_start
+from saleslens.functions.columns import present
+from saleslens.operators.labelling import union_labelled
 from saleslens.operators.totals import group_totals
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
@@ -20,8 +22,8 @@ class HourlyTotals(RunningAggregate):
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         payments = decode_payments(messages, ["amount", "payment_date", "country"])
-        hour = utc_hour_start("payment_date").alias("hour_start")
-        return group_totals(payments.where("payment_date IS NOT NULL"), [hour, "country"])
+        hour = period_start("payment_date", HOUR_SECONDS).alias("hour_start")
+        return group_totals(payments.where(present("payment_date")), [hour, "country"])
 
 
 class CombinedTotals(RunningAggregate):
@@ -35,14 +37,12 @@ class CombinedTotals(RunningAggregate):
         self.live = live
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        both = messages.selectExpr("*", "false AS is_live").unionByName(
-            self.live.selectExpr("*", "true AS is_live")
-        )
+        both = union_labelled("feed", {"followed": messages, "live": self.live})
         return group_totals(
-            decode_payments(both, ["amount", "country"], keep=["msg_timestamp", "is_live"]),
+            decode_payments(both, ["amount", "country"], keep=["feed", "msg_timestamp"]),
             ["country"],
-            F.expr("count_if(is_live AND amount IS NOT NULL) AS live_orders"),
-            F.expr("max(msg_timestamp) AS last_message_at"),
+            F.count_if((F.col("feed") == "live") & present("amount")).alias("live_orders"),
+            F.max("msg_timestamp").alias("last_message_at"),
         )
 
 

@@ -1,20 +1,21 @@
 """Country totals over sliding windows of message time, in the forms that consumers want them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslens.functions.amounts import orders, present, totals_as_text
+from saleslens.functions.amounts import orders, totals_as_text
 from saleslens.functions.calendar import LATENESS_MINUTES
-from saleslens.functions.ordering import falling, nulls_last
+from saleslens.functions.columns import present
+from saleslens.functions.ordering import best_selling_first
 from saleslens.functions.sketches import estimated_customers
 from saleslens.operators.joins import Lookup
 from saleslens.operators.ordered import with_row_number
 from saleslens.operators.picking import top_per_group
 from saleslens.operators.totals import (
     TEN_MINUTE_WINDOWS,
-    WINDOW_BOUNDS,
     SlidingWindows,
+    window_bounds,
     window_totals,
 )
 from saleslens.sources import datasets
@@ -35,8 +36,6 @@ WINDOW_TOTAL_TYPES = {
     "orders": "bigint",
 }
 
-_NEWEST_FIRST = ("-unix_micros(window_start)", falling("sales"), nulls_last("country"))
-
 
 def message_window_totals(
     messages: DataFrame,
@@ -76,16 +75,20 @@ class SlidingSummary(StreamJob):
 
     def _emit(self, totals: DataFrame, token: str) -> None:
         with cached(totals):
-            in_order = totals.orderBy(*map(F.expr, _NEWEST_FIRST))
+            in_order = totals.orderBy(_newest_first())
             self.table.replace(in_order)
             print_rows(_as_text(in_order), self.printed_rows)
 
     def result(self) -> DataFrame:
-        return _as_text(with_row_number(self.table.read(), [], _NEWEST_FIRST), "row_no")
+        return _as_text(with_row_number(self.table.read(), [], _newest_first()), "row_no")
+
+
+def _newest_first() -> list[Column]:
+    return [-F.unix_micros("window_start"), *best_selling_first()]
 
 
 def _as_text(totals: DataFrame, *leading: str) -> DataFrame:
-    bounds = F.expr("window_start AS start"), F.expr("window_end AS end")
+    bounds = F.col("window_start").alias("start"), F.col("window_end").alias("end")
     return totals.select(*leading, "country", *totals_as_text(), *bounds)
 
 
@@ -170,7 +173,7 @@ class WindowCustomers(RunningAggregate):
             decode_payments(messages, ["customer_id", "amount"], keep=["msg_timestamp"])
             .groupBy(TEN_MINUTE_WINDOWS.of("msg_timestamp"))
             .agg(orders(), estimated_customers())
-            .selectExpr(*WINDOW_BOUNDS, "orders", "customers")
+            .select(*window_bounds(), "orders", "customers")
         )
 
 

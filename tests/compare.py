@@ -30,7 +30,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def select(data_dir: str, statement: str) -> list[tuple]:

@@ -5,7 +5,7 @@ import pytest
 from saleslens.catalog import QUERIES
 from saleslens.cli import build_parser, continuous
 from saleslens.cli.options import open_topic
-from saleslens.plans.loading.daily_totals import daily_totals_table
+from saleslens.plans.loading.daily_totals import DailyTotals
 from saleslens.plans.loading.history import history_table
 from saleslens.sources.payment_files import HEADER
 from saleslens.sources.topics import FolderTopic, KafkaTopic
@@ -132,7 +132,7 @@ def test_merging_twice_keeps_payments_and_totals_in_step(run, spark, tmp_path):
     for _ in range(2):
         run("merge TOPICS --history IN/payment_history.parquet --output OUT")
     assert history_table(spark, f"{tmp_path}/out/payments").read().count() == 6
-    totals = daily_totals_table(spark, f"{tmp_path}/out/daily_totals")
+    totals = DailyTotals(spark, f"{tmp_path}/out/daily_totals")
     assert_rows(totals.read(), [(START.date(), "Orvia", 16.0, 6)])
 
 

@@ -6,11 +6,7 @@ import pytest
 
 from saleslens.plans.intake.validation import MESSAGE_TABLES, screen_messages
 from saleslens.plans.loading.archive import land_by_day, landed_table
-from saleslens.plans.loading.daily_totals import (
-    daily_totals_table,
-    restate_totals,
-    store_daily_totals,
-)
+from saleslens.plans.loading.daily_totals import DailyTotals
 from saleslens.plans.loading.history import history_table, load_history, merge_changes
 from saleslens.plans.topics.positions import IncrementalSummary
 from saleslens.sources.topics import FolderTopic
@@ -75,13 +71,13 @@ def test_a_merge_rewrites_touched_months_only_and_can_be_repeated(spark, tmp_pat
 def test_restated_totals_equal_a_fresh_computation(spark, tmp_path):
     rows = [on_day(0, 1), on_day(1, 2, amount=math.inf), on_day(1, 3), on_day(5, 5)]
     history = payments_frame(spark, [*rows, on_day(1, 4, country=None)])
-    table = daily_totals_table(spark, str(tmp_path))
-    store_daily_totals(history, table)
-    untouched = table.read([day(5)]).inputFiles()
+    table = DailyTotals(spark, str(tmp_path))
+    table.load(history)
+    first_files = set(table.read().inputFiles())
 
     changes = payments_frame(spark, [on_day(2, 1), on_day(1, 2, amount=1.0)])
     assert_rows(
-        restate_totals(history, changes, table),
+        table.restate(history, changes),
         [
             (day(0), "Orvia", 5.0, 1, None, 0),
             (day(1), "Orvia", math.inf, 2, 6.0, 2),
@@ -97,7 +93,10 @@ def test_restated_totals_equal_a_fresh_computation(spark, tmp_path):
             (day(5), "Orvia", 5.0, 1),
         ],
     )
-    assert table.read([day(5)]).inputFiles() == untouched
+    files = set(table.read().inputFiles())
+    assert first_files < files
+    written = spark.read.parquet(*(files - first_files)).select("payment_day", "country")
+    assert_rows(written, [(day(days), "Orvia") for days in range(3)])
 
 
 def test_each_incremental_run_covers_the_messages_since_the_last(spark, tmp_path):

@@ -6,14 +6,9 @@ from datetime import UTC, datetime
 
 import pytest
 
+from saleslens.plans.quality.profiles import count_json_fields
 from saleslens.schemas import PAYMENT_FIELDS
-from saleslens.sources.messages import (
-    count_json_fields,
-    decode_payments,
-    encode_payments,
-    inspect_payments,
-    stamp,
-)
+from saleslens.sources.messages import decode_payments, encode_payments, inspect_payments, stamp
 from tests.compare import assert_rows, rows_of
 from tests.samples import message, messages_frame, payment, payments_frame
 

@@ -179,6 +179,13 @@ def test_customers_who_are_all_alike_share_a_segment(spark, customers):
     assert_rows(assign_segments(customer_habits(payments)).select("segment"), [(1,)] * customers)
 
 
+def test_fewer_kinds_of_customer_than_segments_are_kept_apart(spark):
+    amounts = [2.0, 2.0, 50.0]
+    rows = [payment(customer_id=number, amount=amount) for number, amount in enumerate(amounts)]
+    segments = assign_segments(customer_habits(payments_frame(spark, rows)))
+    assert_rows(segments.groupBy("segment").count().select("count"), [(1,), (2,)])
+
+
 def test_each_kind_of_oddity_raises_its_own_surprise(spark):
     history = [
         payment(customer_id=customer, amount=4.0 + days % 3, payment_date=at(-1440 * days), city=c)

@@ -13,19 +13,13 @@ from pyspark.sql import functions as F
 from saleslens import settings
 from saleslens.functions.ordering import falling, nulls_last
 from saleslens.operators.joins import Lookup, fits_broadcast, join_on
-from saleslens.operators.ordered import (
-    SLICE,
-    Running,
-    Slices,
-    with_rank,
-    with_row_number,
-    with_running,
-)
+from saleslens.operators.ordered import Running, with_rank, with_row_number, with_running
 from saleslens.operators.picking import first_per_group, last_per_group, top_per_group, top_rows
 from saleslens.operators.quantiles import exact_quantiles, value_counts
 from saleslens.operators.row_ids import select_with_row_ids
 from saleslens.operators.series import fill_missing_days
 from saleslens.operators.sessions import activity_spans, merge_spans
+from saleslens.operators.slicing import SLICE, Slices
 from saleslens.operators.totals import SlidingWindows, window_totals
 from tests.compare import assert_rows, rows_of
 from tests.samples import at, payment, payments_frame
@@ -47,10 +41,10 @@ def rows(spark):
 
 def test_running_measures_equal_plain_windows(rows, at_scale):
     measures = {
-        "total": Running("sum", "score"),
-        "best_before": Running("max", "id", exclusive=True),
-        "rest": Running("sum", "id", backward=True),
-        "lowest_after": Running("min", "score", backward=True, exclusive=True),
+        "total": Running(F.sum, "score"),
+        "best_before": Running(F.max, "id", exclusive=True),
+        "rest": Running(F.sum, "id", backward=True),
+        "lowest_after": Running(F.min, "score", backward=True, exclusive=True),
     }
     over = "OVER (PARTITION BY team ORDER BY score, id ROWS BETWEEN"
     expected = rows.selectExpr(
@@ -86,6 +80,13 @@ def test_even_identical_rows_are_spread_over_many_slices(spark, at_scale):
     assert_rows(numbered.select("row_no"), [(number,) for number in range(1, 3001)])
 
 
+def test_only_hot_groups_are_cut(spark, at_scale):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id DIV 5) AS team")
+    sliced = Slices(rows, ["team"], ["id"]).assign(rows)
+    assert_rows(sliced.where(F.col(SLICE) > 0).select("team").distinct(), [(-1,)])
+    assert not Slices(rows.where("team >= 0"), ["team"], ["id"]).has_cuts
+
+
 def test_quantiles_are_the_values_at_their_places(rows, at_scale):
     shares = {"low": Fraction(1, 1000), "median": Fraction(1, 2), "high": Fraction(9, 10)}
     finite = rows.where("abs(score) < 100")
@@ -143,7 +144,7 @@ def test_first_and_last_rows_treat_null_as_lowest(rows):
     assert_rows(last_per_group(rows, ["team"], ["score", "id"]), rows_of(last.drop("row_no")))
 
 
-def test_the_best_rows_of_each_group_survive_the_heats(rows):
+def test_the_best_rows_of_each_group_are_found_across_tasks(rows):
     assert_rows(
         top_per_group(rows.repartition(7), ["team"], [F.desc("score"), F.asc("id")], 5),
         rows_of(ranked(rows, "score DESC, id", 5)),

@@ -65,3 +65,14 @@ def test_payments_are_shuffled_once_and_by_slice(name, spark, data_dir, plan_of,
     plan = plan_of(QUERIES[name](spark, data_dir))
     shuffles = re.findall(r"\) Exchange\nInput .*payment_id.*\nArguments: (.*)", plan)
     assert len(shuffles) == 1 and "_slice" in shuffles[0]
+
+
+@pytest.mark.parametrize("name", ["customer_location_history", "customer_running_spend"])
+def test_without_a_hot_group_only_plain_windows_run(name, spark, data_dir, plan_of):
+    steps = operators(plan_of(QUERIES[name](spark, data_dir)))
+    assert steps.count("Scan") == steps.count("Exchange") == 1
+
+
+def test_every_task_drops_all_but_its_own_top_customers(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["top_customers_per_country"](spark, data_dir))
+    assert "row_number(), 10, Partial" in plan
