@@ -17,9 +17,16 @@ from saleslens.plans.models import (
     segments,
 )
 from saleslens.plans.publishing import export, publish
-from saleslens.plans.quality import amendments, countries, double_charges, feeds, profiles
+from saleslens.plans.quality import (
+    amendments,
+    completeness,
+    countries,
+    double_charges,
+    feeds,
+    profiles,
+)
 from saleslens.plans.sales import geography, percentiles, rankings, trends
-from saleslens.plans.summary import country_summary
+from saleslens.plans.summary import country_summary, reliability
 from saleslens.plans.topics import capacity, partitions, positions, time_range, timeliness
 from saleslens.streaming import (
     alerts,
@@ -41,6 +48,8 @@ QUERIES: dict[str, Query] = {
         country_summary.country_summary_topic,
         country_summary.summary_topic_readback,
         country_summary.country_summary_all_sinks,
+        reliability.summary_overstatement,
+        reliability.daily_sales_completeness,
         export.export_payments_sorted_csv,
         publish.backfill_history_to_topic,
         records.decode_payment_messages,
@@ -62,6 +71,8 @@ QUERIES: dict[str, Query] = {
         timeliness.payment_delay_by_day,
         amendments.payment_corrections,
         amendments.refund_matches,
+        completeness.payment_id_gaps,
+        completeness.complete_messages_from_files,
         countries.merge_country_spellings,
         countries.infer_missing_country,
         double_charges.double_charge_candidates,

@@ -23,7 +23,7 @@ from saleslens.operators.totals import TEN_MINUTE_WINDOWS, SlidingWindows
 from saleslens.sources.datasets import read_payments, stream_lines
 from saleslens.sources.topics import LIVE_TOPIC, PAYMENT_TOPIC, SUMMARY_TOPIC
 from saleslens.streaming import alerts, confirmations, landing, publisher, sessions, totals, windows
-from saleslens.streaming.jobs import StreamJob
+from saleslens.streaming.jobs import StreamJob, with_lateness_limit
 from saleslens.streaming.runs import StreamRun, catch_up, running
 from saleslens.workspace import new_folder
 
@@ -34,6 +34,13 @@ _FOLLOWING = (
     option("--every", "seconds between triggers", type=float, default=60.0),
     option("--messages-per-batch", "most messages to take from a broker", type=int, default=None),
     _DRAIN,
+    option("--export", "new folder for the result as plain Parquet, once drained", default=None),
+)
+_FORGET_AFTER = option(
+    "--forget-after",
+    "minutes of message time after which state is dropped and late messages are ignored",
+    type=int,
+    default=None,
 )
 _WINDOWS = (
     option("--window", "length of a window", default=TEN_MINUTE_WINDOWS.length),
@@ -52,7 +59,10 @@ def _wait(query: StreamingQuery, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace, job: StreamJob) -> None:
     checkpoint = args.checkpoint or new_folder(spark, "progress")
     run = StreamRun(checkpoint, 0 if args.drain else args.every)
-    _wait(job.start(open_topic(args, args.read_topic).stream(spark), run), args)
+    messages = open_topic(args, args.read_topic).stream(spark)
+    _wait(job.start(with_lateness_limit(messages, getattr(args, "forget_after", None)), run), args)
+    if args.export:
+        job.result().write.parquet(args.export)
 
 
 def _job_command(
@@ -121,9 +131,9 @@ COMMANDS = (
     publish_stream,
     sliding_summary,
     closed_windows,
-    _job_command(windows.SlidingTotals, LIVE_TOPIC),
-    _job_command(windows.WindowLeaders, LIVE_TOPIC),
-    _job_command(windows.WindowCustomers, LIVE_TOPIC),
+    _job_command(windows.SlidingTotals, LIVE_TOPIC, _FORGET_AFTER),
+    _job_command(windows.WindowLeaders, LIVE_TOPIC, _FORGET_AFTER),
+    _job_command(windows.WindowCustomers, LIVE_TOPIC, _FORGET_AFTER),
     _job_command(totals.HourlyTotals, PAYMENT_TOPIC),
     _job_command(
         totals.CombinedTotals,
@@ -132,9 +142,9 @@ COMMANDS = (
         inputs=lambda spark, args: (open_topic(args, args.live_topic).stream(spark),),
     ),
     _job_command(landing.ScreenedLanding, LIVE_TOPIC),
-    _job_command(landing.ResendFilter, LIVE_TOPIC),
+    _job_command(landing.ResendFilter, LIVE_TOPIC, _FORGET_AFTER),
     _job_command(landing.CurrentPayments, LIVE_TOPIC),
-    _job_command(alerts.CustomerVelocity, LIVE_TOPIC),
+    _job_command(alerts.CustomerVelocity, LIVE_TOPIC, _FORGET_AFTER),
     _job_command(
         alerts.UnusualAmounts,
         LIVE_TOPIC,

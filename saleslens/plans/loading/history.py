@@ -40,7 +40,9 @@ def merge_changes(changes: DataFrame, table: StoredTable) -> None:
         .agg(F.bool_or(F.col("origin") != "inserted").alias("loaded"))
     )
     touched = replaced.select("payment_month").union(changes.select("payment_month"))
-    months = [month for (month,) in touched.distinct().collect()]
+    # As text, because a date sent in the wrong unit lies beyond the years that Python can hold.
+    as_text = touched.distinct().select(F.col("payment_month").cast("string"))
+    months = [month for (month,) in as_text.collect()]
 
     loaded_ids = replaced.where("loaded").select("payment_id", "loaded").distinct()
     origin = F.when(F.col("loaded"), "updated").otherwise("inserted").alias("origin")

@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from saleslens.functions.columns import present
 from saleslens.operators.joins import attach
 from saleslens.operators.picking import last_per_group
-from saleslens.schemas import VERSION_ORDER
+from saleslens.schemas import LINE_ORDER, VERSION_ORDER
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 from saleslens.sources.payment_files import archived_payments, is_data_line
 from saleslens.workspace import pin
 
 _COMPARED = ("payment_id", "amount", "country")
-_LINE_ORDER = ("landed_at", "file_name", "line_no")
 
 
 def disagreements(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """The payments that one feed lacks, or whose newest versions differ in amount or country."""
-    in_files = _newest(archived_payments(lines, keep=_LINE_ORDER), _LINE_ORDER, "file")
+    in_files = _newest(archived_payments(lines, keep=LINE_ORDER), LINE_ORDER, "file")
     on_topic = _newest(decode_payments(messages, _COMPARED, VERSION_ORDER), VERSION_ORDER, "topic")
     status = (
         F.when(F.isnull("topic"), "file_only")

@@ -1 +1 @@
-"""The per-country sales summary of the payment topic, and its three outlets."""
+"""The per-country sales summary of the payment topic: its three outlets, and its limits."""

@@ -1,16 +1,18 @@
 """Where readers stand in a topic: resuming from a saved position, and measuring backlogs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.columns import sums
+from saleslens.functions.columns import present, sums
 from saleslens.operators.joins import attach
 from saleslens.operators.totals import group_totals
-from saleslens.schemas import COMMIT_TYPES, POSITION, TOPIC_PARTITION, ddl
+from saleslens.schemas import COMMIT_TYPES, TOPIC_PARTITION, ddl
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 from saleslens.sources.tables import StoredTable
-from saleslens.sources.topics import Topic
+from saleslens.sources.topics import Offsets, Topic
 from saleslens.workspace import new_folder, pin
 
 SUMMARY_READER = "country_summary"
@@ -40,14 +42,15 @@ class IncrementalSummary:
     def run(self, topic: Topic, earlier_commits: DataFrame | None = None) -> DataFrame:
         """Summarise the unread messages per country. ``earlier_commits`` is a log to start from."""
         log = self._commit_log(earlier_commits)
-        run = (log.agg(F.max("commit_id")).first()[0] or 0) + 1
-        messages = topic.read(self.spark, self._saved_offsets(log, topic))
+        last_id = log.agg(F.max("commit_id")).first()[0] or 0
+        run = last_id + 1
+        messages = topic.read(self.spark, self._saved_offsets(log))
 
         # Totals and end positions come from one read, so newer messages cannot slip between them.
         progress = pin(
             group_totals(
-                decode_payments(messages, ["amount", "country"], keep=POSITION),
-                ["msg_partition", "country"],
+                decode_payments(messages, ["amount", "country"], [*TOPIC_PARTITION, "msg_offset"]),
+                [*TOPIC_PARTITION, "country"],
                 F.count("*").alias("messages"),
                 F.max("msg_offset").alias("last_offset"),
             )
@@ -55,7 +58,7 @@ class IncrementalSummary:
         summary = progress.groupBy("country").agg(*sums("messages", "orders", "sales"))
         numbered = summary.withColumn("run", F.lit(run).cast("bigint"))
         self.summaries.replace_partitions(numbered, [run])
-        self._commit(topic, progress, first_id=run)
+        self._commit(progress, last_id)
         return self.summaries.read([run]).drop("run")
 
     def _commit_log(self, earlier: DataFrame | None) -> DataFrame:
@@ -63,46 +66,59 @@ class IncrementalSummary:
             earlier = self.spark.createDataFrame([], ddl(COMMIT_TYPES))
         return earlier.unionByName(self.commits.read()) if self.commits.exists() else earlier
 
-    def _saved_offsets(self, log: DataFrame, topic: Topic) -> dict[int, int]:
+    def _saved_offsets(self, log: DataFrame) -> Offsets:
         """One offset per partition, which is what any consumer holds in memory."""
-        own = log.where((F.col("reader_name") == self.reader) & (F.col("topic") == topic.name))
-        return dict(commits_in_force(own).select("msg_partition", "next_offset").collect())
+        offsets = defaultdict(dict)
+        for commit in commits_in_force(log.where(F.col("reader_name") == self.reader)).collect():
+            offsets[commit.topic][commit.msg_partition] = commit.next_offset
+        return offsets
 
-    def _commit(self, topic: Topic, progress: DataFrame, first_id: int) -> None:
+    def _commit(self, progress: DataFrame, last_id: int) -> None:
         next_offset = (F.max("last_offset") + 1).alias("next_offset")
+        place = F.row_number().over(Window.orderBy(*TOPIC_PARTITION)).cast("bigint")
         details = {
-            "commit_id": first_id + F.col("msg_partition"),
+            "commit_id": last_id + place,
             "reader_name": F.lit(self.reader),
-            "topic": F.lit(topic.name),
             "committed_at": F.current_timestamp(),
         }
-        ends = progress.groupBy("msg_partition").agg(next_offset)
+        ends = progress.groupBy(*TOPIC_PARTITION).agg(next_offset)
         self.commits.append(ends.withColumns(details).select(*COMMIT_TYPES))
 
 
 def backlogs(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per reader and partition of its topics: how many messages are unread, and since when.
 
-    The readers' positions cut each partition into a few stretches. Messages are counted once, by
-    stretch, and a reader's backlog is the sum of the stretches from its position on.
+    The readers' positions cut each partition into stretches. Messages are counted once, by stretch,
+    and a reader's backlog is the running total of the stretches from the end back to its position.
     """
     positions = commits_in_force(commits)
-    stops = positions.groupBy(*TOPIC_PARTITION).agg(F.collect_set("next_offset").alias("stops"))
-    stretch_start = F.array_max(F.filter("stops", lambda stop: stop <= F.col("msg_offset")))
-    stretches = (
-        attach(messages, stops, TOPIC_PARTITION)
-        .groupBy(*TOPIC_PARTITION, stretch_start.alias("stretch_start"))
-        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest"))
+    stretches = pin(_count_by_stretch(messages, positions))
+    readers = (
+        positions.select("reader_name", "topic")
+        .distinct()
+        .join(stretches.select(*TOPIC_PARTITION).distinct(), "topic")
+        .join(positions, ["reader_name", *TOPIC_PARTITION], "left")
     )
-    unread = F.isnull("next_offset") | (F.col("stretch_start") >= F.col("next_offset"))
+    from_the_end = Window.partitionBy(*TOPIC_PARTITION).orderBy(F.desc_nulls_last("next_offset"))
     return (
-        stretches.join(positions.select("reader_name", "topic").distinct(), "topic")
-        .join(positions, ["reader_name", *TOPIC_PARTITION], "left")
-        .groupBy("reader_name", *TOPIC_PARTITION, "next_offset")
-        .agg(
-            F.sum(F.when(unread, F.col("messages")).otherwise(0)).alias("unread_messages"),
-            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread"),
+        readers.unionByName(stretches, allowMissingColumns=True)
+        .select(
+            *readers.columns,
+            F.zeroifnull(F.sum("messages").over(from_the_end)).alias("unread_messages"),
+            F.min("oldest").over(from_the_end).alias("oldest_unread"),
         )
+        .where(present("reader_name"))
+    )
+
+
+def _count_by_stretch(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Count messages under the highest ``next_offset`` that they reach, or null before all."""
+    stops = positions.groupBy(*TOPIC_PARTITION).agg(F.collect_set("next_offset").alias("stops"))
+    last_stop = F.array_max(F.filter("stops", lambda stop: stop <= F.col("msg_offset")))
+    return (
+        attach(messages, stops, TOPIC_PARTITION)
+        .groupBy(*TOPIC_PARTITION, last_stop.alias("next_offset"))
+        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest"))
     )
 
 

@@ -55,6 +55,9 @@ FILE_LINE_TYPES = {
     "landed_at": "timestamp",
 }
 
+# Orders the export lines of a payment from oldest to newest.
+LINE_ORDER = ("landed_at", "file_name", "line_no")
+
 COMMIT_TYPES = {
     "commit_id": "bigint",
     "reader_name": "string",

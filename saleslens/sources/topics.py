@@ -9,10 +9,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.schemas import MESSAGE_TYPES, ddl
+from saleslens.schemas import MESSAGE_TYPES, TOPIC_PARTITION, ddl
 from saleslens.sources.folders import Folder
 
 PAYMENT_TOPIC = "topicA"
@@ -34,14 +35,17 @@ _PRODUCER_TIME = 0
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _OFFSETS_PER_WRITE = 2**33
 
+# An offset for each of some partitions, by topic name and partition number.
+Offsets = Mapping[str, Mapping[int, int]]
+
 
 class Topic(Protocol):
     """A named log of messages, read with the columns of ``schemas.MESSAGE_TYPES``."""
 
     name: str
 
-    def read(self, spark: SparkSession, start: Mapping[int, int] | None = None) -> DataFrame:
-        """The messages there now. ``start`` maps partitions to the first offset wanted."""
+    def read(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
+        """The messages there now. Partitions named in ``start`` begin at that offset."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest on."""
@@ -67,10 +71,11 @@ class KafkaTopic:
     messages_per_task: int = 2_000_000
     messages_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, start: Mapping[int, int] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
         options = {**self._read_options(), "endingOffsets": "latest"}
         if start and self.partitions:
-            offsets = {p: start.get(p, _KAFKA_EARLIEST) for p in range(self.partitions)}
+            earliest = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
+            offsets = {**earliest, **start.get(self.name, {})}
             options["startingOffsets"] = json.dumps({self.name: offsets})
         records = spark.read.format("kafka").options(**options).load()
         return _from_offsets(_as_messages(records), start)
@@ -117,7 +122,7 @@ class FolderTopic:
         """The topic kept in the subfolder of ``parent`` that bears its name."""
         return cls(f"{parent}/{name}", name)
 
-    def read(self, spark: SparkSession, start: Mapping[int, int] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
         reader = spark.read.schema(ddl(MESSAGE_TYPES))
         return _from_offsets(reader.parquet(self.path, recursiveFileLookup=True), start)
 
@@ -154,12 +159,24 @@ def _with_message_types(messages: DataFrame) -> DataFrame:
     return messages.select(*(F.col(name).cast(kind) for name, kind in MESSAGE_TYPES.items()))
 
 
-def _from_offsets(messages: DataFrame, start: Mapping[int, int] | None) -> DataFrame:
-    """Drop messages before their partition's start. The first filter lets Parquet skip files."""
-    if not start:
+def _from_offsets(messages: DataFrame, start: Offsets | None) -> DataFrame:
+    """Drop the messages before their partition's start."""
+    starts = [
+        {"topic": topic, "msg_partition": partition, "start": offset}
+        for topic, offsets in (start or {}).items()
+        for partition, offset in offsets.items()
+    ]
+    if not starts:
         return messages
-    partition, offset = F.col("msg_partition"), F.col("msg_offset")
-    starts = F.map_from_arrays(F.lit(list(start)), F.lit(list(start.values())))
-    own_start = F.try_element_at(starts.cast("map<bigint, bigint>"), partition)
-    candidates = messages.where(~partition.isin(list(start)) | (offset >= min(start.values())))
-    return candidates.where(offset >= F.coalesce(own_start, offset))
+    offset = F.col("msg_offset")
+    # This rough filter reaches the scan, and lets Parquet skip the files that were read before.
+    for topic, offsets in start.items():
+        has_start = (F.col("topic") == topic) & F.col("msg_partition").isin(list(offsets))
+        messages = messages.where(~has_start | (offset >= min(offsets.values(), default=0)))
+    # One row per partition, and the caller already holds all of them in memory.
+    own_starts = F.broadcast(messages.sparkSession.createDataFrame(pa.Table.from_pylist(starts)))
+    return (
+        messages.join(own_starts, list(TOPIC_PARTITION), "left")
+        .where(F.isnull("start") | (offset >= F.col("start")))
+        .select(*MESSAGE_TYPES)
+    )

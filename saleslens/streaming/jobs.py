@@ -11,6 +11,16 @@ from saleslens.sources.tables import KeyedTable
 from saleslens.streaming.runs import StreamRun
 
 
+def with_lateness_limit(messages: DataFrame, minutes: int | None) -> DataFrame:
+    """Let a job forget, and then ignore, what lies that far behind the newest message.
+
+    This bounds the state of jobs that group or compare by message time. None sets no limit.
+    """
+    if minutes is None:
+        return messages
+    return messages.withWatermark("msg_timestamp", f"{minutes} minutes")
+
+
 class StreamJob(ABC):
     """Follows a stream of messages and keeps a durable output up to date."""
 
@@ -28,7 +38,7 @@ class StreamJob(ABC):
 class RunningAggregate(StreamJob):
     """A streaming aggregation whose changed groups are upserted into a table after each batch.
 
-    There is no lateness limit, so every message counts and state is kept for every group.
+    Unless the messages come ``with_lateness_limit``, all count and state is kept for every group.
     """
 
     keys: ClassVar[Sequence[str]]

@@ -60,8 +60,8 @@ class ScreenedLanding(StreamJob):
 class ResendFilter(StreamJob):
     """Append each message to a folder once; copies have the same key, value and timestamp.
 
-    A copy may come any time later, so every message is remembered: by its key, its timestamp and
-    the SHA-256 of its value rather than the value itself.
+    Without a lateness limit a copy may come any time later, so every message is remembered: by its
+    key, its timestamp and the SHA-256 of its value rather than the value itself.
     """
 
     name = "resend_filter"

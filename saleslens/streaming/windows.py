@@ -23,7 +23,7 @@ from saleslens.sources.console import print_rows
 from saleslens.sources.messages import NON_FINITE_WORDS, decode_json, decode_payments, encode_json
 from saleslens.sources.tables import KeyedTable, StoredTable
 from saleslens.sources.topics import SUMMARY_TOPIC, FolderTopic, Topic
-from saleslens.streaming.jobs import RunningAggregate, StreamJob
+from saleslens.streaming.jobs import RunningAggregate, StreamJob, with_lateness_limit
 from saleslens.streaming.replay import run_in_batches, run_to_end
 from saleslens.streaming.runs import StreamRun
 from saleslens.workspace import cached, new_folder
@@ -38,14 +38,10 @@ WINDOW_TOTAL_TYPES = {
 
 
 def message_window_totals(
-    messages: DataFrame,
-    windows: SlidingWindows = TEN_MINUTE_WINDOWS,
-    lateness_minutes: int | None = None,
+    messages: DataFrame, windows: SlidingWindows = TEN_MINUTE_WINDOWS
 ) -> DataFrame:
     """Totals per window and country, by the time of the message rather than of the payment."""
     payments = decode_payments(messages, ["amount", "country"], keep=["msg_timestamp"])
-    if lateness_minutes is not None:
-        payments = payments.withWatermark("msg_timestamp", f"{lateness_minutes} minutes")
     return window_totals(payments, "msg_timestamp", windows)
 
 
@@ -70,7 +66,8 @@ class SlidingSummary(StreamJob):
         self.printed_rows = printed_rows
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        totals = message_window_totals(messages, self.windows, LATENESS_MINUTES)
+        limited = with_lateness_limit(messages, LATENESS_MINUTES)
+        totals = message_window_totals(limited, self.windows)
         return run.each_batch(totals, self.name, self._emit, mode="complete")
 
     def _emit(self, totals: DataFrame, token: str) -> None:
@@ -124,7 +121,8 @@ class ClosedWindows(StreamJob):
         self.lateness_minutes = lateness_minutes
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        totals = message_window_totals(messages, self.windows, self.lateness_minutes)
+        limited = with_lateness_limit(messages, self.lateness_minutes)
+        totals = message_window_totals(limited, self.windows)
         return run.each_batch(encode_json(totals), self.name, self.topic.write)
 
     def result(self) -> DataFrame:

@@ -168,6 +168,13 @@ def test_every_continuous_job_stores_rows(name, inputs, tmp_path_factory, side_b
     assert len(side_by_side(stored_rows)) > 0
 
 
+def test_a_drained_job_can_export_its_result(run, spark, tmp_path):
+    folders = "--output OUT/table --checkpoint OUT/progress --export OUT/plain"
+    run(f"sliding-totals TOPICS --read-topic live --forget-after 30 --drain {folders}")
+    exported = spark.read.parquet(str(tmp_path / "out" / "plain"))
+    assert_rows(exported.select("country", "sales"), [("Orvia", 5.0), ("Orvia", 7.0)] * 2)
+
+
 def test_named_queries_are_listed_printed_and_stored(run, spark, tmp_path, capsys):
     run("list-queries")
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

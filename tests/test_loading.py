@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from saleslens.plans.intake.records import valid_changes
 from saleslens.plans.intake.validation import MESSAGE_TABLES, screen_messages
 from saleslens.plans.loading.archive import land_by_day, landed_table
 from saleslens.plans.loading.daily_totals import DailyTotals
@@ -68,6 +69,15 @@ def test_a_merge_rewrites_touched_months_only_and_can_be_repeated(spark, tmp_pat
     assert november and table.read([day(61)]).inputFiles() == november
 
 
+def test_a_date_sent_in_milliseconds_is_merged_and_can_be_corrected(spark, tmp_path):
+    table = history_table(spark, str(tmp_path))
+    load_history(payments_frame(spark, [on_day(0, 1)]), table)
+    for sent, year in [(1_726_000_000_000, 56664), (1_726_000_000, 2024)]:
+        changes = valid_changes(messages_frame(spark, [message(payment(1, payment_date=sent))]))
+        merge_changes(changes, table)
+        assert_rows(table.read().selectExpr("payment_id", "year(payment_month)"), [(1, year)])
+
+
 def test_restated_totals_equal_a_fresh_computation(spark, tmp_path):
     rows = [on_day(0, 1), on_day(1, 2, amount=math.inf), on_day(1, 3), on_day(5, 5)]
     history = payments_frame(spark, [*rows, on_day(1, 4, country=None)])

@@ -42,7 +42,7 @@ def test_publishing_needs_no_shuffle(spark, data_dir, plan_of):
 
 
 def test_saved_offsets_reach_the_scan(spark, data_dir, plan_of):
-    plan = plan_of(datasets.payment_topic(data_dir).read(spark, start={0: 70, 1: 90}))
+    plan = plan_of(datasets.payment_topic(data_dir).read(spark, start={"topicA": {0: 70, 1: 90}}))
     assert "GreaterThanOrEqual(msg_offset,70)" in plan
 
 

@@ -7,6 +7,7 @@ from saleslens.sources import datasets
 from saleslens.sources.topics import FolderTopic
 from saleslens.streaming import alerts, landing, sessions, totals, windows
 from saleslens.streaming.confirmations import FileConfirmations
+from saleslens.streaming.jobs import with_lateness_limit
 from saleslens.streaming.replay import Deliveries, run_in_batches, stage_topic
 from saleslens.streaming.runs import StreamRun, catch_up, running
 from saleslens.workspace import cached, new_folder
@@ -47,9 +48,9 @@ def send(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), "live")
     run = StreamRun(str(tmp_path / "progress"), overrides=FEW_PARTITIONS)
 
-    def deliver(job, *messages):
+    def deliver(job, *messages, lateness_minutes=None):
         write_messages(tmp_path / "topic", messages)
-        query = job.start(topic.stream(spark), run)
+        query = job.start(with_lateness_limit(topic.stream(spark), lateness_minutes), run)
         query.awaitTermination()
         return query.lastProgress
 
@@ -130,6 +131,27 @@ def test_a_closed_window_is_published_once_and_forgotten(spark, send, tmp_path):
     assert progress.stateOperators[0].numRowsTotal == 2
 
 
+@pytest.mark.parametrize(
+    "kind",
+    [
+        windows.SlidingTotals,
+        windows.WindowLeaders,
+        windows.WindowCustomers,
+        alerts.CustomerVelocity,
+        landing.ResendFilter,
+    ],
+)
+def test_a_lateness_limit_frees_old_state_and_keeps_old_results(kind, spark, send, tmp_path):
+    job = kind(spark, str(tmp_path / "job"))
+    burst = [message(payment(number), minutes=number) for number in range(4)]
+    send(job, *burst, sold(500), lateness_minutes=60)
+    before = rows_of(job.result())
+    progress = send(job, message(payment(9), minutes=2), lateness_minutes=60)
+    assert before
+    assert_rows(job.result(), before)
+    assert all(state.numRowsTotal <= 2 for state in progress.stateOperators)
+
+
 def test_a_refund_lets_another_country_back_onto_the_board(spark, send, tmp_path):
     job = windows.WindowLeaders(spark, str(tmp_path / "job"), places=1)
     send(job, sold(1, 9.0), sold(1, 5.0, "Ys"))

@@ -53,7 +53,8 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
 def test_reading_starts_each_partition_at_its_own_offset(spark, tmp_path):
     positions = [(partition, offset) for partition in range(3) for offset in (1, 5, 9)]
     write_messages(tmp_path, [message("x", partition=p, offset=o) for p, o in positions])
-    unread = FolderTopic(str(tmp_path), "news").read(spark, start={0: 5, 1: 6})
+    start = {"topicA": {0: 5, 1: 6}, "another": {2: 9}}
+    unread = FolderTopic(str(tmp_path), "topicA").read(spark, start)
     assert_rows(
         unread.select("msg_partition", "msg_offset"),
         [(0, 5), (0, 9), (1, 9), (2, 1), (2, 5), (2, 9)],
@@ -98,7 +99,7 @@ def test_a_broker_is_read_from_the_earliest_to_the_latest_offset(spark, connecto
 
 
 def test_a_broker_seeks_to_saved_offsets(spark, connector):
-    messages = KafkaTopic("broker.example:9098", "news", partitions=3).read(spark, start={1: 8})
+    messages = KafkaTopic("broker.example:9098", "news", partitions=3).read(spark, {"news": {1: 8}})
     assert json.loads(connector["startingOffsets"]) == {"news": {"0": -2, "1": 8, "2": -2}}
     assert messages.isEmpty()
 
