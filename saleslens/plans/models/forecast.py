@@ -7,7 +7,7 @@ are pulled towards those of all countries. The fit is a few aggregations over da
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.functions.amounts import finite_amount
@@ -28,6 +28,8 @@ _WEEKLY_DECAY = 0.8
 _PRIOR_ORDERS = 200
 # A day's mean amount is limited to this multiple of the usual one, so one typo cannot skew the fit.
 _AMOUNT_LIMIT = 20
+# A day's orders are limited to this multiple of what the country exceeds on one day in ten.
+_SPIKE_LIMIT = 2
 
 
 def daily_country_sales(payments: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def daily_country_sales(payments: DataFrame) -> DataFrame:
 
 def fit(daily: DataFrame, cutoff: date) -> DataFrame:
     """Per country with enough days before the cutoff, its sales ``by_weekday``, Monday first."""
-    past = daily.where(F.col("payment_day") < cutoff)
+    past = _without_spikes(daily.where(F.col("payment_day") < cutoff))
     weekday_orders = [
         F.sum(F.when(F.weekday("payment_day") == day, F.col("orders")).otherwise(0))
         for day in range(7)
@@ -58,6 +60,13 @@ def fit(daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _without_spikes(daily: DataFrame) -> DataFrame:
+    """Scale down days with far more orders than usual: a sale or a double load does not recur."""
+    limit = _SPIKE_LIMIT * F.percentile("orders", 0.9).over(Window.partitionBy("country"))
+    weighted = daily.withColumn("weight", F.least(limit / F.col("orders"), F.lit(1)))
+    return weighted.withColumns({n: F.col(n) * F.col("weight") for n in ("orders", "sales")})
+
+
 def _typical_amount() -> Column:
     """An aggregate for the amount per order, averaged in logarithms so outliers hardly count."""
     size = F.log1p(F.abs("sales") / F.col("orders"))

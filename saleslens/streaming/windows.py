@@ -151,7 +151,10 @@ class WindowLeaders(RunningAggregate):
 
     def store(self, changed: DataFrame, token: str) -> None:
         windows = self.table.upsert(changed, token).select("window_start").distinct()
-        totals = self.table.current(matching=Lookup(windows, ["window_start"]))
+        totals = self.table.current(
+            where=F.col("window_start") >= windows.agg(F.min("window_start")).scalar(),
+            matching=Lookup(windows, ["window_start"]),
+        )
         order = [F.desc("sales"), F.asc("country")]
         self.board.upsert(top_per_group(totals, ["window_start"], order, self.places), token)
 

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, time, timedelta
 
 import numpy as np
 import pytest
@@ -121,6 +121,14 @@ def test_the_forecast_does_not_see_the_future(spark, folder):
     assert_rows(knowing, rows_of(blind))
 
 
+def test_a_flood_of_copies_on_one_day_hardly_moves_the_forecast(spark):
+    eve = datetime.combine(CUTOFF - timedelta(1), time(), UTC)
+    steady = [payment(payment_date=eve - timedelta(days)) for days in range(70)] * 10
+    daily = forecast.daily_country_sales(payments_frame(spark, steady + steady[9:10] * 5000))
+    predicted = forecast.forecast(daily, CUTOFF).toArrow()["forecast_sales"].to_pylist()
+    assert predicted == pytest.approx([50.0] * 28, rel=0.2)
+
+
 def test_return_predictions_are_accurate_and_report_it(spark, data_dir):
     predictions = customer_return.predict_customer_return(spark, data_dir)
     found = rows_of(predictions)
