@@ -84,7 +84,7 @@ def with_rank(
     sliced = slices.assign(rows)
     earlier = carried_over(slices, sliced, group, _earlier=row_count())
     own = F.rank().over(Window.partitionBy(*slices.piece).orderBy(*order))
-    ranked = earlier.join(sliced.withColumn("_own", own))
+    ranked = earlier.join(slices.spread(sliced).withColumn("_own", own))
     return ranked.select(*rows.columns, (F.zeroifnull("_earlier") + F.col("_own")).alias(name))
 
 
@@ -96,9 +96,9 @@ def across_slices(
     if not slices.has_cuts:
         return sliced.withColumns(own)
     carried = carried or carried_over(slices, sliced, slices.group, **measures)
-    parts = carried.join(sliced.withColumns({f"_own_{name}": own[name] for name in measures}))
+    in_slice = slices.spread(sliced).withColumns({f"_own_{name}": own[name] for name in measures})
     whole = [measure.merge(name, f"_own_{name}").alias(name) for name, measure in measures.items()]
-    return parts.select(*sliced.columns, *whole)
+    return carried.join(in_slice).select(*sliced.columns, *whole)
 
 
 def carried_over(

@@ -47,7 +47,7 @@ def _with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
     slices = Slices(counts, keys, [value])
     sliced = slices.assign(counts)
     up, down = Running(F.sum, "copies"), Running(F.sum, "copies", backward=True)
-    in_slice = sliced.select(
+    in_slice = slices.spread(sliced).select(
         "*",
         up.over(slices.piece, [value]).alias("so_far"),
         F.sum("copies").over(Window.partitionBy(*slices.piece)).alias("own"),

@@ -21,6 +21,9 @@ from saleslens.operators.row_ids import ROW_ID
 SLICE = "_slice"
 MAX_SLICES = 16_384
 
+# One task sorts a table of fewer slices than this sooner than the table could be cut.
+_MIN_SLICES = 10
+
 # A group that is left whole can span nearly two slices, so no piece exceeds a quarter of a task.
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
@@ -82,6 +85,15 @@ class Slices:
             rows = rows.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(above))
         return rows.drop("_key")
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle the rows so that each piece lies in one task.
+
+        Copies compress to almost nothing, so Spark must not merge the tasks again by their size.
+        """
+        if self.has_cuts:
+            return sliced.repartition(settings.shuffle_partitions(sliced.sparkSession), *self.piece)
+        return sliced.repartition(*self.group) if self.group else sliced
+
     def is_cut(self, within: Sequence[str]) -> Column:
         """Whether a cut may pass through the rows that share these leading columns with a row."""
         if len(within) >= len(self._parts):
@@ -101,7 +113,7 @@ def _even_cuts(rows: DataFrame, parts: Sequence[ColumnOrName]) -> list[_Cut]:
     total = rows.count()
     tasks = settings.shuffle_partitions(spark)
     slices = min(MAX_SLICES, _SLICES_PER_TASK * tasks, total // settings.slice_rows(spark))
-    if slices < 3:
+    if slices < _MIN_SLICES:
         return []
     # The sample has about half a million keys at most, whatever the size of the table.
     stride = min(_SAMPLES_PER_SLICE, total // slices)

@@ -25,7 +25,7 @@ def running_spend(payments: DataFrame) -> DataFrame:
     entries = _with_echoes(payments.where(present("customer_id", "payment_date")))
     slices = Slices(entries, ["customer_id"], ["day", "time", "is_payment"])
     entries = slices.assign(entries)
-    totals = _totals_within_slices(entries, slices.piece)
+    totals = _totals_within_slices(slices.spread(entries), slices.piece)
     if slices.has_cuts:
         totals = _add_other_slices(totals, slices, entries)
     return totals.select(*_PAYMENT, "spend_to_date", "orders_to_date", "spend_24h")
@@ -57,8 +57,7 @@ def _totals_within_slices(entries: DataFrame, piece: list[str]) -> DataFrame:
     today = Window.partitionBy(*piece, "day").orderBy("time")
     so_far = Window.partitionBy(*piece).orderBy("day", "time")
     return (
-        entries.repartition(*piece)
-        .withColumn("yesterday", later_echoes.over([*piece, "day"], ["time", "is_payment"]))
+        entries.withColumn("yesterday", later_echoes.over([*piece, "day"], ["time", "is_payment"]))
         .where("is_payment")
         .withColumn("today", F.sum("amount").over(today))
         .withColumn("spend_24h", sum_of("yesterday", "today"))

@@ -17,7 +17,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows below which one key or group is not worth spreading over tasks."""
-    return int(spark.conf.get(SLICE_ROWS, "100000"))
+    return int(spark.conf.get(SLICE_ROWS, "25000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslens.functions.columns import any_present, unpack_once
+from saleslens.functions.columns import unpack_once
 from saleslens.functions.text import utf8_text
 from saleslens.schemas import PAYMENT_FIELDS, PAYMENT_TYPES, ddl
 
@@ -55,16 +55,17 @@ def _honour_last_values(
 ) -> DataFrame:
     """Null a field whose key is repeated with an ill-typed value; Spark keeps the earlier one.
 
-    Only the few messages that Spark reports as flawed, yet got a value from, are parsed again.
+    Only the few messages that Spark reports as flawed, and that may repeat a key, are parsed again.
     """
     typed = {name: kind for name, kind in types.items() if kind != "string"}
     if not typed:
         return rows
-    doubtful = F.when(any_present(*typed), F.col(_FLAWED))
-    last_values = F.to_json(F.from_json(doubtful, ddl(dict.fromkeys(typed, "variant"))))
-    rows = rows.withColumn("_last", parse_json(last_values, ddl(typed), options))
+    # One of the names twice, or an escaped letter, behind which one could hide.
+    may_repeat = rf'(?s)"({"|".join(typed)})".*"\1"|\\u00[4-7]'
+    rows = rows.withColumn(_FLAWED, F.when(F.col(_FLAWED).rlike(may_repeat), F.col(_FLAWED)))
+    last_values = F.to_json(F.from_json(_FLAWED, ddl(dict.fromkeys(typed, "variant"))))
     is_sound = F.isnull(_FLAWED)
-    return rows.withColumns(
+    return rows.withColumn("_last", parse_json(last_values, ddl(typed), options)).withColumns(
         {name: F.when(is_sound | F.isnotnull(f"_last.{name}"), F.col(name)) for name in typed}
     )
 

@@ -136,6 +136,8 @@ class FolderTopic:
         folder = Folder(messages.sparkSession, self.path)
         token = token or uuid.uuid4().hex
         if folder.count(f"write-*-{token}"):
+            # A stream saves a batch's state only as its rows are computed, wanted or not.
+            messages.write.save(format="noop", mode="append")
             return
         number = folder.count("write-*")
         row_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_WRITE

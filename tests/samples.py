@@ -19,7 +19,7 @@ START = datetime(2024, 9, 1, tzinfo=UTC)
 
 # Makes small tables take the paths of huge ones: many slices, and nothing fits a broadcast.
 AT_SCALE = {
-    settings.SLICE_ROWS: "5",
+    settings.SLICE_ROWS: "1",
     settings.BROADCAST_BYTES: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

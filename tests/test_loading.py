@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from saleslens import settings
 from saleslens.plans.intake.records import valid_changes
 from saleslens.plans.intake.validation import MESSAGE_TABLES, screen_messages
 from saleslens.plans.loading.archive import land_by_day, landed_table
@@ -52,6 +53,15 @@ def test_landing_again_replaces_its_own_days_only(spark, tmp_path):
     )
 
 
+def test_a_day_that_holds_most_messages_is_written_by_several_tasks(spark, tmp_path):
+    table = landed_table(spark, str(tmp_path))
+    messages = messages_frame(spark, [message(on_day(0, number)) for number in range(2000)])
+    with settings.applied(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        land_by_day(messages.repartition(8), table)
+    assert len(table.read([day(0)]).inputFiles()) >= 3
+    assert table.read().count() == 2000
+
+
 def test_a_merge_rewrites_touched_months_only_and_can_be_repeated(spark, tmp_path):
     table = history_table(spark, str(tmp_path))
     history = [on_day(0, 1), on_day(0, 1, amount=6.0), on_day(40, None), *[on_day(70, 3)] * 2]

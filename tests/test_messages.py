@@ -28,6 +28,8 @@ DECODED = [
     (b'{"Amount": 1, "card": {"amount": 2}, "city": ""}', {"city": ""}),
     (b'{"country": "A", "country": "B"}', {"country": "B"}),
     (b'{"amount": 1, "amount": "x", "city": "Ard"}', {"city": "Ard"}),
+    (b'{"amount": 1, "\\u0061mount": true}', {}),
+    (b'{"amount": 1e400, "payment_id": []}', {"amount": math.inf}),
     (b'{"amount": "x", "amount": 1}', {"amount": 1.0}),
     (b'{"amount": 1, "amount": null}', {}),
     (b'{"amount": {"value": 1}, "city": "Ard"}', {"city": "Ard"}),

@@ -1,5 +1,7 @@
 """The continuous jobs over many batches, with late messages, retries and restarts."""
 
+from functools import partial
+
 import pytest
 
 from saleslens import settings
@@ -42,6 +44,29 @@ class RetryingRun(StreamRun):
         return super().each_batch(stream, name, twice, mode)
 
 
+def crash_and_recover(make_job, messages, checkpoint):
+    """Run a job, lose the record that its last batch finished, and let a new job take over."""
+    run = StreamRun(str(checkpoint))
+    crashed = make_job().start(messages, run)
+    crashed.awaitTermination()
+    last_batch = crashed.lastProgress.batchId
+    for name in (f"{last_batch}", f".{last_batch}.crc"):
+        (checkpoint / "commits" / name).unlink()
+
+    recovered = make_job().start(messages, run)
+    recovered.awaitTermination()
+    assert recovered.recentProgress[0].batchId == last_batch
+
+
+def job_and_deliveries(spark, name, data_dir, batches):
+    """A function that makes the named job on one output folder, and the input staged for it."""
+    kind = JOBS[name]
+    inputs = [datasets.history(spark, data_dir)] if kind is alerts.UnusualAmounts else []
+    topic = datasets.payment_topic if kind is totals.HourlyTotals else datasets.live_topic
+    make_job = partial(kind, spark, new_folder(spark, "output"), *inputs)
+    return make_job, stage_topic(topic(data_dir).read(spark), batches)
+
+
 @pytest.fixture
 def send(spark, tmp_path):
     """Lets messages arrive, restarts a job until it has seen them, and gives its last progress."""
@@ -64,13 +89,10 @@ def sold(minutes, amount=1.0, country="Ur", **details):
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_retries_and_a_restart_change_nothing(name, awkward_dir, side_by_side):
     def replay(spark, name):
-        kind = JOBS[name]
-        inputs = [datasets.history(spark, awkward_dir)] if kind is alerts.UnusualAmounts else []
-        topic = datasets.payment_topic if kind is totals.HourlyTotals else datasets.live_topic
-        deliveries = stage_topic(topic(awkward_dir).read(spark), batches=4)
-        output, run = new_folder(spark, "output"), RetryingRun(new_folder(spark, "progress"), 0)
+        make_job, deliveries = job_and_deliveries(spark, name, awkward_dir, batches=4)
+        run = RetryingRun(new_folder(spark, "progress"), 0)
         for batches in (1, 3):
-            job = kind(spark, output, *inputs)
+            job = make_job()
             arriving = FolderTopic(deliveries.inbox, "any").stream(spark)
             deliveries.feed(job.start(arriving, run), batches)
         return job.result()
@@ -78,6 +100,43 @@ def test_batches_retries_and_a_restart_change_nothing(name, awkward_dir, side_by
     assert_matches_sql(side_by_side(replay, FEW_PARTITIONS), awkward_dir, name)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_crash_after_every_stored_batch_changes_nothing(
+    name, awkward_dir, tmp_path_factory, side_by_side
+):
+    def replay(spark, name):
+        make_job, deliveries = job_and_deliveries(spark, name, awkward_dir, batches=2)
+        checkpoint = tmp_path_factory.mktemp(name)
+        for _ in range(2):
+            deliveries.deliver_next()
+            arriving = FolderTopic(deliveries.inbox, "any").stream(spark)
+            crash_and_recover(make_job, arriving, checkpoint)
+        return make_job().result()
+
+    assert_matches_sql(side_by_side(replay, FEW_PARTITIONS), awkward_dir, name)
+
+
+def test_windows_that_were_published_just_before_a_crash_are_not_repeated(spark, tmp_path):
+    make_job = partial(windows.ClosedWindows, spark, FolderTopic.inside(str(tmp_path), "totals"))
+    for arrived in ([sold(3), sold(60, 2.0)], [sold(61, 4.0), sold(120)]):
+        write_messages(tmp_path / "live", arrived)
+        arriving = FolderTopic.inside(str(tmp_path), "live").stream(spark)
+        crash_and_recover(make_job, arriving, tmp_path / "progress")
+    assert_rows(
+        make_job().result().select("window_start", "sales"),
+        [(at(-5), 1.0), (at(0), 1.0), (at(55), 6.0), (at(60), 6.0)],
+    )
+
+
+def test_messages_passed_on_just_before_a_crash_are_remembered(spark, tmp_path):
+    make_job = partial(landing.ResendFilter, spark, str(tmp_path / "job"))
+    for arrived in ([sold(1), sold(1)], [sold(1), sold(2)]):
+        write_messages(tmp_path / "live", arrived)
+        arriving = FolderTopic.inside(str(tmp_path), "live").stream(spark)
+        crash_and_recover(make_job, arriving, tmp_path / "progress")
+    assert_rows(make_job().result().select("msg_timestamp"), [(at(1),), (at(2),)])
+
+
 def test_confirmations_do_not_depend_on_which_feed_comes_first(spark, awkward_dir, tmp_path):
     messages = stage_topic(datasets.payment_topic(awkward_dir).read(spark), batches=2)
     lines = Deliveries(spark)

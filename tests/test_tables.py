@@ -1,11 +1,13 @@
 """Stored tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from saleslens.sources.tables import KeyedTable, StoredTable
-from saleslens.workspace import CHECKPOINT_DIR, new_folder, shared_folder
+from saleslens.workspace import CHECKPOINT_DIR, new_folder, pin, shared_folder
 from tests.compare import assert_rows
 
 
@@ -76,6 +78,14 @@ def test_an_older_row_does_not_replace_a_newer_one(spark, tmp_path):
     assert_rows(table.current(), [(1, 9), (2, 5)])
 
 
+def test_pinned_rows_are_files_in_the_shared_folder(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("**/rdd-*/part-*"))
+    pinned = pin(spark.range(10, numPartitions=2))
+    assert len(set(shared.glob("**/rdd-*/part-*")) - before) == 2
+    assert pinned.count() == 10
+
+
 def cluster(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
