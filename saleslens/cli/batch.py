@@ -15,8 +15,8 @@ from saleslens.cli.options import (
     read_topic,
     write_topic,
 )
-from saleslens.plans.intake import records, validation
-from saleslens.plans.loading import archive, daily_totals, history
+from saleslens.plans.intake import validation
+from saleslens.plans.loading import archive, ledger
 from saleslens.plans.publishing import export, publish
 from saleslens.plans.summary import country_summary
 from saleslens.plans.topics.positions import IncrementalSummary
@@ -136,14 +136,9 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
     Both tables are kept under the output folder, and the first run fills them from the history.
     """
-    payments = history.history_table(spark, f"{args.output}/payments")
-    totals = daily_totals.DailyTotals(spark, f"{args.output}/daily_totals")
-    if not payments.exists():
-        history.load_history(read_payments(spark, args.history), payments)
-    totals.load(payments.read())
-    changes = pin(records.valid_changes(_messages(spark, args)))
-    totals.restate(payments.read(), changes)
-    history.merge_changes(changes, payments)
+    tables = ledger.Ledger(spark, args.output)
+    tables.load(read_payments(spark, args.history))
+    tables.merge(_messages(spark, args))
 
 
 @command(option("--table", "folder of a stored table"))

@@ -6,7 +6,8 @@ window runs inside each slice, and the rest of a row's total is carried over fro
 subtotals per slice. The rows are shuffled once, as for a plain window, and the result is exact:
 sampling only decides where the cuts fall. Without a hot group, a plain window is all that runs.
 
-The input is scanned several times. Pass a plain table scan, or ``pin`` anything costlier.
+The input is scanned several times. Pass a plain table scan, and ``pin`` anything that is costlier
+or that can change between scans, such as a topic on a broker.
 """
 
 from collections.abc import Callable, Sequence

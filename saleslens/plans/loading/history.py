@@ -33,24 +33,32 @@ def merge_changes(changes: DataFrame, table: StoredTable) -> None:
     are read several times, so they should be pinned.
     """
     changes = _with_month(changes)
-    changed_ids = Lookup(changes.select("payment_id"), ["payment_id"])
-    replaced = pin(
-        changed_ids.join(table.read(), "semi")
-        .groupBy("payment_id", "payment_month")
-        .agg(F.bool_or(F.col("origin") != "inserted").alias("loaded"))
+    # Most changes are new payments. Finding the few corrections first, by id alone, usually leaves
+    # a lookup small enough that the stored rows need not be shuffled.
+    corrected = pin(
+        Lookup(changes.select("payment_id"), ["payment_id"])
+        .join(table.read(), "semi")
+        .groupBy("payment_id")
+        .agg(
+            F.bool_or(F.col("origin") != "inserted").alias("loaded"),
+            F.collect_set(F.struct("payment_month")).alias("months"),
+        )
     )
-    touched = replaced.select("payment_month").union(changes.select("payment_month"))
-    # As text, because a date sent in the wrong unit lies beyond the years that Python can hold.
-    as_text = touched.distinct().select(F.col("payment_month").cast("string"))
-    months = [month for (month,) in as_text.collect()]
+    months = _distinct_months(corrected.select(F.inline("months")), changes)
 
-    loaded_ids = replaced.where("loaded").select("payment_id", "loaded").distinct()
+    corrections = Lookup(corrected.drop("months"), ["payment_id"])
     origin = F.when(F.col("loaded"), "updated").otherwise("inserted").alias("origin")
-    incoming = changes.join(loaded_ids, "payment_id", "left").select(*changes.columns, origin)
-    untouched = changed_ids.join(table.read(months), "anti")
+    incoming = corrections.join(changes).select(*changes.columns, origin)
+    untouched = corrections.join(table.read(months), "anti")
     table.replace_partitions(untouched.unionByName(incoming), months)
 
 
+def _distinct_months(losing: DataFrame, gaining: DataFrame) -> list[str | None]:
+    """As text, because a date sent in the wrong unit lies beyond the years that Python can hold."""
+    months = losing.select("payment_month").union(gaining.select("payment_month")).distinct()
+    return [month for (month,) in months.select(F.col("payment_month").cast("string")).collect()]
+
+
 def _with_month(payments: DataFrame) -> DataFrame:
     return payments.withColumn("payment_month", utc_month("payment_date"))
 

@@ -29,7 +29,7 @@ def check_round_trip(messages: DataFrame, first: Topic, second: Topic) -> DataFr
     spark = messages.sparkSession
     sent, checksum = _tally(messages).first()
     first.write(messages)
-    relay = StreamRun(new_folder(spark, "progress"))
+    relay = StreamRun.one_off(spark)
     with running(relay.each_batch(first.stream(spark), "broker_check", second.write)) as query:
         query.awaitTermination()
 

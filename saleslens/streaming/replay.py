@@ -36,7 +36,7 @@ def run_for_archive(
     needed = math.ceil(Folder(spark, archive).size() / _BYTES_PER_STATE_PARTITION)
     partitions = min(settings.shuffle_partitions(spark), max(_MIN_STATE_PARTITIONS, needed))
     overrides = {settings.SHUFFLE_PARTITIONS: str(partitions), **(overrides or {})}
-    return StreamRun(new_folder(spark, "progress"), every_seconds, overrides)
+    return StreamRun.one_off(spark, every_seconds=every_seconds, overrides=overrides)
 
 
 def run_to_end(spark: SparkSession, job: StreamJob, topic: FolderTopic) -> DataFrame:

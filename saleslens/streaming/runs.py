@@ -1,5 +1,7 @@
 """Starting and stopping streaming queries."""
 
+import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from saleslens import settings
+from saleslens.workspace import new_folder
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -17,6 +20,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so two must not change them at once.
+_STARTING = threading.Lock()
+
 # Takes a micro-batch and a token that is the same whenever that batch is delivered again.
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -26,12 +32,19 @@ class StreamRun:
     """Where a query saves its progress and how often it looks for input.
 
     Without ``every_seconds`` it works through what has arrived and then ends. Started again with
-    the same ``checkpoint``, it goes on from there. ``overrides`` are Spark settings for this query.
+    the same ``checkpoint``, it goes on from there. ``overrides`` are Spark settings for this query,
+    and ``suffix`` ends its name, which must be unique among those running in a session.
     """
 
     checkpoint: str
     every_seconds: float | None = None
     overrides: Mapping[str, str] = field(default_factory=dict)
+    suffix: str = ""
+
+    @classmethod
+    def one_off(cls, spark: SparkSession, **details) -> "StreamRun":
+        """A run that starts from scratch, and can do so beside other runs of the same job."""
+        return cls(new_folder(spark, "progress"), suffix=f"_{uuid.uuid4().hex[:8]}", **details)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a writer as a named query."""
@@ -39,10 +52,8 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every_seconds * 1000:.0f} milliseconds")
-        defaults = {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK
-        # A query copies the session's settings as it starts.
-        with settings.applied(spark, {**defaults, **self.overrides}):
-            return writer.start(queryName=name, checkpointLocation=self.checkpoint)
+        with _STARTING, settings.applied(spark, {**_state_defaults(spark), **self.overrides}):
+            return writer.start(queryName=name + self.suffix, checkpointLocation=self.checkpoint)
 
     def each_batch(
         self, stream: DataFrame, name: str, handle: BatchHandler, mode: str = "append"
@@ -58,6 +69,10 @@ class StreamRun:
         return self.start(stream.sparkSession, writer, name)
 
 
+def _state_defaults(spark: SparkSession) -> Mapping[str, str]:
+    return {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop the query on leaving a ``with`` block, also after an error."""

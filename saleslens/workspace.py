@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +33,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, so that later steps can reread them."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -10,6 +10,7 @@ from saleslens.plans.intake.validation import MESSAGE_TABLES, screen_messages
 from saleslens.plans.loading.archive import land_by_day, landed_table
 from saleslens.plans.loading.daily_totals import DailyTotals
 from saleslens.plans.loading.history import history_table, load_history, merge_changes
+from saleslens.plans.loading.ledger import Ledger
 from saleslens.plans.topics.positions import IncrementalSummary
 from saleslens.sources.topics import FolderTopic
 from tests.compare import assert_rows
@@ -24,6 +25,10 @@ def day(days):
     return at(1440 * days).date()
 
 
+def die(*args):
+    raise OSError("storage is away")
+
+
 def test_rejected_messages_are_kept_byte_for_byte(spark, tmp_path):
     # Made-up bytes that are no valid UTF-8.
     junk = b"\xff\xfe{"
@@ -119,6 +124,19 @@ def test_restated_totals_equal_a_fresh_computation(spark, tmp_path):
     assert_rows(written, [(day(days), "Orvia") for days in range(3)])
 
 
+def test_totals_follow_the_payments_after_a_merge_died_halfway(spark, tmp_path, monkeypatch):
+    dying = Ledger(spark, str(tmp_path))
+    dying.load(payments_frame(spark, [on_day(0, 1)]))
+    monkeypatch.setattr(dying.payments, "replace_partitions", die)
+    with pytest.raises(OSError, match="storage is away"):
+        dying.merge(messages_frame(spark, [message(on_day(1, 1))]))
+
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.merge(messages_frame(spark, [message(on_day(1, 1)), message(on_day(2, 1))]))
+    assert_rows(ledger.payments.read().select("payment_date"), [(at(2 * 1440),)])
+    assert_rows(ledger.totals.read(), [(day(2), "Orvia", 5.0, 1)])
+
+
 def test_each_incremental_run_covers_the_messages_since_the_last(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), "topicA")
 
@@ -135,9 +153,6 @@ def test_each_incremental_run_covers_the_messages_since_the_last(spark, tmp_path
 def test_a_run_that_dies_before_saving_its_position_counts_nothing_twice(
     spark, tmp_path, monkeypatch
 ):
-    def die(*args):
-        raise OSError("storage is away")
-
     topic = FolderTopic(str(tmp_path / "topic"), "topicA")
     write_messages(tmp_path / "topic", [message(payment())] * 2)
     dying = IncrementalSummary(spark, str(tmp_path / "job"))

@@ -211,6 +211,16 @@ def test_a_lateness_limit_frees_old_state_and_keeps_old_results(kind, spark, sen
     assert all(state.numRowsTotal <= 2 for state in progress.stateOperators)
 
 
+def test_two_one_off_runs_of_a_job_can_share_a_session(spark, tmp_path):
+    write_messages(tmp_path / "live", [sold(1)])
+    messages = FolderTopic.inside(str(tmp_path), "live").stream(spark)
+    jobs = [landing.ScreenedLanding(spark, str(tmp_path / name)) for name in "ab"]
+    for query in [job.start(messages, StreamRun.one_off(spark, every_seconds=0)) for job in jobs]:
+        with running(query):
+            catch_up(query)
+    assert [job.result().count() for job in jobs] == [1, 1]
+
+
 def test_a_refund_lets_another_country_back_onto_the_board(spark, send, tmp_path):
     job = windows.WindowLeaders(spark, str(tmp_path / "job"), places=1)
     send(job, sold(1, 9.0), sold(1, 5.0, "Ys"))

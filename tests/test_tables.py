@@ -1,8 +1,6 @@
 """Stored tables and the shared folder."""
 
-from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 
@@ -78,11 +76,14 @@ def test_an_older_row_does_not_replace_a_newer_one(spark, tmp_path):
     assert_rows(table.current(), [(1, 9), (2, 5)])
 
 
-def test_pinned_rows_are_files_in_the_shared_folder(spark):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.glob("**/rdd-*/part-*"))
-    pinned = pin(spark.range(10, numPartitions=2))
-    assert len(set(shared.glob("**/rdd-*/part-*")) - before) == 2
+def test_pinned_rows_are_files_in_the_folder_that_the_session_names(spark, tmp_path):
+    usual_folder = shared_folder(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR, tmp_path.as_uri())
+    pinned = pin(session.range(10, numPartitions=2))
+    spark.sparkContext.setCheckpointDir(usual_folder)
+    assert len(list(tmp_path.glob("*/rdd-*/part-*"))) == 2
     assert pinned.count() == 10
 
 
