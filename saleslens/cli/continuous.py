@@ -4,7 +4,6 @@ from argparse import Namespace
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from saleslens.cli.options import (
     HISTORY,
@@ -48,19 +47,13 @@ _WINDOWS = (
 )
 
 
-def _wait(query: StreamingQuery, args: Namespace) -> None:
-    with running(query):
-        if args.drain:
-            catch_up(query)
-        else:
-            query.awaitTermination()
-
-
 def _follow(spark: SparkSession, args: Namespace, job: StreamJob) -> None:
     checkpoint = args.checkpoint or new_folder(spark, "progress")
-    run = StreamRun(checkpoint, 0 if args.drain else args.every)
+    run = StreamRun(checkpoint, None if args.drain else args.every)
     messages = open_topic(args, args.read_topic).stream(spark)
-    _wait(job.start(with_lateness_limit(messages, getattr(args, "forget_after", None)), run), args)
+    limited = with_lateness_limit(messages, getattr(args, "forget_after", None))
+    with running(job.start(limited, run)) as query:
+        query.awaitTermination()
     if args.export:
         job.result().write.parquet(args.export)
 
@@ -95,7 +88,13 @@ def publish_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep publishing export files as they arrive, at a set pace."""
     run = StreamRun(args.checkpoint, args.delay)
     topic = open_topic(args, args.write_topic)
-    _wait(publisher.start_publisher(spark, args.input, topic, run, args.files_per_batch), args)
+    query = publisher.start_publisher(spark, args.input, topic, run, args.files_per_batch)
+    # Draining keeps the trigger, and with it the pace.
+    with running(query):
+        if args.drain:
+            catch_up(query)
+        else:
+            query.awaitTermination()
 
 
 @command(

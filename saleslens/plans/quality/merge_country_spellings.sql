@@ -1,3 +1,4 @@
+-- DuckDB lower-cases letter by letter, so it differs on a dotted capital I and a final sigma.
 SELECT country_key,
     if(country_key IS NULL, NULL, first(spelling ORDER BY votes DESC, spelling)) AS country,
     count(spelling) AS spellings, sum(sales) AS sales, sum(orders)::BIGINT AS orders

@@ -61,10 +61,10 @@ def _client_properties(spark: SparkSession) -> Mapping[str, str]:
 
 
 def secured_broker_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send both archived topics through the broker named in the session's settings.
+    """Send both archived topics through the session's broker, or through folders if it has none.
 
-    Without ``spark.saleslens.kafka.bootstrap.servers`` folders stand in for it, and the result's
-    ``transport`` says so: such a run tests the jobs' side only, and no sign-in.
+    ``spark.saleslens.kafka.bootstrap.servers`` names the broker. The result's ``transport`` says
+    which way was taken: a run through folders tests the jobs' side only, and no sign-in.
     """
     client = _client_properties(spark)
     if servers := client.get("bootstrap.servers"):
