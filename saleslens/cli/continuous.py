@@ -101,12 +101,12 @@ def publish_stream(spark: SparkSession, args: Namespace) -> None:
     *_FOLLOWING,
     read_topic(LIVE_TOPIC),
     *_WINDOWS,
-    option("--output", "folder for the whole result; else a new one", default=None),
+    option("--output", "folder that gets the whole result at every trigger", default=None),
     option("--checkpoint", "folder in which progress is saved; else a new one", default=None),
 )
 def sliding_summary(spark: SparkSession, args: Namespace) -> None:
     """Print country sales over sliding windows at every trigger, newest window first."""
-    output = args.output or new_folder(spark, "sliding-summary")
+    output = args.output or (new_folder(spark, "sliding-summary") if args.export else None)
     job = windows.SlidingSummary(spark, output, SlidingWindows(args.window, args.slide))
     _follow(spark, args, job)
 

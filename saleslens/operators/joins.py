@@ -55,11 +55,15 @@ class Lookup:
         self.keys = list(keys)
         self.small = fits_broadcast(rows) if small is None else small
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join with ``facts`` as the left side."""
+    def join(self, facts: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+        """Join with ``facts`` as the left side.
+
+        Finding hot keys takes a pass over the facts, or over ``like`` if that is a cheaper way to
+        the same keys.
+        """
         if self.small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
-        hot_hashes = self._hot_key_hashes(facts)
+        hot_hashes = self._hot_key_hashes(facts if like is None else like)
         if not hot_hashes:
             return join_on(facts, self.rows, self.keys, how)
 

@@ -50,17 +50,16 @@ class PaymentHabits:
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add the surprises and their sum, ``score``. A field that is missing surprises nobody."""
-        rows = payments.withColumn("hour", utc_hour_of_day("payment_date"))
-        given = rows.columns
+        rows = given = payments.withColumn("hour", utc_hour_of_day("payment_date"))
         for lookup in self._lookups:
-            rows = lookup.join(rows)
+            rows = lookup.join(rows, like=given)
         surprises = {
             "amount_surprise": _if_present(["amount"], self._amount_surprise()),
             "place_surprise": _if_present(_PLACE, self._place_surprise()),
             "hour_surprise": _if_present(["hour"], _hour_surprise()),
         }
         return (
-            rows.fillna(0, [name for name in rows.columns if name not in given])
+            rows.fillna(0, [name for name in rows.columns if name not in given.columns])
             .withColumns(surprises)
             .select(*payments.columns, *surprises, sum_of(*surprises).alias("score"))
         )

@@ -18,6 +18,8 @@ from saleslens.workspace import pin
 DEFAULT_FROM = datetime(2024, 7, 15, tzinfo=UTC)
 DEFAULT_UNTIL = datetime(2024, 8, 1, tzinfo=UTC)
 
+_MAX_OFFSET = 2**63 - 1
+
 
 def offsets_for_times(messages: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """Per partition, the first offset stamped at or after each time; null if there is none."""
@@ -32,11 +34,14 @@ def offsets_for_times(messages: DataFrame, since: datetime, until: datetime) ->
 
 def messages_between(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages from each partition's ``start_offset`` up to its ``end_offset`` or its end."""
+    offset = F.col("msg_offset")
+    first, last = F.col("start_offset"), F.coalesce(F.col("end_offset") - 1, F.lit(_MAX_OFFSET))
+    # The bounds over all partitions reach the scan, so that most other messages are never read.
+    lowest, highest = offsets.where(first <= last).agg(F.min(first), F.max(last)).first()
     return (
         Lookup(offsets, ["msg_partition"])
-        .join(messages, "inner")
-        .where(F.col("msg_offset") >= F.col("start_offset"))
-        .where(F.isnull("end_offset") | (F.col("msg_offset") < F.col("end_offset")))
+        .join(messages.where(offset.between(F.lit(lowest), F.lit(highest))), "inner")
+        .where(offset.between(first, last))
         .select(*messages.columns)
     )
 

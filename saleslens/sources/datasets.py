@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.operators.row_ids import with_file_row_ids
 from saleslens.schemas import COMMIT_TYPES, FILE_LINE_TYPES, PAYMENT_TYPES, ddl
+from saleslens.sources.folders import watching
 from saleslens.sources.topics import LIVE_TOPIC, PAYMENT_TOPIC, FolderTopic
 
 # A stream works through a stored backlog in batches of at most this size.
@@ -63,6 +64,5 @@ def read_payments(spark: SparkSession, path: str, row_ids: bool = False) -> Data
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Any Parquet archive of export lines, as a stream."""
-    reader = spark.readStream.schema(ddl(FILE_LINE_TYPES))
-    reader = reader.option("maxBytesPerTrigger", _BACKLOG_BYTES_PER_BATCH)
-    return reader.parquet(path, recursiveFileLookup=True)
+    reader = watching(spark, ddl(FILE_LINE_TYPES))
+    return reader.option("maxBytesPerTrigger", _BACKLOG_BYTES_PER_BATCH).parquet(path)

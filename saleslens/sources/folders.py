@@ -1,10 +1,20 @@
-"""The few file system calls that Spark's readers and writers do not cover.
+"""Watching folders, and the few file system calls that Spark's readers and writers do not cover.
 
-They go through Hadoop, so they work on every storage that the cluster can read. None of them
-removes or overwrites anything.
+The calls go through Hadoop, so they work on every storage that the cluster can read. None of
+them removes or overwrites anything.
 """
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def watching(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader for every file that arrives anywhere under a folder.
+
+    By default Spark passes over a file that was last changed a week before the newest one, as a
+    delayed or restored file may well be.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 class Folder:

@@ -14,6 +14,7 @@ from saleslens.functions.text import plain_number
 from saleslens.operators.ordered import with_row_number
 from saleslens.schemas import FILE_LINE_TYPES, NUMBER_FIELDS, PAYMENT_FIELDS, PAYMENT_TYPES, ddl
 from saleslens.sources.delimited import SEPARATOR
+from saleslens.sources.folders import watching
 from saleslens.workspace import pin
 
 HEADER = SEPARATOR.join(PAYMENT_FIELDS)
@@ -32,8 +33,8 @@ def read_files(spark: SparkSession, path: str, check_header: bool = False) -> Da
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The payments in the files that arrive in a folder, a limited number of files at a time."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _typed(reader.csv(folder, schema=_CELLS, sep=SEPARATOR, header=True))
+    reader = watching(spark, _CELLS).option("maxFilesPerTrigger", files_per_batch)
+    return _typed(reader.csv(folder, sep=SEPARATOR, header=True))
 
 
 def is_data_line() -> Column:

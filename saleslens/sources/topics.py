@@ -10,11 +10,11 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.schemas import MESSAGE_TYPES, TOPIC_PARTITION, ddl
-from saleslens.sources.folders import Folder
+from saleslens.sources.folders import Folder, watching
 
 PAYMENT_TOPIC = "topicA"
 SUMMARY_TOPIC = "topicB"
@@ -127,10 +127,10 @@ class FolderTopic:
         return _from_offsets(reader.parquet(self.path, recursiveFileLookup=True), start)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(ddl(MESSAGE_TYPES))
+        reader = watching(spark, ddl(MESSAGE_TYPES))
         if self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.parquet(self.path)
 
     def write(self, messages: DataFrame, token: str | None = None) -> None:
         folder = Folder(messages.sparkSession, self.path)
@@ -173,7 +173,7 @@ def _from_offsets(messages: DataFrame, start: Offsets | None) -> DataFrame:
     offset = F.col("msg_offset")
     # This rough filter reaches the scan, and lets Parquet skip the files that were read before.
     for topic, offsets in start.items():
-        has_start = (F.col("topic") == topic) & F.col("msg_partition").isin(list(offsets))
+        has_start = (F.col("topic") == topic) & _in_partitions(sorted(offsets))
         messages = messages.where(~has_start | (offset >= min(offsets.values(), default=0)))
     # One row per partition, and the caller already holds all of them in memory.
     own_starts = F.broadcast(messages.sparkSession.createDataFrame(pa.Table.from_pylist(starts)))
@@ -182,3 +182,10 @@ def _from_offsets(messages: DataFrame, start: Offsets | None) -> DataFrame:
         .where(F.isnull("start") | (offset >= F.col("start")))
         .select(*MESSAGE_TYPES)
     )
+
+
+def _in_partitions(numbers: list[int]) -> Column:
+    """As a range where possible: Parquet keeps only the lowest and highest value of a column."""
+    if numbers and numbers[-1] - numbers[0] == len(numbers) - 1:
+        return F.col("msg_partition").between(numbers[0], numbers[-1])
+    return F.col("msg_partition").isin(numbers)

@@ -60,14 +60,16 @@ class UnusualAmounts(StreamJob):
     name = "unusual_amounts"
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame, min_orders: int = 5):
-        self.alerts = StoredTable(spark, path)
+        self.alerts = StoredTable(spark, f"{path}/alerts")
         records = (
             history.where(present("customer_id"))
             .groupBy("customer_id")
             .agg(F.max("amount").alias("past_max"), F.count("amount").alias("past_orders"))
             .where(F.col("past_orders") >= min_orders)
         )
-        self.records = Lookup(pin(records), ["customer_id"])
+        stored = StoredTable(spark, f"{path}/records")
+        stored.replace(records)
+        self.records = Lookup(stored.read(), ["customer_id"])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         charges = decode_payments(messages, NUMBER_FIELDS, keep=POSITION)

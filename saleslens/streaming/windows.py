@@ -46,7 +46,7 @@ def message_window_totals(
 
 
 class SlidingSummary(StreamJob):
-    """Store all windows' totals, newest first, at every trigger and print the first rows.
+    """Print the newest windows' totals at every trigger; given a ``path``, store all of them too.
 
     The whole result is emitted each time, so late messages always count and the lateness limit
     frees no state. That suits a console; for a job that never ends, use ``ClosedWindows``.
@@ -57,11 +57,11 @@ class SlidingSummary(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: str | None = None,
         windows: SlidingWindows = TEN_MINUTE_WINDOWS,
         printed_rows: int = 10,
     ):
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path) if path else None
         self.windows = windows
         self.printed_rows = printed_rows
 
@@ -73,10 +73,13 @@ class SlidingSummary(StreamJob):
     def _emit(self, totals: DataFrame, token: str) -> None:
         with cached(totals):
             in_order = totals.orderBy(_newest_first())
-            self.table.replace(in_order)
+            if self.table:
+                self.table.replace(in_order)
             print_rows(_as_text(in_order), self.printed_rows)
 
     def result(self) -> DataFrame:
+        if not self.table:
+            raise ValueError("the summary is only printed: no folder was given to store it in")
         return _as_text(with_row_number(self.table.read(), [], _newest_first()), "row_no")
 
 

@@ -160,14 +160,19 @@ def test_every_continuous_job_stores_rows(name, inputs, tmp_path_factory, side_b
         write_messages(folder / "topics" / "live", [])
         burst = [message(payment(number), 60 * (number // 4), key="1") for number in range(1, 5)]
         write_messages(folder / "topics" / "topicA", burst)
-        line = f"{line} --output OUT/result {FURTHER_OPTIONS.get(name, '')}"
+        line = f"{line} --output OUT/table --export OUT/result {FURTHER_OPTIONS.get(name, '')}"
         run_command(spark, line, inputs, folder)
-        files = (folder / "out" / "result").rglob("part-*.parquet")
-        return spark.read.parquet(*map(str, files)).selectExpr("1")
+        return spark.read.parquet(str(folder / "out" / "result"))
 
     assert len(side_by_side(stored_rows)) > 0
 
 
+def test_the_sliding_summary_needs_no_folders(run, capsys):
+    run("sliding-summary TOPICS --read-topic live --drain")
+    _, *rows = printed_rows(capsys.readouterr().out)
+    assert [row[1] for row in rows] == ["7.00", "7.00", "5.00", "5.00"]
+
+
 def test_a_drained_job_can_export_its_result(run, spark, tmp_path):
     folders = "--output OUT/table --checkpoint OUT/progress --export OUT/plain"
     run(f"sliding-totals TOPICS --read-topic live --forget-after 30 --drain {folders}")

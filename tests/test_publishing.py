@@ -1,5 +1,6 @@
 """Publishing payments as messages, at once and as files arrive."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -70,6 +71,17 @@ def test_the_publisher_keeps_its_pace(spark, inbox, tmp_path):
     assert (moments[2] - moments[0]).total_seconds() >= 1.5
 
 
+def test_a_file_that_arrives_with_an_old_date_is_published(spark, inbox, tmp_path):
+    topic = FolderTopic.inside(str(tmp_path), "live")
+    run = StreamRun(str(tmp_path / "progress"))
+    deliver(inbox, 1)
+    start_publisher(spark, str(inbox), topic, run).awaitTermination()
+    deliver(inbox, 2)
+    os.utime(inbox / "2.csv", (1, 1))
+    start_publisher(spark, str(inbox), topic, run).awaitTermination()
+    assert_rows(topic.read(spark).select("msg_key"), [(b"1",), (b"2",)])
+
+
 def test_a_crash_right_after_publishing_repeats_nothing(spark, inbox, tmp_path):
     class Crashing(FolderTopic):
         def write(self, messages, token=None):

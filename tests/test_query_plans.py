@@ -43,7 +43,12 @@ def test_publishing_needs_no_shuffle(spark, data_dir, plan_of):
 
 def test_saved_offsets_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(datasets.payment_topic(data_dir).read(spark, start={"topicA": {0: 70, 1: 90}}))
-    assert "GreaterThanOrEqual(msg_offset,70)" in plan
+    assert "GreaterThanOrEqual(msg_offset,70)" in plan and "GreaterThan(msg_partition,1)" in plan
+
+
+def test_a_replay_reads_payloads_between_two_offsets_only(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["replay_time_range"](spark, data_dir))
+    assert "GreaterThanOrEqual(msg_offset," in plan and "LessThanOrEqual(msg_offset," in plan
 
 
 def test_the_largest_payments_are_found_without_a_shuffle(spark, data_dir, plan_of):
