@@ -21,6 +21,9 @@ from saleslens.operators.row_ids import ROW_ID
 SLICE = "_slice"
 MAX_SLICES = 16_384
 
+# Shuffling by a hash suits any group. A window would not accept a shuffle by a float column.
+_SLICE_HASH = "_slice_hash"
+
 # One task sorts a table of fewer slices than this sooner than the table could be cut.
 _MIN_SLICES = 10
 
@@ -62,8 +65,8 @@ class Slices:
 
     @property
     def piece(self) -> list[str]:
-        """The columns to partition a window by."""
-        return [*self.group, SLICE] if self.has_cuts else self.group
+        """The columns to partition a window by, once the rows have been ``spread``."""
+        return [_SLICE_HASH, *self.group, SLICE] if self.has_cuts else self.group
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises with the order in a hot group and is else 0."""
@@ -90,9 +93,10 @@ class Slices:
 
         Copies compress to almost nothing, so Spark must not merge the tasks again by their size.
         """
-        if self.has_cuts:
-            return sliced.repartition(settings.shuffle_partitions(sliced.sparkSession), *self.piece)
-        return sliced.repartition(*self.group) if self.group else sliced
+        if not self.has_cuts:
+            return sliced.repartition(*self.group) if self.group else sliced
+        hashed = sliced.withColumn(_SLICE_HASH, F.xxhash64(*self.group, SLICE))
+        return hashed.repartition(settings.shuffle_partitions(sliced.sparkSession), _SLICE_HASH)
 
     def is_cut(self, within: Sequence[str]) -> Column:
         """Whether a cut may pass through the rows that share these leading columns with a row."""

@@ -72,6 +72,12 @@ def test_payments_are_shuffled_once_and_by_slice(name, spark, data_dir, plan_of,
     assert len(shuffles) == 1 and "_slice" in shuffles[0]
 
 
+def test_a_hot_group_with_a_float_key_is_shuffled_once(spark, awkward_dir, plan_of, at_scale):
+    plan = plan_of(QUERIES["double_charge_candidates"](spark, awkward_dir))
+    shuffles = re.findall(r"\) Exchange\nInput .*payment_id.*\nArguments: (.*)", plan)
+    assert len(shuffles) == 1 and "_slice" in shuffles[0]
+
+
 @pytest.mark.parametrize("name", ["customer_location_history", "customer_running_spend"])
 def test_without_a_hot_group_only_plain_windows_run(name, spark, data_dir, plan_of):
     steps = operators(plan_of(QUERIES[name](spark, data_dir)))
