@@ -254,6 +254,7 @@ def test_a_late_message_joins_two_sessions(spark, send, tmp_path):
 
 def test_a_late_message_shortens_a_silence(spark, send, tmp_path):
     job = sessions.CountrySilences(spark, str(tmp_path / "job"))
+    # The made-up unreadable message has no country, but it moves the topic's clock.
     send(job, sold(0), sold(100), message("junk", 131))
     assert_rows(job.result(), [("Ur", at(0), at(100)), ("Ur", at(100), None)])
     send(job, sold(30), sold(101))

@@ -1,4 +1,4 @@
-"""The country summary as each of its outlets shows it."""
+"""The country summary as each of its outlets shows it. The unreadable messages are made up."""
 
 import math
 
