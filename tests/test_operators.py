@@ -16,6 +16,7 @@ from saleslens.operators.joins import Lookup, fits_broadcast, join_on
 from saleslens.operators.ordered import Running, with_rank, with_row_number, with_running
 from saleslens.operators.picking import first_per_group, last_per_group, top_per_group, top_rows
 from saleslens.operators.quantiles import exact_quantiles, value_counts
+from saleslens.operators.repeats import first_sightings
 from saleslens.operators.row_ids import select_with_row_ids
 from saleslens.operators.series import fill_missing_days
 from saleslens.operators.sessions import activity_spans, merge_spans
@@ -155,6 +156,14 @@ def test_top_rows_are_numbered(rows):
     assert rows_of(top_rows(rows.select("id"), [F.desc("id")], 2)) == [(1, 399), (2, 398)]
 
 
+def test_one_row_is_kept_for_each_key_even_if_null_or_nested(rows):
+    keyed = rows.select("team", F.struct("score").alias("result"))
+    assert_rows(
+        first_sightings(keyed, ["team", "result"]).select("team", "result.score"),
+        rows_of(rows.select("team", "score").distinct()),
+    )
+
+
 def test_missing_days_are_filled_only_between_the_first_and_the_last(spark):
     days = [date(2024, 2, 28), date(2024, 3, 1), date(2024, 5, 5)]
     daily = pa.table({"team": [None, None, "a"], "day": days, "sales": [1.0, None, 3.0]})
