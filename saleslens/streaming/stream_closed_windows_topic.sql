@@ -1,19 +1,22 @@
-WITH batched AS (
-    SELECT msg_partition, msg_offset, msg_timestamp,
-        6 * (msg_offset::HUGEINT - min(msg_offset) OVER part)
-            // (max(msg_offset) OVER part - min(msg_offset) OVER part + 1) AS batch
+-- Plain aggregates only: with window functions here, DuckDB's result varied from run to run.
+WITH bounds AS (
+    SELECT msg_partition, min(msg_offset)::HUGEINT AS lowest, max(msg_offset) AS highest
     FROM live_messages
-    WINDOW part AS (PARTITION BY msg_partition)
-), marked AS (
-    -- A message is too late for the windows that the batch before its own has closed.
-    SELECT msg_partition, msg_offset,
-        max(msg_timestamp) OVER (
-            ORDER BY batch::INT RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING
-        ) - INTERVAL 10 MINUTE AS closed_before,
-        max(msg_timestamp) OVER () - INTERVAL 10 MINUTE AS closed_at_last
+    GROUP BY msg_partition
+), batched AS (
+    SELECT *, 6 * (msg_offset - lowest) // (highest - lowest + 1) AS batch
+    FROM windowed_live_payments JOIN bounds USING (msg_partition)
+), watermarks AS (
+    SELECT batch AS after_batch, max(msg_timestamp) - INTERVAL 10 MINUTE AS watermark
     FROM batched
+    GROUP BY batch
+), closings AS (
+    -- A window closes with the batch that follows the first one to move the watermark past it.
+    SELECT window_end, min(after_batch) + 1 AS last_batch
+    FROM batched JOIN watermarks ON watermark >= window_end
+    GROUP BY window_end
 )
 SELECT window_start, window_end, country, sum(amount) AS sales, count(amount) AS orders
-FROM windowed_live_payments JOIN marked USING (msg_partition, msg_offset)
-WHERE window_end <= closed_at_last AND coalesce(window_end > closed_before, true)
+FROM batched JOIN closings USING (window_end)
+WHERE batch <= last_batch
 GROUP BY ALL
