@@ -1,4 +1,4 @@
-"""Reading bytes as text and text as numbers, and normalising names."""
+"""Reading bytes as text and text as numbers and times, and normalising names."""
 
 import unicodedata
 
@@ -13,6 +13,12 @@ _NUMBER_PATTERNS = {
     "float": r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z",
 }
 
+# The parts of an ISO 8601 time.
+_DATE = r"(?:[0-9]{4}|[+-][0-9]{4,6})-[0-9]{2}-[0-9]{2}"
+_MINUTE = _DATE + r"[T ][0-9]{2}:[0-9]{2}"
+_SECOND = _MINUTE + r":[0-9]{2}(?:[.][0-9]+)?"
+_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+
 
 def utf8_text(name: str) -> Column:
     """A binary column as text under the same name. Invalid bytes read as U+FFFD."""
@@ -28,6 +34,27 @@ def plain_number(text: ColumnOrName, kind: str) -> Column:
     return F.when(text.rlike(_NUMBER_PATTERNS[kind]), text.try_cast(kind))
 
 
+def iso_time(text: ColumnOrName) -> Column:
+    """The instant that ISO 8601 text spells, or null. Without a zone it is in UTC.
+
+    A date may be followed by a "T" or a space, a time with optional seconds and fraction, and an
+    optional zone. A bare cast would take far more, and read it in the session's zone.
+    """
+    text = as_column(text)
+
+    def has_form(pattern: str) -> Column:
+        return text.rlike(rf"\A{pattern}\z")
+
+    in_full = (
+        F.when(has_form(_SECOND + _ZONE), text)
+        .when(has_form(_SECOND), F.concat(text, F.lit("Z")))
+        .when(has_form(_MINUTE + _ZONE), F.regexp_replace(text, _MINUTE, "$0:00"))
+        .when(has_form(_MINUTE), F.concat(text, F.lit(":00Z")))
+        .when(has_form(_DATE), F.concat(text, F.lit("T00:00:00Z")))
+    )
+    return in_full.try_cast("timestamp")
+
+
 def spelling_key(name: ColumnOrName) -> Column:
     """The name in composed Unicode and lower case, with single spaces and none at its ends.
 

@@ -5,19 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.functions.calendar import SECOND_MICROS
 from saleslens.functions.columns import unpack_once
-from saleslens.functions.text import utf8_text
+from saleslens.functions.text import iso_time, utf8_text
 from saleslens.schemas import PAYMENT_FIELDS, PAYMENT_TYPES, ddl
 
-# ISO 8601 with a "T" or a space, an optional fraction and an optional zone.
-_TIMESTAMP_FORMAT = "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX][X]]"
+# The microseconds of a timestamp must fit 64 bits.
+_MAX_EPOCH_SECONDS = 2**63 // SECOND_MICROS
+
+# The inside of a JSON string, or a JSON number.
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 _FLAWED = "_flawed"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "timeZone": "UTC",
-    "timestampFormat": _TIMESTAMP_FORMAT,
     "columnNameOfCorruptRecord": _FLAWED,
 }
 
@@ -29,7 +31,7 @@ FAIL_ON_MALFORMED = {"mode": "FAILFAST"}
 
 
 def parse_json(text: Column, schema: str, options: Mapping[str, str] | None = None) -> Column:
-    """``from_json`` without Spark's extensions of JSON, and with UTC as the default zone."""
+    """``from_json`` without Spark's extensions of JSON."""
     return F.from_json(text, schema, {**_STRICT_JSON, **(options or {})})
 
 
@@ -44,10 +46,32 @@ def decode_json(
     No message is dropped. One that is no JSON object reads as all nulls, and a missing or
     ill-typed value nulls its own field only. Of a repeated key the last value counts.
     """
-    text = F.col("msg_value").cast("string")
-    parsed = parse_json(text, ddl({**types, _FLAWED: "string"}), options)
-    rows = messages.select(*keep, unpack_once(parsed))
-    return _honour_last_values(rows, types, options).select(*keep, *types)
+    read_as = {name: "string" if kind == "timestamp" else kind for name, kind in types.items()}
+    parsed = parse_json(F.col("_json"), ddl({**read_as, _FLAWED: "string"}), options)
+    texts = messages.select(*keep, F.col("msg_value").cast("string").alias("_json"))
+    rows = _honour_last_values(texts.select("*", unpack_once(parsed)), read_as, options)
+    finishers = {"timestamp": _instant, "string": _as_written}
+    fields = [finishers.get(kind, F.col)(name).alias(name) for name, kind in types.items()]
+    return rows.select(*keep, unpack_once(F.struct(fields)))
+
+
+def _instant(name: str) -> Column:
+    """ISO 8601 text, or epoch seconds. Digits are parsed again to rule out quoted ones."""
+    seconds = F.col(name).try_cast("bigint")
+    is_number = parse_json(F.col("_json"), ddl({name: "bigint"}))[name] == seconds
+    in_range = seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+    epoch = F.when(in_range, F.when(is_number, F.timestamp_seconds(seconds)))
+    return F.coalesce(iso_time(name), epoch)
+
+
+def _as_written(name: str) -> Column:
+    """A text field. Spark respells a number there, so it is parsed again with numbers in quotes."""
+    quoted = F.regexp_replace("_json", _STRING_OR_NUMBER, '"$1$2"')
+    # Digits, the minus sign and the quote around an overflowing number all sort before the colon.
+    may_be_number = F.col(name).between('"', ":")
+    return F.when(may_be_number, parse_json(quoted, ddl({name: "string"}))[name]).otherwise(
+        F.col(name)
+    )
 
 
 def _honour_last_values(

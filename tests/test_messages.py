@@ -48,6 +48,20 @@ DECODED = [
     ),
     (b'{"payment_date": 1719835200}', {"payment_date": NOON}),
     (b'{"payment_date": "12:00:00"}', {}),
+    (b'{"payment_date": "2024-07-01T14:00+02:00"}', {"payment_date": NOON}),
+    (b'{"payment_date": "2024-07-01 12:00"}', {"payment_date": NOON}),
+    (b'{"payment_date": "2024-07-01T13:00:00.0000000001+01"}', {"payment_date": NOON}),
+    (b'{"payment_date": "2024-07-01"}', {"payment_date": NOON.replace(hour=0)}),
+    (b'{"payment_date": "2024-07-0112:00:00"}', {}),
+    (b'{"payment_date": "2024-07-01T 12:00:00"}', {}),
+    (b'{"payment_date": "2024-07-01T12:00:00ZZ"}', {}),
+    (b'{"payment_date": 1719835200000000}', {}),
+    (b'{"payment_date": "1719835200"}', {}),
+    (b'{"payment_date": 1719835200.0}', {}),
+    (b'{"payment_date": 1719835200, "payment_date": [1]}', {}),
+    (b'{"city": 1.50, "country": -1e400}', {"city": "1.50", "country": "-1e400"}),
+    (b'{"city": 0.12345678901234567890123}', {"city": "0.12345678901234567890123"}),
+    (b'{"city": "1.50 \\"2\\" \\\\", "a": {"city": 3.0}} 4', {"city": '1.50 "2" \\'}),
     (b'{"payment_date": "2024-02-30T12:00:00"}', {}),
     (b'{"city": 5, "district": {"a": [1, 2]}}', {"city": "5", "district": '{"a":[1,2]}'}),
     (b'{"country": "U\xffr \\u00e9"}', {"country": "U�r é"}),
