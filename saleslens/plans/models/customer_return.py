@@ -2,6 +2,9 @@
 
 The model learns from a rehearsal one horizon before the cutoff: what was known about each customer
 then, and whether they came back by the cutoff. Nothing from the cutoff on reaches it.
+
+It is a logistic regression at every size. A fixed prior keeps it defined when the rehearsal has
+few customers, only one outcome or none, and fades as they grow in number.
 """
 
 from dataclasses import dataclass
@@ -19,8 +22,16 @@ from saleslens.plans.models.forecast import DEFAULT_CUTOFF, HORIZON_DAYS
 from saleslens.sources import datasets
 from saleslens.workspace import pin
 
-# With fewer examples of either outcome there is nothing to learn from.
-_MIN_EXAMPLES = 10
+# The prior: imagined customers as past records, recent records, idle days, known days, and the
+# chance that they return. Each weighs as much as one real customer.
+_PRIOR_CUSTOMERS = (
+    (1, 0, 90, 90, 0.15),
+    (1, 1, 7, 7, 0.5),
+    (3, 0, 45, 120, 0.3),
+    (4, 1, 14, 120, 0.6),
+    (12, 0, 60, 120, 0.15),
+    (12, 3, 5, 120, 0.9),
+)
 
 
 @dataclass(frozen=True)
@@ -43,14 +54,11 @@ def return_probabilities(payments: DataFrame, cutoff: date, days: int = HORIZON_
     snapshots = pin(_snapshots(payments, cutoff, days)).withColumn("features", _features())
     rehearsal, current = snapshots.where("rehearsal"), snapshots.where(~F.col("rehearsal"))
 
-    examples = rehearsal.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
-    if min(examples) < _MIN_EXAMPLES:
-        scored, chance = current, _rule_of_thumb()
-    else:
-        learner = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-        model = learner.fit(rehearsal.select("features", _label()))
-        scored, chance = model.transform(current), vector_to_array("probability")[1]
-    return scored.select("customer_id", "past_records", "returned", chance.alias("probability"))
+    examples = rehearsal.select("features", _label(), F.lit(1.0).alias("weight"))
+    learner = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4)
+    model = learner.fit(examples.union(_prior_examples(payments.sparkSession)))
+    chance = vector_to_array("probability")[1].alias("probability")
+    return model.transform(current).select("customer_id", "past_records", "returned", chance)
 
 
 def _snapshots(payments: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -90,9 +98,14 @@ def _label() -> Column:
     return F.col("returned").cast("double").alias("label")
 
 
-def _rule_of_thumb() -> Column:
-    """The chance of at least one payment if they keep coming at about their recent rate."""
-    return 1 - F.exp(-(F.col("recent_records") + 0.25))
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    """Each imagined customer with both outcomes, weighted by their chances."""
+    rows = F.array([F.struct(*map(F.lit, customer)) for customer in _PRIOR_CUSTOMERS])
+    names = ("past_records", "recent_records", "idle_days", "known_days", "chance")
+    customers = spark.range(1, numPartitions=1).select(F.inline(rows)).toDF(*names)
+    weight = F.when(F.col("returned"), F.col("chance")).otherwise(1 - F.col("chance"))
+    both_ways = customers.withColumn("returned", F.explode(F.lit([True, False])))
+    return both_ways.select(_features(), _label(), weight)
 
 
 def measure_quality(predictions: DataFrame) -> Quality | None:

@@ -5,6 +5,7 @@ that weekday, and its mean amount. Small countries have too few payments for the
 are pulled towards those of all countries. The fit is a few aggregations over daily totals.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,10 +27,18 @@ MIN_TRAINING_DAYS = 28
 _WEEKLY_DECAY = 0.8
 # The all-country weekday pattern and mean amount weigh as much as this many of a country's orders.
 _PRIOR_ORDERS = 200
-# A day's mean amount is limited to this multiple of the usual one, so one typo cannot skew the fit.
-_AMOUNT_LIMIT = 20
-# A day's orders are limited to this multiple of what the country exceeds on one day in ten.
-_SPIKE_LIMIT = 2
+
+
+@dataclass(frozen=True)
+class DayLimits:
+    """How far one training day can pull the fit. No day is left out.
+
+    Its mean amount counts up to ``amount`` times the usual one, so one typo cannot skew the fit.
+    Its orders count up to ``orders`` times what the country exceeds on one day in ten.
+    """
+
+    amount: float = 20
+    orders: float = 2
 
 
 def daily_country_sales(payments: DataFrame) -> DataFrame:
@@ -37,9 +46,9 @@ def daily_country_sales(payments: DataFrame) -> DataFrame:
     return pin(daily_sales(payments.where(present("country") & finite_amount())))
 
 
-def fit(daily: DataFrame, cutoff: date) -> DataFrame:
+def fit(daily: DataFrame, cutoff: date, limits: DayLimits = DayLimits()) -> DataFrame:
     """Per country with enough days before the cutoff, its sales ``by_weekday``, Monday first."""
-    past = _without_spikes(daily.where(F.col("payment_day") < cutoff))
+    past = _without_spikes(daily.where(F.col("payment_day") < cutoff), limits)
     weekday_orders = [
         F.sum(F.when(F.weekday("payment_day") == day, F.col("orders")).otherwise(0))
         for day in range(7)
@@ -49,7 +58,7 @@ def fit(daily: DataFrame, cutoff: date) -> DataFrame:
         *(F.zeroifnull(orders / F.sum("orders")) for orders in weekday_orders),
     ).first()
 
-    weekly_sales = 7 * _recent_orders_per_day(cutoff) * _mean_amount(usual_amount)
+    weekly_sales = 7 * _recent_orders_per_day(cutoff) * _mean_amount(usual_amount, limits)
     shares = F.array(*map(_per_order, weekday_orders, usual_shares))
     by_weekday = F.transform("shares", lambda share: share * F.col("weekly_sales"))
     return (
@@ -60,9 +69,9 @@ def fit(daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _without_spikes(daily: DataFrame) -> DataFrame:
+def _without_spikes(daily: DataFrame, limits: DayLimits) -> DataFrame:
     """Scale down days with far more orders than usual: a sale or a double load does not recur."""
-    limit = _SPIKE_LIMIT * F.percentile("orders", 0.9).over(Window.partitionBy("country"))
+    limit = limits.orders * F.percentile("orders", 0.9).over(Window.partitionBy("country"))
     weighted = daily.withColumn("weight", F.least(limit / F.col("orders"), F.lit(1)))
     return weighted.withColumns({n: F.col(n) * F.col("weight") for n in ("orders", "sales")})
 
@@ -81,8 +90,8 @@ def _recent_orders_per_day(cutoff: date) -> Column:
     return weighted_orders / weighted_days
 
 
-def _mean_amount(usual_amount: float) -> Column:
-    limit = F.col("orders") * (_AMOUNT_LIMIT * usual_amount)
+def _mean_amount(usual_amount: float, limits: DayLimits) -> Column:
+    limit = F.col("orders") * (limits.amount * usual_amount)
     limited_sales = F.sum(F.greatest(-limit, F.least(limit, "sales")))
     return F.greatest(_per_order(limited_sales, usual_amount), F.lit(0))
 
@@ -92,11 +101,13 @@ def _per_order(total: Column, prior: float) -> Column:
     return (total + _PRIOR_ORDERS * prior) / (F.sum("orders") + _PRIOR_ORDERS)
 
 
-def forecast(daily: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast(
+    daily: DataFrame, cutoff: date, days: int = HORIZON_DAYS, limits: DayLimits = DayLimits()
+) -> DataFrame:
     """Forecast and actual sales per country for the days from the cutoff on."""
     horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1)))
     return (
-        fit(daily, cutoff)
+        fit(daily, cutoff, limits)
         .withColumn("payment_day", F.explode(horizon))
         .join(daily, ["country", "payment_day"], "left")
         .select(

@@ -150,6 +150,27 @@ def test_return_predictions_are_accurate_and_report_it(spark, data_dir):
     assert quality.squared_error == pytest.approx(error)
 
 
+@pytest.mark.parametrize("days_before", [[5], [40], [40, 5]], ids=["none", "left", "returned"])
+def test_the_return_model_is_defined_with_one_outcome_or_none(spark, days_before):
+    cutoff = datetime.combine(CUTOFF, time(), UTC)
+
+    def chance(customers):
+        rows = [
+            payment(customer_id=customer, payment_date=cutoff - timedelta(days))
+            for customer in range(customers)
+            for days in days_before
+        ]
+        found = customer_return.return_probabilities(payments_frame(spark, rows), CUTOFF)
+        return found.first().probability
+
+    few, more = chance(1), chance(50)
+    assert 0.05 < few < 0.95 and 0 < more < 1
+    if days_before == [5]:
+        assert more == pytest.approx(few)
+    else:
+        assert (more > few) == (days_before == [40, 5])
+
+
 def test_return_predictions_do_not_see_the_future(spark, folder):
     history = datasets.history(spark, folder)
     knowing, blind = (
