@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslens.operators.joins import attach
-from saleslens.operators.row_ids import ROW_ID, select_with_row_ids
+from saleslens.operators.picking import first_per_group
+from saleslens.workspace import pin
 
 # The chance that a group's shortlist is too short is below e to the minus this.
 _SAFETY = 60
@@ -16,23 +17,38 @@ _SAFETY = 60
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows of each group, or all it has, uniformly and without replacement.
 
-    Adds ``draw_no`` and ``weight``, the number of rows that a drawn row stands for. Every row gets
-    a ticket by hashing, and the lowest tickets win. The group's size says how low a winning ticket
-    must be, so only a shortlist is shuffled and sorted (Meng, "Scalable Simple Random Sampling and
-    Stratified Sampling", 2013).
+    Adds ``draw_no`` and ``weight``, the number of rows that a drawn row stands for. The sample
+    depends on the seed and the rows' values alone, not on their order or their files.
+
+    Every row waits a random time, and the first to finish win. Of m equal rows the next finishes m
+    times as fast as one would, so copies are separate candidates without being listed. The group's
+    size says how early a winner must be, so only a shortlist is sorted (Meng, "Scalable Simple
+    Random Sampling and Stratified Sampling", 2013). Only hashes and drawn rows are shuffled.
     """
-    columns = [name for name in rows.columns if name != ROW_ID]
-    rows = select_with_row_ids(rows, *columns)
+    values = [part for name in rows.columns for part in (F.isnull(name), name)]
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed).cast("bigint"), *values))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_size"))
+    kinds = hashed.groupBy(*keys, "_hash").agg(F.count("*").alias("_copies"))
 
     group_size = F.col("_group_size")
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), ROW_ID, *columns), 1)
     shortlist = size + _SAFETY + math.sqrt(_SAFETY**2 + 2 * _SAFETY * size)
-    draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy(ticket)).cast("bigint")
-    weight = group_size / F.least(group_size, F.lit(size))
-    return (
-        attach(rows, sizes, keys)
-        .where(ticket / 2.0**63 * group_size <= shortlist)
-        .select(*columns, draw_no.alias("draw_no"), weight.alias("weight"))
+    in_turn = Window.partitionBy(*keys, "_hash").orderBy("_copy")
+    draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy("_time", "_hash"))
+    drawn = pin(
+        attach(kinds, sizes, keys)
+        .where(-F.expm1(-_wait(F.lit(0))) * group_size <= shortlist)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
+        .withColumn("_time", F.sum(_wait(F.col("_copy"))).over(in_turn))
+        .select("_hash", draw_no.cast("bigint").alias("draw_no"), group_size)
         .where(F.col("draw_no") <= size)
     )
+    winners = attach(hashed, drawn.select("_hash").distinct(), ["_hash"], "semi")
+    weight = (group_size / F.least(group_size, F.lit(size))).alias("weight")
+    distinct = first_per_group(winners, ["_hash"], rows.columns)
+    return distinct.join(drawn, "_hash").select(*rows.columns, "draw_no", weight)
+
+
+def _wait(finished: Column) -> Column:
+    """The time until the next of a row's copies finishes, when that many already have."""
+    bits = F.shiftrightunsigned(F.xxhash64("_hash", finished.cast("bigint")), 11)
+    return -F.log1p(-bits / 2.0**53) / (F.col("_copies") - finished)

@@ -41,4 +41,4 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_payments_by_country(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a repeatable audit sample of up to 100 payments per country from the history."""
-    return audit_sample(datasets.history(spark, data_dir, row_ids=True), seed=seed)
+    return audit_sample(datasets.history(spark, data_dir), seed=seed)

@@ -9,7 +9,7 @@ import pytest
 
 from saleslens.plans.estimates import customers, payments
 from tests.compare import assert_rows, rows_of, select
-from tests.samples import payment, payments_frame
+from tests.samples import payment, payments_frame, write_tables
 
 
 def close_to(count):
@@ -116,6 +116,18 @@ def test_copies_are_separate_candidates(spark):
     assert 30 <= drawn.where("payment_id = 0").count() <= 70
 
 
+def test_a_sample_depends_on_neither_the_order_nor_the_files_of_the_rows(spark, tmp_path):
+    rows = [payment(number % 300, city=None) for number in range(900)] + [payment(district=None)]
+    one = write_tables(tmp_path / "one", payment_history=rows)
+    other = tmp_path / "other"
+    reordered = payments_frame(spark, rows[::-1]).repartition(5)
+    reordered.write.parquet(str(other / "payment_history.parquet"))
+    assert_rows(
+        payments.sample_payments_by_country(spark, one),
+        rows_of(payments.sample_payments_by_country(spark, str(other))),
+    )
+
+
 def test_the_seed_decides_the_sample(spark, awkward_dir):
     first, again, other = (
         sorted(map(str, rows_of(payments.sample_payments_by_country(spark, awkward_dir, seed))))
