@@ -4,6 +4,10 @@ An id must come out the same whenever its row is computed again, after a lost ex
 second pass. That rules out ``rand()`` and an unsaved ``monotonically_increasing_id()``.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +26,25 @@ def select_with_row_ids(rows: DataFrame, *columns: str) -> DataFrame:
     if ROW_ID in rows.columns:
         return rows.select(*columns, ROW_ID)
     return pin(rows.select(*columns, F.monotonically_increasing_id().alias(ROW_ID)))
+
+
+def with_place_in_split(file_rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that come straight from files, from 1 in each piece that Spark cut a file into.
+
+    Only Parquet has such a column of its own, and a stream may not use a window or a row counter.
+    So the Arrow batches are counted as they pass, which needs no shuffle.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, last_place = 0, 0
+        for batch in filter(len, batches):
+            splits, rows = batch[name].to_numpy(), np.arange(len(batch))
+            firsts = np.where(np.diff(splits, prepend=last_split) != 0, rows, -last_place)
+            places = rows - np.maximum.accumulate(firsts) + 1
+            last_split, last_place = splits[-1], places[-1]
+            yield batch.drop_columns(name).append_column(name, pa.array(places))
+
+    marked = file_rows.withColumn(
+        name, F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    )
+    return marked.mapInArrow(number, marked.schema)

@@ -17,7 +17,7 @@ from saleslens.schemas import (
 )
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
-from saleslens.sources.payment_files import HEADER, is_data_line, parse_lines
+from saleslens.sources.payment_files import HEADER_PATTERN, is_data_line, parse_lines
 from saleslens.sources.routed import RoutedTables
 from saleslens.workspace import new_folder, pin
 
@@ -31,12 +31,17 @@ FILE_TABLES = RoutedTables(
     {
         "payments": {"file_name": "string", "line_no": "bigint", **EXPORTED_PAYMENT_TYPES},
         "quarantine": FILE_LINE_TYPES,
+        "verdicts": {
+            "file_name": "string",
+            "header_ok": "boolean",
+            "data_lines": "bigint",
+            "bad_lines": "bigint",
+            "first_bad_line": "bigint",
+            "accepted": "boolean",
+        },
     }
 )
 
-# An optional byte-order mark, then the field names in either ASCII case.
-_HEADER_PATTERN = rf"(?i)\A\x{{FEFF}}?\Q{HEADER}\E\z"
-
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Decode the messages and add a ``verdict``, and ``missing_fields`` for incomplete ones."""
@@ -66,7 +71,7 @@ def judge_files(lines: DataFrame) -> DataFrame:
 
     The header matters because cells are read by position: swapped columns would load unnoticed.
     """
-    is_good_header = (F.col("line_no") == 1) & F.col("line_text").rlike(_HEADER_PATTERN)
+    is_good_header = (F.col("line_no") == 1) & F.col("line_text").rlike(HEADER_PATTERN)
     is_bad = is_data_line() & (F.col("ragged") | ~present(*REQUIRED_FIELDS))
     return (
         parse_lines(lines)
@@ -83,7 +88,7 @@ def judge_files(lines: DataFrame) -> DataFrame:
 
 
 def screen_files(lines: DataFrame, path: str) -> DataFrame:
-    """Write each file to one of the ``FILE_TABLES`` in a new folder, and return the verdicts.
+    """Write each file and its verdict to the ``FILE_TABLES`` in a new folder; return the verdicts.
 
     An accepted file gives a payment per data line. A rejected one is kept whole, line by line.
     """
@@ -95,7 +100,8 @@ def screen_files(lines: DataFrame, path: str) -> DataFrame:
         .where(is_data_line() | ~accepted)
         .withColumn("destination", F.when(accepted, "payments").otherwise("quarantine"))
     )
-    FILE_TABLES.write(parse_lines(routed), path)
+    listed = verdicts.withColumn("destination", F.lit("verdicts"))
+    FILE_TABLES.write(parse_lines(routed).unionByName(listed, allowMissingColumns=True), path)
     return verdicts
 
 

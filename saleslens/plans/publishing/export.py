@@ -7,22 +7,27 @@ from saleslens import settings
 from saleslens.operators.row_ids import ROW_ID, select_with_row_ids
 from saleslens.schemas import PAYMENT_FIELDS, PAYMENT_TYPES, ddl
 from saleslens.sources import datasets
-from saleslens.sources.delimited import MAX_ORDERED_FILES, read_numbered, write_delimited
+from saleslens.sources.delimited import read_numbered, write_delimited
 from saleslens.workspace import new_folder
 
+# Spark pads file numbers to five digits, so only this many at a time have names that sort.
+FILES_PER_FOLDER = 100_000
+
 
 def export_sorted(payments: DataFrame, folder: str, files: int | None = None) -> None:
     """Write the payments, largest amount first, as ``files`` files of similar size.
 
-    The default is one file per shuffle partition. Fails if the folder exists.
+    The default is one file per shuffle partition. More than ``FILES_PER_FOLDER`` are divided among
+    numbered subfolders, so that their paths still sort. Fails if the folder exists.
     """
     files = files or max(2, settings.shuffle_partitions(payments.sparkSession))
     ties = [F.asc_nulls_last(name) for name in PAYMENT_FIELDS if name != "amount"]
     order = [F.desc_nulls_last("amount"), *ties]
-    in_ranges = select_with_row_ids(payments, *PAYMENT_FIELDS).repartitionByRange(
-        min(files, MAX_ORDERED_FILES), *order, ROW_ID
-    )
-    write_delimited(in_ranges.drop(ROW_ID).sortWithinPartitions(*order), folder)
+    rows = select_with_row_ids(payments, *PAYMENT_FIELDS).repartitionByRange(files, *order, ROW_ID)
+    number = F.format_string("%05d", F.floor(F.spark_partition_id() / FILES_PER_FOLDER))
+    subfolders = {"range": number} if files > FILES_PER_FOLDER else {}
+    in_order = rows.drop(ROW_ID).withColumns(subfolders).sortWithinPartitions(*subfolders, *order)
+    write_delimited(in_order, folder, subfolders=list(subfolders))
 
 
 def export_payments_sorted_csv(spark: SparkSession, data_dir: str) -> DataFrame:

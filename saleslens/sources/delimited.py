@@ -1,17 +1,19 @@
 """Writing pipe-separated files, and reading them back in the order they were written."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.functions.calendar import EXACT_TIMESTAMP_FORMAT
+from saleslens.operators.joins import attach
+from saleslens.operators.ordered import Running, with_running
+from saleslens.operators.row_ids import with_place_in_split
 from saleslens.workspace import pin
 
 # Formatted totals contain commas, so cells are separated by pipes.
 SEPARATOR = "|"
 
-# Spark pads file numbers to five digits; with more files, name order is no longer file order.
-MAX_ORDERED_FILES = 100_000
-
 _FORMAT = {
     "sep": SEPARATOR,
     "header": True,
@@ -21,42 +23,38 @@ _FORMAT = {
 }
 
 
-def write_delimited(rows: DataFrame, folder: str, trim: bool = False) -> None:
+def write_delimited(
+    rows: DataFrame, folder: str, trim: bool = False, subfolders: Sequence[str] = ()
+) -> None:
     """Write one file with a header per partition. Fails, touching nothing, if the folder exists.
 
-    With ``trim``, cells lose the spaces and control characters at their ends.
+    With ``trim``, cells lose the spaces and control characters at their ends. The columns in
+    ``subfolders`` name folders instead of becoming cells.
     """
-    rows.write.options(**_FORMAT).csv(
+    rows.write.partitionBy(*subfolders).options(**_FORMAT).csv(
         folder, mode="errorifexists", ignoreLeadingWhiteSpace=trim, ignoreTrailingWhiteSpace=trim
     )
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read written files. Quoted cells may hold line breaks; empty text reads as null."""
-    return spark.read.options(**_FORMAT).csv(folder, schema=schema, multiLine=True)
+    reader = spark.read.options(**_FORMAT, recursiveFileLookup=True)
+    return reader.csv(folder, schema=schema, multiLine=True)
 
 
 def read_numbered(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read written files, with ``row_no`` counting their rows across the files in name order.
+    """Read written files, with ``row_no`` counting their rows across the files in path order.
 
-    One task reads a file from start to end, so the ids of its rows are consecutive. Shifting them
-    file by file numbers the rows without a shuffle.
+    One task reads a file from start to end. A first pass only counts each file's rows, and the
+    second adds those of the earlier files to a row's place in its own.
     """
     rows = read_delimited(spark, folder, schema)
-    files = len(rows.inputFiles())
-    if files > MAX_ORDERED_FILES:
-        raise ValueError(f"{folder} has too many files for their names to give their order")
-    row_id = F.monotonically_increasing_id()
-    if files == 1:
-        return rows.select((row_id + 1).alias("row_no"), "*")
-
-    placed = pin(rows.withColumns({"_file": F.col("_metadata.file_name"), "_id": row_id}))
-    last_row_no = F.sum("lines").over(Window.orderBy("_file"))
-    # One row per file, and their number was checked above.
-    shifts = (
-        placed.groupBy("_file")
-        .agg(F.count("*").alias("lines"), F.max("_id").alias("last_id"))
-        .select("_file", (last_row_no - F.col("last_id")).alias("_shift"))
-    )
-    row_no = F.col("_id") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), "_file").select(row_no.alias("row_no"), *rows.columns)
+    if len(rows.inputFiles()) == 1:
+        return rows.select((F.monotonically_increasing_id() + 1).alias("row_no"), "*")
+
+    in_files = rows.withColumn("_file", F.col("_metadata.file_path"))
+    earlier = Running(F.sum, "count", exclusive=True)
+    starts = with_running(pin(in_files.groupBy("_file").count()), [], ["_file"], _earlier=earlier)
+    placed = attach(with_place_in_split(in_files, "_place"), starts.drop("count"), ["_file"])
+    row_no = F.zeroifnull("_earlier") + F.col("_place")
+    return placed.select(row_no.alias("row_no"), *rows.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from saleslens.functions.columns import unpack_once
 from saleslens.functions.text import plain_number
 from saleslens.operators.ordered import with_row_number
+from saleslens.operators.row_ids import with_place_in_split
 from saleslens.schemas import FILE_LINE_TYPES, NUMBER_FIELDS, PAYMENT_FIELDS, PAYMENT_TYPES, ddl
 from saleslens.sources.delimited import SEPARATOR
 from saleslens.sources.folders import watching
@@ -19,27 +20,58 @@ from saleslens.workspace import pin
 
 HEADER = SEPARATOR.join(PAYMENT_FIELDS)
 
+# An optional byte-order mark, then the field names in either ASCII case.
+HEADER_PATTERN = rf"(?i)\A\x{{FEFF}}?\Q{HEADER}\E\z"
+
+# Orders the lines of real files. Spark cuts a large file into splits that begin at a byte offset.
+PLACE_IN_FILES = ("file_path", "split_start", "line_in_split")
+
 _CELLS = ddl(dict.fromkeys(PAYMENT_FIELDS, "string"))
 
 
 def read_files(spark: SparkSession, path: str, check_header: bool = False) -> DataFrame:
-    """The payments in a file, or in all files of a folder.
+    """The payments in a file, or in all files of a folder: one for every data line.
 
-    With ``check_header``, a file whose header has a column in another place fails the job.
+    With ``check_header``, a file whose first line is not the usual header fails the job.
     """
-    reader = spark.read.options(recursiveFileLookup=True, enforceSchema=not check_header)
-    return _typed(reader.csv(path, schema=_CELLS, sep=SEPARATOR, header=True))
+    return _file_payments(spark.read.text(path, recursiveFileLookup=True), (), check_header)
+
+
+def stream_files(
+    spark: SparkSession, folder: str, files_per_batch: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The payments in the files that arrive in a folder, a limited number of files at a time.
+
+    ``keep`` may name columns of ``PLACE_IN_FILES``.
+    """
+    reader = watching(spark, "value string").option("maxFilesPerTrigger", files_per_batch)
+    return _file_payments(reader.text(folder), keep, check_header=False)
+
+
+def _file_payments(text_rows: DataFrame, keep: Sequence[str], check_header: bool) -> DataFrame:
+    # Spark's CSV reader would skip lines of tabs, and after a blank first line also a payment.
+    places = {"file_path": "_metadata.file_path", "split_start": "_metadata.file_block_start"}
+    placed = text_rows.withColumns({name: F.col(places[name]) for name in places if name in keep})
+    lines = with_place_in_split(
+        placed.withColumn("opens_file", F.col("_metadata.file_block_start") == 0), "line_in_split"
+    ).withColumnRenamed("value", "line_text")
+
+    is_first = F.col("opens_file") & (F.col("line_in_split") == 1)
+    wanted = ~is_first & _has_content()
+    if check_header:
+        complaint = F.concat(F.lit("CSV header does not conform to the schema: "), "line_text")
+        is_wrong = is_first & ~F.col("line_text").rlike(HEADER_PATTERN)
+        wanted = F.when(is_wrong, F.raise_error(complaint)).otherwise(wanted)
+    return parse_lines(lines.where(wanted)).select(*keep, *PAYMENT_FIELDS)
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The payments in the files that arrive in a folder, a limited number of files at a time."""
-    reader = watching(spark, _CELLS).option("maxFilesPerTrigger", files_per_batch)
-    return _typed(reader.csv(folder, sep=SEPARATOR, header=True))
+def _has_content() -> Column:
+    return F.trim("line_text") != ""
 
 
 def is_data_line() -> Column:
     """Whether an archived line is neither its file's first nor blank."""
-    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+    return (F.col("line_no") != 1) & _has_content()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

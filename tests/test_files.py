@@ -6,10 +6,18 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from saleslens.plans.intake.validation import FILE_TABLES, screen_files
+from saleslens.plans.publishing import export
 from saleslens.plans.publishing.export import export_sorted
 from saleslens.schemas import PAYMENT_TYPES, ddl
 from saleslens.sources.delimited import read_delimited, read_numbered, write_delimited
-from saleslens.sources.payment_files import HEADER, archive_files, archived_payments, read_files
+from saleslens.sources.payment_files import (
+    HEADER,
+    archive_files,
+    archived_payments,
+    read_files,
+    stream_files,
+)
+from saleslens.streaming.runs import StreamRun
 from tests.compare import assert_rows, rows_of
 from tests.samples import START, file_lines, lines_frame, payment, payments_frame
 
@@ -36,6 +44,35 @@ def test_archived_lines_are_read_like_files(spark):
     assert_rows(archived_payments(lines_frame(spark, file_lines("a", LINES))), PARSED.values())
 
 
+@pytest.mark.parametrize("split_bytes", [41, 10**6])
+def test_exactly_the_first_line_of_each_file_is_skipped(spark, tmp_path, split_bytes):
+    files = {
+        "blank-first.csv": "\n1|1\n\t\n2|1\n",
+        "marked.csv": f"\ufeff{HEADER}\r\n3|1\r\n \r\n",
+        "no-header.csv": "0|0\n4|1",
+        "empty.csv": "",
+        "long.csv": "\n".join([HEADER, *(f"{number}|1" for number in range(5, 60))]),
+    }
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+
+    expected = [(None,) * 7, *((number, 1, *[None] * 5) for number in range(1, 60))]
+    assert_rows(read_files(session, str(folder)), expected)
+    assert_rows(archived_payments(archive_files(session, str(folder))), expected)
+    streamed, run = [], StreamRun(str(tmp_path / "progress"))
+    arriving = stream_files(session, str(folder), files_per_batch=3)
+    query = run.each_batch(arriving, "files", lambda batch, token: streamed.extend(rows_of(batch)))
+    query.awaitTermination()
+    assert_rows(streamed, expected)
+
+
 def test_a_wrong_header_can_be_made_to_fail_the_job(spark, tmp_path):
     (tmp_path / "export.csv").write_text("\n".join(LINES))
     with pytest.raises(Exception, match="CSV header does not conform"):
@@ -65,6 +102,10 @@ def test_one_bad_line_sends_its_whole_file_to_quarantine(spark, tmp_path):
         [("sound", number, 1, 2, 3.5, "today", "Ard", "N", "Ur") for number in (2, 4)],
     )
     assert_rows(FILE_TABLES.read(spark, path, "quarantine"), [[*row.values()] for row in flawed])
+    assert_rows(
+        FILE_TABLES.read(spark, path, "verdicts"),
+        [("sound", True, 2, 0, None, True), ("flawed", True, 2, 1, 4, False)],
+    )
 
 
 def test_any_text_and_microseconds_survive_a_file(spark, tmp_path):
@@ -91,6 +132,16 @@ def test_an_export_is_sorted_across_files_and_splits_a_flood_of_copies(spark, tm
     assert_rows(numbered.select("row_no", "amount"), enumerate(amounts, 1))
 
 
+def test_more_files_than_a_folder_can_order_go_into_subfolders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "FILES_PER_FOLDER", 2)
+    folder = tmp_path / "export"
+    rows = [payment(number, amount=float(-number)) for number in range(100)]
+    export_sorted(payments_frame(spark, rows[::-1]), str(folder), files=5)
+    assert [len(list(one.glob("part-*"))) for one in sorted(folder.glob("range=*"))] == [2, 2, 1]
+    numbered = read_numbered(spark, str(folder), ddl(PAYMENT_TYPES))
+    assert_rows(numbered.select("row_no", "payment_id"), enumerate(range(100), 1))
+
+
 def test_an_export_leaves_an_existing_folder_alone(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("mine")
     with pytest.raises(AnalysisException, match="already exists"):
