@@ -1,6 +1,7 @@
 """Joins in which null is a key like any other, and in which a hot key cannot overload one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,14 @@ _FIELD_BYTES = 8
 
 # Hot keys are found in a sample of this share of the rows. They affect balance, never results.
 _HOT_KEY_SAMPLE = 0.02
-_MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
+# Beyond this many of the hottest keys per task, none can hold an eighth of a task's fair share.
+_HOT_KEYS_PER_TASK = 8
+
+# A sieve has at most this many rows of two longs. It stops most strangers for 30 million keys.
+_SIEVE_WORDS = 2**21
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join on equal keys, where null equals null."""
@@ -78,7 +84,40 @@ class Lookup:
         too_many = settings.slice_rows(facts.sparkSession) * _HOT_KEY_SAMPLE
         sample = facts.select(F.xxhash64(*self.keys).alias("key")).sample(_HOT_KEY_SAMPLE, seed=1)
         hot = sample.groupBy("key").count().where(F.col("count") > too_many)
-        return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+        most = _HOT_KEYS_PER_TASK * settings.shuffle_partitions(facts.sparkSession)
+        return [row.key for row in hot.orderBy(F.desc("count")).take(most)]
+
+
+class RareKeys:
+    """Distinct keys that only a small part of a much larger table has, such as corrected ids.
+
+    Keys too many to broadcast are hashed into a sieve of fixed size, a blocked Bloom filter. Only
+    the rows that pass it are shuffled for the exact join. ``keys`` should be stored or pinned.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._exact = Lookup(keys, keys.columns)
+        hashed = F.xxhash64(*keys.columns)
+        places = [F.shiftrightunsigned(hashed, shift).cast("int") for shift in (46, 52, 58)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64) for at in places]
+        self._word, self._bits = F.pmod(hashed, _SIEVE_WORDS), reduce(Column.bitwiseOR, bits)
+        if not self._exact.small:
+            words = keys.groupBy(self._word.alias("_word"))
+            self._sieve = pin(words.agg(F.bit_or(self._bits).alias("_bits")))
+
+    def matching(self, facts: DataFrame) -> DataFrame:
+        """The rows with one of the keys."""
+        return self._exact.join(facts if self._exact.small else self._sift(facts, "semi"), "semi")
+
+    def others(self, facts: DataFrame) -> DataFrame:
+        """The rows without any of the keys."""
+        if self._exact.small:
+            return self._exact.join(facts, "anti")
+        return self._sift(facts, "anti").union(self._exact.join(self._sift(facts, "semi"), "anti"))
+
+    def _sift(self, facts: DataFrame, how: str) -> DataFrame:
+        passes = [F.col("_word") == self._word, self._bits.bitwiseAND(F.col("_bits")) == self._bits]
+        return facts.join(F.broadcast(self._sieve), passes, how)
 
 
 def attach(

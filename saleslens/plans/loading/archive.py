@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.functions.calendar import utc_day
+from saleslens.operators.spreading import spread_by
 from saleslens.operators.totals import group_totals
 from saleslens.schemas import POSITION
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 from saleslens.sources.tables import StoredTable
-from saleslens.workspace import new_folder
+from saleslens.workspace import new_folder, pin
 
 
 def landed_table(spark: SparkSession, path: str) -> StoredTable:
@@ -18,11 +19,16 @@ def landed_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def land_by_day(messages: DataFrame, table: StoredTable) -> None:
-    """Replace the days that the messages fall on. Undated messages go to a null day."""
+    """Replace the days that the messages fall on. Undated messages go to a null day.
+
+    A rewritten day keeps its stored rows whose messages the topic no longer holds.
+    """
     payments = decode_payments(messages, keep=[*POSITION, "msg_timestamp"])
-    dated = payments.withColumn("payment_day", utc_day("payment_date"))
-    # Rebalancing gives each day few files, and splits a day that is too large for one task.
-    table.replace_partitions(dated.hint("rebalance", "payment_day"))
+    rows = pin(payments.withColumn("payment_day", utc_day("payment_date")))
+    if table.exists():
+        stored = table.read(table.partitions_of(rows))
+        rows = rows.unionByName(pin(stored.join(rows, list(POSITION), "anti")))
+    table.replace_partitions(spread_by(rows, "payment_day"))
 
 
 def land_payments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

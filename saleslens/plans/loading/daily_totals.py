@@ -1,12 +1,12 @@
 """Stored totals per day and country, restated only where payments changed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.calendar import utc_day
-from saleslens.operators.joins import Lookup, join_on
+from saleslens.operators.joins import join_on
 from saleslens.operators.totals import group_totals
 from saleslens.plans.intake.records import valid_changes
+from saleslens.plans.loading.history import possible_corrections, with_payment_day
 from saleslens.sources import datasets
 from saleslens.sources.tables import KeyedTable
 from saleslens.workspace import new_folder, pin
@@ -27,7 +27,7 @@ class DailyTotals:
     def load(self, history: DataFrame) -> None:
         """Store the totals of the whole history, unless they are there already."""
         if not self.table.exists():
-            self.table.upsert(_totals(history, F.count("*").alias("records")))
+            self.table.upsert(_totals(history))
 
     def restate(self, history: DataFrame, changes: DataFrame) -> DataFrame:
         """Apply changes, one per payment id, and return the touched groups' old and new totals.
@@ -37,7 +37,7 @@ class DailyTotals:
         an infinite amount. The changes are read several times, so they should be pinned.
         """
         before = self.read().withColumnsRenamed({"sales": "old_sales", "orders": "old_orders"})
-        restated = self.table.upsert(_touched_groups(history, changes))
+        restated = self.table.upsert(touched_groups(history, changes))
         return join_on(restated, before, _GROUP).select(
             *_GROUP,
             "old_sales",
@@ -47,23 +47,26 @@ class DailyTotals:
         )
 
 
-def _touched_groups(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new totals and row count of every group that loses or gains a row."""
-    changed_ids = Lookup(changes.select("payment_id", F.lit("out").alias("move")), ["payment_id"])
-    rows = changed_ids.join(history).unionByName(
-        changes.withColumn("move", F.lit("in")), allowMissingColumns=True
-    )
-    stays = ~F.col("move").eqNullSafe("out")
-    totals = _totals(
-        rows.withColumn("amount", F.when(stays, F.col("amount"))),
-        F.count_if(stays).alias("records"),
-        F.count("move").alias("moves"),
-    )
-    return totals.where(F.col("moves") > 0).drop("moves")
+def touched_groups(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new totals and row count of every group that loses or gains a row.
 
+    Of the history, only rows that may have a changed id are ever shuffled. The others are totalled
+    where they lie, and only on the touched days.
+    """
+    columns = ["payment_id", *_GROUP, "amount"]
+    history, changes = (with_payment_day(rows).select(columns) for rows in (history, changes))
+    changed = possible_corrections(changes, history)
+    touched = pin(changed.matching(history).union(changes).select(_GROUP).distinct())
 
-def _totals(payments: DataFrame, *extra: Column) -> DataFrame:
-    return group_totals(payments.withColumn("payment_day", utc_day("payment_date")), _GROUP, *extra)
+    day = F.col("payment_day").cast("string")
+    days = [text for (text,) in touched.select(day).distinct().collect()]
+    on_those_days = history.where(day.isin(days) | (day.isNull() & F.lit(None in days)))
+    totals = _totals(changed.others(on_those_days).union(changes))
+    return join_on(touched, totals, _GROUP).fillna(0, ["orders", "records"])
+
+
+def _totals(payments: DataFrame) -> DataFrame:
+    return group_totals(with_payment_day(payments), _GROUP, F.count("*").alias("records"))
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

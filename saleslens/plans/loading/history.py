@@ -7,8 +7,9 @@ change to a loaded payment, or ``inserted`` by a change with an id that the load
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.functions.calendar import utc_month
-from saleslens.operators.joins import Lookup
+from saleslens.functions.calendar import utc_day
+from saleslens.operators.joins import Lookup, RareKeys, join_on
+from saleslens.operators.spreading import spread_by
 from saleslens.plans.intake.records import valid_changes
 from saleslens.schemas import PAYMENT_FIELDS
 from saleslens.sources import datasets
@@ -18,49 +19,55 @@ from saleslens.workspace import new_folder, pin
 
 def history_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored history at ``path``."""
-    return StoredTable(spark, path, partition_by="payment_month")
+    return StoredTable(spark, path, partition_by="payment_day")
 
 
 def load_history(payments: DataFrame, table: StoredTable) -> None:
     """Fill the table with a copy of the payments."""
-    table.replace(_with_month(payments.select(*PAYMENT_FIELDS, F.lit("kept").alias("origin"))))
+    rows = with_payment_day(payments.select(*PAYMENT_FIELDS, F.lit("kept").alias("origin")))
+    table.replace(spread_by(rows, "payment_day"))
 
 
 def merge_changes(changes: DataFrame, table: StoredTable) -> None:
     """Let each change, one per payment id, replace all rows with its id or else be inserted.
 
-    Only months that lose or gain a row are rewritten, and they switch over together. The changes
-    are read several times, so they should be pinned.
+    Only days that lose a row are rewritten, and their other rows are not shuffled. The changes are
+    appended to their days in the same step. They are read several times, so they should be pinned.
     """
-    changes = _with_month(changes)
-    # Most changes are new payments. Finding the few corrections first, by id alone, usually leaves
-    # a lookup small enough that the stored rows need not be shuffled.
+    stored = table.read()
+    replaced = possible_corrections(changes, stored).matching(stored)
     corrected = pin(
-        Lookup(changes.select("payment_id"), ["payment_id"])
-        .join(table.read(), "semi")
-        .groupBy("payment_id")
-        .agg(
-            F.bool_or(F.col("origin") != "inserted").alias("loaded"),
-            F.collect_set(F.struct("payment_month")).alias("months"),
+        replaced.groupBy("payment_id", "payment_day").agg(
+            F.bool_or(F.col("origin") != "inserted").alias("loaded")
         )
     )
-    months = _distinct_months(corrected.select(F.inline("months")), changes)
+    days = table.partitions_of(corrected)
+    known = pin(corrected.groupBy("payment_id").agg(F.bool_or("loaded").alias("loaded")))
 
-    corrections = Lookup(corrected.drop("months"), ["payment_id"])
     origin = F.when(F.col("loaded"), "updated").otherwise("inserted").alias("origin")
-    incoming = corrections.join(changes).select(*changes.columns, origin)
-    untouched = corrections.join(table.read(months), "anti")
-    table.replace_partitions(untouched.unionByName(incoming), months)
+    incoming = Lookup(known, ["payment_id"]).join(changes).select(*changes.columns, origin)
+    staying = RareKeys(known.select("payment_id")).others(table.read(days))
+    table.exchange(days, staying.unionByName(spread_by(with_payment_day(incoming), "payment_day")))
 
 
-def _distinct_months(losing: DataFrame, gaining: DataFrame) -> list[str | None]:
-    """As text, because a date sent in the wrong unit lies beyond the years that Python can hold."""
-    months = losing.select("payment_month").union(gaining.select("payment_month")).distinct()
-    return [month for (month,) in months.select(F.col("payment_month").cast("string")).collect()]
+def unapplied(changes: DataFrame, table: StoredTable) -> DataFrame:
+    """The changes that no earlier merge has stored. The others would rewrite days for nothing."""
+    merged = table.read().where(F.col("origin") != "kept").select(*PAYMENT_FIELDS)
+    same_ids = possible_corrections(changes, merged).matching(merged)
+    return join_on(changes, same_ids, PAYMENT_FIELDS, "anti")
 
 
-def _with_month(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("payment_month", utc_month("payment_date"))
+def possible_corrections(changes: DataFrame, history: DataFrame) -> RareKeys:
+    """The changed ids up to the history's highest. Most changes are new payments beyond it."""
+    highest = history.agg(F.max("payment_id")).first()[0]
+    return RareKeys(changes.select("payment_id").where(F.col("payment_id") <= F.lit(highest)))
+
+
+def with_payment_day(payments: DataFrame) -> DataFrame:
+    """Add the UTC ``payment_day``. A stored one stays, so that filters on it skip partitions."""
+    if "payment_day" in payments.columns:
+        return payments
+    return payments.withColumn("payment_day", utc_day("payment_date"))
 
 
 def upsert_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:

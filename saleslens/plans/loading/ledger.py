@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.plans.intake.records import valid_changes
 from saleslens.plans.loading.daily_totals import DailyTotals
-from saleslens.plans.loading.history import history_table, load_history, merge_changes
+from saleslens.plans.loading.history import history_table, load_history, merge_changes, unapplied
 from saleslens.sources.tables import StoredTable
+from saleslens.workspace import pin
 
 
 class Ledger:
@@ -30,7 +31,7 @@ class Ledger:
         """Apply each payment's newest valid message to both tables."""
         if self._pending.exists():
             self._apply_pending()
-        self._pending.replace(valid_changes(messages))
+        self._pending.replace(unapplied(pin(valid_changes(messages)), self.payments))
         self._apply_pending()
 
     def _apply_pending(self) -> None:

@@ -4,6 +4,9 @@ The calls go through Hadoop, so they work on every storage that the cluster can
 them removes or overwrites anything.
 """
 
+from bisect import bisect_left
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -47,6 +50,17 @@ class Folder:
         """How many entries match a glob pattern."""
         return len(self._matches(pattern))
 
+    def last_number(self, name_of: Callable[[int], str], known: int = 0) -> int:
+        """How many entries there are of a series numbered from 1, found without listing them."""
+
+        def missing(number: int) -> bool:
+            return not self.exists(name_of(number))
+
+        beyond = known + 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=known + 1, key=missing) - 1
+
     def _matches(self, pattern: str):
         return self._storage.globStatus(self._at(pattern)) or []
 

@@ -7,7 +7,6 @@ Nothing is removed; ``StoredTable.unused_folders`` names what a retention policy
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -52,7 +51,7 @@ class StoredTable:
         return self._current().number > 0
 
     def has_applied(self, token: str) -> bool:
-        """Whether the latest append carried this token, so that a retry must not repeat it."""
+        """Whether the latest write carried this token, so that a retry must not repeat it."""
         return self._current().token == token
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -63,9 +62,9 @@ class StoredTable:
             folders = [name for name in folders if _leaf(name) in wanted]
         return self._scan(folders)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._write(rows), drop=lambda name: True)
+        self._commit(rows, self._write(rows), drop=lambda name: True, token=token)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty any other in ``partitions``."""
@@ -73,6 +72,16 @@ class StoredTable:
         replaced = self._partition_names(partitions) | {_leaf(name) for name in written}
         self._commit(rows, written, drop=lambda name: _leaf(name) in replaced)
 
+    def exchange(self, partitions: Collection, rows: DataFrame) -> None:
+        """Empty the partitions and add ``rows``, to those or to any others, in one step."""
+        emptied = self._partition_names(partitions)
+        self._commit(rows, self._write(rows), drop=lambda name: _leaf(name) in emptied)
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions that ``rows`` fall into. As text, since Python cannot hold every date."""
+        values = rows.select(self.partition_by).distinct()
+        return [value for (value,) in values.select(values[0].cast("string")).collect()]
+
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored, which is cheaper than computing them again."""
         written = self._write(rows)
@@ -82,10 +91,13 @@ class StoredTable:
         return self._scan(written)
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded, failed or still running writes."""
-        used = {name.split("/")[0] for name in self._current().folders}
-        unused = [name for name in self._root.names("data/*") if name not in used]
-        return [f"{self._root.path}/data/{name}" for name in unused]
+        """The folders of superseded, failed or still running writes, and superseded partitions."""
+        used = set(self._current().folders)
+        partly_used = {name.split("/")[0] for name in used} - used
+        names = [name for name in self._root.names("data/*") if name not in partly_used]
+        for write in sorted(partly_used):
+            names += [f"{write}/{leaf}" for leaf in self._root.names(f"data/{write}/*=*")]
+        return [f"{self._root.path}/data/{name}" for name in names if name not in used]
 
     def _compact(self) -> None:
         by_size = sorted(self._seen.folders, key=lambda name: self._root.size(f"data/{name}"))
@@ -119,16 +131,8 @@ class StoredTable:
         self._seen = version
 
     def _current(self) -> _Version:
-        """The newest version. Numbers have no gaps, so it is found without listing them all."""
-
-        def missing(number: int) -> bool:
-            return not self._root.exists(_version_file(number))
-
-        known, beyond = self._seen.number, self._seen.number + 1
-        while not missing(beyond):
-            beyond *= 2
-        newest = bisect_left(range(beyond), True, lo=known + 1, key=missing) - 1
-        if newest != known:
+        newest = self._root.last_number(_version_file, self._seen.number)
+        if newest != self._seen.number:
             self._seen = _Version(**json.loads(self._root.read_text(_version_file(newest))))
         return self._seen
 

@@ -1,14 +1,16 @@
 """Loads that are run again, fail halfway, or must leave most of a table alone."""
 
 import math
+import re
 
 import pytest
 
 from saleslens import settings
+from saleslens.operators.joins import RareKeys
 from saleslens.plans.intake.records import valid_changes
 from saleslens.plans.intake.validation import MESSAGE_TABLES, screen_messages
 from saleslens.plans.loading.archive import land_by_day, landed_table
-from saleslens.plans.loading.daily_totals import DailyTotals
+from saleslens.plans.loading.daily_totals import DailyTotals, touched_groups
 from saleslens.plans.loading.history import history_table, load_history, merge_changes
 from saleslens.plans.loading.ledger import Ledger
 from saleslens.plans.topics.positions import IncrementalSummary
@@ -50,38 +52,88 @@ def test_rejected_messages_are_kept_byte_for_byte(spark, tmp_path):
 
 def test_landing_again_replaces_its_own_days_only(spark, tmp_path):
     table = landed_table(spark, str(tmp_path))
-    for payments in ([on_day(0, 1), on_day(1, 2), {}], [on_day(1, 3), on_day(2, 4)]):
-        land_by_day(messages_frame(spark, [message(fields) for fields in payments]), table)
+    first = [message(on_day(0, 1)), message(on_day(1, 2)), message({})]
+    land_by_day(messages_frame(spark, first), table)
+    untouched = table.read([None, day(0)]).inputFiles()
+    second = [message(on_day(1, 3), offset=1), message(on_day(2, 4), offset=3)]
+    land_by_day(messages_frame(spark, second), table)
     assert_rows(
         table.read().select("payment_day", "payment_id"),
         [(None, None), (day(0), 1), (day(1), 3), (day(2), 4)],
     )
+    assert table.read([None, day(0)]).inputFiles() == untouched
+
+
+def test_a_late_correction_leaves_the_expired_messages_of_its_day_archived(spark, tmp_path):
+    table = landed_table(spark, str(tmp_path))
+    land_by_day(messages_frame(spark, [message(on_day(0, n)) for n in range(100)]), table)
+    for _ in range(2):
+        land_by_day(messages_frame(spark, [message(on_day(0, 1, amount=9.0), offset=100)]), table)
+        assert_rows(table.read().select("msg_offset"), zip(range(101)))
 
 
 def test_a_day_that_holds_most_messages_is_written_by_several_tasks(spark, tmp_path):
     table = landed_table(spark, str(tmp_path))
-    messages = messages_frame(spark, [message(on_day(0, number)) for number in range(2000)])
-    with settings.applied(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
-        land_by_day(messages.repartition(8), table)
+    messages = messages_frame(spark, [message(on_day(n // 1990, 1)) for n in range(2000)])
+    overrides = {"spark.sql.adaptive.enabled": "false", settings.SLICE_ROWS: "100"}
+    with settings.applied(spark, overrides):
+        land_by_day(messages.coalesce(1), table)
     assert len(table.read([day(0)]).inputFiles()) >= 3
+    assert len(table.read([day(1)]).inputFiles()) == 1
     assert table.read().count() == 2000
 
 
-def test_a_merge_rewrites_touched_months_only_and_can_be_repeated(spark, tmp_path):
+def test_a_merge_rewrites_only_days_that_lose_a_row_and_can_be_repeated(spark, tmp_path):
     table = history_table(spark, str(tmp_path))
-    history = [on_day(0, 1), on_day(0, 1, amount=6.0), on_day(40, None), *[on_day(70, 3)] * 2]
+    history = [on_day(0, 1), on_day(0, 1, amount=6.0), on_day(1, None), *[on_day(2, 3)] * 2]
     load_history(payments_frame(spark, history), table)
-    november = table.read([day(61)]).inputFiles()
+    other_days = set(table.read([day(1), day(2)]).inputFiles())
 
-    changes = payments_frame(spark, [on_day(41, 1, amount=9.0), on_day(42, 8)])
+    changes = payments_frame(spark, [on_day(1, 1, amount=9.0), on_day(42, 8)])
+    merge_changes(changes, table)
+    assert other_days and other_days < set(table.read().inputFiles())
+    [superseded] = table.unused_folders()
+    assert superseded.endswith(f"payment_day={day(0)}")
     for _ in range(2):
-        merge_changes(changes, table)
         assert_rows(
             table.read().select("payment_id", "amount", "origin"),
             [(1, 9.0, "updated"), (8, 5.0, "inserted"), (None, 5.0, "kept")]
             + [(3, 5.0, "kept")] * 2,
         )
-    assert november and table.read([day(61)]).inputFiles() == november
+        merge_changes(changes, table)
+
+
+def test_merging_the_same_topic_again_rewrites_nothing(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.load(payments_frame(spark, [on_day(0, 1)]))
+    messages = messages_frame(spark, [message(on_day(0, 1, city=None)), message(on_day(1, 2))])
+    ledger.merge(messages)
+    files = ledger.payments.read().inputFiles()
+    ledger.merge(messages)
+    assert ledger.payments.read().inputFiles() == files
+
+
+def test_without_broadcasts_the_history_is_thinned_before_its_shuffle(spark, capsys):
+    spark = spark.newSession()
+    spark.conf.set(settings.BROADCAST_BYTES, "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = spark.range(50_000).selectExpr("id AS payment_id", "id * 2 AS amount")
+    changed = RareKeys(spark.range(0, 50_000, 100).toDF("payment_id"))
+    assert (changed.matching(history).count(), changed.others(history).count()) == (500, 49_500)
+    for rows in (changed.matching(history), changed.others(history)):
+        rows.explain()
+        plan = capsys.readouterr().out
+        below_shuffles = re.findall(r"Exchange hash\w+\(coalesce\(payment_id.*\n\W*(\w+)", plan)
+        assert below_shuffles == ["BroadcastHashJoin"]
+
+
+def test_touched_groups_are_totalled_from_their_own_days_alone(spark, tmp_path):
+    table = history_table(spark, str(tmp_path))
+    load_history(payments_frame(spark, [on_day(0, 1), on_day(0, 2), on_day(1, 3)]), table)
+    groups = touched_groups(table.read(), payments_frame(spark, [on_day(0, 1, amount=1.0)]))
+    # The other day's file is spoilt on purpose, so that reading it would fail.
+    next(tmp_path.glob(f"**/payment_day={day(1)}/part-*")).write_bytes(b"")
+    assert_rows(groups, [(day(0), "Orvia", 6.0, 2, 2)])
 
 
 def test_a_date_sent_in_milliseconds_is_merged_and_can_be_corrected(spark, tmp_path):
@@ -90,7 +142,7 @@ def test_a_date_sent_in_milliseconds_is_merged_and_can_be_corrected(spark, tmp_p
     for sent, year in [(1_726_000_000_000, 56664), (1_726_000_000, 2024)]:
         changes = valid_changes(messages_frame(spark, [message(payment(1, payment_date=sent))]))
         merge_changes(changes, table)
-        assert_rows(table.read().selectExpr("payment_id", "year(payment_month)"), [(1, year)])
+        assert_rows(table.read().selectExpr("payment_id", "year(payment_day)"), [(1, year)])
 
 
 def test_restated_totals_equal_a_fresh_computation(spark, tmp_path):
@@ -127,7 +179,7 @@ def test_restated_totals_equal_a_fresh_computation(spark, tmp_path):
 def test_totals_follow_the_payments_after_a_merge_died_halfway(spark, tmp_path, monkeypatch):
     dying = Ledger(spark, str(tmp_path))
     dying.load(payments_frame(spark, [on_day(0, 1)]))
-    monkeypatch.setattr(dying.payments, "replace_partitions", die)
+    monkeypatch.setattr(dying.payments, "exchange", die)
     with pytest.raises(OSError, match="storage is away"):
         dying.merge(messages_frame(spark, [message(on_day(1, 1))]))
 
