@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from saleslens.functions.amounts import finite_amount
 from saleslens.functions.columns import names_where, present
+from saleslens.operators.joins import RareKeys
+from saleslens.operators.labelling import union_labelled
 from saleslens.operators.ordered import Running, previous_row, with_running
+from saleslens.operators.picking import last_per_group
 from saleslens.operators.row_ids import select_with_row_ids
-from saleslens.schemas import CHARGE_FIELDS, PAYMENT_FIELDS, POSITION, VERSION_ORDER
+from saleslens.schemas import CHARGE_FIELDS, PAYMENT_FIELDS, POSITION, STORED_ORDER, VERSION_ORDER
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 from saleslens.workspace import pin
@@ -15,13 +18,22 @@ from saleslens.workspace import pin
 _CORRECTABLE = [name for name in PAYMENT_FIELDS if name != "payment_id"]
 
 
-def corrections(messages: DataFrame) -> DataFrame:
-    """Each message that differs from its payment's previous one, with the ``changed_fields``."""
-    versions = pin(decode_payments(messages, keep=VERSION_ORDER).where(present("payment_id")))
-    previous = previous_row(*VERSION_ORDER, *_CORRECTABLE)
+def corrections(messages: DataFrame, history: DataFrame) -> DataFrame:
+    """Each message that differs from its payment's previous version, with the ``changed_fields``.
+
+    A stored payment comes before all messages with its id, and ``corrects`` says whether it or
+    another message is changed. Of stored rows that share an id the latest counts; ties go to the
+    greatest amount, customer, city, district and country.
+    """
+    sent = pin(decode_payments(messages, keep=VERSION_ORDER).where(present("payment_id")))
+    mentioned = RareKeys(pin(sent.select("payment_id").distinct())).matching(history)
+    stored = pin(last_per_group(mentioned.select(*PAYMENT_FIELDS), ["payment_id"], STORED_ORDER))
+    versions = union_labelled("feed", {"history": stored, "topic": sent})
+    order = ["feed", *VERSION_ORDER]
+    previous = previous_row(*order, *_CORRECTABLE)
     changed = names_where({name: ~F.equal_null(name, f"previous.{name}") for name in _CORRECTABLE})
     return (
-        with_running(versions, ["payment_id"], VERSION_ORDER, previous=previous)
+        with_running(versions, ["payment_id"], order, previous=previous)
         .where(present("previous") & (changed != ""))
         .select(
             "payment_id",
@@ -30,6 +42,7 @@ def corrections(messages: DataFrame) -> DataFrame:
             changed.alias("changed_fields"),
             F.col("previous.amount").alias("old_amount"),
             F.col("amount").alias("new_amount"),
+            F.col("previous.feed").alias("corrects"),
         )
     )
 
@@ -56,8 +69,9 @@ def matched_refunds(payments: DataFrame) -> DataFrame:
 
 
 def payment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages of the payment topic that change a payment, and what they change."""
-    return corrections(datasets.payment_topic(data_dir).read(spark))
+    """List the messages of the payment topic that change a stored or sent payment, and how."""
+    messages = datasets.payment_topic(data_dir).read(spark)
+    return corrections(messages, datasets.history(spark, data_dir))
 
 
 def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,20 @@ SELECT payment_id, msg_partition, msg_offset, msg_timestamp,
         if(district IS DISTINCT FROM lag(district) OVER versions, 'district', NULL),
         if(country IS DISTINCT FROM lag(country) OVER versions, 'country', NULL)
     ) AS changed_fields,
-    lag(amount) OVER versions AS old_amount, amount AS new_amount
-FROM topic_payments
+    lag(amount) OVER versions AS old_amount, amount AS new_amount,
+    lag(feed) OVER versions AS corrects
+FROM (
+    SELECT 'topic' AS feed, * FROM topic_payments
+    UNION ALL BY NAME
+    SELECT 'history' AS feed, * FROM payment_history
+    QUALIFY row_number() OVER (
+        PARTITION BY payment_id
+        ORDER BY payment_date DESC, amount DESC, customer_id DESC, city DESC, district DESC,
+            country DESC
+    ) = 1
+)
 WHERE payment_id IS NOT NULL
 WINDOW versions AS (
-    PARTITION BY payment_id ORDER BY msg_timestamp NULLS FIRST, msg_partition, msg_offset
+    PARTITION BY payment_id ORDER BY feed, msg_timestamp NULLS FIRST, msg_partition, msg_offset
 )
 QUALIFY row_number() OVER versions > 1 AND changed_fields != ''

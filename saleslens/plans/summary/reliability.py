@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from saleslens.functions.amounts import finite_amount
 from saleslens.functions.calendar import utc_day
 from saleslens.functions.columns import present, sums
-from saleslens.operators.picking import last_per_group
+from saleslens.operators.joins import RareKeys, attach
+from saleslens.operators.picking import first_per_group, last_per_group
 from saleslens.operators.totals import group_totals
 from saleslens.schemas import VERSION_ORDER
 from saleslens.sources import datasets
@@ -34,16 +35,23 @@ def overstatement(messages: DataFrame) -> DataFrame:
     )
 
 
-def arrival_progress(messages: DataFrame) -> DataFrame:
+def arrival_progress(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Per day of payment, the orders sent each number of days later and the share known by then.
 
-    The shares say how long to wait before a day's totals are reported as final.
+    The shares say how long to wait before a day's totals are reported as final. A payment counts
+    once, at its first message with a time, a date and a finite amount, and not at all if the
+    history already holds its id. Every such message without an id counts.
     """
-    payments = decode_payments(messages, ["amount", "payment_date"], keep=["msg_timestamp"])
+    decoded = decode_payments(messages, ["payment_id", "amount", "payment_date"], VERSION_ORDER)
+    sent = pin(decoded.where(present("payment_date", "msg_timestamp") & finite_amount()))
+    firsts = pin(first_per_group(sent.where(present("payment_id")), ["payment_id"], VERSION_ORDER))
+    stored = RareKeys(firsts.select("payment_id")).matching(history.select("payment_id"))
+    new = attach(firsts, stored.distinct(), ["payment_id"], "anti")
+
     payment_day = utc_day("payment_date")
     days_later = F.datediff(utc_day("msg_timestamp"), payment_day)
     arrivals = group_totals(
-        payments.where(present("payment_date", "msg_timestamp") & finite_amount()),
+        new.union(sent.where(F.isnull("payment_id"))),
         [payment_day.alias("payment_day"), days_later.alias("days_later")],
     )
     same_day = Window.partitionBy("payment_day")
@@ -58,4 +66,5 @@ def summary_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days pass until all orders of a payment day have reached the topic."""
-    return arrival_progress(datasets.payment_topic(data_dir).read(spark))
+    messages = datasets.payment_topic(data_dir).read(spark)
+    return arrival_progress(messages, datasets.history(spark, data_dir))

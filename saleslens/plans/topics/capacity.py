@@ -10,7 +10,7 @@ from saleslens.sources import datasets
 
 
 def peak_rates(messages: DataFrame) -> DataFrame:
-    """Each partition's busiest minute, the earliest of equals, beside its mean active minute."""
+    """Each partition's busiest minutes by messages and by bytes, each the earliest of equals."""
     minutes = (
         messages.where(present("msg_timestamp"))
         .groupBy(*TOPIC_PARTITION, period_start("msg_timestamp", MINUTE_SECONDS).alias("minute"))
@@ -20,6 +20,7 @@ def peak_rates(messages: DataFrame) -> DataFrame:
         F.min_by("minute", F.struct(F.negative("messages"), "minute")).alias("peak_minute"),
         F.max("messages").alias("peak_messages"),
         F.avg("messages").alias("mean_messages"),
+        F.min_by("minute", F.struct(F.negative("bytes"), "minute")).alias("peak_bytes_minute"),
         F.max("bytes").alias("peak_bytes"),
         F.count("*").alias("active_minutes"),
     )

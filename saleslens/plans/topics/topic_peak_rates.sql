@@ -1,5 +1,6 @@
 SELECT topic, msg_partition, first(minute ORDER BY messages DESC, minute) AS peak_minute,
-    max(messages) AS peak_messages, avg(messages) AS mean_messages, max(bytes) AS peak_bytes,
+    max(messages) AS peak_messages, avg(messages) AS mean_messages,
+    first(minute ORDER BY bytes DESC, minute) AS peak_bytes_minute, max(bytes) AS peak_bytes,
     count(*) AS active_minutes
 FROM (
     SELECT topic, msg_partition, to_timestamp(60 * floor(epoch_us(msg_timestamp) / 6e7)) AS minute,

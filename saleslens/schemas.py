@@ -20,6 +20,9 @@ CHARGE_FIELDS = (*NUMBER_FIELDS, "payment_date")
 # Producers promise these fields, but only the validation jobs hold them to it.
 REQUIRED_FIELDS = ("payment_id", "customer_id", "amount", "payment_date", "country")
 
+# Orders the stored rows that share a payment id; the last one counts.
+STORED_ORDER = ("payment_date", "amount", "customer_id", "city", "district", "country")
+
 MESSAGE_TYPES = {
     "msg_key": "binary",
     "msg_value": "binary",

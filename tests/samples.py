@@ -103,6 +103,15 @@ def file_lines(name: str, lines: Sequence[str], minutes: float = 0, first: int =
     ]
 
 
+def commit_log(*positions: tuple[str, int, int]) -> list[dict]:
+    """Commits on the payment topic, oldest first: a reader, a partition and its next offset."""
+    names = ("reader_name", "msg_partition", "next_offset")
+    return [
+        {"commit_id": number, "topic": "topicA", **dict(zip(names, position, strict=True))}
+        for number, position in enumerate(positions)
+    ]
+
+
 def write_messages(folder: Path, rows: Sequence[dict]) -> None:
     """Add one file of messages to the folder of a topic, all at once."""
     folder.mkdir(parents=True, exist_ok=True)
