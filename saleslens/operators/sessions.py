@@ -10,22 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.calendar import MINUTE_SECONDS, add_minutes, period_number
+from saleslens.functions.calendar import add_minutes
 
 
 def activity_spans(
     events: DataFrame, keys: Sequence[str], timestamp: str, gap_minutes: int, *counters: Column
 ) -> DataFrame:
-    """Pieces of sessions, from ``session_start`` to ``session_end``, a gap after the last event."""
+    """Pieces of sessions, one per key and ``slot``, from a table or a stream.
+
+    A piece lasts from ``session_start`` to ``session_end``, which is a gap after its last event.
+    """
     return (
-        events.where(F.isnotnull(timestamp))
-        .groupBy(*keys, period_number(timestamp, gap_minutes * MINUTE_SECONDS).alias("_slot"))
+        events.groupBy(*keys, F.window(timestamp, f"{gap_minutes} minutes"))
         .agg(
             F.min(timestamp).alias("session_start"),
             add_minutes(F.max(timestamp), gap_minutes).alias("session_end"),
             *counters,
         )
-        .drop("_slot")
+        .withColumn("slot", F.col("window.start"))
+        .drop("window")
     )
 
 

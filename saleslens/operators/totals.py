@@ -22,6 +22,12 @@ class SlidingWindows:
         """The column ``window``. It repeats a row per window and drops rows without a time."""
         return F.window(timestamp, self.length, self.slide)
 
+    def whole_slides(self, micros: int) -> Column:
+        """The most microseconds up to that many by which a time can move and keep its windows."""
+        origin = F.lit("2000-01-01").cast("timestamp_ntz")
+        slide = F.timestamp_diff("MICROSECOND", origin, origin + F.lit(self.slide).cast("interval"))
+        return micros - micros % slide
+
 
 TEN_MINUTE_WINDOWS = SlidingWindows()
 

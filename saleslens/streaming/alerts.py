@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslens.functions.columns import present
 from saleslens.operators.joins import Lookup, attach
-from saleslens.operators.repeats import first_sightings
 from saleslens.operators.totals import TEN_MINUTE_WINDOWS, window_bounds
 from saleslens.schemas import NUMBER_FIELDS, POSITION
 from saleslens.sources import datasets
@@ -22,31 +21,32 @@ class CustomerVelocity(RunningAggregate):
     """Flag customers who make several different payments within one sliding window.
 
     A stream cannot count distinct values, and a set of ids per group would have no bound for the
-    guest account. So each payment's first sighting in a window adds one to a plain count, while all
-    of its messages compete for the largest amount.
+    guest account. So the state has a row per window, customer and payment, and the stored rows are
+    counted when the result is read.
     """
 
     name = "customer_velocity"
-    keys = ("window_start", "customer_id")
+    keys = ("window_start", "customer_id", "payment_id")
 
     def __init__(self, spark: SparkSession, path: str, min_payments: int = 3):
         super().__init__(spark, path)
         self.min_payments = min_payments
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        charges = (
+        return (
             decode_payments(messages, NUMBER_FIELDS, keep=["msg_timestamp"])
             .where(present("payment_id", "customer_id") & (F.col("amount") > 0))
-            .select(TEN_MINUTE_WINDOWS.of("msg_timestamp"), *NUMBER_FIELDS)
+            .groupBy(TEN_MINUTE_WINDOWS.of("msg_timestamp"), "customer_id", "payment_id")
+            .agg(F.max("amount").alias("amount"))
+            .select(*window_bounds(), *NUMBER_FIELDS)
         )
-        payment_keys = ["window", "customer_id", "payment_id"]
-        new_payments = first_sightings(charges.select(*payment_keys), payment_keys)
+
+    def result(self) -> DataFrame:
         return (
-            new_payments.unionByName(charges.drop("payment_id"), allowMissingColumns=True)
-            .groupBy("window", "customer_id")
-            .agg(F.count("payment_id").alias("payments"), F.max("amount").alias("largest_amount"))
+            self.table.current()
+            .groupBy("window_start", "window_end", "customer_id")
+            .agg(F.count("*").alias("payments"), F.max("amount").alias("largest_amount"))
             .where(F.col("payments") >= self.min_payments)
-            .select(*window_bounds(), "customer_id", "payments", "largest_amount")
         )
 
 

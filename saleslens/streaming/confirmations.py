@@ -1,77 +1,56 @@
 """Match payment messages with the export lines that confirm them, as both feeds arrive.
 
 A join of the two streams would build every pair of a message and a line with the same id, and could
-not report a message that is still waiting. Instead both feeds are logged as events on one time
-line per payment id, where the lines near a message are a difference of two running counts.
+not report a message that is still waiting. Instead Spark's state counts the lines per id and
+landing time. The result puts those counts and the messages on one time line per payment id, where
+the lines near a message are a difference of two running counts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from saleslens.functions.calendar import HOUR_MICROS
-from saleslens.functions.columns import present, sums
-from saleslens.operators.joins import attach
+from saleslens.functions.columns import present
 from saleslens.operators.ordered import Running, with_running
 from saleslens.schemas import POSITION
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
 from saleslens.sources.payment_files import archived_payments
-from saleslens.sources.tables import KeyedTable, StoredTable
-from saleslens.streaming.jobs import StreamJob
+from saleslens.streaming.jobs import RunningAggregate
 from saleslens.streaming.replay import run_to_end
-from saleslens.streaming.runs import StreamRun
 from saleslens.workspace import new_folder, pin
 
 # At equal times a line sorts between the two ends of a range, which makes both ends inclusive.
 _RANGE_START, _LINE, _RANGE_END = 0, 1, 2
 
 
-class FileConfirmations(StreamJob):
+class FileConfirmations(RunningAggregate):
     """Keep, for every message, how many lines with its id landed close to it, and the first.
 
     ``lines`` is the stream of archived export lines. Either side may come first, at any distance.
+    A batch stores its messages and the line counts that it changed, and reads nothing back.
     """
 
     name = "file_confirmations"
+    keys = ("payment_id", "time", *POSITION)
 
     def __init__(self, spark: SparkSession, path: str, lines: DataFrame, within_hours: int = 48):
-        self.events = StoredTable(spark, f"{path}/events")
-        self.matches = KeyedTable(spark, f"{path}/matches", POSITION)
+        super().__init__(spark, path)
         self.lines = lines
         self.reach = within_hours * HOUR_MICROS
 
-    def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        sent = decode_payments(messages, ["payment_id"], keep=[*POSITION, "msg_timestamp"]).select(
-            "payment_id", F.unix_micros("msg_timestamp").alias("time"), *POSITION
-        )
-        landed = archived_payments(self.lines, keep=["landed_at"]).select(
-            "payment_id", F.unix_micros("landed_at").alias("time"), F.lit(1).alias("lines")
-        )
-        events = sent.unionByName(landed, allowMissingColumns=True)
-        return run.each_batch(events.where(present("payment_id", "time")), self.name, self._match)
-
-    def _match(self, batch: DataFrame, token: str) -> None:
-        arrived = batch.groupBy("payment_id", "time", *POSITION).agg(*sums("lines"))
-        is_first = not self.events.exists()
-        if not self.events.has_applied(token):
-            arrived = self.events.append(arrived, token)
-        affected = arrived if is_first else self._around(arrived)
-        self.matches.upsert(count_nearby_lines(affected, self.reach), token)
-
-    def _around(self, arrived: DataFrame) -> DataFrame:
-        """The logged messages that new events can affect, and all lines near enough to those."""
-        first, last = arrived.agg(F.zeroifnull(F.min("time")), F.zeroifnull(F.max("time"))).first()
-
-        def within(distance: int) -> Column:
-            return F.col("time").between(first - distance, last + distance)
-
-        near = within(2 * self.reach) & (present("lines") | within(self.reach))
-        ids = arrived.select("payment_id").distinct()
-        return pin(attach(self.events.read().where(near), ids, ["payment_id"], "semi"))
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        def events(payments: DataFrame, timestamp: str) -> DataFrame:
+            timed = payments.withColumn("time", F.unix_micros(timestamp)).drop(timestamp)
+            return timed.where(present("payment_id", "time"))
+
+        sent = decode_payments(messages, ["payment_id"], keep=[*POSITION, "msg_timestamp"])
+        landed = events(archived_payments(self.lines, keep=["landed_at"]), "landed_at")
+        counts = landed.groupBy("payment_id", "time").agg(F.count("*").alias("lines"))
+        return events(sent, "msg_timestamp").unionByName(counts, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        return self.matches.current()
+        return count_nearby_lines(pin(self.table.current()), self.reach)
 
 
 def count_nearby_lines(events: DataFrame, reach: int) -> DataFrame:

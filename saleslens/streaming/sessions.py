@@ -1,107 +1,46 @@
 """Stretches of activity and of silence on a stream, revised whenever late messages arrive.
 
 Spark's own session windows either ignore late messages or emit every session ever seen after each
-batch. Here the stored sessions are the state, and a batch rewrites only those it can reach.
+batch. Here a plain streaming aggregation keeps one span per key and time slot, so a batch costs
+only the slots that it touches. Neighbouring spans are joined into sessions when the result is read.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from saleslens.functions.amounts import orders, sales
 from saleslens.functions.calendar import add_minutes
 from saleslens.functions.columns import present, sums
-from saleslens.operators.joins import Lookup
 from saleslens.operators.sessions import activity_spans, merge_spans
 from saleslens.sources import datasets
 from saleslens.sources.messages import decode_payments
-from saleslens.sources.tables import KeyedTable, StoredTable
-from saleslens.streaming.jobs import StreamJob
+from saleslens.streaming.jobs import RunningAggregate
 from saleslens.streaming.replay import run_to_end
-from saleslens.streaming.runs import StreamRun
-from saleslens.workspace import new_folder, pin
-
-
-class SessionTable:
-    """Stored sessions per ``key``. ``counters`` maps columns to aggregates that can be added up."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        gap_minutes: int,
-        counters: Mapping[str, Column],
-    ):
-        self.table = KeyedTable(spark, path, [key, "session_end"])
-        self.key = key
-        self.gap_minutes = gap_minutes
-        self.counters = counters
-
-    def absorb(self, events: DataFrame, token: str) -> None:
-        """Add a batch of events, which may start, extend or join sessions. A retry is ignored."""
-        if self.table.has_applied(token):
-            return
-        counts = [count.alias(name) for name, count in self.counters.items()]
-        spans = activity_spans(events, [self.key], "msg_timestamp", self.gap_minutes, *counts)
-        spans = spans.withColumn("stored_end", F.lit(None).cast("timestamp"))
-        if self.table.exists():
-            spans = pin(spans)
-            spans = spans.unionByName(self._within_reach(spans))
-        self.table.upsert(self._changes(spans), token)
-
-    def _within_reach(self, spans: DataFrame) -> DataFrame:
-        """The stored sessions of the spans' keys that had not ended before the earliest span."""
-        earliest = spans.agg(F.zeroifnull(F.unix_micros(F.min("session_start")))).first()[0]
-        stored = self.table.current(
-            where=F.col("session_end") >= F.timestamp_micros(F.lit(earliest)),
-            matching=Lookup(spans.select(self.key).distinct(), [self.key]),
-        )
-        return _standing(stored).withColumn("stored_end", F.col("session_end"))
-
-    def _changes(self, spans: DataFrame) -> DataFrame:
-        """The merged sessions. They are stored under their ends, so outgrown ends are marked."""
-        stored_ends = F.collect_list("stored_end").alias("stored_ends")
-        return (
-            merge_spans(spans, [self.key], *sums(*self.counters), stored_ends)
-            .withColumn("end", F.explode(F.array_union("stored_ends", F.array("session_end"))))
-            .select(
-                self.key,
-                "session_start",
-                F.col("end").alias("session_end"),
-                *self.counters,
-                (F.col("end") != F.col("session_end")).alias("outgrown"),
-            )
-        )
-
-    def sessions(self) -> DataFrame:
-        """All sessions, open ones included."""
-        return _standing(self.table.current())
-
+from saleslens.workspace import new_folder
 
-def _standing(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col("outgrown")).drop("outgrown")
 
-
-class CustomerSessions(StreamJob):
+class CustomerSessions(RunningAggregate):
     """Keep each customer's shopping sessions, which end after more than a few quiet minutes."""
 
     name = "customer_sessions"
+    keys = ("customer_id", "slot")
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 10):
-        counters = {"messages": F.count("*"), "orders": F.count("amount"), "sales": F.sum("amount")}
-        self.store = SessionTable(spark, path, "customer_id", gap_minutes, counters)
+        super().__init__(spark, path)
+        self.gap_minutes = gap_minutes
 
-    def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+    def aggregate(self, messages: DataFrame) -> DataFrame:
         events = decode_payments(messages, ["customer_id", "amount"], keep=["msg_timestamp"])
-        return run.each_batch(events.where(present("customer_id")), self.name, self.store.absorb)
+        known = events.where(present("customer_id"))
+        counters = F.count("*").alias("messages"), orders(), sales()
+        return activity_spans(known, ["customer_id"], "msg_timestamp", self.gap_minutes, *counters)
 
     def result(self) -> DataFrame:
-        return self.store.sessions()
+        counters = sums("messages", "orders", "sales")
+        return merge_spans(self.table.current(), ["customer_id"], *counters)
 
 
-class CountrySilences(StreamJob):
+class CountrySilences(RunningAggregate):
     """Keep a report of the long pauses in each country's messages, which suggest a broken feed.
 
     The pauses are the gaps between a country's sessions. One that is still going on, by the newest
@@ -109,31 +48,28 @@ class CountrySilences(StreamJob):
     """
 
     name = "country_silences"
+    keys = ("country", "slot")
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30):
-        self.activity = SessionTable(spark, f"{path}/activity", "country", gap_minutes, {})
-        self.report = StoredTable(spark, f"{path}/report")
+        super().__init__(spark, path)
+        self.gap_minutes = gap_minutes
 
-    def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+    def aggregate(self, messages: DataFrame) -> DataFrame:
         events = decode_payments(messages, ["country"], keep=["msg_timestamp"])
-        return run.each_batch(events, self.name, self._refresh)
-
-    def _refresh(self, events: DataFrame, token: str) -> None:
-        self.activity.absorb(events, token)
-        last_message = add_minutes("session_end", -self.activity.gap_minutes)
-        spells = self.activity.sessions().withColumn("silent_from", last_message)
-        newest_message = spells.agg(F.max("silent_from")).scalar()
-        in_time = Window.partitionBy("country").orderBy("session_start")
-        self.report.replace(
-            spells.where(present("country"))
+        return activity_spans(events, ["country"], "msg_timestamp", self.gap_minutes)
+
+    def result(self) -> DataFrame:
+        last_message = add_minutes("session_end", -self.gap_minutes)
+        spans = self.table.current().withColumn("silent_from", last_message)
+        newest_message = spans.agg(F.max("silent_from")).scalar()
+        in_time = Window.partitionBy("country").orderBy("slot")
+        return (
+            spans.where(present("country"))
             .withColumn("silent_until", F.lead("session_start").over(in_time))
-            .where(F.col("session_end") < newest_message)
+            .where(F.col("session_end") < F.coalesce("silent_until", newest_message))
             .select("country", "silent_from", "silent_until")
         )
 
-    def result(self) -> DataFrame:
-        return self.report.read()
-
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the live topic and group each customer's messages into shopping sessions."""

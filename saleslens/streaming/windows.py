@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslens.functions.amounts import orders, totals_as_text
-from saleslens.functions.calendar import LATENESS_MINUTES
+from saleslens.functions.calendar import DAY_MICROS, LATENESS_MINUTES
 from saleslens.functions.columns import present
 from saleslens.functions.ordering import best_selling_first
 from saleslens.functions.sketches import estimated_customers
@@ -21,7 +21,7 @@ from saleslens.operators.totals import (
 from saleslens.sources import datasets
 from saleslens.sources.console import print_rows
 from saleslens.sources.messages import NON_FINITE_WORDS, decode_json, decode_payments, encode_json
-from saleslens.sources.tables import KeyedTable, StoredTable
+from saleslens.sources.tables import KeyedTable
 from saleslens.sources.topics import SUMMARY_TOPIC, FolderTopic, Topic
 from saleslens.streaming.jobs import RunningAggregate, StreamJob, with_lateness_limit
 from saleslens.streaming.replay import run_in_batches, run_to_end
@@ -36,6 +36,10 @@ WINDOW_TOTAL_TYPES = {
     "orders": "bigint",
 }
 
+# Spark's watermark starts at 1970 and takes everything earlier for late. So windows that have to
+# close are computed about 2,000 years ahead, which is also how their watermark is reported.
+_EVENT_TIME_LEAD = 730_485 * DAY_MICROS
+
 
 def message_window_totals(
     messages: DataFrame, windows: SlidingWindows = TEN_MINUTE_WINDOWS
@@ -46,7 +50,7 @@ def message_window_totals(
 
 
 class SlidingSummary(StreamJob):
-    """Print the newest windows' totals at every trigger; given a ``path``, store all of them too.
+    """Print the newest windows' totals at every trigger; given a ``path``, store what changed.
 
     The whole result is emitted each time, so late messages always count and the lateness limit
     frees no state. That suits a console; for a job that never ends, use ``ClosedWindows``.
@@ -61,7 +65,7 @@ class SlidingSummary(StreamJob):
         windows: SlidingWindows = TEN_MINUTE_WINDOWS,
         printed_rows: int = 10,
     ):
-        self.table = StoredTable(spark, path) if path else None
+        self.table = KeyedTable(spark, path, ["window_start", "country"]) if path else None
         self.windows = windows
         self.printed_rows = printed_rows
 
@@ -72,15 +76,15 @@ class SlidingSummary(StreamJob):
 
     def _emit(self, totals: DataFrame, token: str) -> None:
         with cached(totals):
-            in_order = totals.orderBy(_newest_first())
             if self.table:
-                self.table.replace(in_order)
-            print_rows(_as_text(in_order), self.printed_rows)
+                changed = totals.subtract(self.table.current()) if self.table.exists() else totals
+                self.table.upsert(changed, token)
+            print_rows(_as_text(totals.orderBy(_newest_first())), self.printed_rows)
 
     def result(self) -> DataFrame:
         if not self.table:
             raise ValueError("the summary is only printed: no folder was given to store it in")
-        return _as_text(with_row_number(self.table.read(), [], _newest_first()), "row_no")
+        return _as_text(with_row_number(self.table.current(), [], _newest_first()), "row_no")
 
 
 def _newest_first() -> list[Column]:
@@ -124,15 +128,24 @@ class ClosedWindows(StreamJob):
         self.lateness_minutes = lateness_minutes
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        limited = with_lateness_limit(messages, self.lateness_minutes)
+        ahead = self.windows.whole_slides(_EVENT_TIME_LEAD)
+        moved = _moved(messages, ahead, "msg_timestamp")
+        limited = with_lateness_limit(moved, self.lateness_minutes)
         totals = message_window_totals(limited, self.windows)
-        return run.each_batch(encode_json(totals), self.name, self.topic.write)
+        closed = _moved(totals, -ahead, "window_start", "window_end")
+        return run.each_batch(encode_json(closed), self.name, self.topic.write)
 
     def result(self) -> DataFrame:
         published = self.topic.read(self.spark)
         return decode_json(published, WINDOW_TOTAL_TYPES, options=NON_FINITE_WORDS)
 
 
+def _moved(rows: DataFrame, micros: Column, *timestamps: str) -> DataFrame:
+    return rows.withColumns(
+        {name: F.timestamp_micros(F.try_add(F.unix_micros(name), micros)) for name in timestamps}
+    )
+
+
 class WindowLeaders(RunningAggregate):
     """Keep a board of the best-selling countries in every window.
 

@@ -1,15 +1,19 @@
 """The continuous jobs over many batches, with late messages, retries and restarts."""
 
+import math
 from functools import partial
 
 import pytest
 
 from saleslens import settings
+from saleslens.operators.totals import SlidingWindows
 from saleslens.sources import datasets
+from saleslens.sources.tables import StoredTable
 from saleslens.sources.topics import FolderTopic
 from saleslens.streaming import alerts, landing, sessions, totals, windows
 from saleslens.streaming.confirmations import FileConfirmations
 from saleslens.streaming.jobs import with_lateness_limit
+from saleslens.streaming.net_totals import NetCountryTotals
 from saleslens.streaming.replay import Deliveries, run_in_batches, stage_topic
 from saleslens.streaming.runs import StreamRun, catch_up, running
 from saleslens.workspace import cached, new_folder
@@ -28,6 +32,7 @@ JOBS = {
     "stream_unusual_amounts": alerts.UnusualAmounts,
     "stream_customer_sessions": sessions.CustomerSessions,
     "stream_country_silences": sessions.CountrySilences,
+    "stream_net_country_totals": NetCountryTotals,
 }
 FEW_PARTITIONS = {settings.SHUFFLE_PARTITIONS: "2"}
 
@@ -197,6 +202,8 @@ def test_a_closed_window_is_published_once_and_forgotten(spark, send, tmp_path):
         windows.WindowLeaders,
         windows.WindowCustomers,
         alerts.CustomerVelocity,
+        sessions.CustomerSessions,
+        sessions.CountrySilences,
         landing.ResendFilter,
     ],
 )
@@ -261,6 +268,46 @@ def test_a_late_message_shortens_a_silence(spark, send, tmp_path):
     assert_rows(job.result(), [("Ur", at(30), at(100))])
 
 
+@pytest.mark.parametrize(
+    "kind",
+    [
+        sessions.CustomerSessions,
+        sessions.CountrySilences,
+        alerts.CustomerVelocity,
+        FileConfirmations,
+    ],
+)
+def test_a_batch_reads_its_messages_once_and_nothing_that_is_stored(
+    kind, spark, send, empty_dir, tmp_path, monkeypatch
+):
+    lines = datasets.stream_lines(spark, datasets.table_path(empty_dir, "payment_file_lines"))
+    job = kind(spark, str(tmp_path / "job"), *([lines] if kind is FileConfirmations else []))
+    monkeypatch.delattr(StoredTable, "read")
+    send(job, *(sold(60 * hour) for hour in range(50)))
+    progress = send(job, sold(1), sold(2))
+    assert progress.numInputRows == 2
+    assert sum(state.numRowsUpdated for state in progress.stateOperators) <= 2
+
+
+def test_windows_before_1970_close_like_any_other(spark, send, tmp_path):
+    # A multiple of seven minutes before the epoch.
+    start = -(at(0).timestamp() // 60) - 7 * 400_000
+    topic = FolderTopic.inside(str(tmp_path), "totals")
+    job = windows.ClosedWindows(spark, topic, SlidingWindows("7 minutes", "7 minutes"))
+    send(job, sold(start), sold(start + 6, 2.0), sold(start + 7, 4.0), sold(start + 17))
+    assert_rows(job.result(), [(at(start), at(start + 7), "Ur", 3.0, 2)])
+
+
+def test_replaced_and_deleted_amounts_leave_no_trace_in_the_net_totals(spark, send, tmp_path):
+    job = NetCountryTotals(spark, str(tmp_path / "job"))
+    first = [sold(5, 0.25, key="1"), sold(5, math.inf, key="2"), sold(5, 1e30, key="300")]
+    send(job, *first, sold(5, 7.0, "Ys", key=""), sold(5, 100.0))
+    assert_rows(job.result(), [("Ur", 3, 3, math.inf), ("Ys", 1, 1, 7.0)])
+    later = [message(None, 6, key="2"), sold(5, 0.0, "Oz", key="300"), sold(6, None, None, key="")]
+    send(job, *later, sold(4, 9.0, key="1"), sold(None, 9.0, key="2"))
+    assert_rows(job.result(), [("Ur", 1, 1, 0.25), ("Oz", 1, 1, 0.0), (None, 1, 0, None)])
+
+
 def test_customers_seen_in_several_batches_count_once(spark, data_dir, tmp_path):
     job = windows.WindowCustomers(spark, str(tmp_path / "job"))
     result = run_in_batches(spark, job, datasets.live_topic(data_dir), legs=[1, 2])
