@@ -20,6 +20,9 @@ PAYMENT_TOPIC = "topicA"
 SUMMARY_TOPIC = "topicB"
 LIVE_TOPIC = "topicC"
 
+TOKEN_HEADER = "saleslens-batch"
+ATTEMPT_HEADER = "saleslens-attempt"
+
 # The columns of Spark's Kafka source, and what they are called here.
 _KAFKA_COLUMNS = {
     "key": "msg_key",
@@ -59,9 +62,13 @@ class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path.
 
     ``client`` holds Kafka client properties such as ``security.protocol`` or ``sasl.jaas.config``.
-    They reach the broker unchanged on every read and write, and are left out of ``repr``. With
-    ``partitions`` given, a read from saved offsets seeks instead of scanning. A retried write is
-    delivered at least once, which is all that the connector can promise.
+    They reach the broker unchanged on every read and write, and are left out of ``repr``.
+
+    A read from saved offsets seeks to them. The connector must be told of every partition, and
+    fails if the topic has more than the highest saved one suggests; ``partitions`` then says so.
+
+    A retried write is delivered at least once, which is all that the connector can promise. Its
+    records carry the token and an id of the attempt as headers, so consumers can tell repeats.
     """
 
     bootstrap_servers: str
@@ -73,12 +80,12 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
         options = {**self._read_options(), "endingOffsets": "latest"}
-        if start and self.partitions:
-            earliest = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
-            offsets = {**earliest, **start.get(self.name, {})}
+        if saved := (start or {}).get(self.name):
+            partitions = range(max(max(saved) + 1, self.partitions or 0))
+            offsets = {number: saved.get(number, _KAFKA_EARLIEST) for number in partitions}
             options["startingOffsets"] = json.dumps({self.name: offsets})
         records = spark.read.format("kafka").options(**options).load()
-        return _from_offsets(_as_messages(records), start)
+        return from_offsets(_as_messages(records), start)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = self._read_options()
@@ -88,6 +95,9 @@ class KafkaTopic:
 
     def write(self, messages: DataFrame, token: str | None = None) -> None:
         records = messages.select("msg_key", "msg_value").toDF("key", "value")
+        if token:
+            marks = (TOKEN_HEADER, token.encode(), ATTEMPT_HEADER, uuid.uuid4().hex.encode())
+            records = records.withColumn("headers", F.map_entries(F.create_map(*map(F.lit, marks))))
         records.write.save(format="kafka", mode="append", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
@@ -124,7 +134,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, start: Offsets | None = None) -> DataFrame:
         reader = spark.read.schema(ddl(MESSAGE_TYPES))
-        return _from_offsets(reader.parquet(self.path, recursiveFileLookup=True), start)
+        return from_offsets(reader.parquet(self.path, recursiveFileLookup=True), start)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = watching(spark, ddl(MESSAGE_TYPES))
@@ -134,12 +144,13 @@ class FolderTopic:
 
     def write(self, messages: DataFrame, token: str | None = None) -> None:
         folder = Folder(messages.sparkSession, self.path)
-        token = token or uuid.uuid4().hex
-        if folder.count(f"write-*-{token}"):
+        name = f"write-{token or uuid.uuid4().hex}"
+        if folder.exists(name):
             # A stream saves a batch's state only as its rows are computed, wanted or not.
             messages.write.save(format="noop", mode="append")
             return
-        number = folder.count("write-*")
+        number = folder.last_number(_write_claim)
+        folder.write_text(_write_claim(number + 1), name)
         row_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_WRITE
         envelope = {
             "topic": F.lit(self.name),
@@ -150,7 +161,12 @@ class FolderTopic:
         }
         draft = f"_draft-{uuid.uuid4().hex}"
         _with_message_types(messages.withColumns(envelope)).write.parquet(f"{folder.path}/{draft}")
-        folder.publish(draft, f"write-{number:09d}-{token}")
+        folder.publish(draft, name)
+
+
+def _write_claim(number: int) -> str:
+    """The file by which a write takes its range of offsets. Readers pass over it."""
+    return f"_claims/{number:012d}"
 
 
 def _as_messages(records: DataFrame) -> DataFrame:
@@ -161,7 +177,7 @@ def _with_message_types(messages: DataFrame) -> DataFrame:
     return messages.select(*(F.col(name).cast(kind) for name, kind in MESSAGE_TYPES.items()))
 
 
-def _from_offsets(messages: DataFrame, start: Offsets | None) -> DataFrame:
+def from_offsets(messages: DataFrame, start: Offsets | None) -> DataFrame:
     """Drop the messages before their partition's start."""
     starts = [
         {"topic": topic, "msg_partition": partition, "start": offset}

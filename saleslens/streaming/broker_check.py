@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.sources import datasets
-from saleslens.sources.topics import FolderTopic, KafkaTopic, Topic
+from saleslens.sources.folders import Folder
+from saleslens.sources.topics import FolderTopic, KafkaTopic, Topic, from_offsets
 from saleslens.streaming.runs import StreamRun, running
 from saleslens.workspace import new_folder
 
@@ -21,20 +22,21 @@ SPARE_TOPICS = ("saleslens-check-batch", "saleslens-check-stream")
 
 
 def check_round_trip(messages: DataFrame, first: Topic, second: Topic) -> DataFrame:
-    """Write the messages to one empty topic, stream them on to another, and compare all three.
+    """Write the messages to one spare topic, stream them on to another, and compare all three.
 
     Returns a row per hop with the messages ``sent`` and ``received``, and whether their keys and
-    values are ``intact`` by an order-free checksum.
+    values are ``intact`` by an order-free checksum. Messages of earlier runs are passed over.
     """
     spark = messages.sparkSession
     sent, checksum = _tally(messages).first()
+    ends = {topic.name: _end_offsets(spark, topic) for topic in (first, second)}
     first.write(messages)
-    relay = StreamRun.one_off(spark)
-    with running(relay.each_batch(first.stream(spark), "broker_check", second.write)) as query:
+    relay, arriving = StreamRun.one_off(spark), from_offsets(first.stream(spark), ends)
+    with running(relay.each_batch(arriving, "broker_check", second.write)) as query:
         query.awaitTermination()
 
     def hop(name: str, topic: Topic) -> DataFrame:
-        return _tally(topic.read(spark)).select(
+        return _tally(from_offsets(topic.read(spark), ends)).select(
             F.lit(name).alias("hop"),
             F.lit("kafka" if isinstance(topic, KafkaTopic) else "folder").alias("transport"),
             F.lit(topic.name).alias("topic"),
@@ -46,6 +48,12 @@ def check_round_trip(messages: DataFrame, first: Topic, second: Topic) -> DataFr
     return hop("batch", first).union(hop("stream", second))
 
 
+def _end_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
+    if isinstance(topic, FolderTopic):
+        Folder(spark, topic.path).create()
+    return dict(topic.read(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+
+
 def _tally(messages: DataFrame) -> DataFrame:
     content = F.xxhash64(F.isnull("msg_key"), "msg_key", F.isnull("msg_value"), "msg_value")
     checksum = F.zeroifnull(F.sum(content.cast("decimal(28, 0)")))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from saleslens.sources.topics import FolderTopic, KafkaTopic
+from saleslens.sources.topics import ATTEMPT_HEADER, TOKEN_HEADER, FolderTopic, KafkaTopic
 from saleslens.streaming.broker_check import check_round_trip, secured_broker_round_trip
 from tests.compare import assert_rows, rows_of
 from tests.samples import START, message, messages_frame, write_messages
@@ -104,6 +104,20 @@ def test_a_broker_seeks_to_saved_offsets(spark, connector):
     assert messages.isEmpty()
 
 
+def test_a_broker_seeks_without_being_told_its_partitions(spark, connector):
+    KafkaTopic("broker.example:9098", "news").read(spark, {"news": {2: 5, 0: 8}, "other": {7: 1}})
+    assert json.loads(connector["startingOffsets"]) == {"news": {"0": 8, "1": -2, "2": 5}}
+
+
+def test_records_carry_their_batchs_token_and_their_attempt(spark, connector):
+    attempts = []
+    for _ in range(2):
+        KafkaTopic("broker.example:9098", "news").write(texts(spark, "v"), "job-7")
+        attempts.append(dict(connector["rows"].first().headers))
+    assert [headers[TOKEN_HEADER] for headers in attempts] == [b"job-7"] * 2
+    assert attempts[0][ATTEMPT_HEADER] != attempts[1][ATTEMPT_HEADER]
+
+
 def test_a_broker_is_streamed_from_the_earliest_offset_without_end(spark, connector):
     KafkaTopic("broker.example:9098", "news", CLIENT, messages_per_batch=500).stream(spark)
     expected = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500", **CONNECTION}
