@@ -1,22 +1,32 @@
 """Keep publishing export files as they arrive, at a pace that consumers can follow."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslens.plans.publishing.publish import as_new_payments
-from saleslens.sources.payment_files import stream_files
+from saleslens.plans.publishing.batches import DEFAULT_BATCH_SIZE, BatchPublisher
+from saleslens.sources.payment_files import PLACE_IN_FILES, stream_files
 from saleslens.sources.topics import Topic
 from saleslens.streaming.runs import StreamRun
-
-DEFAULT_DELAY_SECONDS = 0.5
+from saleslens.workspace import pin
 
 
 def start_publisher(
-    spark: SparkSession, folder: str, topic: Topic, run: StreamRun, files_per_batch: int = 1
+    spark: SparkSession,
+    folder: str,
+    topic: Topic,
+    run: StreamRun,
+    files_per_batch: int = 1,
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> StreamingQuery:
-    """Publish the rows of new files, stamped with the time of their batch.
+    """Publish the rows of new files, stamped with the time of their batch, and print each count.
 
-    The pace is at most ``files_per_batch`` files per trigger of the run.
+    A trigger of the run takes at most ``files_per_batch`` files. If they hold more than
+    ``batch_size`` rows, those go out in several batches, as far apart as the triggers.
     """
-    messages = as_new_payments(stream_files(spark, folder, files_per_batch))
-    return run.each_batch(messages, "file_publisher", topic.write)
+    publisher = BatchPublisher(topic, batch_size, run.every_seconds or 0)
+
+    def publish(payments: DataFrame, token: str) -> None:
+        publisher.publish(pin(payments), PLACE_IN_FILES, token)
+
+    arriving = stream_files(spark, folder, files_per_batch, keep=PLACE_IN_FILES)
+    return run.each_batch(arriving, "file_publisher", publish)

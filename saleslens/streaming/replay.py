@@ -57,8 +57,8 @@ class Deliveries:
         self.inbox = f"{self._folder.path}/inbox"
 
     def staged_files(self, delivery: int) -> int:
-        """How many files of that delivery are waiting."""
-        return self._folder.count(f"staging/delivery={delivery}/part-*")
+        """How many files, or folders of files, of that delivery are waiting."""
+        return self._folder.count(f"staging/delivery={delivery}/[^_.]*")
 
     def deliver_next(self) -> None:
         """Move the next delivery's files into the inbox, all at once."""

@@ -2,10 +2,12 @@
 
 import os
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from saleslens.plans.publishing.batches import publish_in_bounded_batches
 from saleslens.plans.publishing.publish import backfill_history_to_topic, publish_now
 from saleslens.schemas import PAYMENT_FIELDS
 from saleslens.sources.messages import inspect_payments
@@ -71,6 +73,34 @@ def test_the_publisher_keeps_its_pace(spark, inbox, tmp_path):
     assert (moments[2] - moments[0]).total_seconds() >= 1.5
 
 
+def test_a_large_file_goes_out_in_reported_batches(spark, inbox, tmp_path, capsys):
+    deliver(inbox, *range(5))
+    topic, run = FolderTopic.inside(str(tmp_path), "live"), StreamRun(str(tmp_path / "progress"))
+    start_publisher(spark, str(inbox), topic, run, batch_size=2).awaitTermination()
+    received = inspect_payments(topic.read(spark)).groupBy("payment_date")
+    batches = sorted(rows_of(received.agg({"payment_id": "collect_list"})))
+    assert [sorted(ids) for _, ids in batches] == [[0, 1], [2, 3], [4]]
+    assert capsys.readouterr().out.splitlines() == [f"published {n} messages" for n in (2, 2, 1)]
+
+
+def test_bounded_batches_follow_the_files_in_order_of_arrival(spark, awkward_dir, at_scale):
+    started = datetime.now(UTC).replace(microsecond=0)
+    report = sorted(rows_of(publish_in_bounded_batches(spark, awkward_dir)))
+    expected = select(
+        awkward_dir,
+        """SELECT (place - 1) // ceil(total / 8)::BIGINT + 1, max_by(file_name, place),
+            max_by(line_no, place), count(*), count(amount), sum(amount)
+        FROM (
+            SELECT *, count(*) OVER () AS total,
+                row_number() OVER (ORDER BY landed_at, file_name, line_no) AS place
+            FROM file_payments)
+        GROUP BY 1""",
+    )
+    assert_rows([row[:-1] for row in report], expected)
+    moments = [started, *(row[-1] for row in report), datetime.now(UTC)]
+    assert all(earlier < later for earlier, later in pairwise(moments))
+
+
 def test_a_file_that_arrives_with_an_old_date_is_published(spark, inbox, tmp_path):
     topic = FolderTopic.inside(str(tmp_path), "live")
     run = StreamRun(str(tmp_path / "progress"))
