@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saleslens.plans.customers import locations, spend, value
 from saleslens.plans.estimates import customers, payments
 from saleslens.plans.intake import records, validation
-from saleslens.plans.loading import archive, daily_totals, history
+from saleslens.plans.loading import archive, consolidation, daily_totals, history, warehouse
 from saleslens.plans.models import (
     amount_limits,
     anomalies,
@@ -16,7 +16,7 @@ from saleslens.plans.models import (
     price_tiers,
     segments,
 )
-from saleslens.plans.publishing import export, publish
+from saleslens.plans.publishing import batches, export, publish
 from saleslens.plans.quality import (
     amendments,
     completeness,
@@ -27,12 +27,13 @@ from saleslens.plans.quality import (
 )
 from saleslens.plans.sales import geography, percentiles, rankings, trends
 from saleslens.plans.summary import country_summary, reliability
-from saleslens.plans.topics import capacity, partitions, positions, time_range, timeliness
+from saleslens.plans.topics import backup, capacity, partitions, positions, time_range, timeliness
 from saleslens.streaming import (
     alerts,
     broker_check,
     confirmations,
     landing,
+    net_totals,
     sessions,
     totals,
     windows,
@@ -52,6 +53,7 @@ QUERIES: dict[str, Query] = {
         reliability.daily_sales_completeness,
         export.export_payments_sorted_csv,
         publish.backfill_history_to_topic,
+        batches.publish_in_bounded_batches,
         records.decode_payment_messages,
         records.count_payment_records,
         records.latest_payment_versions,
@@ -60,11 +62,14 @@ QUERIES: dict[str, Query] = {
         archive.land_payments_by_day,
         daily_totals.refresh_daily_totals,
         history.upsert_payment_history,
+        consolidation.consolidate_payment_feeds,
+        warehouse.load_sales_star_schema,
         capacity.topic_peak_rates,
         capacity.topic_compaction_preview,
         partitions.topic_partition_audit,
         positions.resume_from_committed_offsets,
         positions.consumer_backlog,
+        backup.backup_and_restore_topic,
         time_range.replay_time_range,
         timeliness.late_message_audit,
         timeliness.lateness_limit_costs,
@@ -119,6 +124,7 @@ QUERIES: dict[str, Query] = {
         sessions.stream_country_silences,
         totals.stream_hourly_totals_upsert,
         totals.stream_country_totals_two_topics,
+        net_totals.stream_net_country_totals,
         windows.sliding_summary_stream,
         windows.sliding_totals_restart,
         windows.stream_closed_windows_topic,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saleslens.cli.options import (
     HISTORY,
     OUTPUT,
+    PACE,
     broker,
     command,
     open_topic,
@@ -16,20 +17,23 @@ from saleslens.cli.options import (
     write_topic,
 )
 from saleslens.plans.intake import validation
-from saleslens.plans.loading import archive, ledger
-from saleslens.plans.publishing import export, publish
+from saleslens.plans.loading import archive, consolidation, ledger, warehouse
+from saleslens.plans.publishing import batches, export, publish
 from saleslens.plans.summary import country_summary
+from saleslens.plans.topics.backup import TopicBackup
 from saleslens.plans.topics.positions import IncrementalSummary
 from saleslens.sources.console import print_rows
 from saleslens.sources.datasets import read_payments
 from saleslens.sources.payment_files import archive_files, read_files
 from saleslens.sources.tables import StoredTable
-from saleslens.sources.topics import LIVE_TOPIC, PAYMENT_TOPIC, SUMMARY_TOPIC
+from saleslens.sources.topics import LIVE_TOPIC, PAYMENT_TOPIC, SUMMARY_TOPIC, FolderTopic
 from saleslens.streaming import broker_check
 from saleslens.workspace import pin
 
 _PAYMENTS = (broker, read_topic(PAYMENT_TOPIC))
 _STORAGE = option("--storage", "a folder or bucket, such as s3a://my-bucket")
+_FILES = option("--input", "folder of export files")
+_BACKUP = option("--backup", "folder of the topic's backup")
 _UNREADABLE = option(
     "--unreadable",
     "what to do about messages that cannot be decoded",
@@ -74,7 +78,7 @@ def summary_all(spark: SparkSession, args: Namespace) -> None:
 @command(
     *_PAYMENTS,
     OUTPUT,
-    option("--partitions", "partition count; lets the broker seek", type=int, default=None),
+    option("--partitions", "partition count, if some were never read", type=int, default=None),
 )
 def summary_unread(spark: SparkSession, args: Namespace) -> None:
     """Store the country totals of the messages that are new since the last run."""
@@ -97,6 +101,15 @@ def publish_files(spark: SparkSession, args: Namespace) -> None:
         print_rows(publish.as_new_payments(payments), args.preview)
     else:
         publish.publish_now(payments, open_topic(args, args.write_topic))
+        batches.print_progress(payments.count())
+
+
+@command(broker, write_topic(LIVE_TOPIC), _FILES, *PACE)
+def publish_batches(spark: SparkSession, args: Namespace) -> None:
+    """Publish a folder of export files in order of arrival, in batches of a bounded size."""
+    topic = open_topic(args, args.write_topic)
+    publisher = batches.BatchPublisher(topic, args.batch_size, args.delay)
+    publisher.publish_lines(pin(archive_files(spark, args.input)))
 
 
 @command(broker, write_topic(LIVE_TOPIC), HISTORY)
@@ -117,9 +130,12 @@ def validate_messages(spark: SparkSession, args: Namespace) -> None:
     validation.screen_messages(_messages(spark, args), args.output)
 
 
-@command(option("--input", "folder of export files"), OUTPUT)
+@command(_FILES, OUTPUT)
 def validate_files(spark: SparkSession, args: Namespace) -> None:
-    """Load the export files that are sound, and quarantine and print the others."""
+    """Load the export files that are sound, quarantine the others, and store every verdict.
+
+    The first 100 rejected files are also printed.
+    """
     verdicts = validation.screen_files(pin(archive_files(spark, args.input)), args.output)
     print_rows(verdicts.where("NOT accepted").orderBy("file_name"), 100)
 
@@ -141,6 +157,48 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     tables.merge(_messages(spark, args))
 
 
+@command(
+    *_PAYMENTS,
+    option("--live-topic", "the keyed topic", default=LIVE_TOPIC),
+    HISTORY,
+    _FILES,
+    OUTPUT,
+)
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Build one ledger of current payments from the history, export files and both topics."""
+    history, lines = read_payments(spark, args.history), pin(archive_files(spark, args.input))
+    live = pin(open_topic(args, args.live_topic).read(spark))
+    consolidation.consolidate(history, lines, pin(_messages(spark, args)), live, args.output)
+
+
+@command(HISTORY, OUTPUT, option("--load", "number of this load; repeat it to retry", type=int))
+def load_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Add payments to a star schema of facts, customers and places."""
+    warehouse.Warehouse(spark, args.output).load(read_payments(spark, args.history), args.load)
+
+
+@command(*_PAYMENTS, _BACKUP)
+def backup_topic(spark: SparkSession, args: Namespace) -> None:
+    """Add a topic's new messages, unchanged, to its backup."""
+    backup = TopicBackup(spark, args.backup, args.read_topic)
+    backup.add(open_topic(args, args.read_topic).read(spark, backup.next_offsets()))
+
+
+@command(
+    _BACKUP,
+    option("--topic", "the topic that was backed up", default=PAYMENT_TOPIC),
+    option("--commits", "Parquet log of the readers' positions", default=None),
+    OUTPUT,
+)
+def restore_topic(spark: SparkSession, args: Namespace) -> None:
+    """Restore a backup as a folder topic, with the readers' positions in it under positions/."""
+    backup = TopicBackup(spark, args.backup, args.topic)
+    backup.restore(FolderTopic.inside(args.output, args.topic))
+    if args.commits:
+        positions = backup.carried_positions(spark.read.parquet(args.commits))
+        positions.write.parquet(f"{args.output}/positions")
+
+
 @command(option("--table", "folder of a stored table"))
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a stored table no longer needs. Nothing is removed."""
@@ -150,7 +208,7 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     *_PAYMENTS,
-    option("--spare-topics", "two empty topics", nargs=2, default=broker_check.SPARE_TOPICS),
+    option("--spare-topics", "two unused topics", nargs=2, default=broker_check.SPARE_TOPICS),
 )
 def check_broker(spark: SparkSession, args: Namespace) -> None:
     """Copy a topic through two spare ones, in batch and as a stream, to test the connection."""
@@ -168,12 +226,17 @@ COMMANDS = (
     summary_all,
     summary_unread,
     publish_files,
+    publish_batches,
     backfill,
     export_sorted,
     validate_messages,
     validate_files,
     land,
     merge,
+    consolidate,
+    load_warehouse,
+    backup_topic,
+    restore_topic,
     unused_folders,
     check_broker,
 )

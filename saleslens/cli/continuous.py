@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from saleslens.cli.options import (
     HISTORY,
     OUTPUT,
+    PACE,
     Command,
     Option,
     broker,
@@ -23,6 +24,7 @@ from saleslens.sources.datasets import read_payments, stream_lines
 from saleslens.sources.topics import LIVE_TOPIC, PAYMENT_TOPIC, SUMMARY_TOPIC
 from saleslens.streaming import alerts, confirmations, landing, publisher, sessions, totals, windows
 from saleslens.streaming.jobs import StreamJob, with_lateness_limit
+from saleslens.streaming.net_totals import NetCountryTotals
 from saleslens.streaming.runs import StreamRun, catch_up, running
 from saleslens.workspace import new_folder
 
@@ -77,9 +79,7 @@ def _job_command(
     broker,
     write_topic(LIVE_TOPIC),
     option("--input", "folder in which export files arrive"),
-    option(
-        "--delay", "seconds between batches", type=float, default=publisher.DEFAULT_DELAY_SECONDS
-    ),
+    *PACE,
     option("--files-per-batch", "most files to publish at a time", type=int, default=1),
     _CHECKPOINT,
     _DRAIN,
@@ -88,7 +88,9 @@ def publish_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep publishing export files as they arrive, at a set pace."""
     run = StreamRun(args.checkpoint, args.delay)
     topic = open_topic(args, args.write_topic)
-    query = publisher.start_publisher(spark, args.input, topic, run, args.files_per_batch)
+    query = publisher.start_publisher(
+        spark, args.input, topic, run, args.files_per_batch, args.batch_size
+    )
     # Draining keeps the trigger, and with it the pace.
     with running(query):
         if args.drain:
@@ -101,7 +103,7 @@ def publish_stream(spark: SparkSession, args: Namespace) -> None:
     *_FOLLOWING,
     read_topic(LIVE_TOPIC),
     *_WINDOWS,
-    option("--output", "folder that gets the whole result at every trigger", default=None),
+    option("--output", "folder of a table that is kept equal to the whole result", default=None),
     option("--checkpoint", "folder in which progress is saved; else a new one", default=None),
 )
 def sliding_summary(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +142,7 @@ COMMANDS = (
         option("--live-topic", "the second topic", default=LIVE_TOPIC),
         inputs=lambda spark, args: (open_topic(args, args.live_topic).stream(spark),),
     ),
+    _job_command(NetCountryTotals, LIVE_TOPIC),
     _job_command(landing.ScreenedLanding, LIVE_TOPIC),
     _job_command(landing.ResendFilter, LIVE_TOPIC, _FORGET_AFTER),
     _job_command(landing.CurrentPayments, LIVE_TOPIC),
@@ -150,8 +153,8 @@ COMMANDS = (
         HISTORY,
         inputs=lambda spark, args: (read_payments(spark, args.history),),
     ),
-    _job_command(sessions.CustomerSessions, LIVE_TOPIC),
-    _job_command(sessions.CountrySilences, LIVE_TOPIC),
+    _job_command(sessions.CustomerSessions, LIVE_TOPIC, _FORGET_AFTER),
+    _job_command(sessions.CountrySilences, LIVE_TOPIC, _FORGET_AFTER),
     _job_command(
         confirmations.FileConfirmations,
         PAYMENT_TOPIC,

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from saleslens.plans.publishing.batches import DEFAULT_BATCH_SIZE, DEFAULT_DELAY_SECONDS
 from saleslens.sources.topics import FolderTopic, KafkaTopic, Topic
 
 Option = Callable[[ArgumentParser], object]
@@ -78,6 +79,10 @@ def write_topic(default: str) -> Option:
 
 HISTORY = option("--history", "Parquet table of earlier payments")
 OUTPUT = option("--output", "folder of the job's output")
+PACE = (
+    option("--batch-size", "most messages to send at once", type=int, default=DEFAULT_BATCH_SIZE),
+    option("--delay", "seconds between batches", type=float, default=DEFAULT_DELAY_SECONDS),
+)
 
 
 def open_topic(args: Namespace, name: str) -> Topic:

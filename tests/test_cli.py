@@ -95,6 +95,7 @@ def test_delivered_summaries(lines, run, spark, tmp_path):
         ("publish-files --storage IN/files", "12"),
         ("publish-files --storage IN --file files/sound.csv", "1"),
         ("publish-stream --input IN/files --checkpoint OUT --delay 0 --drain", "12"),
+        ("publish-batches --input IN/files --batch-size 1 --delay 0", "12"),
         ("backfill --history IN/payment_history.parquet", "19999"),
     ],
 )
@@ -114,6 +115,12 @@ def test_a_preview_publishes_nothing(run, tmp_path, capsys):
     [
         ("export-sorted --history IN/payment_history.parquet --files 2", "part-*.csv"),
         ("validate-messages TOPICS", "destination=payments/part-*"),
+        ("load-warehouse --history IN/payment_history.parquet --load 1", "facts/**/run=1/part-*"),
+        (
+            "consolidate TOPICS --live-topic live --input IN/files"
+            " --history IN/payment_history.parquet",
+            "destination=ledger/part-*",
+        ),
         ("land TOPICS", f"**/payment_day={START.date()}/part-*"),
     ],
 )
@@ -136,9 +143,20 @@ def test_merging_twice_keeps_payments_and_totals_in_step(run, spark, tmp_path):
     assert_rows(totals.read(), [(START.date(), "Orvia", 16.0, 6)])
 
 
-def test_the_broker_check_fails_on_a_topic_that_is_not_spare(run):
+def test_the_broker_check_can_be_repeated_and_fails_when_messages_are_lost(run, monkeypatch):
+    for _ in range(2):
+        run("check-broker TOPICS")
+    write = FolderTopic.write
+    monkeypatch.setattr(FolderTopic, "write", lambda to, rows, *token: write(to, rows.limit(1)))
     with pytest.raises(SystemExit, match="lost, added or changed"):
-        run("check-broker TOPICS --spare-topics spare live")
+        run("check-broker TOPICS")
+
+
+def test_a_backed_up_topic_can_be_restored_and_read(run, spark, tmp_path):
+    for _ in range(2):
+        run("backup-topic TOPICS --backup OUT/backup")
+    run("restore-topic --backup OUT/backup --output OUT --commits IN/offset_commits.parquet")
+    assert FolderTopic.inside(str(tmp_path / "out"), "topicA").read(spark).count() == 2
 
 
 FURTHER_OPTIONS = {
