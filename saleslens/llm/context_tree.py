@@ -37,19 +37,22 @@ def code_lengths(
     docs: DataFrame,
     learn_from: Column,
     depth: int = DEPTH,
+    lower_case: bool = False,
     broadcast_units: int = BROADCAST_UNITS,
 ) -> DataFrame:
     """Learn from the chosen rows, then give every row's code length under the fixed model.
 
     ``bits`` codes the text's ``n_bytes`` and its end, and ``bits_per_byte`` counts that end as a
-    byte. A null text is empty. Repeated rows teach each time, and they and null ids come back as
-    they are. With nothing to learn from, every byte costs eight bits.
+    byte. With ``lower_case``, A to Z are learned and coded as a to z.
+
+    A null text is empty. Repeated rows teach each time, and they and null ids come back as they
+    are. With nothing to learn from, every byte costs eight bits; an empty table gives no rows.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must be between 0 and {MAX_DEPTH}")
 
     def units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        return _bytes_in_context(texts, depth)
+        return _bytes_in_context(texts.lowered() if lower_case else texts, depth)
 
     costs = stored(_byte_costs(count_units(docs, units, learn_from), depth), "byte-costs")
     totals = total_units(docs.select(doc_id(), text_tag(), text()), units, costs, broadcast_units)

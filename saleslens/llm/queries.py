@@ -110,10 +110,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under the context tree and under the word model.
 
-    A seventh of the documents is held out from learning.
+    Both read A to Z in lower case. A seventh of the documents is held out from learning.
     """
     docs, held_out, keys = read_table(spark, data_dir), in_fold(7, 2), ["doc_id", "text_tag"]
-    coded = code_lengths(docs, ~held_out).dropDuplicates(keys)
+    coded = code_lengths(docs, ~held_out, lower_case=True).dropDuplicates(keys)
     return join_on(word_scores(docs, ~held_out), coded, keys).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -56,6 +56,12 @@ def test_unseen_prose_costs_less_than_the_same_bytes_backwards(spark):
     assert cost[2] < 2 and cost[3] > 6
 
 
+def test_case_can_be_ignored(spark):
+    docs = corpus(spark, enumerate(["some words", "SOME Words"]))
+    one, other = code_lengths(docs, F.col("doc_id") == 0, 1, lower_case=True).collect()
+    assert one.bits == pytest.approx(other.bits)
+
+
 def test_with_nothing_learned_a_byte_costs_eight_bits_and_a_word_nothing(spark):
     docs = corpus(spark, [(1, "é!")])
     assert_rows(code_lengths(docs, F.lit(False), 1).select("n_bytes", "bits"), [(3, 32.0)])
