@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.llm.corpus import text
-from saleslens.llm.texts import Texts, as_struct, blocks, offsets_of, owners_of, per_block
+from saleslens.llm.texts import Texts, as_struct, offsets_of, owners_of, per_block, per_task
 
 UNDETERMINED = "und"
 
@@ -94,15 +94,13 @@ class LanguageModel:
         time. Each task adds up its own rows first, so a dominant language burdens no task.
         """
 
-        def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bundle(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = defaultdict(float)
-            for batch in batches:
-                for rows in blocks(batch["text"]):
-                    labels = batch["lang"][rows].dictionary_encode()
-                    texts, groups = Texts.of(batch["text"][rows]), labels.indices.to_numpy()
-                    profiles = space.profiles(texts, groups)
-                    for label, profile in zip(labels.dictionary, profiles, strict=True):
-                        sums[label.as_py()] += profile
+            for block in blocks:
+                labels = block["lang"].dictionary_encode()
+                profiles = space.profiles(Texts.of(block["text"]), labels.indices.to_numpy())
+                for label, profile in zip(labels.dictionary, profiles, strict=True):
+                    sums[label.as_py()] += profile
             for language, profile in sums.items():
                 if profile.any():
                     yield pa.record_batch({"lang": [language], "profile": [profile]})
@@ -111,7 +109,7 @@ class LanguageModel:
         if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
         totals = (
-            labelled.mapInArrow(bundle, "lang string, profile array<double>")
+            per_task(labelled, bundle, "lang string, profile array<double>")
             .select("lang", F.posexplode("profile").alias("dimension", "value"))
             .groupBy("lang", "dimension")
             .agg(F.sum("value").alias("value"))

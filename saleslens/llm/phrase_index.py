@@ -10,7 +10,6 @@ A term is a run of ASCII letters, digits and non-ASCII characters, with A to Z i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 from typing import Self
 
 import numpy as np
@@ -24,11 +23,11 @@ from saleslens.llm.corpus import Shared, ascii_lower, doc_id, text, text_tag
 from saleslens.llm.texts import (
     Texts,
     as_lists,
-    blocks,
     bytes_except,
     list_offsets,
     offsets_of,
     owners_of,
+    per_task,
     ranges,
 )
 from saleslens.workspace import new_folder, pin
@@ -77,15 +76,13 @@ class PhraseIndex:
     ) -> Self:
         """Index every term of every text, without a shuffle, into a new folder."""
 
-        def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            segments = count(TaskContext.get().partitionId() << 32)
-            for batch in batches:
-                for rows in blocks(batch["text"], segment_bytes):
-                    yield from _segment_rows(next(segments), batch[rows])
+        def invert(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for segment, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+                yield from _segment_rows(segment, block)
 
         path = path or new_folder(docs.sparkSession, "phrase-index")
-        postings = docs.select(doc_id(), text_tag(), text()).mapInArrow(invert, _POSTINGS)
-        postings.write.options(**_STORAGE).parquet(path)
+        rows = docs.select(doc_id(), text_tag(), text())
+        per_task(rows, invert, _POSTINGS, segment_bytes).write.options(**_STORAGE).parquet(path)
         return cls(docs.sparkSession, path)
 
     def documents(self) -> DataFrame:

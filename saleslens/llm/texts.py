@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2**20
@@ -22,6 +22,9 @@ BLOCK_BYTES = 2**20
 # Each text counts as this much longer, which also bounds the number of texts in a block.
 _BYTES_PER_TEXT = 512
 
+# Spark's default of 64 MiB is held several times over, on both sides and outside the JVM's heap.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 
 def bytes_except(excluded: bytes) -> bytes:
     """An alphabet: a translation table that gives 0 for the excluded bytes and 1 for the rest."""
@@ -162,4 +165,26 @@ def per_block(
             ]
         )
 
+    _limit_batches(SparkSession.active())
     return over_blocks(text, *others)
+
+
+def per_task(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    returns: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows that ``compute`` makes of each task's rows, which it gets in blocks of ``text``."""
+
+    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compute(one[part] for one in batches for part in blocks(one["text"], block_bytes))
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(over_blocks, returns)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has chosen a size itself."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
