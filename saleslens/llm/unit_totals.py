@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from saleslens.functions.columns import sums
 from saleslens.llm.corpus import most_frequent, stored, text
-from saleslens.llm.texts import Texts, as_lists, as_struct, blocks, per_block
+from saleslens.llm.texts import Texts, as_lists, as_struct, per_block, per_task
 
 # A 64-bit key for each unit of a block's texts, and the offsets of each text's. No text has none.
 Units = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
@@ -28,32 +28,22 @@ _COUNTS_AT_ONCE = 2**20
 def count_units(docs: DataFrame, units: Units, learn_from: Column) -> DataFrame:
     """Each ``key``, its ``occurrences`` in all rows, and those ``learned`` in the chosen rows."""
 
-    def merged(parts: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(parts).group_by("key", use_threads=False)
-        totals = groups.aggregate([("occurrences", "sum"), ("learned", "sum")])
-        return totals.rename_columns({"occurrences_sum": "occurrences", "learned_sum": "learned"})
-
-    def block_counts(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        for rows in blocks(batch["text"]):
-            keys, offsets = units(Texts.of(batch["text"][rows]))
-            learn = np.repeat(np.asarray(batch["learn"][rows]), np.diff(offsets))
-            codes, distinct = pd.factorize(keys)
-            learned = np.bincount(codes[learn], minlength=len(distinct))
-            yield pa.table({"key": distinct, "occurrences": np.bincount(codes), "learned": learned})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in batches:
-            for part in block_counts(batch):
-                parts.append(part)
-                if sum(map(len, parts)) >= _COUNTS_AT_ONCE:
-                    yield from merged(parts).to_batches()
-                    parts = []
+        for block in blocks:
+            keys, offsets = units(Texts.of(block["text"]))
+            learn = np.repeat(np.asarray(block["learn"]), np.diff(offsets))
+            for is_learned in (True, False):
+                key, n = np.unique(keys[learn == is_learned], return_counts=True)
+                parts.append(pa.table({"key": key, "occurrences": n, "learned": n * is_learned}))
+            if sum(map(len, parts)) >= _COUNTS_AT_ONCE:
+                yield _merged(parts)
+                parts = []
         if parts:
-            yield from merged(parts).to_batches()
+            yield _merged(parts)
 
     rows = docs.select(text(), learn_from.eqNullSafe(True).alias("learn"))
-    partial = rows.mapInArrow(count, "key long, occurrences long, learned long")
+    partial = per_task(rows, count, "key long, occurrences long, learned long")
     return stored(partial.groupBy("key").agg(*sums("occurrences", "learned")), "unit-counts")
 
 
@@ -89,3 +79,15 @@ def total_units(
     rest = rare.groupBy("row_no").agg(F.struct(*sums(*names)).alias("rest"))
     totals = [(F.col(name) + F.zeroifnull(f"rest.{name}")).alias(name) for name in names]
     return partial.join(rest, "row_no", "left").select(*others, "n_units", *totals)
+
+
+def _merged(parts: list[pa.Table]) -> pa.RecordBatch:
+    """Add up the counts of equal keys. Each part is sorted, so a stable sort only merges them."""
+    table = pa.concat_tables(parts)
+    keys = table["key"].to_numpy()
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    counts = table.column_names[1:]
+    totals = [np.add.reduceat(table[name].to_numpy()[order], firsts) for name in counts]
+    return pa.record_batch([keys[firsts], *totals], table.column_names)
