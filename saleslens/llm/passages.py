@@ -24,10 +24,10 @@ from saleslens.llm.texts import (
     Texts,
     as_lists,
     as_struct,
-    blocks,
     list_offsets,
     owners_of,
     per_block,
+    per_task,
     slices_of,
 )
 from saleslens.operators.joins import join_on
@@ -88,18 +88,16 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     may stay. ``n_repeated_chunks`` also counts the first occurrences, which stay.
 
     Null and short texts are returned unchanged. A null id counts as the lowest, and texts that
-    share an id are ordered by a hash. Rows equal in id and text are one document: they do not
-    repeat each other and get the same result. An empty table gives an empty one.
+    share an id are ordered by a hash. Rows equal in id and text get the same result: their chunks
+    count as repeated, but neither is earlier than the other. An empty table gives an empty one.
 
     Chunks are never joined on their digest. An aggregation finds each digest's first occurrence,
     so a passage that a third of the corpus shares reaches the shuffle once per task. Documents
     then learn which of their chunks came first, and drop the rest.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in blocks(batch["text"]):
-                yield _chunk_rows(batch[rows], chunking)
+    def digests(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_chunk_rows(block, chunking) for block in blocks)
 
     def clean(texts: Texts, firsts: pa.Array) -> pa.StructArray:
         return _cut_out(texts, firsts, chunking)
@@ -107,13 +105,13 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     rows = docs.select(doc_id(), F.hash(text()).alias("tag"), F.col("text").cast("string"))
     place = F.struct("doc_id", "tag", "chunk_no")
     firsts = (
-        rows.mapInArrow(digests, _CHUNKS)
+        per_task(rows, digests, _CHUNKS)
         .groupBy("digest_high", "digest_low")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         .groupBy("first.doc_id", "first.tag")
         .agg(
             F.collect_list("first.chunk_no").alias("firsts"),
-            F.count_if(F.col("first") != F.col("last")).alias("n_originals"),
+            F.count_if(F.col("occurrences") > 1).alias("n_originals"),
         )
     )
     cleaned = per_block(clean, _CLEANED, F.col("text"), F.col("firsts"))
