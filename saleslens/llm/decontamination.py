@@ -50,7 +50,7 @@ def contamination_report(
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     added = F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0))
     hits = matches.withColumn("added", added).groupBy(*_DOCUMENT).agg(F.sum("added").alias("n_hit"))
-    quoted = attach(matches, windows, ["phrase"], "inner")
+    quoted = attach(matches.select(*_DOCUMENT, "phrase").distinct(), windows, ["phrase"], "inner")
     items = quoted.groupBy(*_DOCUMENT).agg(F.collect_set("item_id").alias("item_ids"))
 
     n_hit = F.zeroifnull("n_hit")
