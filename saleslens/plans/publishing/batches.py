@@ -46,24 +46,26 @@ class BatchPublisher:
     ) -> DataFrame:
         """Publish every row as a payment made now, and return the rows with their ``batch_no``.
 
-        The executors number the rows once and store them in order, so that a batch reads little
-        besides its own. Every batch but the last is full, and each has a later time than the one
-        before. With a ``token``, a repeated call cuts the same batches under the same tokens.
+        The executors number the rows once and store them by batch. Every batch but the last is
+        full, and each has a later time than the one before. With a ``token``, a repeated call cuts
+        the same batches under the same tokens.
         """
         spark, path = payments.sparkSession, new_folder(payments.sparkSession, "outbox")
-        numbered = with_row_number(payments, [], order)
-        numbered.write.parquet(path)
-        outbox = spark.read.schema(numbered.schema).parquet(path)
+        batch_no = F.expr(f"(row_no - 1) DIV {self.batch_size:d} + 1")
+        numbered = with_row_number(payments, [], order).withColumn("batch_no", batch_no)
+        numbered.write.parquet(path, partitionBy="batch_no")
+        reader = spark.read.schema(numbered.schema)
+        outbox = reader.parquet(path)
         total = outbox.count()
         # Without rows there is one empty batch, which brings a folder topic into being.
-        for sent in range(0, max(total, 1), self.batch_size):
+        for number, sent in enumerate(range(0, max(total, 1), self.batch_size), 1):
             if sent:
                 time.sleep(self.delay_seconds)
-            rows = outbox.where(F.col("row_no").between(sent + 1, sent + self.batch_size))
+            rows = reader.parquet(f"{path}/batch_no={number}") if total else outbox
             messages = as_new_payments(rows.select(*PAYMENT_FIELDS))
             self.topic.write(messages, token and f"{token}-{sent}")
             self.report(min(self.batch_size, total - sent))
-        return outbox.withColumn("batch_no", F.expr(f"(row_no - 1) DIV {self.batch_size:d} + 1"))
+        return outbox
 
     def publish_lines(self, lines: DataFrame) -> DataFrame:
         """Publish archived files by their earliest arrival and their name, line by line."""

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.saleslens.broadcastBytes"
 SLICE_ROWS = "spark.saleslens.sliceRows"
+MAX_FILE_AGE = "spark.saleslens.maxFileAge"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -20,6 +21,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "25000"))
 
 
+def max_file_age(spark: SparkSession) -> str:
+    """How much older than the newest a file may be and still be read, and so be remembered."""
+    return spark.conf.get(MAX_FILE_AGE, "36500d")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session allows on the far side of a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

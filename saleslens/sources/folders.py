@@ -10,14 +10,18 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from saleslens import settings
+
 
 def watching(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader for every file that arrives anywhere under a folder.
 
     By default Spark passes over a file that was last changed a week before the newest one, as a
-    delayed or restored file may well be.
+    delayed or restored file may well be. A job that runs for years can set an age again, which
+    bounds the names that it has to remember.
     """
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    age = settings.max_file_age(spark)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=age)
 
 
 class Folder:
