@@ -32,7 +32,7 @@ from saleslens.llm.texts import (
 )
 from saleslens.workspace import new_folder, pin
 
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = 4 * 2**20
 QUERY_BLOCK_BYTES = 8 * 2**20
 
 _TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -178,7 +178,9 @@ def per_task(
     """The rows that ``compute`` makes of each task's rows, which it gets in blocks of ``text``."""
 
     def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return compute(one[part] for one in batches for part in blocks(one["text"], block_bytes))
+        yield from compute(b[part] for b in batches for part in blocks(b["text"], block_bytes))
+        # The worker outlives the task, and would keep Arrow's free memory from later stages.
+        pa.default_memory_pool().release_unused()
 
     _limit_batches(rows.sparkSession)
     return rows.mapInArrow(over_blocks, returns)
