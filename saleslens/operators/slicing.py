@@ -45,14 +45,21 @@ class Slices:
 
     A group is hot if it fills at least a whole slice. Everything sorts ascending with nulls first;
     ``functions.ordering`` has keys for other orders. Rows that tie share a slice unless they carry
-    row ids (see ``operators.row_ids``).
+    row ids (see ``operators.row_ids``). An upper bound on the rows as ``size`` saves counting them.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[ColumnOrName],
+        size: int | None = None,
+    ):
         self.group = list(group)
         self.order = list(order)
         parts = [*group, *order, *([ROW_ID] if ROW_ID in rows.columns else [])]
-        self._cuts = _sharing_a_prefix(_even_cuts(rows, parts), len(group))
+        cuts = _even_cuts(rows, parts, rows.count() if size is None else size)
+        self._cuts = _sharing_a_prefix(cuts, len(group))
         # Later parts of the key only matter if there is a flood of ties to split.
         while len(parts) > len(group) and not _sharing_a_prefix(self._cuts, len(parts) - 1):
             parts.pop()
@@ -111,10 +118,9 @@ def _sort_key(parts: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(as_column(part).alias(f"k{n}") for n, part in enumerate(parts)))
 
 
-def _even_cuts(rows: DataFrame, parts: Sequence[ColumnOrName]) -> list[_Cut]:
+def _even_cuts(rows: DataFrame, parts: Sequence[ColumnOrName], total: int) -> list[_Cut]:
     """Fewer than ``MAX_SLICES`` cuts, in order, that divide the sorted rows evenly."""
     spark = rows.sparkSession
-    total = rows.count()
     tasks = settings.shuffle_partitions(spark)
     slices = min(MAX_SLICES, _SLICES_PER_TASK * tasks, total // settings.slice_rows(spark))
     if slices < _MIN_SLICES:

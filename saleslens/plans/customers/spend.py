@@ -23,7 +23,7 @@ _PAYMENT = ("payment_id", "customer_id", "payment_date", "amount")
 def running_spend(payments: DataFrame) -> DataFrame:
     """Each payment with its customer's totals so far. Simultaneous payments include each other."""
     entries = _with_echoes(payments.where(present("customer_id", "payment_date")))
-    slices = Slices(entries, ["customer_id"], ["day", "time", "is_payment"])
+    slices = Slices(entries, ["customer_id"], ["day", "time", "is_payment"], 2 * payments.count())
     entries = slices.assign(entries)
     totals = _totals_within_slices(slices.spread(entries), slices.piece)
     if slices.has_cuts:
