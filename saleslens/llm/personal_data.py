@@ -87,6 +87,10 @@ class DisclosurePolicy:
     A term and an entity occur together in a document if the term's word lies within
     ``context_bytes`` of the entity. That keeps the pairs linear in the number of entities. Pairs
     seen in fewer than ``min_documents`` documents are no evidence.
+
+    A signature that thousands of documents copy makes its ordinary words look revealing. With
+    ``copies_count_once``, mentions of an entity amid the same terms weigh as one document against
+    those that have a term on its own.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
@@ -94,6 +98,7 @@ class DisclosurePolicy:
     min_documents: int = 2
     context_bytes: int = 100
     stem_letters: int = 3
+    copies_count_once: bool = False
 
 
 class Sanitiser:
@@ -139,7 +144,7 @@ class Sanitiser:
         return found.select(row.alias("row")).select("row.*")
 
     def _evidence(self, texts: DataFrame) -> DataFrame:
-        """For each entity and term, the documents with the two together and with the entity."""
+        """Per entity and term: the documents with both, their ``weight``, and all the entity's."""
         reach = self.policy.context_bytes
 
         def contexts(padded: Column) -> Column:
@@ -157,20 +162,27 @@ class Sanitiser:
         numbered = texts.withColumn("document", F.monotonically_increasing_id())
         mentions = pin(numbered.select("document", F.inline(let(padded, contexts))))
 
-        documents = F.count_distinct("document")
-        pairs = mentions.select("document", "entity", F.explode("terms").alias("term"))
-        together = pairs.groupBy("entity", "term").agg(documents.alias("together"))
-        supported = pin(together.where(F.col("together") >= self.policy.min_documents))
+        weight = documents = F.count_distinct("document")
+        if self.policy.copies_count_once:
+            weight = F.least(documents, F.count_distinct("passage"))
         entities = mentions.groupBy("entity").agg(documents.alias("entity_docs"))
         frequent = entities.where(F.col("entity_docs") >= self.policy.min_documents)
-        return attach(supported, frequent, ["entity"], "inner")
+        pairs = (
+            attach(mentions, frequent, ["entity"], "inner")
+            .withColumn("passage", F.xxhash64("terms"))
+            .withColumn("term", F.explode("terms"))
+            .groupBy("entity", "entity_docs", "term")
+            .agg(documents.alias("together"), weight.alias("weight"))
+        )
+        return pin(pairs.where(F.col("together") >= self.policy.min_documents))
 
     def _judge(self, evidence: DataFrame, n_documents: int) -> DataFrame:
         """The terms that reach the threshold, and what replaces each."""
 
-        def disclosure(together: str, alone: str) -> Column:
+        def disclosure(weight: str, together: str, overall: str) -> Column:
             prior = F.col("entity_docs") / max(n_documents, 1)
-            posterior = F.least(F.col(together) / F.col(alone), F.lit(1.0))
+            alone = F.greatest(F.col(overall) - F.col(together), F.lit(0))
+            posterior = F.col(weight) / (F.col(weight) + alone)
             return F.max(1 - F.try_divide(F.log(posterior), F.log(prior)))
 
         # A stem is in at least as many documents as its commonest term, and with the entity in at
@@ -182,11 +194,11 @@ class Sanitiser:
         pairs = attach(evidence, attach(candidates, stems, ["stem"]), ["term"], "inner")
 
         threshold = self.policy.max_disclosure
-        stem_is_safe = disclosure("entity_docs", "stem_docs") < threshold
+        stem_is_safe = disclosure("entity_docs", "entity_docs", "stem_docs") < threshold
         can_shorten = F.length("term") > self.policy.stem_letters
         general = F.when(stem_is_safe & can_shorten, F.concat(stem, F.lit("…")))
         judged = pairs.groupBy("term").agg(
-            disclosure("together", "term_docs").alias("disclosure"),
+            disclosure("weight", "together", "term_docs").alias("disclosure"),
             general.otherwise(REMOVED).alias("replacement"),
         )
         return judged.where(F.col("disclosure") >= threshold)

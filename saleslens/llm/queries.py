@@ -13,7 +13,7 @@ from saleslens.llm.language import LanguageModel
 from saleslens.llm.mixing import Mix, cyclic_weights
 from saleslens.llm.page_archive import archive_inventory, archive_pages
 from saleslens.llm.passages import remove_repeated_passages
-from saleslens.llm.personal_data import DETECTORS, TERM, Sanitiser
+from saleslens.llm.personal_data import DETECTORS, TERM, DisclosurePolicy, Sanitiser
 from saleslens.llm.phrase_index import PhraseIndex
 from saleslens.llm.repetition import repetition_report
 from saleslens.llm.simhash import near_duplicate_groups
@@ -23,6 +23,7 @@ from saleslens.operators.joins import join_on
 from saleslens.sources.datasets import table_path
 from saleslens.workspace import new_folder
 
+DISCLOSURE_POLICY = DisclosurePolicy(copies_count_once=True)
 SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -84,7 +85,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = read_table(spark, data_dir)
     entities = F.filter("spans", lambda span: span.kind != TERM)
-    report = Sanitiser(docs).report(docs)
+    report = Sanitiser(docs, DISCLOSURE_POLICY).report(docs)
     return report.select(
         "doc_id",
         *(count(detector.kind) for detector in DETECTORS),

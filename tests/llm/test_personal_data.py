@@ -91,6 +91,18 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, overrides
     ]
 
 
+@pytest.mark.parametrize("overrides", [{}, AT_SCALE], ids=["broadcast", "shuffled"])
+def test_a_copied_signature_does_not_make_its_ordinary_words_revealing(spark, overrides):
+    texts = ["Regards, Zyx: z@mail.example"] * 200 + ["with regards", "Ask Quirkley"]
+    texts += [f"Quirkley wrote{number} q@mail.example" for number in range(9)]
+    docs = corpus(spark, enumerate(texts + ["other"] * 789))
+    quirkley = math.log(0.9 / 0.009) / -math.log(0.009)
+    with settings.applied(spark, overrides):
+        assert Sanitiser(docs).revealing_terms.where("term = 'regards'").count() == 1
+        revealing = Sanitiser(docs, DisclosurePolicy(copies_count_once=True)).revealing_terms
+    assert_rows(revealing.drop("replacement"), [("quirkley", quirkley), ("zyx", 1.0)])
+
+
 def test_own_detectors_and_the_reach_of_a_context(spark):
     policy = DisclosurePolicy((*DETECTORS, Detector("illness", "(?i)dragonpox")), context_bytes=6)
     docs = corpus(spark, enumerate(["far néar Dragonpox close wide"] * 2 + ["other"]))
