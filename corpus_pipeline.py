@@ -17,7 +17,7 @@ from saleslens.llm.corpus import stored
 from saleslens.llm.decontamination import drop_contaminated
 from saleslens.llm.mixing import Mix, cyclic_weights
 from saleslens.llm.personal_data import Sanitiser
-from saleslens.llm.queries import SOURCE_WEIGHTS, read_table
+from saleslens.llm.queries import DISCLOSURE_POLICY, SOURCE_WEIGHTS, read_table
 from saleslens.llm.repetition import drop_repetitive
 from saleslens.llm.simhash import SimHash, drop_near_duplicates
 
@@ -39,7 +39,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and the terms that reveal it, and update ``n_chars``. No row goes."""
-    return Sanitiser(docs).mask(docs, "n_chars" if "n_chars" in docs.columns else None)
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return Sanitiser(docs, DISCLOSURE_POLICY).mask(docs, length_column)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
