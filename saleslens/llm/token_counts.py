@@ -6,15 +6,12 @@ and these spans are joined with the spans of the sections. A token that overlaps
 goes to one of them by a stated rule. A document's join stays in its task; nothing is shuffled.
 """
 
-import base64
 import operator
 from collections.abc import Sequence
-from pathlib import Path
-from typing import Literal, Self, get_args
+from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,44 +27,16 @@ from saleslens.llm.texts import (
     per_block,
     ranges,
 )
+from saleslens.llm.vocabularies import Tokenizer
 
 # Which section gets a token that overlaps several: the one that holds most of its characters (the
 # earlier one in a tie), the first one or the last one.
 Rule = Literal["largest", "first", "last"]
 
-# How byte-level BPE vocabularies split a text before merging. The atomic group changes no match; it
-# keeps a run of millions of blanks from overflowing the matcher's stack.
-SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{256})*\s+(?!\S)|\s+"
-)
-
 _SENTENCE_START = r"(?<=\n|[.!?] )(?=[^\n])"
 _COUNTS = "n_tokens long, n_crossing long, n_outside long, section_tokens array<long>"
 
 
-class Tokenizer:
-    """A byte-level BPE vocabulary. It travels with the job, so executors need no file."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._pattern = ranks, pattern
-        self._lengths = np.zeros(max(ranks.values()) + 1, np.int32)
-        self._lengths[list(ranks.values())] = [len(token) for token in ranks]
-        self._encoding = None
-
-    @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:
-        """Load a local file whose lines hold a token in base 64 and its rank."""
-        lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
-
-    def token_lengths(self, value: str) -> np.ndarray:
-        """The bytes in each token of the text. Names of special tokens are ordinary text."""
-        self._encoding = self._encoding or tiktoken.Encoding(
-            "ranks", pat_str=self._pattern, mergeable_ranks=self._ranks, special_tokens={}
-        )
-        return self._lengths[self._encoding.encode_to_numpy(value)] if value else self._lengths[:0]
-
-
 def spans_of(pieces: Column) -> Column:
     """The ``start`` and ``end`` of each piece in the text that the pieces make when joined."""
 
@@ -144,12 +113,9 @@ def field_token_counts(
 def _attribute(
     tokenizer: Tokenizer, texts: Texts, starts: pa.Array, ends: pa.Array, rule: Rule
 ) -> pa.StructArray:
-    lengths = [tokenizer.token_lengths(one.decode()) for one in texts]
-    token_offsets = offsets_of([len(tokens) for tokens in lengths])
-    edges, characters = offsets_of(np.concatenate(lengths)), texts.characters_before()
-    # A token may hold only some bytes of a character. Its span then includes that character.
-    token_starts, token_ends = characters[edges[:-1] + 1] - 1, characters[edges[1:]]
-    numbers, starts_at, ends_at = _disjoint_sections(characters[texts.offsets], starts, ends)
+    token_starts, token_ends, token_offsets = tokenizer.spans(texts)
+    text_offsets = texts.characters_before()[texts.offsets]
+    numbers, starts_at, ends_at = _disjoint_sections(text_offsets, starts, ends)
 
     first = np.searchsorted(ends_at, token_starts, "right")
     overlapped = np.searchsorted(starts_at, token_ends) - first

@@ -7,13 +7,16 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+import sentencepiece
 import tiktoken
+import tokenizers
 from pyspark.sql import functions as F
 
 from saleslens.llm.queries import VOCABULARY_FILE
-from saleslens.llm.token_counts import Tokenizer, field_token_counts, section_token_counts
+from saleslens.llm.token_counts import field_token_counts, section_token_counts
+from saleslens.llm.vocabularies import JsonTokenizer, Tokenizer
 from tests.compare import assert_rows
-from tests.llm.samples import corpus, prose, with_odd_rows
+from tests.llm.samples import ODD_TEXTS, corpus, prose, with_odd_rows
 
 # The vocabulary's own split pattern.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -90,3 +93,38 @@ def test_long_runs_of_blanks_are_split_as_the_vocabulary_expects(rank_file, enco
             tokens = encoding.decode_tokens_bytes(encoding.encode_ordinary(text))
             assert tokenizer.token_lengths(text).tolist() == [len(token) for token in tokens]
     assert tokenizer.token_lengths(" " * 2_000_000 + "x").sum() == 2_000_001
+
+
+def test_a_vocabulary_counts_alike_as_json_and_as_ranks(spark, rank_file, tokenizer):
+    limited = tokenizers.Tokenizer.from_file(str(rank_file.with_suffix(".json")))
+    limited.enable_truncation(8)
+    limited.enable_padding(length=8)
+    docs = corpus(spark, with_odd_rows([prose(seed, 60) for seed in range(5)]))
+    found = section_token_counts(docs, JsonTokenizer(limited.to_str())).collect()
+    expected = section_token_counts(docs, tokenizer).collect()
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_tokenizers_that_rewrite_the_text_lose_no_token(spark, rank_file, name):
+    path = str(rank_file.with_name(name))
+    texts = ["ONE  two. Three!\nFour", "a.\n𓀀", "𓀀.\nb", prose(1, 99), *ODD_TEXTS]
+    if name.endswith(".model"):
+        plain = sentencepiece.SentencePieceProcessor(model_file=path)
+        expected = [len(plain.encode(text or "")) for text in texts]
+    else:
+        plain = tokenizers.Tokenizer.from_file(path)
+        plain.encode_special_tokens = True
+        expected = [len(plain.encode(text or "", add_special_tokens=False)) for text in texts]
+    counts = section_token_counts(corpus(spark, enumerate(texts)), Tokenizer.from_file(path))
+    found = counts.orderBy("doc_id").select("n_tokens", F.col("sections.n_tokens")).collect()
+    assert [(total, sum(parts)) for total, parts in found] == [(n, n) for n in expected]
+    # Only the piece model keeps white space, and it cuts "Four" in two where no blank precedes it.
+    assert found[0][1] == ([4, 3, 2] if name.endswith(".model") else [3, 2, 1])
+    # Neither knows the hieroglyph, so each of its four bytes is a token of the second sentence.
+    assert found[1][1][1] == 4
+
+
+def test_an_unknown_kind_of_vocabulary_is_refused():
+    with pytest.raises(ValueError, match="words.txt"):
+        Tokenizer.from_file("words.txt")
