@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from saleslens import sql
 from saleslens.llm import queries
+from saleslens.llm.__main__ import main
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import corpus, prose, with_clashing_columns, with_odd_rows
 
@@ -102,6 +103,16 @@ def test_stages_pass_odd_rows_on_with_all_their_columns(spark, stage, odd_corpus
     assert len(result) > 0 and all(row in given for row in rows_of(result))
 
 
+def test_the_command_line_offers_every_query_and_stores_its_result(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert {query.__name__ for query in QUERIES} <= set(capsys.readouterr().out.split())
+    folder = write_folder(spark, tmp_path, [(1, prose(1, 80), "en", "a"), (2, "short", "en", "a")])
+    main(["repetition_quality", folder, f"{folder}/result"])
+    result = spark.read.parquet(f"{folder}/result")
+    assert_rows(result.select("doc_id", "kept"), [(1, True), (2, False)])
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The address is made up for the test.
     texts = [
