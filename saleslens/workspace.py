@@ -1,5 +1,7 @@
 """Intermediate results, kept where the loss of an executor cannot harm them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,7 +16,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may fall back to a temporary folder.
+    Only a session that runs on a single machine may fall back to a temporary folder. That one is
+    made here, and removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -22,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="saleslens-"))
+    temporary = tempfile.mkdtemp(prefix="saleslens-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

@@ -1,5 +1,9 @@
 """Stored tables and the shared folder."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -101,3 +105,29 @@ def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(cluster({}))
+
+
+LOCAL_PROGRAM = """
+from pathlib import Path
+from unittest.mock import Mock
+from saleslens.workspace import new_folder
+
+context = Mock(master="local", getCheckpointDir=Mock(return_value=None))
+context.setCheckpointDir = lambda path: context.getCheckpointDir.configure_mock(return_value=path)
+for settings in ({{"spark.checkpoint.dir": {named!r}}}, {{}}):
+    folder = Path(new_folder(Mock(conf=settings, sparkContext=context), "x"))
+    folder.mkdir(parents=True)
+    print(folder)
+"""
+
+
+def test_a_program_removes_its_own_temporary_folder_but_not_a_named_one(tmp_path):
+    printed = subprocess.check_output(
+        [sys.executable, "-c", LOCAL_PROGRAM.format(named=str(tmp_path / "named"))],
+        cwd=Path(__file__).parents[1],
+        env={**os.environ, "TMPDIR": str(tmp_path)},
+        text=True,
+    )
+    named, temporary = map(Path, printed.splitlines())
+    assert named.is_dir() and temporary.is_relative_to(tmp_path)
+    assert os.listdir(tmp_path) == ["named"]
