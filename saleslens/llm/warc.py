@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from saleslens.functions.columns import unpack_once
-from saleslens.llm.warc_records import compressed_record, read_records
+from saleslens.llm.warc_records import compressed_record, http_parts, read_records
 
 SPLIT_BYTES = 32 * 2**20
 
@@ -216,8 +216,8 @@ def _block_columns(row: dict, read_block: Callable[[], bytes]) -> dict:
     block = read_block()
     if not (row["content_type"] or "").lower().startswith("application/http"):
         return {"payload": block}
-    header, blank_line, payload = block.partition(b"\r\n\r\n")
-    return {"http_header": header + blank_line, "payload": payload}
+    header, payload = http_parts(block)
+    return {"http_header": header, "payload": payload}
 
 
 def _member(row: dict) -> bytes:

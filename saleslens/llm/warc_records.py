@@ -7,6 +7,7 @@ other readers ignore. Their unwanted blocks are not even inflated.
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -24,6 +25,10 @@ _COMPRESSION_LEVEL = 3
 _HEADER_STEP_BYTES = 512
 _READ_BYTES = 2**14
 
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
+_IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[ \t]*chunked\s", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+
 # The fields of a header under lower-case names, and a function that reads the block. The function
 # is good only until the next record is asked for.
 Record = tuple[dict[str, str], Callable[[], bytes]]
@@ -58,6 +63,24 @@ def read_records(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
         start += struct.unpack_from(_MEMBER_LENGTH, head, len(_SIZED_MEMBER))[0]
 
 
+def http_parts(block: bytes) -> tuple[bytes, bytes]:
+    """An HTTP message's header, with its blank line, and its body.
+
+    Crawlers store a message as it came, so a body that was sent in chunks is joined up here. One
+    whose chunks do not add up is given as stored. Compressed content stays compressed.
+    """
+    end = _BLANK_LINE.search(block).end()
+    header, body = block[:end], block[end:]
+    if _IS_CHUNKED.search(header):
+        chunks, at = [], 0
+        while at < len(body) and (line := _CHUNK_SIZE.match(body, at)):
+            if not (size := int(line[1], 16)):
+                return header, b"".join(chunks)
+            at = line.end() + size
+            chunks.append(body[line.end() : at])
+    return header, body
+
+
 class _Member(io.RawIOBase):
     """The gzip member at a file's position, inflated no further than it is read."""
 

@@ -16,6 +16,7 @@ from saleslens.llm.warc_records import compressed_record
 from tests.compare import assert_rows
 
 RECORDS = "record_type string, target_uri string, payload binary"
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\nNote: three\r\n"
     b"Content-Length: 4\r\n\r\ninfo\r\n\r\n",
@@ -68,6 +69,25 @@ def test_archives_of_other_writers(spark, tmp_path, content):
     assert notes == [([("note", "one two, three")],), ([],)]
 
 
+@pytest.mark.parametrize(
+    ("header", "body", "payload"),
+    [
+        (CHUNKED, b"2\r\npa\r\nA;note\r\nge\r\n0\r\n\r\n!\r\n0\r\n\r\n", b"page\r\n0\r\n\r\n!"),
+        (CHUNKED, b"0\r\nTrailer: x\r\n\r\n", b""),
+        (CHUNKED, b"<p>joined by the crawler", None),
+        (CHUNKED, b"FFFFFFFFFFFFFFFFFFFF\r\ncut off", None),
+        (b"HTTP/1.1 200 OK\r\n\r\n", b"1\r\nx\r\n0\r\n\r\n", None),
+        (b"HTTP/1.0 200 OK\nServer: old\n\n", b"one\r\n\r\ntwo", None),
+        (b"HTTP/1.1 304 Not Modified\r\n", b"", None),
+    ],
+)
+def test_chunked_bodies_are_joined_and_others_left_alone(spark, tmp_path, header, body, payload):
+    record = compressed_record({"Content-Type": "application/http"}, header + body)
+    (tmp_path / "a.warc.gz").write_bytes(record)
+    found = scan(tmp_path, columns="http_header binary, payload binary")
+    assert found == [(header, body if payload is None else payload)]
+
+
 def test_an_unwanted_payload_is_not_decoded(spark, tmp_path):
     damaged = bytearray(compressed_record({"WARC-Type": "request"}, random.randbytes(50_000)))
     damaged[-1000] ^= 255
