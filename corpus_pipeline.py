@@ -10,6 +10,7 @@ Every stage takes an empty table, null in any column and further columns of any
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,11 +58,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order to the documents of a data folder."""
+def run(
+    spark: SparkSession, sf_dir: str, report: Callable[[str], object] | None = None
+) -> DataFrame:
+    """Apply the stages in order to the documents of a data folder.
+
+    After each stage, ``report`` is given a line that says how many documents it left.
+    """
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
+        if report:
+            report(f"documents after {name}: {docs.count():,}")
     return docs
 
 
@@ -71,7 +79,7 @@ def main() -> None:
     parser.add_argument("output_dir", help="a new folder for the training mix")
     arguments = parser.parse_args()
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+    run(spark, arguments.data_dir, report=print).write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
