@@ -125,6 +125,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ]
     rows = [(id_, text, "en", source) for id_, (text, source) in enumerate(texts)]
     masked = f"{prose(2, 99)} [EMAIL]"
-    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows))
+    reported = []
+    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows), reported.append)
+    assert [int(line.split()[-1]) for line in reported] == [4, 3, 2, 2, 3]
     # Of 400 words, source a is due 133 and b 267: nearer to no copy of 300 words, and three of 100.
     assert_rows(result, [(1, masked, "en", "b", len(masked))] * 3)
