@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from saleslens import settings
 from saleslens.operators.joins import Lookup
 from saleslens.operators.picking import last_per_group
 from saleslens.sources.folders import Folder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITTEN_IN = "_version"
 
@@ -145,7 +147,10 @@ class StoredTable:
         data = f"{self._root.path}/data"
         reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
         paths = [f"{data}/{name}" for name in folders]
-        return reader.option("basePath", data).parquet(*paths).select(*schema.names)
+        # Spark would start a task for each folder, which takes longer than listing it.
+        tasks = self.spark.conf.get(_LISTING_TASKS, str(settings.shuffle_partitions(self.spark)))
+        with settings.applied(self.spark, {_LISTING_TASKS: tasks}):
+            return reader.option("basePath", data).parquet(*paths).select(*schema.names)
 
     def _partition_names(self, values: Collection) -> set[str]:
         return {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
