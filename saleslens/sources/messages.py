@@ -16,6 +16,9 @@ _MAX_EPOCH_SECONDS = 2**63 // SECOND_MICROS
 # The inside of a JSON string, or a JSON number.
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
+# What to keep of a barred value: a whole string, a string within it, or a number within it.
+_BARRED = r'(?s)\A\|(.*+)|(")\|((?:[^"\\]++|\\.)*+")|"([^"|]++)\|"'
+
 _FLAWED = "_flawed"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -65,12 +68,20 @@ def _instant(name: str) -> Column:
 
 
 def _as_written(name: str) -> Column:
-    """A text field. Spark respells a number there, so it is parsed again with numbers in quotes."""
-    quoted = F.regexp_replace("_json", _STRING_OR_NUMBER, '"$1$2"')
+    """A text field. Spark respells numbers there, so it is parsed again with numbers in quotes."""
+
+    def reparsed(replacement: str, key: str) -> Column:
+        quoted = F.regexp_replace("_json", _STRING_OR_NUMBER, replacement)
+        return parse_json(quoted, f"`{key}` string")[key]
+
+    # Inside an object or array, a bar before a string and after a number tells the two apart.
+    nested = F.regexp_replace(reparsed('"$2|$1"', f"|{name}"), _BARRED, "$1$2$3$4")
+    value = F.col(name)
     # Digits, the minus sign and the quote around an overflowing number all sort before the colon.
-    may_be_number = F.col(name).between('"', ":")
-    return F.when(may_be_number, parse_json(quoted, ddl({name: "string"}))[name]).otherwise(
-        F.col(name)
+    return (
+        F.when(value.between('"', ":"), reparsed('"$1$2"', name))
+        .when(value.startswith("{") | value.startswith("["), nested)
+        .otherwise(value)
     )
 
 

@@ -64,6 +64,9 @@ DECODED = [
     (b'{"city": "1.50 \\"2\\" \\\\", "a": {"city": 3.0}} 4', {"city": '1.50 "2" \\'}),
     (b'{"payment_date": "2024-02-30T12:00:00"}', {}),
     (b'{"city": 5, "district": {"a": [1, 2]}}', {"city": "5", "district": '{"a":[1,2]}'}),
+    (b'{"city": [1.50, -1e400, "2.0", null]}', {"city": '[1.50,-1e400,"2.0",null]'}),
+    (b'{"city": {"|": "1|", "": "\\"|", "x": 0.10}}', {"city": '{"|":"1|","":"\\"|","x":0.10}'}),
+    (b'{"city": "[\\"|a\\",\\n\\"1.0|\\"]", "|city": 1}', {"city": '["|a",\n"1.0|"]'}),
     (b'{"country": "U\xffr \\u00e9"}', {"country": "U�r é"}),
 ]
 
