@@ -4,16 +4,18 @@ Cut a fingerprint into more blocks than the allowed bit distance, and two close
 agree on all blocks but that many. So fingerprints are joined on each such choice of blocks, and
 only those that meet are compared bit by bit. No link is missed.
 
-Copies share one fingerprint and enter the join once. A crowded bucket is cut into cells, and each
-pair of cells is a join key of its own, so no task gets the whole bucket. Tasks pass on only enough
-links to keep their fingerprints connected, never all pairs.
+Copies share one fingerprint and enter the join once. A crowded bucket is mostly one group of near
+copies, which comparing neighbours in sorted order connects in linear time. Its members need not be
+compared with each other again, only with the bucket's outsiders. For that the bucket is cut into
+cells, and each pair of cells is a join key of its own, so no task gets the whole bucket. Tasks pass
+on only enough links to keep their fingerprints connected, never all pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,11 @@ from saleslens.workspace import pin
 
 # About this many fingerprints can be compared in the time it takes to shuffle one.
 _COMPARISONS_PER_ROW = 100
+_SORTED_NEIGHBOURS = 32
 _LINKS_AT_ONCE = 2**19
+_LINKS = "node long, other long"
 _DOCUMENT = ["doc_id", "text_tag"]
+_TILE = ["bucket", "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -87,20 +92,79 @@ class SimHash:
             for mask in self.block_masks(fingerprints.count())
         ]
         entries = fingerprints.select("fingerprint", F.explode(F.array(buckets)).alias("bucket"))
-        sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / self.cell_size).alias("cells"))
-        cells = pin(
-            attach(entries, sizes.where("cells > 1"), ["bucket"])
-            .fillna({"cells": 1})
-            .groupBy("bucket", "cells", F.pmod(F.xxhash64("fingerprint"), "cells").alias("cell"))
-            .agg(F.collect_list("fingerprint").alias("members"))
-            .where((F.col("cells") > 1) | (F.size("members") > 1))
-        )
-        cell, last = F.col("cell"), F.col("cells") - 1
-        lower = cells.withColumns({"low": cell, "high": F.explode(F.sequence(cell, last))})
-        upper = cells.withColumns({"low": F.explode(F.sequence(F.lit(0), cell)), "high": cell})
-        tiles = lower.join(upper.withColumnRenamed("members", "others"), ["bucket", "low", "high"])
-        verify = partial(_close_links, self.max_distance)
-        return tiles.select("members", "others").mapInArrow(verify, "node long, other long")
+        sizes = entries.groupBy("bucket").count().where(F.col("count") > self.cell_size)
+        crowded = Lookup(pin(sizes.select("bucket")), ["bucket"])
+        roomy = crowded.join(entries, "anti").groupBy("bucket").agg(_members())
+        shared = roomy.where(F.size("members") > 1)
+        links = self._tile_links(shared.withColumn("others", F.col("members")))
+        if crowded.rows.isEmpty():
+            return links
+
+        crowds = pin(crowded.join(entries, "semi"))
+        roots = component_roots(links.union(self._neighbour_links(crowds)))
+        remaining = self._tile_links(open_tiles(crowds, roots, self.cell_size))
+        return remaining.union(roots.select("node", "root"))
+
+    def _tile_links(self, tiles: DataFrame) -> DataFrame:
+        """Compare each row's ``members`` with its ``others``."""
+
+        def unpacked(lists: pa.Array) -> list[np.ndarray]:
+            return np.split(lists.flatten().to_numpy(), list_offsets(lists)[1:-1])
+
+        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sides = (zip(*map(unpacked, batch.columns), strict=True) for batch in batches)
+            return _close_links(self.max_distance, chain.from_iterable(sides))
+
+        return tiles.select("members", "others").mapInArrow(verify, _LINKS)
+
+    def _neighbour_links(self, crowds: DataFrame) -> DataFrame:
+        """Compare each fingerprint with the next few. Each bucket is sorted from another bit on."""
+        step = min(self.cell_size, _SORTED_NEIGHBOURS)
+
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for values in (batch["fingerprint"].to_numpy() for batch in batches):
+                for first in range(0, len(values), step):
+                    yield values[first : first + step], values[first : first + 2 * step]
+
+        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _close_links(self.max_distance, runs(batches))
+
+        turn = "int(pmod(bucket, 64))"
+        rotated = F.expr(f"(fingerprint << {turn}) | (fingerprint >>> (64 - {turn}))")
+        return crowds.orderBy("bucket", rotated).select("fingerprint").mapInArrow(verify, _LINKS)
+
+
+def open_tiles(crowds: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
+    """The pairs of cells, as ``members`` and ``others``, in which a link could still be news.
+
+    ``crowds`` has each ``fingerprint`` of each ``bucket``, and ``roots`` the groups known so far.
+    A bucket's outsiders fill its first cells and its largest group the rest, with about
+    ``cell_size`` in each. Two cells of the largest group are never paired.
+    """
+    known = crowds.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    known = pin(known.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = known.groupBy("bucket", "root").count()
+    layouts = groups.groupBy("bucket").agg(
+        F.max_by("root", "count").alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / cell_size).alias("outer_cells"),
+        F.ceil(F.max("count") / cell_size).alias("inner_cells"),
+    )
+    outer, inner, hashed = F.col("outer_cells"), F.col("inner_cells"), F.xxhash64("fingerprint")
+    place = F.when(F.col("root") == F.col("largest"), outer + F.pmod(hashed, inner))
+    cells = pin(
+        attach(known, layouts.where(outer > 0), ["bucket"], "inner")
+        .groupBy("bucket", outer, inner, place.otherwise(F.pmod(hashed, outer)).alias("cell"))
+        .agg(_members())
+    )
+
+    cell = F.col("cell")
+    highs = F.sequence(cell, outer + inner - 1)
+    lows = F.sequence(F.lit(0), F.least(cell, outer - 1))
+    lower = cells.where(cell < outer).withColumns({"low": cell, "high": F.explode(highs)})
+    upper = cells.withColumns({"low": F.explode(lows), "high": cell})
+    # Spark estimates a side's size before the explosion, and might otherwise broadcast it.
+    tiles = lower.join(upper.withColumnRenamed("members", "others").hint("merge"), _TILE)
+    return tiles.select("members", "others")
 
 
 def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -138,6 +202,10 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     return kept.select("row.*")
 
 
+def _members() -> Column:
+    return F.collect_list("fingerprint").alias("members")
+
+
 def _standing() -> Column:
     """What orders the rows of a group."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT)
@@ -179,23 +247,22 @@ def _fingerprints(shingle_words: int, seed: int, texts: Texts) -> pa.Array:
     return pa.array(fingerprints)
 
 
-def _close_links(max_distance: int, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def unpacked(lists: pa.Array) -> list[np.ndarray]:
-        return np.split(lists.flatten().to_numpy(), list_offsets(lists)[1:-1])
-
+def _close_links(
+    max_distance: int, tiles: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
     def stars(links: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch(list(local_stars(*np.hstack(links))), ["node", "other"])
 
     links, n_links = [], 0
-    for batch in tiles:
-        for members, others in zip(*map(unpacked, batch.columns), strict=True):
-            distances = np.bitwise_count((members[:, None] ^ others).view(np.uint64))
-            rows, columns = np.nonzero((distances <= max_distance) & (distances > 0))
-            if len(rows):
-                links.append(np.stack([members[rows], others[columns]]))
-                n_links += len(rows)
-            if n_links >= _LINKS_AT_ONCE:
-                yield stars(links)
-                links, n_links = [], 0
+    for members, others in tiles:
+        distances = np.bitwise_count((members[:, None] ^ others).view(np.uint64))
+        close = np.flatnonzero((distances <= max_distance) & (distances > 0))
+        if len(close):
+            rows, columns = np.divmod(close, len(others))
+            links.append(np.stack([members[rows], others[columns]]))
+            n_links += len(close)
+        if n_links >= _LINKS_AT_ONCE:
+            yield stars(links)
+            links, n_links = [], 0
     if links:
         yield stars(links)

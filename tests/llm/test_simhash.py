@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from saleslens.llm.components import component_roots
-from saleslens.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
+from saleslens.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups, open_tiles
 from tests.compare import assert_rows
 from tests.llm.samples import ascii_lower, corpus, prose, with_odd_rows, words_of
 
@@ -45,7 +45,9 @@ def test_groups_equal_comparing_all_pairs(spark, at_scale):
     assert_rows(near_duplicate_groups(corpus(spark, rows)), expected)
 
 
-@pytest.mark.parametrize("simhash", [SimHash(cell_size=16), SimHash(blocks=7)])
+@pytest.mark.parametrize(
+    "simhash", [SimHash(cell_size=2), SimHash(cell_size=16), SimHash(blocks=7)]
+)
 def test_a_crowd_of_close_fingerprints_loses_no_link(spark, simhash):
     rng = random.Random(1)
     centres = [rng.getrandbits(64) for _ in range(3)]
@@ -56,6 +58,17 @@ def test_a_crowd_of_close_fingerprints_loses_no_link(spark, simhash):
     assert_rows(component_roots(simhash.links(table)), expected)
 
 
+def test_only_outsiders_are_compared_with_a_connected_crowd(spark, at_scale):
+    group, outsiders = range(200), range(200, 210)
+    entries = [(node, 1) for node in [*group, *outsiders]] + [(node, 2) for node in group]
+    crowds = spark.createDataFrame(entries, "fingerprint long, bucket long")
+    known = [(node, 0) for node in group[1:]] + [(201, 200)]
+    tiles = open_tiles(crowds, spark.createDataFrame(known, "node long, root long"), 8).collect()
+    pairs = {(min(a, b), max(a, b)) for left, right in tiles for a in left for b in right if a != b}
+    assert pairs == {pair for pair in combinations(range(210), 2) if pair[1] in outsiders}
+    assert max(len(cell) for tile in tiles for cell in tile) < 24
+
+
 def test_a_larger_corpus_gets_longer_keys():
     masks = [SimHash().block_masks(size) for size in (10**4, 10**8, 10**11)]
     assert [len(one) for one in masks] == [5, 15, 70]
