@@ -48,6 +48,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_compactly(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store a few numbers per document in files of a useful size, not in a tiny one per task."""
+    return stored(rows.hint("rebalance"), purpose)
+
+
 class Shared:
     """A broadcast value that, unlike Spark's own, may hold objects of this package."""
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.llm.corpus import doc_id, packed, stored, text
+from saleslens.llm.corpus import doc_id, packed, stored_compactly, text
 from saleslens.operators.joins import Lookup, attach, join_on
 from saleslens.operators.ordered import with_row_number
 from saleslens.workspace import pin
@@ -71,7 +71,7 @@ class Mix:
     ):
         self._docs, self._seed, self._budgets = docs, seed, sorted(set(map(float, budgets)))
         size = F.regexp_count(text(), F.lit(_WORD_PATTERN)).cast("long").alias("size")
-        self._sizes = stored(docs.select(doc_id(), size, *self._keys()), "document-sizes")
+        self._sizes = stored_compactly(docs.select(doc_id(), size, *self._keys()), "document-sizes")
         sources = pin(self._sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
         weighted = pin(weighting(sources))
         targets = [_targets(weighted, budget, max_epochs) for budget in self._budgets]

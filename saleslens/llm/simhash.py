@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.llm.components import component_roots, local_stars
-from saleslens.llm.corpus import doc_id, packed, stored, text, text_tag
+from saleslens.llm.corpus import doc_id, packed, stored_compactly, text, text_tag
 from saleslens.llm.texts import (
     Texts,
     list_offsets,
@@ -214,7 +214,7 @@ def _standing() -> Column:
 def _grouped(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """Each row's keys and fingerprint, with its group's ``leader`` and ``component_size``."""
     fingerprint = simhash.fingerprint(text()).alias("fingerprint")
-    rows = stored(docs.select(doc_id(), text_tag(), fingerprint), "fingerprints")
+    rows = stored_compactly(docs.select(doc_id(), text_tag(), fingerprint), "fingerprints")
     links = simhash.links(pin(rows.select("fingerprint").distinct()))
     roots = Lookup(component_roots(links).withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     rows = roots.join(rows).withColumn("root", F.coalesce("root", "fingerprint"))
