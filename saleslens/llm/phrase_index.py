@@ -127,7 +127,9 @@ class PhraseIndex:
 
         terms = F.explode(F.array_append(terms_of("phrase"), _DIRECTORY)).alias("term")
         needed = self.postings.join(F.broadcast(block.select(terms).distinct()), "term", "semi")
-        needed.groupBy("segment").applyInArrow(match, _MATCHES).write.mode("append").parquet(path)
+        found = needed.groupBy("segment").applyInArrow(match, _MATCHES)
+        # Most tasks find little, and would each leave a tiny file.
+        found.hint("rebalance").write.mode("append").parquet(path)
         queries.release()
 
 
