@@ -1,7 +1,7 @@
 """Finding and masking personal data, and the terms that give it away. No Python runs in the tasks.
 
 Patterns find the protected entities: e-mail and IP addresses, card and telephone numbers. Masking
-those is not enough where a nearby term, such as a rare name, points to the same entity. Following
+those is not enough where another term, such as a rare name, points to the same entity. Following
 Sánchez and Batet (2016), the corpus says how much of an entity's information a term discloses:
 
     disclosure = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
@@ -84,13 +84,15 @@ DETECTORS = (
 class DisclosurePolicy:
     """What is protected, and when a term counts as giving it away.
 
-    A term and an entity occur together in a document if the term's word lies within
-    ``context_bytes`` of the entity. That keeps the pairs linear in the number of entities. Pairs
-    seen in fewer than ``min_documents`` documents are no evidence.
+    A term and an entity occur together in every document that holds both, however far apart. Pairs
+    seen in fewer than ``min_documents`` documents are no evidence, and a term that is there only as
+    a part of the entity itself does not count towards that number.
 
-    A signature that thousands of documents copy makes its ordinary words look revealing. With
-    ``copies_count_once``, mentions of an entity amid the same terms weigh as one document against
-    those that have a term on its own.
+    Copies make their ordinary words look revealing. With ``copies_count_once``, documents with the
+    same terms count as one, towards ``min_documents`` and against those that have a term on its
+    own. The words within ``context_bytes`` of an entity are taken for its signature: copies of that
+    weigh as one document even under different texts, but each counts towards ``min_documents``, so
+    that a name found nowhere else is still masked.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
@@ -116,7 +118,8 @@ class Sanitiser:
         terms = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
         counts = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
         self._vocabulary = stored(counts, "vocabulary")
-        self.revealing_terms = pin(self._judge(self._evidence(texts), texts.count()))
+        n_documents = texts.count()
+        self.revealing_terms = pin(self._judge(self._evidence(texts, n_documents), n_documents))
 
     def report(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, its ``spans`` and its masked ``text``.
@@ -143,38 +146,96 @@ class Sanitiser:
         row = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
         return found.select(row.alias("row")).select("row.*")
 
-    def _evidence(self, texts: DataFrame) -> DataFrame:
+    def _evidence(self, texts: DataFrame, n_documents: int) -> DataFrame:
         """Per entity and term: the documents with both, their ``weight``, and all the entity's."""
-        reach = self.policy.context_bytes
 
-        def contexts(padded: Column) -> Column:
-            def context(span: Column) -> Column:
-                before = F.substring(padded, span.first_byte + 1, reach + 1).cast("string")
-                after = F.substring(padded, span.end_byte + reach + 2, reach + 1).cast("string")
-                whole_words = F.regexp_replace(F.concat_ws(" ", before, after), r"^\S+|\S+\z", "")
-                entity = F.concat_ws(":", span.kind, span.value).alias("entity")
-                return F.struct(entity, _distinct_terms(whole_words).alias("terms"))
+        def distinct(column: str, condition: Column) -> Column:
+            return F.count_distinct(F.when(condition, F.col(column)))
+
+        holders = self._holders(texts)
+        pairs = self._pairs(holders, n_documents)
+        weight = together = F.count("*")
+        seen = F.count_if("apart")
+        if self.policy.copies_count_once:
+            signatures = (
+                holders.select("document", F.inline("mentions"))
+                .withColumn("passage", F.xxhash64("signature"))
+                .select("document", "entity", "passage", F.explode("signature").alias("term"))
+            )
+            pairs = pairs.join(signatures.hint("merge"), ["document", "entity", "term"], "left")
+            together = F.count_distinct("document")
+            weight = F.least(together, F.count_distinct(F.coalesce("passage", "content")))
+            signed = distinct("document", F.isnotnull("passage"))
+            seen = F.greatest(distinct("content", F.col("apart")), signed)
+        counts = pairs.groupBy("entity", "entity_docs", "term").agg(
+            together.alias("together"), weight.alias("weight"), seen.alias("seen")
+        )
+        return pin(counts.where(F.col("seen") >= self.policy.min_documents).drop("seen"))
 
-            return F.transform(self._entities(), context)
+    def _holders(self, texts: DataFrame) -> DataFrame:
+        """The documents with entities: their ``mentions``, and all their terms.
 
+        A term is ``free`` if it also stands outside every entity. ``content`` is equal for copies.
+        """
+        reach = self.policy.context_bytes
         margin = F.lit(" " * (reach + 1))
-        padded = F.concat(margin, "text", margin).cast("binary")
+
+        def mention(span: Column, padded: Column) -> Column:
+            def part(start: Column, length: Column | int) -> Column:
+                return F.substring(padded, start, length).cast("string")
+
+            before = part(span.first_byte + 1, reach + 1)
+            own = part(span.first_byte + reach + 2, span.end_byte - span.first_byte)
+            after = part(span.end_byte + reach + 2, reach + 1)
+            whole_words = F.regexp_replace(F.concat_ws(" ", before, after), r"^\S+|\S+\z", "")
+            return F.struct(
+                F.concat_ws(":", span.kind, span.value).alias("entity"),
+                _distinct_terms(own).alias("parts"),
+                _distinct_terms(whole_words).alias("signature"),
+            )
+
+        def holder(spans: Column, terms: Column) -> Column:
+            padded = F.concat(margin, "text", margin).cast("binary")
+            mentions = let(padded, lambda raw: F.transform(spans, lambda s: mention(s, raw)))
+            blanks = F.transform(spans, lambda s: s.withField("replacement", F.lit(" ")))
+            outside = _distinct_terms(replaced(F.col("text"), blanks))
+            return F.struct(
+                F.xxhash64(terms).alias("content"),
+                mentions.alias("mentions"),
+                let(outside, lambda free: _marked(terms, free)).alias("terms"),
+            )
+
+        def if_any(spans: Column) -> Column:
+            row = let(_distinct_terms(F.col("text")), lambda terms: holder(spans, terms))
+            return F.when(F.size(spans) > 0, F.array(row))
+
         numbered = texts.withColumn("document", F.monotonically_increasing_id())
-        mentions = pin(numbered.select("document", F.inline(let(padded, contexts))))
+        holders = numbered.select("document", F.inline(let(self._entities(), if_any)))
+        return stored(holders, "entity-documents")
 
-        weight = documents = F.count_distinct("document")
-        if self.policy.copies_count_once:
-            weight = F.least(documents, F.count_distinct("passage"))
-        entities = mentions.groupBy("entity").agg(documents.alias("entity_docs"))
-        frequent = entities.where(F.col("entity_docs") >= self.policy.min_documents)
-        pairs = (
-            attach(mentions, frequent, ["entity"], "inner")
-            .withColumn("passage", F.xxhash64("terms"))
-            .withColumn("term", F.explode("terms"))
-            .groupBy("entity", "entity_docs", "term")
-            .agg(documents.alias("together"), weight.alias("weight"))
-        )
-        return pin(pairs.where(F.col("together") >= self.policy.min_documents))
+    def _pairs(self, holders: DataFrame, n_documents: int) -> DataFrame:
+        """A row per document, entity and term, but for pairs that cannot reach the threshold.
+
+        That takes p(entity | term) >= p(entity) ^ (1 - threshold), and p(entity | term) is at most
+        entity_docs / term_docs. So a commoner term is harmless to the entity, and so is its stem.
+        A term is ``apart`` unless the document has it only as a part of the entity.
+        """
+        least = self.policy.min_documents
+        mentions = holders.select("document", F.inline("mentions"))
+        parts = F.flatten(F.collect_set("parts")).alias("parts")
+        named = mentions.groupBy("document", "entity").agg(parts)
+        entities = named.groupBy("entity").agg(F.count("*").alias("entity_docs"))
+        named = attach(named, entities.where(F.col("entity_docs") >= least), ["entity"], "inner")
+
+        prior = F.col("entity_docs") / max(n_documents, 1)
+        most = F.ceil(F.col("entity_docs") * F.pow(prior, self.policy.max_disclosure - 1))
+        limits = named.groupBy("document").agg(F.max(most).alias("most"))
+        terms = attach(holders.drop("mentions"), limits, ["document"], "inner")
+        terms = terms.select("document", "content", "most", F.inline("terms"))
+        repeated = Lookup(self._vocabulary.where(F.col("term_docs") >= least), ["term"])
+        rare = repeated.join(terms, "inner").where(F.col("term_docs") <= F.col("most"))
+        pairs = rare.join(named.hint("merge"), "document").where(F.col("term_docs") <= most)
+        return pairs.withColumn("apart", F.col("free") | ~F.array_contains("parts", F.col("term")))
 
     def _judge(self, evidence: DataFrame, n_documents: int) -> DataFrame:
         """The terms that reach the threshold, and what replaces each."""
@@ -254,3 +315,14 @@ def _valid_text() -> Column:
 
 def _distinct_terms(value: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(value), F.lit(_TERM_PATTERN), 0))
+
+
+def _marked(terms: Column, free: Column) -> Column:
+    """Each ``term``, and whether it is among the ``free`` ones."""
+
+    def marked(some: Column, is_free: bool) -> Column:
+        return F.transform(some, lambda t: F.struct(t.alias("term"), F.lit(is_free).alias("free")))
+
+    return F.concat(
+        marked(F.array_intersect(terms, free), True), marked(F.array_except(terms, free), False)
+    )

@@ -103,10 +103,59 @@ def test_a_copied_signature_does_not_make_its_ordinary_words_revealing(spark, ov
     assert_rows(revealing.drop("replacement"), [("quirkley", quirkley), ("zyx", 1.0)])
 
 
-def test_own_detectors_and_the_reach_of_a_context(spark):
+def test_own_detectors_and_terms_beyond_the_signature(spark):
     policy = DisclosurePolicy((*DETECTORS, Detector("illness", "(?i)dragonpox")), context_bytes=6)
     docs = corpus(spark, enumerate(["far néar Dragonpox close wide"] * 2 + ["other"]))
-    assert_rows(Sanitiser(docs, policy).revealing_terms.select("term"), [("néar",), ("close",)])
+    revealing = Sanitiser(docs, policy).revealing_terms.select("term")
+    assert_rows(revealing, [("far",), ("néar",), ("close",), ("wide",)])
+
+
+@pytest.mark.parametrize("copies_count_once", [False, True])
+def test_a_name_counts_wherever_it_stands_in_the_document(spark, copies_count_once):
+    # The letters, names and addresses are made up for this test.
+    body = "thank you " * 30
+    texts = [f"Dear Quirkley, {body} a{n} q@mail.example" for n in range(3)]
+    texts += [f"Dear Zyx, {body} b{n} {'Zyx' * (n < 6)} z@mail.example" for n in range(10)]
+    texts += [f"Dear {'Vex' * (n < 2)}, {body} c{n} vex@mail.example" for n in range(5)]
+    docs = corpus(spark, enumerate(texts + [f"Dear all, {body}"] * 82))
+    sanitiser = Sanitiser(docs, DisclosurePolicy(copies_count_once=copies_count_once))
+    expected = [(name, 1.0, "[REMOVED]") for name in ("quirkley", "zyx", "vex")]
+    assert_rows(sanitiser.revealing_terms, expected)
+    letter = sanitiser.mask(docs).where("doc_id = 0").first()
+    assert letter.text == f"Dear [REMOVED], {body} a0 [EMAIL]"
+
+
+def test_copies_of_one_letter_are_no_evidence_against_its_rare_words(spark):
+    # The letters and addresses are made up for this test.
+    body = "thank you " * 30
+    texts = [f"Marmalade {body} m@mail.example"] * 5
+    texts += [f"Quirkley a{n} {body} q@mail.example" for n in range(2)]
+    docs = corpus(spark, enumerate(texts + [body] * 20))
+    revealing = Sanitiser(docs, DisclosurePolicy(copies_count_once=True)).revealing_terms
+    assert_rows(revealing.select("term"), [("quirkley",)])
+
+
+@pytest.mark.parametrize("threshold", [0.45, 0.95])
+def test_disclosure_equals_plain_counts_over_whole_documents(spark, threshold):
+    rng = random.Random(2)
+    rows = []
+    for _ in range(300):
+        person = rng.randrange(30)
+        words = {f"w{int(rng.paretovariate(0.5))}" for _ in range(40)} | {f"name{person}"}
+        rows.append((words, f"p{person}@mail.example" if rng.random() < 0.8 else ""))
+    expected = {}
+    for entity in {entity for _, entity in rows if entity}:
+        own = [words for words, other in rows if other == entity]
+        for term in set().union(*own):
+            together = sum(term in words for words in own)
+            posterior = together / sum(term in words for words, _ in rows)
+            disclosure = 1 - math.log(posterior) / math.log(len(own) / len(rows))
+            if together >= 2 and disclosure >= threshold:
+                expected[term] = max(disclosure, expected.get(term, 0))
+    docs = corpus(spark, enumerate(" ".join([*sorted(words), entity]) for words, entity in rows))
+    revealing = Sanitiser(docs, DisclosurePolicy(max_disclosure=threshold)).revealing_terms
+    assert expected
+    assert_rows(revealing.drop("replacement"), expected.items())
 
 
 def test_an_entity_in_every_document_makes_no_term_revealing(spark):
