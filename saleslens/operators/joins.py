@@ -1,5 +1,6 @@
 """Joins in which null is a key like any other, and in which a hot key cannot overload one task."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,8 +21,12 @@ _SALT = "_salt"
 # Beyond this many of the hottest keys per task, none can hold an eighth of a task's fair share.
 _HOT_KEYS_PER_TASK = 8
 
-# A sieve has at most this many rows of two longs. It stops most strangers for 30 million keys.
+# A sieve has at most this many longs, 16 MiB. It stops most strangers for 30 million keys.
 _SIEVE_WORDS = 2**21
+_WORDS_PER_ROW = 32
+
+# A key sets one bit of its word for each of these places in its hash.
+_BIT_SHIFTS = (46, 52, 58)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -91,33 +96,60 @@ class Lookup:
 class RareKeys:
     """Distinct keys that only a small part of a much larger table has, such as corrected ids.
 
-    Keys too many to broadcast are hashed into a sieve of fixed size, a blocked Bloom filter. Only
-    the rows that pass it are shuffled for the exact join. ``keys`` should be stored or pinned.
+    Keys too many to broadcast are hashed into a sieve of bounded size. Only the rows that pass it
+    are shuffled for the exact join. Hot keys are sought among all rows, since another pass through
+    the sieve would broadcast it again. ``keys`` and the table should be stored or pinned.
     """
 
     def __init__(self, keys: DataFrame):
         self._exact = Lookup(keys, keys.columns)
-        hashed = F.xxhash64(*keys.columns)
-        places = [F.shiftrightunsigned(hashed, shift).cast("int") for shift in (46, 52, 58)]
-        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64) for at in places]
-        self._word, self._bits = F.pmod(hashed, _SIEVE_WORDS), reduce(Column.bitwiseOR, bits)
-        if not self._exact.small:
-            words = keys.groupBy(self._word.alias("_word"))
-            self._sieve = pin(words.agg(F.bit_or(self._bits).alias("_bits")))
 
     def matching(self, facts: DataFrame) -> DataFrame:
         """The rows with one of the keys."""
-        return self._exact.join(facts if self._exact.small else self._sift(facts, "semi"), "semi")
+        if self._exact.small:
+            return self._exact.join(facts, "semi")
+        sieve = _Sieve(self._exact.rows, facts.count())
+        return self._exact.join(sieve.sift(facts, "semi"), "semi", like=facts)
 
     def others(self, facts: DataFrame) -> DataFrame:
         """The rows without any of the keys."""
         if self._exact.small:
             return self._exact.join(facts, "anti")
-        return self._sift(facts, "anti").union(self._exact.join(self._sift(facts, "semi"), "anti"))
+        sieve = _Sieve(self._exact.rows, facts.count())
+        strangers = self._exact.join(sieve.sift(facts, "semi"), "anti", like=facts)
+        return sieve.sift(facts, "anti").union(strangers)
+
+
+class _Sieve:
+    """A blocked Bloom filter of ``keys``, no larger than a table of ``table_rows`` calls for.
 
-    def _sift(self, facts: DataFrame, how: str) -> DataFrame:
-        passes = [F.col("_word") == self._word, self._bits.bitwiseAND(F.col("_bits")) == self._bits]
-        return facts.join(F.broadcast(self._sieve), passes, how)
+    The keys are shuffled anyway, so it may let about half as many strangers pass as it has keys.
+    """
+
+    def __init__(self, keys: DataFrame, table_rows: int):
+        n_keys, probes = max(keys.count(), 1), len(_BIT_SHIFTS)
+        passing = n_keys / (2 * max(table_rows, n_keys))
+        n_bits = -probes * n_keys / math.log1p(-(passing ** (1 / probes)))
+        n_rows = math.ceil(min(n_bits / 64, _SIEVE_WORDS) / _WORDS_PER_ROW)
+
+        hashed = F.xxhash64(*keys.columns)
+        row = F.shiftrightunsigned(hashed, _WORDS_PER_ROW.bit_length()) % n_rows
+        word = F.pmod(hashed, _WORDS_PER_ROW).cast("int")
+        places = [F.shiftrightunsigned(hashed, shift).cast("int") for shift in _BIT_SHIFTS]
+        ones = [F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64) for at in places]
+        bits = reduce(Column.bitwiseOR, ones)
+
+        marks = keys.select(row.alias("_sieve_row"), word.alias("_word"), bits.alias("_bits"))
+        words = [
+            F.bit_or(F.when(F.col("_word") == number, F.col("_bits")).otherwise(0))
+            for number in range(_WORDS_PER_ROW)
+        ]
+        self._rows = pin(marks.groupBy("_sieve_row").agg(F.array(words).alias("_words")))
+        self._passes = [F.col("_sieve_row") == row, bits.bitwiseAND(F.get("_words", word)) == bits]
+
+    def sift(self, facts: DataFrame, how: str) -> DataFrame:
+        """The rows that may have a key (``semi``), or those that surely have none (``anti``)."""
+        return facts.join(F.broadcast(self._rows), self._passes, how)
 
 
 def attach(
