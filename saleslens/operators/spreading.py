@@ -1,4 +1,7 @@
-"""Dealing rows to tasks for a partitioned write."""
+"""Dealing rows to tasks for a partitioned write, in which every task sorts all of its rows."""
+
+import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from saleslens.workspace import pin
 # Hashing puts several pieces into some tasks, so a piece is only this part of a task's share.
 _PIECES_PER_TASK = 4
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 def spread_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring each value's rows together, in as many tasks as their number calls for.
@@ -19,11 +24,22 @@ def spread_by(rows: DataFrame, column: str) -> DataFrame:
     or pinned.
     """
     spark, size = rows.sparkSession, F.col("_size")
-    tasks = settings.shuffle_partitions(spark)
     sizes = pin(rows.groupBy(column).agg(F.count("*").alias("_size")))
     total = sizes.agg(F.sum(size)).first()[0] or 0
+    tasks = max(settings.shuffle_partitions(spark), math.ceil(total / settings.write_rows(spark)))
     pieces = F.ceil(size / max(settings.slice_rows(spark), total / (_PIECES_PER_TASK * tasks)))
     # The input task's number separates exact copies, and is the same on a retry.
     piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), 2**31).alias("_piece")
     sized = Lookup(sizes, [column]).join(rows.select("*", piece), like=rows)
     return sized.repartition(tasks, column, F.col("_piece") % pieces).select(rows.columns)
+
+
+def spread_scan(stored: DataFrame) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, read files in enough tasks to rewrite ``stored`` without a shuffle.
+
+    Spark fills a task by compressed bytes, which take many times as much memory once sorted.
+    """
+    spark = stored.sparkSession
+    usual = int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism)
+    needed = math.ceil(stored.count() / settings.write_rows(spark))
+    return settings.applied(spark, {_SCAN_TASKS: str(needed)} if needed > usual else {})

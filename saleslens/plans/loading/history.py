@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saleslens.functions.calendar import utc_day
 from saleslens.operators.joins import Lookup, RareKeys, join_on
-from saleslens.operators.spreading import spread_by
+from saleslens.operators.spreading import spread_by, spread_scan
 from saleslens.plans.intake.records import valid_changes
 from saleslens.schemas import PAYMENT_FIELDS
 from saleslens.sources import datasets
@@ -46,8 +46,11 @@ def merge_changes(changes: DataFrame, table: StoredTable) -> None:
 
     origin = F.when(F.col("loaded"), "updated").otherwise("inserted").alias("origin")
     incoming = Lookup(known, ["payment_id"]).join(changes).select(*changes.columns, origin)
-    staying = RareKeys(known.select("payment_id")).others(table.read(days))
-    table.exchange(days, staying.unionByName(spread_by(with_payment_day(incoming), "payment_day")))
+    rewritten = table.read(days)
+    staying = RareKeys(known.select("payment_id")).others(rewritten)
+    arriving = spread_by(with_payment_day(incoming), "payment_day")
+    with spread_scan(rewritten):
+        table.exchange(days, staying.unionByName(arriving))
 
 
 def unapplied(changes: DataFrame, table: StoredTable) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.saleslens.broadcastBytes"
 SLICE_ROWS = "spark.saleslens.sliceRows"
+WRITE_ROWS = "spark.saleslens.writeRows"
 MAX_FILE_AGE = "spark.saleslens.maxFileAge"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -21,6 +22,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "25000"))
 
 
+def write_rows(spark: SparkSession) -> int:
+    """The most rows that the average task of a partitioned write has to sort."""
+    return int(spark.conf.get(WRITE_ROWS, "1000000"))
+
+
 def max_file_age(spark: SparkSession) -> str:
     """How much older than the newest a file may be and still be read, and so be remembered."""
     return spark.conf.get(MAX_FILE_AGE, "36500d")

@@ -103,6 +103,28 @@ def test_a_merge_rewrites_only_days_that_lose_a_row_and_can_be_repeated(spark, t
         merge_changes(changes, table)
 
 
+def test_no_task_sorts_a_fixed_share_of_a_growing_history(spark, tmp_path):
+    table = history_table(spark, str(tmp_path))
+    history = payments_frame(spark, [on_day(n % 96, n) for n in range(2400)])
+    changes = payments_frame(spark, [on_day(0, n, amount=9.0) for n in range(96)])
+
+    def most_rows_of_a_task():
+        rows = table.read().selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)') AS task")
+        return max(row["count"] for row in rows.groupBy("task").count().collect())
+
+    overrides = {
+        "spark.saleslens.writeRows": "100",
+        "spark.sql.files.minPartitionNum": "4",
+        settings.SLICE_ROWS: "25",
+    }
+    with settings.applied(spark, overrides):
+        load_history(history, table)
+        assert most_rows_of_a_task() <= 300
+        merge_changes(changes, table)
+        assert most_rows_of_a_task() <= 300
+    assert_rows(table.read().groupBy("origin").count(), [("kept", 2304), ("updated", 96)])
+
+
 def test_merging_the_same_topic_again_rewrites_nothing(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     ledger.load(payments_frame(spark, [on_day(0, 1)]))
