@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from saleslens import settings
 from saleslens.plans.loading.daily_totals import touched_groups
+from saleslens.plans.quality.amendments import corrections
 from tests.compare import assert_rows
-from tests.samples import at, payment, payments_frame
+from tests.samples import at, message, messages_frame, payment, payments_frame
 
 CHANGED_IDS = range(0, 15_000, 3)
 
@@ -35,3 +36,10 @@ def test_restating_totals_broadcasts_under_a_byte_per_id_and_pass(spark, history
     totals = touched_groups(history, changes)
     assert_rows(totals, [(at(0).date(), "Orvia", 55_000.0, 15_000, 15_000)])
     assert 0 < broadcast_bytes() < 3 * len(CHANGED_IDS)
+
+
+def test_listing_corrections_broadcasts_under_a_byte_per_id(spark, history, broadcast_bytes):
+    messages = messages_frame(spark, [message(payment(n, amount=1.0)) for n in CHANGED_IDS])
+    listed = corrections(messages, history).select("payment_id", "changed_fields", "old_amount")
+    assert_rows(listed, [(n, "amount", 5.0) for n in CHANGED_IDS])
+    assert 0 < broadcast_bytes() < len(CHANGED_IDS)
