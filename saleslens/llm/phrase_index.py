@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslens import settings
 from saleslens.llm.corpus import Shared, ascii_lower, doc_id, text, text_tag
 from saleslens.llm.texts import (
     Texts,
@@ -34,6 +35,8 @@ from saleslens.workspace import new_folder, pin
 
 SEGMENT_BYTES = 4 * 2**20
 QUERY_BLOCK_BYTES = 8 * 2**20
+DOCUMENTS_PER_FILE = 50_000
+ROW_GROUP_BYTES = 4 * 2**20
 
 _TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _TERM_BYTES = bytes_except(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
@@ -51,7 +54,13 @@ _STORAGE = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "false",
+    # Writers and readers hold a whole row group in memory, by default 128 MiB.
+    "parquet.block.size": ROW_GROUP_BYTES,
+    "parquet.page.size": 2**17,
 }
+
+# Spark would decode 4,096 whole texts at a time.
+_TEXTS_AT_ONCE = 64
 _CANDIDATES_AT_ONCE = 2**18
 
 
@@ -74,16 +83,23 @@ class PhraseIndex:
     def build(
         cls, docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
     ) -> Self:
-        """Index every term of every text, without a shuffle, into a new folder."""
+        """Index every term of every text, without a shuffle, into a new folder.
+
+        A task holds one segment and one row group at a time, so it can fill a large file. That
+        spares the processes that Hadoop starts for each local file. ``docs`` is counted first.
+        """
 
         def invert(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
                 yield from _segment_rows(segment, block)
 
-        path = path or new_folder(docs.sparkSession, "phrase-index")
+        spark = docs.sparkSession
+        path = path or new_folder(spark, "phrase-index")
         rows = docs.select(doc_id(), text_tag(), text())
-        per_task(rows, invert, _POSTINGS, segment_bytes).write.options(**_STORAGE).parquet(path)
-        return cls(docs.sparkSession, path)
+        postings = per_task(rows, invert, _POSTINGS, segment_bytes)
+        with settings.applied(spark, _scan_settings(docs)):
+            postings.write.options(**_STORAGE).parquet(path)
+        return cls(spark, path)
 
     def documents(self) -> DataFrame:
         """``segment``, ``doc_id``, ``text_tag``, ``doc_no`` and ``n_words`` of every document."""
@@ -133,6 +149,17 @@ class PhraseIndex:
         queries.release()
 
 
+def _scan_settings(docs: DataFrame) -> dict[str, str]:
+    """Read texts in small batches and long tasks, except where the session has chosen itself."""
+    spark = docs.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(docs.count() / DOCUMENTS_PER_FILE))
+    wanted = {
+        "spark.sql.parquet.columnarReaderBatchSize": _TEXTS_AT_ONCE,
+        "spark.sql.files.maxPartitionNum": tasks,
+    }
+    return {key: spark.conf.get(key, str(value)) for key, value in wanted.items()}
+
+
 def _segment_rows(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     def rows(terms: pa.Array, offsets: list, positions: np.ndarray, documents: pa.Array):
         lists = as_lists(offsets, positions.astype(np.int32))

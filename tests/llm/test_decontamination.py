@@ -2,8 +2,10 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from saleslens import settings
 from saleslens.llm.decontamination import contamination_report, drop_contaminated
 from saleslens.llm.phrase_index import PhraseIndex
 from tests.compare import assert_rows
@@ -50,6 +52,26 @@ def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     assert index.search(spark.createDataFrame([("a b",)], "phrase string"), slop=3).count() == 0
 
 
+def test_many_small_splits_are_indexed_into_few_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(4 * cores, numPartitions=4 * cores).selectExpr("id doc_id", "'a b' text")
+    docs.write.parquet(str(tmp_path / "docs"))
+    with settings.applied(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        index = PhraseIndex.build(spark.read.parquet(str(tmp_path / "docs")))
+    assert len(index.postings.inputFiles()) < 2 * cores
+    assert_rows(index.documents().select("doc_id", "n_words"), [(n, 2) for n in range(4 * cores)])
+
+
+def test_a_task_does_not_hold_all_of_its_postings_until_it_ends(spark, tmp_path):
+    # Made-up words that hardly compress.
+    words = "transform(sequence(1, 1000), n -> sha2(string(id * 1000 + n), 512))"
+    docs = spark.range(0, 200, 1, 1).selectExpr("id doc_id", f"concat_ws(' ', {words}) text")
+    index = PhraseIndex.build(docs, str(tmp_path / "index"))
+    [file] = tmp_path.glob("index/part-*")
+    assert file.stat().st_size / pq.read_metadata(file).num_row_groups < 6 * 2**20
+    assert_rows(index.documents().select("doc_id", "n_words"), [(n, 1000) for n in range(200)])
+
+
 def test_the_report_equals_a_scan(spark, at_scale):
     long_item = prose(1, 30)
     items = [(10, long_item), (9, long_item), (9, "Short item"), (None, "x"), (3, None), (4, "?")]
