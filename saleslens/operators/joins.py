@@ -74,15 +74,17 @@ class Lookup:
         """
         if self.small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
+        # Spark can badly underestimate pinned rows, and without the hint would broadcast them.
+        rows = self.rows.hint("merge")
         hot_hashes = self._hot_key_hashes(facts if like is None else like)
         if not hot_hashes:
-            return join_on(facts, self.rows, self.keys, how)
+            return join_on(facts, rows, self.keys, how)
 
         is_hot = F.xxhash64(*self.keys).isin(hot_hashes)
         salts = F.when(is_hot, settings.shuffle_partitions(facts.sparkSession)).otherwise(1)
         # Salting by input task also separates exact copies, and repeats itself on a retry.
         salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
-        copies = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        copies = rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_on(salted, copies, [*self.keys, _SALT], how).drop(_SALT)
 
     def _hot_key_hashes(self, facts: DataFrame) -> list[int]:

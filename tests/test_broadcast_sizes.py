@@ -1,16 +1,23 @@
 """How much is broadcast to find the stored rows of ids that are too many to broadcast as such."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from saleslens import settings
+from saleslens.operators.joins import Lookup
 from saleslens.plans.loading.daily_totals import touched_groups
 from saleslens.plans.quality.amendments import corrections
+from saleslens.workspace import pin
 from tests.compare import assert_rows
 from tests.samples import at, message, messages_frame, payment, payments_frame
 
 CHANGED_IDS = range(0, 15_000, 3)
 
+# The keys are too large by measurement, yet small enough by Spark's own estimate.
+UNDERESTIMATED = {settings.BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+
 
 @pytest.fixture
 def history(spark):
@@ -43,3 +50,38 @@ def test_listing_corrections_broadcasts_under_a_byte_per_id(spark, history, broa
     listed = corrections(messages, history).select("payment_id", "changed_fields", "old_amount")
     assert_rows(listed, [(n, "amount", 5.0) for n in CHANGED_IDS])
     assert 0 < broadcast_bytes() < len(CHANGED_IDS)
+
+
+def test_listing_corrections_broadcasts_the_filter_and_never_the_ids(
+    spark, history, monkeypatch, capsys
+):
+    def explained(rows):
+        pinned = pin(rows)
+        rows.explain()
+        return pinned
+
+    monkeypatch.setattr("saleslens.plans.quality.amendments.pin", explained)
+    messages = messages_frame(spark, [message(payment(n, amount=1.0)) for n in CHANGED_IDS])
+    with settings.applied(spark, UNDERESTIMATED):
+        listed = explained(corrections(messages, history))
+    assert_rows(listed.select("payment_id", "corrects"), [(n, "history") for n in CHANGED_IDS])
+    joins = re.findall("BroadcastHashJoin.*", capsys.readouterr().out)
+    assert {"_sieve_row" in join for join in joins} == {True}
+
+
+@pytest.mark.parametrize("hot", [False, True])
+@pytest.mark.parametrize(
+    ("how", "expected"), [("inner", 4500), ("left", 6000), ("semi", 4500), ("anti", 1500)]
+)
+def test_a_lookup_measured_as_large_is_shuffled_whatever_spark_estimates(
+    spark, capsys, how, expected, hot
+):
+    facts = spark.range(6000).selectExpr("greatest(id - 3000, 0) AS key")
+    slice_rows = "1000" if hot else "1000000"
+    with settings.applied(spark, {**UNDERESTIMATED, settings.SLICE_ROWS: slice_rows}):
+        joined = Lookup(pin(spark.range(1500).toDF("key")), ["key"]).join(facts, how)
+        assert len(joined.collect()) == expected
+        joined.explain()
+    plan = capsys.readouterr().out
+    assert ("_salt" in plan) == hot
+    assert "Broadcast" not in plan
